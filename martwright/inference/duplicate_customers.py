@@ -2,8 +2,9 @@
 
 Two names are alike if, apart from case, accents, punctuation, legal form and word order, they are
 equal or one slip of the keyboard apart. Such names share a *signature*: the name itself or the
-name less one letter. Ids meet by grouping on signatures, and each is linked only to the smallest
-id of its group, so no names are compared in pairs and a common name costs no more than its rows.
+name less one letter. Customers meet by grouping on signature and delivery city, and each is linked
+only to the first of its group, so nothing is compared in pairs and a common name costs no more
+than its rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,106 +24,82 @@ LEGAL_FORMS = ("co", "corp", "gmbh", "inc", "limited", "llc", "ltd", "plc")
 MIN_LENGTH_FOR_SLIPS = 8
 
 
-def find_duplicates(names: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Link ids to a smaller id that has a name alike and a delivery city in common, or the same name.
+def find_duplicates(customers: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Link customers with the same name, or with names alike and a delivery city in common.
 
-    ``names`` has the columns (customer_id, customer_name) and ``deliveries`` has (customer_id,
-    postal_code). ``confidence`` is 'high' for the same name and a shared city, 'medium' for a name
-    alike and a shared city, and 'low' for the same name alone, which may be a namesake.
+    ``customers`` has one row (customer_key, customer_id, customer_name) per id and ``deliveries``
+    has (customer_id, postal_code). A link points to the smaller key. ``shared_cities`` counts the
+    cities through which it was found. ``confidence`` is 'high' for the same name and a shared
+    city, 'medium' for a name alike and a shared city, and 'low' for what may be a namesake.
     """
-    folded = materialize(_fold(names), "folded-names")
-    signed = materialize(_shared_signatures(folded), "name-signatures")
-    cities = materialize(
-        lookup(deliveries.dropna(), signed.select("customer_id").distinct(), "customer_id", how="left_semi").distinct(),
-        "delivery-cities",
+    profiles = materialize(_with_folded_names(customers), "customer-profiles")
+    delivered = lookup(deliveries.dropna().distinct(), profiles, "customer_id", how="inner")
+    places = materialize(
+        delivered.unionByName(profiles, allowMissingColumns=True), "customer-places"
     )
-    # Ids that share a name share its signatures, so of all names only theirs are left to look at.
-    folded = lookup(folded, signed.select("customer_id").distinct(), "customer_id", how="left_semi")
-    located = lookup(cities, signed, "customer_id", how="inner")
-    links = materialize(
-        link_to_smallest(located, "customer_id", "signature", "postal_code")
-        .union(link_to_smallest(folded, "customer_id", "sorted_name"))
-        .distinct(),
-        "customer-links",
-    )
-    evidence = links.join(_in_common(links, folded, "sorted_name"), ["node", "anchor"], "left").join(
-        _in_common(links, cities, "postal_code"), ["node", "anchor"], "left"
+    links = (
+        link_to_smallest(_clues(places), "customer_key", "clue")
+        .groupBy("node", "anchor")
+        .agg(
+            F.expr("bool_or(is_whole_name) AS same_name"),
+            F.expr("count(DISTINCT postal_code) AS shared_cities"),
+        )
     )
-    return evidence.selectExpr(
-        "node AS customer_id",
-        "anchor AS matched_id",
-        "sorted_name IS NOT NULL AS same_name",
-        "coalesce(postal_code, 0) AS shared_cities",
-        """CASE
-            WHEN postal_code IS NULL THEN 'low'
-            WHEN sorted_name IS NULL THEN 'medium'
-            ELSE 'high'
-        END AS confidence""",
+    names = profiles.select("customer_key", "customer_id", "customer_name")
+    links = lookup(links, names.withColumnRenamed("customer_key", "node"), "node")
+    return lookup(links, names.toDF("anchor", "matched_id", "matched_name"), "anchor").selectExpr(
+        *("customer_id", "customer_name", "matched_id", "matched_name"),
+        *("same_name", "shared_cities"),
+        "IF(shared_cities = 0, 'low', IF(same_name, 'high', 'medium')) AS confidence",
     )
 
 
 def match_duplicate_customers(spark: SparkSession, source: str) -> DataFrame:
-    """Suggest merges among the stored customers, from all names they ever had and their facts.
-
-    Both ids are shown with their latest name.
-    """
+    """Suggest merges among the stored customers, by their latest names and all their facts."""
     warehouse = Warehouse(spark, source)
-    customers = warehouse.dimension(CUSTOMER)
+    customers = (
+        warehouse.dimension(CUSTOMER)
+        .dropna(subset=list(CUSTOMER.attributes))
+        .groupBy("customer_id")
+        .agg(
+            F.expr("min(customer_key) AS customer_key"),
+            F.expr("max_by(customer_name, struct(is_current, customer_key)) AS customer_name"),
+        )
+    )
     routes = warehouse.read(FACTS).select(CUSTOMER.key, CITY.key).distinct()
     deliveries = follow_keys(routes, warehouse.dimension, [CUSTOMER, CITY])
-    matches = find_duplicates(customers, deliveries.select("customer_id", "postal_code"))
-    latest = customers.groupBy("customer_id").agg(
-        F.expr("max_by(customer_name, struct(is_current, customer_key)) AS customer_name")
-    )
-    named = lookup(lookup(matches, latest, "customer_id"), latest.toDF("matched_id", "matched_name"), "matched_id")
-    return named.select(
-        *("customer_id", "customer_name", "matched_id", "matched_name"),
-        *("same_name", "shared_cities", "confidence"),
-    )
+    return find_duplicates(customers, deliveries.select("customer_id", "postal_code"))
 
 
-def _fold(names: DataFrame) -> DataFrame:
-    """Each id's names as bare letters, once in the order written and once with the words sorted."""
+def _with_folded_names(customers: DataFrame) -> DataFrame:
+    """Add the name as bare letters, once in the order written and once with its words sorted."""
     return (
-        names.select("customer_id", "customer_name")
-        .dropna()
-        .distinct()
-        .select("customer_id", name_words("customer_name").alias("words"))
+        customers.withColumn("words", name_words("customer_name"))
         .withColumn("words", F.expr(f"filter(words, word -> word NOT IN {LEGAL_FORMS})"))
         .selectExpr(
-            "customer_id",
+            *customers.columns,
             "concat_ws('', words) AS written_name",
             "concat_ws('', sort_array(words)) AS sorted_name",
         )
-        .where("sorted_name != ''")
     )
 
 
-def _shared_signatures(folded: DataFrame) -> DataFrame:
-    """(customer_id, signature) for the signatures that more than one id has."""
+def _clues(places: DataFrame) -> DataFrame:
+    """What two customers must share to be linked: a whole name, or a signature and a city."""
+    named = places.where("sorted_name != ''")
+    whole_names = named.selectExpr("*", "true AS is_whole_name", "sorted_name AS signature")
     slips = f"IF(length(name) < {MIN_LENGTH_FOR_SLIPS}, 0, length(name))"
     signatures = (
-        folded.selectExpr(
-            "customer_id", "explode(array_distinct(array(written_name, sorted_name))) AS name"
-        )
+        named.where("postal_code IS NOT NULL")
+        .selectExpr("*", "explode(array_distinct(array(written_name, sorted_name))) AS name")
         .selectExpr("*", f"explode(sequence(0, {slips})) AS slip")
         .selectExpr(
-            "customer_id",
+            *places.columns,
+            "false AS is_whole_name",
             "concat(left(name, slip - 1), substr(name, slip + 1)) AS signature",
         )
     )
-    shared = (
-        signatures.groupBy("signature")
-        .agg(F.expr("min(xxhash64(customer_id)) != max(xxhash64(customer_id)) AS is_shared"))
-        .where("is_shared")
+    return whole_names.unionByName(signatures).selectExpr(
+        *("customer_key", "postal_code", "is_whole_name"),
+        "xxhash64(is_whole_name, signature, postal_code) AS clue",
     )
-    return lookup(signatures, shared, "signature", how="left_semi").distinct()
-
-
-def _in_common(links: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """How many values of a column the two ids of each link share, under that column's name."""
-    values = rows.select("customer_id", column).distinct()
-    own = lookup(values.withColumnRenamed("customer_id", "node"), links, "node", how="inner")
-    anchors = values.withColumnRenamed("customer_id", "anchor")
-    shared = lookup(own, anchors, "anchor", column, how="left_semi")
-    return shared.groupBy("node", "anchor").agg(F.expr(f"count(*) AS {column}"))

@@ -63,7 +63,6 @@ BACKLOG = "nightly_batches"
 CSV_ARCHIVE = "csv_records"
 FACTS = "fact_sales"
 STAGED_FACTS = "stg_fact_sales"
-STAGED_REJECTS = "stg_rejected_lines"
 REJECTED_LINES = "rejected_lines"
 REJECTED_FACTS = "rejected_facts"
 QUARANTINE = "quarantine"
@@ -187,7 +186,13 @@ TABLE_TYPES = {
         "record_text": "string",
     },
     FACTS: FACT_TYPES,
-    STAGED_FACTS: {"load_date": "date", **FACT_TYPES},
+    STAGED_FACTS: {
+        "load_date": "date",
+        **FACT_TYPES,
+        "reason": "string",
+        "line_no": "bigint",
+        "landed": f"struct<{', '.join(f'{column}: string' for column in EXPORT_COLUMNS)}>",
+    },
     REJECTED_LINES: {"load_date": "date", "reason": "string", **_EXPORT_TYPES},
     REJECTED_FACTS: {"load_date": "date", "reason": "string", **FACT_TYPES},
     QUARANTINE: {"reason": "string", **_EXPORT_TYPES},

@@ -14,7 +14,7 @@ from martwright.sources.snapshots import materialize, write_snapshot
 
 
 def link_to_smallest(rows: DataFrame, node: str, *shared: str) -> DataFrame:
-    """Link each node to the smallest one with the same ``shared`` values.
+    """Link each row's node to the smallest one with the same ``shared`` values, if that is another.
 
     That connects a group with as many links as it has nodes, instead of one for every pair.
     """
@@ -24,12 +24,12 @@ def link_to_smallest(rows: DataFrame, node: str, *shared: str) -> DataFrame:
         .where("anchor < greatest")
     )
     linked = lookup(rows, anchors, *shared, how="inner").where(f"{node} > anchor")
-    return linked.selectExpr(f"{node} AS node", "anchor").distinct()
+    return linked.withColumnRenamed(node, "node").drop("greatest")
 
 
 def connect(links: DataFrame) -> DataFrame:
     """Relink until each node's only anchor is the smallest node of its component."""
-    links = materialize(links, "links")
+    links = materialize(links.select("node", "anchor").distinct(), "links")
     while True:
         relinked = write_snapshot(
             _small_star(_large_star(links)),

@@ -29,8 +29,7 @@ def lookup(
     expression that changes no value but hides their partitioning from the planner.
     """
     renamed = {key: f"_matched_{key}" for key in keys}
-    equals = "<=>" if null_safe else "="
-    matches = [f"{_opaque(key)} {equals} {_opaque(other)}" for key, other in renamed.items()]
+    matches = [_match(key, other, null_safe) for key, other in renamed.items()]
     condition = F.expr(" AND ".join([*matches, f"({where})"]))
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
@@ -53,5 +52,7 @@ def follow_keys(
     return rows
 
 
-def _opaque(column: str) -> str:
-    return f"IF({column} IS NULL, NULL, {column})"
+def _match(key: str, other: str, null_safe: bool) -> str:
+    left, right = f"greatest({key}, NULL)", f"greatest({other}, NULL)"
+    # Null keys match nothing, so they are kept out of the table before they pile up in one task.
+    return f"{left} <=> {right}" if null_safe else f"{left} = {right} AND {other} IS NOT NULL"

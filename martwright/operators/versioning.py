@@ -48,9 +48,9 @@ def pair_with_parents(members: DataFrame, parents: DataFrame, first_load: date)
 
 def find_new_members(stored: DataFrame, members: DataFrame, null_safe: bool = False) -> DataFrame:
     """The changes to an insert-only dimension, laid out like those of ``find_changes``."""
-    pairings = members.selectExpr("*", "bigint(NULL) AS parent_key")
+    pairings = members.selectExpr("*", "bigint(NULL) AS parent_key", "'added' AS action")
     sightings = _sightings(stored, pairings).selectExpr("*", "date(NULL) AS closed_on")
-    return _additions(sightings, null_safe)
+    return _changes(sightings, null_safe)
 
 
 def find_changes(stored: DataFrame, pairings: DataFrame, null_safe: bool = False) -> DataFrame:
@@ -60,19 +60,10 @@ def find_changes(stored: DataFrame, pairings: DataFrame, null_safe: bool = False
     starts on ``load_date`` and may have a ``closed_on`` already, and 'ignored' for a member
     without a parent. Null is neither equal nor different, unless ``null_safe`` makes it a value.
     """
+    offered = pairings.selectExpr("*", "IF(parent_key IS NULL, 'ignored', 'added') AS action")
     resolved = pairings.where("parent_key IS NOT NULL")
-    sightings = _with_closing_dates(_sightings(stored, resolved), resolved, null_safe)
-    closings = sightings.where("surrogate_key IS NOT NULL AND closed_on IS NOT NULL").selectExpr(
-        "'closed' AS action", "surrogate_key", *_VALUES, "date(NULL) AS load_date", "closed_on"
-    )
-    ignored = pairings.where("parent_key IS NULL").selectExpr(
-        "'ignored' AS action",
-        "bigint(NULL) AS surrogate_key",
-        *_VALUES,
-        "load_date",
-        "date(NULL) AS closed_on",
-    )
-    return closings.unionByName(_additions(sightings, null_safe)).unionByName(ignored)
+    sightings = _with_closing_dates(_sightings(stored, offered), resolved, null_safe)
+    return _changes(sightings, null_safe)
 
 
 def close_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -121,11 +112,9 @@ def summarize_pairings(pairings: DataFrame, *group: str, name: str = "member_nam
 def _sightings(stored: DataFrame, pairings: DataFrame) -> DataFrame:
     """Every time at which some values are known to be current: as stored, or after a night."""
     current = stored.where("is_current").selectExpr(
-        "surrogate_key", *_VALUES, f"{_BEFORE} AS load_date"
-    )
-    return current.unionByName(
-        pairings.selectExpr("bigint(NULL) AS surrogate_key", *_VALUES, "load_date")
+        "'added' AS action", "surrogate_key", *_VALUES, f"{_BEFORE} AS load_date"
     )
+    return current.unionByName(pairings, allowMissingColumns=True)
 
 
 def _with_closing_dates(sightings: DataFrame, pairings: DataFrame, null_safe: bool) -> DataFrame:
@@ -144,23 +133,35 @@ def _with_closing_dates(sightings: DataFrame, pairings: DataFrame, null_safe: bo
     differs = f"""night.min_name != {name} OR night.max_name != {name}
         OR night.min_parent != parent_key OR night.max_parent != parent_key"""
     closing = f"IF(night.load_date > load_date AND ({differs}), night.load_date, NULL)"
-    return (
-        lookup(sightings, nights, "business_key", null_safe=null_safe)
-        .selectExpr("*", f"array_min(transform(nights, night -> {closing})) AS closed_on")
-        .drop("nights")
+    closed_on = f"IF(action = 'added', array_min(transform(nights, night -> {closing})), NULL)"
+    return lookup(sightings, nights, "business_key", null_safe=null_safe).selectExpr(
+        "* EXCEPT (nights)", f"{closed_on} AS closed_on"
     )
 
 
-def _additions(sightings: DataFrame, null_safe: bool) -> DataFrame:
-    """The first sighting of each version, unless that is a stored row."""
+def _changes(sightings: DataFrame, null_safe: bool) -> DataFrame:
+    """Keep the first sighting of each version unless it is a stored row, and report the rest.
+
+    Closings and ignored members pass through the same aggregation, each as a group of its own,
+    so that the stored rows are read and joined only once.
+    """
+    is_closing = "surrogate_key IS NOT NULL AND closed_on IS NOT NULL"
     # Values with a null equal no other row, so each night's are a version of their own.
-    matches_nothing = "false" if null_safe else "business_key IS NULL OR member_name IS NULL"
-    own_night = F.expr(f"IF({matches_nothing}, load_date, NULL)")
+    has_null = "false" if null_safe else "business_key IS NULL OR member_name IS NULL"
     return (
-        sightings.groupBy(*_VALUES, "closed_on", own_night)
-        .agg(F.expr("min(load_date) AS load_date"))
-        .where(f"load_date > {_BEFORE}")
-        .selectExpr(
-            "'added' AS action", "bigint(NULL) AS surrogate_key", *_VALUES, "load_date", "closed_on"
+        sightings.selectExpr(
+            "* EXCEPT (action)",
+            f"explode(IF({is_closing}, array(action, 'closed'), array(action))) AS action",
+        )
+        .groupBy(
+            "action",
+            F.expr("IF(action = 'closed', surrogate_key, NULL) AS surrogate_key"),
+            *_VALUES,
+            F.expr("IF(action = 'ignored', parent_name, NULL) AS missing_parent"),
+            F.expr(f"IF(action = 'ignored' OR {has_null}, load_date, NULL) AS own_night"),
+            "closed_on",
         )
+        .agg(F.expr(f"nullif(min(load_date), {_BEFORE}) AS load_date"))
+        .where("action = 'closed' OR load_date IS NOT NULL")
+        .drop("own_night")
     )

@@ -12,6 +12,7 @@ from martwright.operators.fact_keys import UNDATED_REASONS, UNMATCHED_REASONS, c
 from martwright.operators.layouts import stack
 from martwright.plans.batches import Batches
 from martwright.plans.dimensions import load_dimensions
+from martwright.sources.small_inputs import spread
 from martwright.sources.warehouse import Warehouse
 
 DIMENSION_AUDIT = "audit_dimensions"
@@ -65,7 +66,7 @@ def audit_fact_load(
     The four classes of lines add up to the landed lines, and the three fates to the pairings.
     """
     warehouse = Warehouse(spark, source).branch(target)
-    lines = count_matches(warehouse.read(LANDING), warehouse.dimension, warehouse.calendar)
+    lines = count_matches(spread(warehouse.read(LANDING)), warehouse.dimension, warehouse.calendar)
     classes = {
         "landed_lines": "matches IS NOT NULL",
         "malformed_lines": "reason = 'malformed'",

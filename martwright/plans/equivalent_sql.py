@@ -76,21 +76,35 @@ def _whole_night(night: int, *source: str) -> str:
     return ",\n".join(parts)
 
 
+def _touched(dimension: Dimension, night: int) -> str:
+    """A query for the rows that a night closed or added."""
+    return f"""SELECT '{dimension.name}' AS dimension, later.business_key,
+            earlier.surrogate_key IS NOT NULL AS is_closing
+        FROM {dimension.name}_{night} AS later
+        LEFT JOIN {dimension.name}_{night - 1} AS earlier
+            ON earlier.surrogate_key = later.surrogate_key
+        WHERE earlier.is_current IS DISTINCT FROM later.is_current"""
+
+
 def _audit_row(dimension: Dimension) -> str:
-    sent = f"(SELECT DISTINCT * FROM ({members(dimension)}))"
-    paired = f"(SELECT DISTINCT * EXCLUDE (parent_key) FROM {dimension.name}_1_paired)"
+    is_ignored = "false"
+    if dimension.parent:
+        is_ignored = f"""NOT EXISTS (FROM {dimension.parent.name}_1 AS parent
+            WHERE parent.is_current AND parent.member_name = sent.parent_name)"""
+    sent = f"(SELECT DISTINCT * FROM ({members(dimension)})) AS sent"
     return f"""SELECT '{dimension.name}' AS dimension,
         (SELECT count(*) FROM {sent}) AS staged_members,
-        (SELECT count(*) FROM {sent}) - (SELECT count(*) FROM {paired}) AS ignored_members,
-        (SELECT count(*) FROM {dimension.name}_1_ended) AS closed_rows,
-        (SELECT count(*) FROM {dimension.name}_1_added) AS added_rows,
-        (SELECT count(*) FROM {dimension.name}_1) AS total_rows"""
+        (SELECT count(*) FROM {sent} WHERE {is_ignored}) AS ignored_members,
+        count(*) FILTER (is_closing) AS closed_rows, count(*) FILTER (NOT is_closing) AS added_rows,
+        (SELECT count(*) FROM {dimension.name}_1) AS total_rows
+        FROM ({_touched(dimension, 1)})"""
 
 
 def _size_row(dimension: Dimension) -> str:
     return f"""SELECT '{dimension.name}' AS table_name, count(*) AS total_rows,
         count(*) FILTER (is_current) AS current_rows,
-        (SELECT count(*) FROM {dimension.name}_1_added) AS added_rows FROM {dimension.name}_1"""
+        count(*) - (SELECT count(*) FROM {dimension.name}_0) AS added_rows
+        FROM {dimension.name}_1"""
 
 
 EXTRACTED_DROPS = statement(csv_fields(), _GOOD_DROPS, "SELECT * FROM good_drops")
@@ -248,12 +262,7 @@ FACT_AUDIT = statement(
     FROM classes""",
 )
 
-_SECOND_NIGHT_CHANGES = " UNION ALL ".join(
-    f"""SELECT '{dimension.name}' AS dimension, business_key, true AS is_closing
-        FROM {dimension.name}_1 JOIN {dimension.name}_2_ended USING (surrogate_key)
-        UNION ALL SELECT '{dimension.name}', business_key, false FROM {dimension.name}_2_added"""
-    for dimension in DIMENSIONS
-)
+_SECOND_NIGHT_CHANGES = " UNION ALL ".join(_touched(dimension, 2) for dimension in DIMENSIONS)
 
 RERUN_CHURN = statement(
     *_LOADED_DIMENSIONS,

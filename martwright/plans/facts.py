@@ -1,18 +1,14 @@
 """Load the sales fact table."""
 
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright import defaults
-from martwright.model import (
-    FACT_COLUMNS,
-    FACTS,
-    REJECTED_FACTS,
-    REJECTED_LINES,
-    STAGED_FACTS,
-    STAGED_REJECTS,
-)
+from martwright.model import FACT_COLUMNS, FACTS, REJECTED_FACTS, REJECTED_LINES, STAGED_FACTS
+from martwright.operators.fact_keys import rejected_lines
 from martwright.operators.merge import (
     apply_merge,
     final_updates,
@@ -22,11 +18,20 @@ from martwright.operators.merge import (
 )
 from martwright.plans.batches import NIGHTS_PER_PASS, Batches
 from martwright.plans.staging import stage_facts
-from martwright.sources.warehouse import Warehouse
+from martwright.session import concurrently
+from martwright.sources.warehouse import Measure, Warehouse
 
 _MERGE_PLAN = "stg_fact_sales_merge"
 
 
+class _Merged(NamedTuple):
+    """What a merge wrote: the paths of the fact table and of the facts it refused, and counts."""
+
+    facts: list[str]
+    refused: list[str]
+    counts: dict[Measure, int]
+
+
 def load_facts(
     warehouse: Warehouse, batches: Batches, strict: bool = False, guarded: bool = False
 ) -> None:
@@ -40,7 +45,26 @@ def load_facts(
     for nights in batches.pending(warehouse, FACTS).passes(nights_per_pass):
         if not nights.are_in(warehouse, STAGED_FACTS):
             stage_facts(warehouse, nights, strict)
-        merge(warehouse, nights, nights.rows_of(warehouse.read(STAGED_FACTS)))
+        staged = nights.rows_of(warehouse.read(STAGED_FACTS))
+        incoming = staged.where("reason IS NULL").selectExpr("load_date", *FACT_COLUMNS)
+        counters = nights.counters(FACTS, rejected="true")
+        merged, rejected = concurrently(
+            warehouse.spark,
+            [
+                partial(merge, warehouse, nights, incoming),
+                partial(warehouse.write, REJECTED_LINES, rejected_lines(staged), counters),
+            ],
+        )
+        warehouse.commit(
+            "merge facts",
+            {
+                FACTS: merged.facts,
+                REJECTED_FACTS: [*warehouse.paths(REJECTED_FACTS), *merged.refused],
+                REJECTED_LINES: [*warehouse.paths(REJECTED_LINES), rejected.path],
+            },
+            merged.counts | rejected.counts,
+            nights.added_to(warehouse, FACTS),
+        )
 
 
 def load_sales_fact(
@@ -71,7 +95,7 @@ def upsert_facts_guarded(
     return warehouse.read(FACTS)
 
 
-def _merge(warehouse: Warehouse, batches: Batches, incoming: DataFrame) -> None:
+def _merge(warehouse: Warehouse, batches: Batches, incoming: DataFrame) -> _Merged:
     actions = {action: f"action = '{action}'" for action in ("inserted", "updated", "blocked")}
     plan = warehouse.write(
         _MERGE_PLAN,
@@ -84,10 +108,10 @@ def _merge(warehouse: Warehouse, batches: Batches, incoming: DataFrame) -> None:
     planned = plan.read()
     kept, affected = warehouse.split(FACTS, final_updates(planned).select("row_id"))
     merged = warehouse.write(FACTS, apply_merge(affected, planned))
-    _commit(warehouse, batches, [*kept, merged.path], plan.partition("blocked"), plan.counts)
+    return _Merged([*kept, merged.path], plan.partition("blocked"), plan.counts)
 
 
-def _merge_guarded(warehouse: Warehouse, batches: Batches, incoming: DataFrame) -> None:
+def _merge_guarded(warehouse: Warehouse, batches: Batches, incoming: DataFrame) -> _Merged:
     screened = warehouse.write(
         _MERGE_PLAN,
         screen_row_ids(incoming).selectExpr("*", "reason IS NULL AS accepted"),
@@ -97,15 +121,4 @@ def _merge_guarded(warehouse: Warehouse, batches: Batches, incoming: DataFrame)
     accepted = screened.read().where("accepted").select(*FACT_COLUMNS)
     kept, affected = warehouse.split(FACTS, accepted.select("row_id"))
     merged = warehouse.write(FACTS, replace_rows(affected, accepted, "row_id"))
-    _commit(warehouse, batches, [*kept, merged.path], screened.partition("false"), screened.counts)
-
-
-def _commit(
-    warehouse: Warehouse, batches: Batches, facts: list[str], refused: list[str], counts: dict
-) -> None:
-    tables = {
-        FACTS: facts,
-        REJECTED_FACTS: warehouse.paths(REJECTED_FACTS) + refused,
-        REJECTED_LINES: warehouse.paths(REJECTED_LINES) + warehouse.paths(STAGED_REJECTS),
-    }
-    warehouse.commit("merge facts", tables, counts, batches.added_to(warehouse, FACTS))
+    return _Merged([*kept, merged.path], screened.partition("false"), screened.counts)

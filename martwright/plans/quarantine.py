@@ -11,6 +11,7 @@ from martwright.operators.fact_keys import UNMATCHED_REASONS, count_matches, key
 from martwright.plans.batches import Batches
 from martwright.plans.dimensions import load_dimensions
 from martwright.session import concurrently
+from martwright.sources.small_inputs import spread
 from martwright.sources.warehouse import Warehouse
 
 RECOVERED_FACTS = "recovered_facts"
@@ -64,5 +65,5 @@ def retry_rejected_lines(
 
 
 def _rejects(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    judged = count_matches(lines, warehouse.dimension, warehouse.calendar)
+    judged = count_matches(spread(lines), warehouse.dimension, warehouse.calendar)
     return judged.where("reason IS NOT NULL").select("reason", "landed.*")

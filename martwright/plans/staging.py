@@ -6,21 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright import defaults
-from martwright.model import (
-    CUSTOMER,
-    DIMENSIONS,
-    FACT_COLUMNS,
-    FACTS,
-    LANDING,
-    STAGED_FACTS,
-    STAGED_REJECTS,
-    Dimension,
-)
-from martwright.operators.fact_keys import pair_or_reject, rejected_lines
+from martwright.model import CUSTOMER, DIMENSIONS, FACTS, LANDING, STAGED_FACTS, Dimension
+from martwright.operators.fact_keys import keyed_facts, pair_or_reject
 from martwright.operators.keys import assign_keys
 from martwright.operators.staging import distinct_members, type_lines
-from martwright.plans.batches import Batches, batches_mark, total
+from martwright.plans.batches import Batches, batches_mark
 from martwright.plans.extract import MalformedExport
+from martwright.sources.small_inputs import spread
 from martwright.sources.warehouse import Warehouse
 
 STAGED_LINES = "stg_sales_lines"
@@ -51,30 +43,20 @@ def stage_members(
 
 
 def stage_facts(warehouse: Warehouse, batches: Batches, strict: bool = False) -> None:
-    """Replace the staging tables of keyed facts and of the lines that give none.
+    """Replace the staging table of keyed facts. Lines that give none are in it with a ``reason``.
 
     With ``strict``, one unreadable date or number fails the step instead of losing its line.
     """
     judged = pair_or_reject(
-        batches.lines, warehouse.dimension, warehouse.calendar, batches.dates[0]
-    )
-    staged = warehouse.write(
-        STAGED_FACTS,
-        judged.selectExpr("*", "reason IS NULL AS paired"),
-        batches.counters(FACTS, staged="paired"),
-        partition_by="paired",
-    )
-    rejected = warehouse.write(
-        STAGED_REJECTS,
-        rejected_lines(staged.read().where("NOT paired")),
-        batches.counters(FACTS, rejected="true", malformed="reason = 'malformed'"),
+        spread(batches.lines), warehouse.dimension, warehouse.calendar, batches.dates[0]
     )
-    if strict and total(rejected.counts, "malformed"):
-        raise MalformedExport(f"some dates or numbers cannot be read: see {rejected.path}")
+    staged = warehouse.write(STAGED_FACTS, judged, batches.counters(FACTS, staged="reason IS NULL"))
+    if strict and (line := staged.read().where("reason = 'malformed'").first()):
+        raise MalformedExport(f"the line with row_id {line.row_id} has an unreadable value")
     warehouse.commit(
         "stage facts",
-        {STAGED_FACTS: staged.partition("true"), STAGED_REJECTS: [rejected.path]},
-        staged.counts | rejected.counts,
+        {STAGED_FACTS: [staged.path]},
+        staged.counts,
         batches_mark(STAGED_FACTS, batches.ids),
     )
 
@@ -105,7 +87,7 @@ def stage_sales_lines(
     batch = Batches.landed(warehouse, load_date)
     lines = warehouse.write(
         STAGED_LINES,
-        type_lines(batch.lines).selectExpr(
+        type_lines(spread(batch.lines)).selectExpr(
             "load_date", *_LINE_COLUMNS, "IF(well_formed, NULL, landed) AS landed", "well_formed"
         ),
         batch.counters(STAGED_LINES, staged="well_formed", malformed="NOT well_formed"),
@@ -119,16 +101,14 @@ def stage_sales_lines(
     return lines.read().where("well_formed").select(*_LINE_COLUMNS)
 
 
-def resolve_fact_keys(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    load_date: date = defaults.LOAD_DATE,
-) -> DataFrame:
-    """Stage the landed lines as facts with date keys and current surrogate keys."""
+def resolve_fact_keys(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Stage the landed lines as facts with date keys and the surrogate keys that are current now."""
     warehouse = Warehouse(spark, source).branch(target)
-    stage_facts(warehouse, Batches.landed(warehouse, load_date))
-    return warehouse.read(STAGED_FACTS).select(*FACT_COLUMNS)
+    facts = keyed_facts(spread(warehouse.read(LANDING)), warehouse.dimension, warehouse.calendar)
+    staged = warehouse.replace_all(
+        "resolve keys", {STAGED_FACTS: facts}, batches_mark(STAGED_FACTS, [])
+    )
+    return staged[STAGED_FACTS].read()
 
 
 def assign_surrogate_keys(spark: SparkSession, source: str) -> DataFrame:

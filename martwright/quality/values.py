@@ -7,6 +7,7 @@ from martwright.functions.csv_syntax import is_record
 from martwright.functions.dates import calendar_attributes
 from martwright.functions.parsing import DATE_COLUMNS, TYPED_VALUES, parse_date
 from martwright.model import BACKLOG, CSV_ARCHIVE, EXPORT_COLUMNS, LANDING
+from martwright.sources.small_inputs import spread
 from martwright.sources.warehouse import Warehouse
 
 
@@ -64,7 +65,7 @@ def validate_batch_values(spark: SparkSession, source: str) -> DataFrame:
 
 def profile_landing_columns(spark: SparkSession, source: str) -> DataFrame:
     """Count nulls, blanks, padded and different values of every landed column, exactly."""
-    landing = Warehouse(spark, source).read(LANDING)
+    landing = spread(Warehouse(spark, source).read(LANDING))
     values = (
         landing.unpivot([], list(EXPORT_COLUMNS), "column_name", "landed")
         .groupBy("column_name", F.expr("trim(landed) AS value"))

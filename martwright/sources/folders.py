@@ -1,6 +1,8 @@
 """Small control files and work folders, on whatever file system the session is set up for."""
 
+import re
 import tempfile
+from collections.abc import Iterable
 from typing import Self
 from uuid import uuid4
 
@@ -50,6 +52,16 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
 
+def literal_paths(paths: Iterable[str]) -> list[str]:
+    """Escape the characters that Spark's readers would take for wildcards."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+
+
+def file_size(spark: SparkSession, path: str) -> int:
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(file).getLen()
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """Name an unused folder under ``spark.checkpoint.dir``, which every executor can reach.
 

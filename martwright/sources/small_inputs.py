@@ -1,0 +1,24 @@
+"""Keep all cores busy on an input that is too small for Spark to split."""
+
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+
+from martwright.sources.folders import file_size
+
+# Compressed bytes per core between which a shuffle pays: below, the work is trivial, and above,
+# Parquet has enough row groups for the scan to be parallel by itself.
+_LEAST_BYTES = 512 << 10
+_MOST_BYTES = 8 << 20
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a few small files before costly per-row work. Large inputs stay put."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = rows.inputFiles()
+    if len(files) * 2 > cores:
+        return rows
+    size = sum(file_size(spark, unquote(file)) for file in files)
+    tasks = min(cores, size // _LEAST_BYTES)
+    return rows.repartition(tasks) if tasks > len(files) and size < cores * _MOST_BYTES else rows

@@ -26,7 +26,7 @@ from martwright.model import SHARED_LOOKUP, TABLE_TYPES, Dimension, table_schema
 from martwright.operators.calendar import Calendar
 from martwright.operators.layouts import as_versions
 from martwright.session import concurrently
-from martwright.sources.folders import Folder, work_folder
+from martwright.sources.folders import Folder, literal_paths, work_folder
 from martwright.sources.snapshots import Snapshot, write_snapshot
 
 logger = logging.getLogger(__name__)
@@ -203,9 +203,9 @@ class Warehouse:
         reader = self.spark.read
         if table in TABLE_TYPES:
             reader = reader.schema(table_schema(table))
-        elif not paths:
-            reader = reader.schema(self.spark.read.parquet(*self._tables[table]).schema)
-        return reader.parquet(*paths)
+        elif not paths and self.paths(table):
+            reader = reader.schema(self.read(table).schema)
+        return reader.parquet(*literal_paths(paths))
 
     def _last_entry(self) -> int:
         """Entries are numbered from 1 without gaps, so a few probes replace a long listing."""

@@ -206,25 +206,26 @@ def _dimension_load(dimension: Dimension, night: int, parent_night: int, null_sa
     used_keys += [f"SELECT parent_key FROM {c.name}_0" for c in DIMENSIONS if c.parent is dimension]
     used_keys += [f"SELECT {dimension.key} FROM facts_0"] if dimension in FACT_LOOKUPS else []
     load_date = f"(SELECT load_date FROM date_{night})"
-    return f"""{name}_paired AS MATERIALIZED ({paired}),
-        {name}_ended AS MATERIALIZED (
+    return f"""{name} AS MATERIALIZED (
+        WITH paired AS ({paired}),
+        ended AS (
             SELECT DISTINCT surrogate_key, {load_date} AS ends FROM {before} AS held
-            JOIN {name}_paired AS sent ON sent.business_key {same} held.business_key
+            JOIN paired AS sent ON sent.business_key {same} held.business_key
             WHERE is_current AND (sent.member_name {other} held.member_name
                 OR sent.parent_key <> held.parent_key)),
-        {name}_closed AS MATERIALIZED (
+        kept AS (
             SELECT * EXCLUDE (ends) REPLACE (
                 coalesce(ends, eff_end_date) AS eff_end_date,
                 is_current AND ends IS NULL AS is_current)
-            FROM {before} LEFT JOIN {name}_ended USING (surrogate_key)),
-        {name}_added AS MATERIALIZED (
-            SELECT (SELECT coalesce(max(surrogate_key), 0) FROM ({" UNION ALL ".join(used_keys)}))
-                    + row_number() OVER (
-                        ORDER BY business_key NULLS FIRST, member_name NULLS FIRST, parent_key),
-                business_key, member_name, parent_key, {load_date}, {OPEN_END}, true
-            FROM {name}_paired AS sent
-            ANTI JOIN (SELECT * FROM {name}_closed WHERE is_current) AS held
-                ON held.business_key {same} sent.business_key
-                AND held.member_name {same} sent.member_name
-                AND held.parent_key IS NOT DISTINCT FROM sent.parent_key),
-        {name} AS MATERIALIZED (SELECT * FROM {name}_closed UNION ALL SELECT * FROM {name}_added)"""
+            FROM {before} LEFT JOIN ended USING (surrogate_key))
+        SELECT * FROM kept
+        UNION ALL
+        SELECT (SELECT coalesce(max(surrogate_key), 0) FROM ({" UNION ALL ".join(used_keys)}))
+                + row_number() OVER (
+                    ORDER BY business_key NULLS FIRST, member_name NULLS FIRST, parent_key),
+            business_key, member_name, parent_key, {load_date}, {OPEN_END}, true
+        FROM paired AS sent
+        ANTI JOIN (SELECT * FROM kept WHERE is_current) AS held
+            ON held.business_key {same} sent.business_key
+            AND held.member_name {same} sent.member_name
+            AND held.parent_key IS NOT DISTINCT FROM sent.parent_key)"""
