@@ -17,7 +17,7 @@ from martwright.plans.batches import Batches
 from martwright.plans.dimensions import load_dimensions
 from martwright.plans.extract import extract_folder
 from martwright.plans.facts import load_facts
-from martwright.plans.install import create_warehouse
+from martwright.plans.install import create_warehouse, register_views
 from martwright.plans.nightly import load_drops
 from martwright.session import get_session
 from martwright.sources.warehouse import Warehouse
@@ -32,8 +32,9 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for module in pkgutil.walk_packages(martwright.__path__, "martwright."):
         for name, function in vars(importlib.import_module(module.name)).items():
-            is_public = inspect.isfunction(function) and not name.startswith("_")
-            if is_public and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
+            if name.startswith("_") or not inspect.isfunction(function):
+                continue
+            if list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
                 jobs[name] = function
     return jobs
 
@@ -51,7 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _create(spark: SparkSession, options: argparse.Namespace) -> None:
     """Create the missing tables and the calendar."""
-    create_warehouse(spark, options.warehouse, options.calendar and Calendar(*options.calendar))
+    calendar = Calendar(*options.calendar) if options.calendar else None
+    create_warehouse(spark, options.warehouse, calendar, options.reset)
 
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -82,6 +84,12 @@ def _log(spark: SparkSession, options: argparse.Namespace) -> None:
     log.orderBy("entry", ascending=False).show(_SHOWN_ROWS, truncate=False)
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the result of a Spark SQL query over the warehouse's tables."""
+    register_views(Warehouse(spark, options.warehouse))
+    spark.sql(options.query).show(_SHOWN_ROWS, truncate=False)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run any job by name."""
     given = {"target": options.target, "load_date": options.load_date}
@@ -108,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
 
     create = command("create", _create)
     create.add_argument("--calendar", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
+    create.add_argument("--reset", action="store_true", help="empty the dimensions and facts")
 
     extract, drops = command("extract", _extract), command("load-drops", _load_drops)
     drops.add_argument("--nights-per-pass", type=int, default=1)
@@ -127,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
         dated.add_argument("--load-date", type=date.fromisoformat, default=date.today())
 
     command("log", _log)
+    command("sql", _sql).add_argument("query")
 
     run = command("run", _run)
     run.add_argument("job", choices=sorted(find_jobs()), metavar="job")

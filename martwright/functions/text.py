@@ -8,6 +8,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Space, tab, line feed, carriage return and no-break space.
+_WHITE_SPACE = r"[ \t\n\r\x{a0}]+"
+_ACCENTS_AND_APOSTROPHES = r"[\p{InCombiningDiacriticalMarks}'\x{2019}]"
+
 
 def fold_spelling(name: str) -> Column:
     """The name composed (NFC), in lower case, with each run of white space as a single space."""
@@ -16,7 +20,7 @@ def fold_spelling(name: str) -> Column:
     def compose_and_lower(names: pd.Series) -> pd.Series:
         return names.str.normalize("NFC").str.lower()
 
-    return F.trim(F.regexp_replace(compose_and_lower(name), "[ \t\n\r ]+", " "))
+    return F.trim(F.regexp_replace(compose_and_lower(name), _WHITE_SPACE, " "))
 
 
 def name_words(name: str) -> Column:
@@ -26,5 +30,5 @@ def name_words(name: str) -> Column:
     def decompose_and_fold(names: pd.Series) -> pd.Series:
         return names.str.normalize("NFKD").str.casefold()
 
-    plain = F.regexp_replace(decompose_and_fold(name), "[̀-ͯ'’]", "")
+    plain = F.regexp_replace(decompose_and_fold(name), _ACCENTS_AND_APOSTROPHES, "")
     return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

@@ -48,8 +48,8 @@ def find_duplicates(customers: DataFrame, deliveries: DataFrame) -> DataFrame:
     names = profiles.select("customer_key", "customer_id", "customer_name")
     links = lookup(links, names.withColumnRenamed("customer_key", "node"), "node")
     return lookup(links, names.toDF("anchor", "matched_id", "matched_name"), "anchor").selectExpr(
-        *("customer_id", "customer_name", "matched_id", "matched_name"),
-        *("same_name", "shared_cities"),
+        "customer_id", "customer_name", "matched_id", "matched_name",
+        "same_name", "shared_cities",
         "IF(shared_cities = 0, 'low', IF(same_name, 'high', 'medium')) AS confidence",
     )
 
@@ -100,6 +100,6 @@ def _clues(places: DataFrame) -> DataFrame:
         )
     )
     return whole_names.unionByName(signatures).selectExpr(
-        *("customer_key", "postal_code", "is_whole_name"),
+        "customer_key", "postal_code", "is_whole_name",
         "xxhash64(is_whole_name, signature, postal_code) AS clue",
     )

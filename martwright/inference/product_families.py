@@ -22,7 +22,8 @@ def product_families(listings: DataFrame) -> DataFrame:
         .distinct(),
         "product-names",
     )
-    links = connect(link_to_smallest(named.where("product_name != ''"), "product_id", "product_name"))
+    linkable = named.where("product_name != ''")
+    links = connect(link_to_smallest(linkable, "product_id", "product_name"))
     members = (
         named.select("product_id")
         .distinct()

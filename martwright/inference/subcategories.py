@@ -29,7 +29,8 @@ _WORDS = r"""array_append(
 
 def learn_votes(examples: DataFrame) -> DataFrame:
     """From (product_name, label) rows, each word's vote for each label that it was seen with."""
-    counts = examples.selectExpr(f"explode({_WORDS}) AS word", "label").groupBy("word", "label").count()
+    words = examples.selectExpr(f"explode({_WORDS}) AS word", "label")
+    counts = words.groupBy("word", "label").count()
     share = f"count / (sum(count) OVER (PARTITION BY word) + {_DOUBT})"
     return counts.selectExpr("word", "label", f"bigint(pow({share}, 2) * {_VOTE_SCALE}) AS vote")
 

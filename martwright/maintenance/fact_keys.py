@@ -20,9 +20,9 @@ def repoint_stale_facts(spark: SparkSession, source: str, target: str | None = N
     warehouse = Warehouse(spark, source).branch(target)
     facts = warehouse.read(FACTS).selectExpr("*", "0 AS keys_changed")
     for dimension in IDENTIFIED_DIMENSIONS:
-        successors = _successors(warehouse.versions(dimension))
+        successors = _successors(warehouse.versions(dimension)).toDF(dimension.key, "successor")
         facts = (
-            lookup(facts, successors.withColumnRenamed("surrogate_key", dimension.key), dimension.key)
+            lookup(facts, successors, dimension.key)
             .withColumns(
                 {
                     dimension.key: F.expr(f"coalesce(successor, {dimension.key})"),
@@ -50,12 +50,12 @@ def rekey_facts_at_order_date(spark: SparkSession, source: str) -> DataFrame:
         facts = lookup(
             lookup(facts, members, dimension.key),
             _yearly_spans(versions, warehouse.calendar),
-            *("business_key", "year"),
+            "business_key", "year",
             where="span_start <= order_day AND order_day < span_end",
         ).selectExpr(*facts.columns, f"holder AS {dimension.key}_then")
     return facts.select(
-        *("row_id", "order_date_key"),
-        *("customer_key", "customer_key_then", "product_key", "product_key_then"),
+        "row_id", "order_date_key",
+        "customer_key", "customer_key_then", "product_key", "product_key_then",
     )
 
 

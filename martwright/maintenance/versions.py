@@ -22,19 +22,16 @@ from martwright.model import (
 )
 from martwright.operators.joins import lookup
 from martwright.operators.layouts import as_table, stack
-from martwright.operators.version_order import max_of_earlier, min_of_later
+from martwright.operators.version_order import LONER, max_of_earlier, min_of_later
 from martwright.plans.batches import batch_date, batches_mark, loaded_batches
 from martwright.sources.snapshots import materialize
 from martwright.sources.warehouse import Warehouse
 
-# Rows without a business key do not describe one member, so each is a history of its own.
-_LONER = "IF(business_key IS NULL, surrogate_key, NULL) AS loner"
-
 
 def rechain(versions: DataFrame) -> DataFrame:
-    """End each version where the next starts and leave the last open; ``repaired`` marks changes."""
+    """End each version where the next starts, leave the last open and flag what is ``repaired``."""
     chained = min_of_later(
-        versions.selectExpr("*", _LONER), ["business_key", "loner"], "eff_start_date", "next_start"
+        versions.selectExpr("*", LONER), ["business_key", "loner"], "eff_start_date", "next_start"
     )
     end = f"IF(business_key IS NULL, eff_end_date, coalesce(next_start, {OPEN_END}))"
     current = "IF(business_key IS NULL, is_current, next_start IS NULL)"
@@ -51,9 +48,9 @@ def rechain(versions: DataFrame) -> DataFrame:
 def find_runs(versions: DataFrame) -> DataFrame:
     """Add ``run``, which versions with equal values share as long as they touch or overlap."""
     alike = ["business_key", "member_name", "parent_key", "loner"]
-    covered = max_of_earlier(versions.selectExpr("*", _LONER), alike, "eff_end_date", "covered_to")
+    covered = max_of_earlier(versions.selectExpr("*", LONER), alike, "eff_end_date", "covered_to")
     opening = "IF(eff_start_date <= covered_to, NULL, struct(eff_start_date, surrogate_key))"
-    opened = max_of_earlier(materialize(covered, "covered-versions"), alike, opening, "last_opening")
+    opened = max_of_earlier(materialize(covered, "coverage"), alike, opening, "last_opening")
     return opened.selectExpr(
         *versions.columns, f"coalesce({opening}, last_opening).surrogate_key AS run"
     )
@@ -117,7 +114,8 @@ def roll_back_dimensions(
 ) -> DataFrame:
     """Undo all dimension loads after a date, in one commit, so that they can be run again.
 
-    Returns each row that was removed or reopened, with the number of facts that point to it.
+    Returns each row that was removed or reopened, with the number of facts that point to it. The
+    facts are left as they are: to key them anew, load their exports again under a label.
     """
     warehouse = Warehouse(spark, source).branch(target)
     action = f"""CASE
@@ -139,9 +137,9 @@ def roll_back_dimensions(
         rows = warehouse.dimension(dimension).selectExpr("*", action)
         kept = rows.where("action IS DISTINCT FROM 'removed'")
         tables[dimension.table] = kept.withColumns(reopened).drop("action")
-        for table in (dimension.table, dimension.staging_table):
-            loaded = loaded_batches(warehouse, table)
-            marks |= batches_mark(table, [batch for batch in loaded if batch_date(batch) <= cutoff])
+        loaded = loaded_batches(warehouse, dimension.table)
+        earlier = [batch for batch in loaded if batch_date(batch) <= cutoff]
+        marks |= batches_mark(dimension.table, earlier)
     warehouse.replace_all("roll back", tables, marks)
 
     links = ", ".join(f"'{dimension.name}', {dimension.key}" for dimension in FACT_LOOKUPS)

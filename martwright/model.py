@@ -29,6 +29,15 @@ EXPORT_COLUMNS = (
     "profit",
 )
 
+MEASURE_TYPES = {
+    "quantity": "bigint",
+    "sales": "double",
+    "discount": "double",
+    "discount_amount": "double",
+    "revenue": "double",
+    "profit": "double",
+}
+
 # The columns of the sales fact, in table order. row_id is its declared, unenforced key.
 FACT_TYPES = {
     "row_id": "string",
@@ -39,16 +48,20 @@ FACT_TYPES = {
     "product_key": "bigint",
     "city_key": "bigint",
     "ship_mode_key": "bigint",
-    "quantity": "bigint",
-    "sales": "double",
-    "discount": "double",
-    "discount_amount": "double",
-    "revenue": "double",
-    "profit": "double",
+    **MEASURE_TYPES,
 }
 FACT_COLUMNS = tuple(FACT_TYPES)
 DERIVED_MEASURES = ("discount_amount", "revenue")
 
+# The columns of a typed sales line, before its natural keys are swapped for surrogate keys.
+LINE_TYPES = {
+    **dict.fromkeys(("row_id", "order_id"), "string"),
+    **dict.fromkeys(("order_date", "ship_date"), "date"),
+    **dict.fromkeys(("customer_id", "product_id", "country", "region", "state"), "string"),
+    **dict.fromkeys(("city", "postal_code", "ship_mode"), "string"),
+    **MEASURE_TYPES,
+}
+
 # A dimension row is valid from its start date up to, but not on, its end date.
 VALIDITY_TYPES = {"eff_start_date": "date", "eff_end_date": "date", "is_current": "boolean"}
 VALIDITY_COLUMNS = tuple(VALIDITY_TYPES)
@@ -62,6 +75,8 @@ LANDING = "landing_sales"
 BACKLOG = "nightly_batches"
 CSV_ARCHIVE = "csv_records"
 FACTS = "fact_sales"
+STAGED_LINES = "stg_sales_lines"
+MALFORMED_LINES = "malformed_lines"
 STAGED_FACTS = "stg_fact_sales"
 REJECTED_LINES = "rejected_lines"
 REJECTED_FACTS = "rejected_facts"
@@ -172,6 +187,7 @@ IDENTIFIED_DIMENSIONS = tuple(dimension for dimension in DIMENSIONS if dimension
 MEMBER_COLUMNS = ("business_key", "member_name", "parent_name")
 
 _EXPORT_TYPES = dict.fromkeys(EXPORT_COLUMNS, "string")
+_LANDED_LINE = f"struct<{', '.join(f'{column}: string' for column in EXPORT_COLUMNS)}>"
 _AUDIT_TYPES = dict.fromkeys(AUDIT_COLUMNS, "date")
 _MEMBER_TYPES = {"load_date": "date", **dict.fromkeys(MEMBER_COLUMNS, "string")}
 
@@ -186,12 +202,14 @@ TABLE_TYPES = {
         "record_text": "string",
     },
     FACTS: FACT_TYPES,
+    STAGED_LINES: {"load_date": "date", **LINE_TYPES},
+    MALFORMED_LINES: {"load_date": "date", "landed": _LANDED_LINE},
     STAGED_FACTS: {
         "load_date": "date",
         **FACT_TYPES,
         "reason": "string",
         "line_no": "bigint",
-        "landed": f"struct<{', '.join(f'{column}: string' for column in EXPORT_COLUMNS)}>",
+        "landed": _LANDED_LINE,
     },
     REJECTED_LINES: {"load_date": "date", "reason": "string", **_EXPORT_TYPES},
     REJECTED_FACTS: {"load_date": "date", "reason": "string", **FACT_TYPES},

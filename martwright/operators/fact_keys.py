@@ -53,10 +53,10 @@ def pair_or_reject(
     )
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(outcomes: DataFrame) -> DataFrame:
     """The rejects of ``pair_or_reject`` as landed, once each however many rows they half match."""
-    rejects = judged.where("reason IS NOT NULL").select("line_no", "load_date", "reason", "landed.*")
-    return rejects.distinct().drop("line_no")
+    rejects = outcomes.where("reason IS NOT NULL")
+    return rejects.select("line_no", "load_date", "reason", "landed.*").distinct().drop("line_no")
 
 
 def count_matches(lines: DataFrame, table_of: DimensionReader, calendar: Calendar) -> DataFrame:

@@ -41,17 +41,14 @@ def plan_merge(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def final_updates(plan: DataFrame) -> DataFrame:
-    """The one fact per updated row_id whose values remain at the end."""
-    return plan.where("action = 'updated' AND load_date = last_update").selectExpr(*FACT_COLUMNS)
-
-
 def apply_merge(stored: DataFrame, plan: DataFrame) -> DataFrame:
-    """The stored rows and the inserted ones, with the final updates written over them."""
+    """The stored rows and the inserted ones, with each last update written over them."""
     updated_later = "coalesce(last_update > load_date, false)"
     inserts = plan.where("action = 'inserted'")
     updatable = stored.unionByName(inserts.where(updated_later).selectExpr(*FACT_COLUMNS))
-    updates = final_updates(plan).selectExpr("row_id", f"struct({', '.join(_VALUES)}) AS newer")
+    updates = plan.where("action = 'updated' AND load_date = last_update").selectExpr(
+        "row_id", f"struct({', '.join(_VALUES)}) AS newer"
+    )
     updated = updatable.join(updates, "row_id", "left").selectExpr(
         "row_id",
         *(f"IF(newer IS NULL, {column}, newer.{column}) AS {column}" for column in _VALUES),

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # A block spans 2 ** BLOCK_BITS surrogate keys.
 BLOCK_BITS = 18
 
+# A grouping column that makes each row without a business key a history of its own.
+LONER = "IF(business_key IS NULL, surrogate_key, NULL) AS loner"
+
 
 def max_of_earlier(versions: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the column ``name``: the greatest ``value`` among the group's earlier versions."""

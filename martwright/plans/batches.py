@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from datetime import date
+from hashlib import sha256
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +51,7 @@ class Batches:
 
     @property
     def ids(self) -> list[str]:
-        return [f"{day} {self.label}".rstrip() for day in self.dates]
+        return [batch_id(day, self.label) for day in self.dates]
 
     def only(self, dates: Iterable[date]) -> Batches:
         chosen = replace(self, dates=tuple(sorted(dates)))
@@ -86,8 +88,13 @@ class Batches:
             raise ValueError(f"{table} is loaded up to {latest}; {dates[0]} comes too late")
         return self.only(dates)
 
-    def are_in(self, warehouse: Warehouse, table: str) -> bool:
-        return set(self.ids) <= set(loaded_batches(warehouse, table))
+    def fingerprint(self, *other_inputs: object) -> str:
+        """A digest that stays the same while these batches come from the same files.
+
+        Lines that come from no file cannot be recognised, and get a new digest every time.
+        """
+        files = sorted(self.lines.inputFiles()) or uuid4()
+        return sha256(repr((self.ids, files, other_inputs)).encode()).hexdigest()
 
     def added_to(self, warehouse: Warehouse, table: str) -> dict[str, list[str]]:
         """The mark to commit with a table that has taken these batches on top of earlier ones."""
@@ -103,8 +110,13 @@ def batches_mark(table: str, batch_ids: list[str]) -> dict[str, list[str]]:
     return {f"batches/{table}": batch_ids}
 
 
-def batch_date(batch_id: str) -> date:
-    return date.fromisoformat(batch_id.partition(" ")[0])
+def batch_id(load_date: date, label: str = "") -> str:
+    return f"{load_date} {label}".rstrip()
+
+
+def batch_date(batch: str) -> date:
+    """The load date in a batch id."""
+    return date.fromisoformat(batch.partition(" ")[0])
 
 
 def total(counts: dict[Measure, int], measure: str) -> int:

@@ -2,6 +2,7 @@
 
 Each reads the warehouse at ``source``, writes to ``target`` and returns the result. ``target`` may
 be ``source`` itself; by default it is a new work folder, which leaves the source untouched.
+The ``options`` of the named jobs are ``target`` and ``load_date``.
 """
 
 from datetime import date
@@ -50,8 +51,8 @@ def hierarchy_rows(warehouse: Warehouse, leaf: Dimension) -> DataFrame:
     parents = stack_parents(leaf.levels[1:], warehouse.versions)
     versions = stack(leaf.levels, warehouse.versions)
     return lookup(versions, parents, "dimension", "parent_key").select(
-        *("dimension", "surrogate_key", "business_key", "member_name"),
-        *("parent_key", "parent_name", "parent_since", *VALIDITY_COLUMNS),
+        "dimension", "surrogate_key", "business_key", "member_name",
+        "parent_key", "parent_name", "parent_since", *VALIDITY_COLUMNS,
     )
 
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.model import DIMENSIONS, FACTS, STAGED_FACTS, Dimension
+from martwright.model import DIMENSIONS, FACTS, Dimension
 from martwright.operators.layouts import as_table, as_versions, union_all
 from martwright.operators.versioning import (
     close_versions,
@@ -16,7 +16,7 @@ from martwright.operators.versioning import (
     new_versions,
     pair_with_parents,
 )
-from martwright.plans.batches import Batches, batches_mark, total
+from martwright.plans.batches import Batches, total
 from martwright.plans.staging import stage_members
 from martwright.session import concurrently
 from martwright.sources.snapshots import Snapshot
@@ -42,11 +42,14 @@ def load_dimensions(
             for dimension in parents_first
             if (due := nights.pending(warehouse, dimension.table)).dates
         }
+        dates = {day for due in pending.values() for day in due.dates}
+        if not dates:
+            continue
         last_keys, _ = concurrently(
             warehouse.spark,
             [
                 partial(_last_keys, warehouse, list(pending)),
-                partial(_stage_once, warehouse, nights, pending),
+                partial(stage_members, warehouse, nights.only(dates), list(pending)),
             ],
         )
         hierarchies = defaultdict(list)
@@ -58,43 +61,31 @@ def load_dimensions(
         )
 
 
-def _stage_once(warehouse: Warehouse, nights: Batches, pending: dict[Dimension, Batches]) -> None:
-    """Stage the members that an earlier, stopped run has not staged already."""
-    unstaged = [
-        dimension
-        for dimension, batches in pending.items()
-        if not batches.are_in(warehouse, dimension.staging_table)
-    ]
-    if unstaged:
-        dates = {day for dimension in unstaged for day in pending[dimension].dates}
-        stage_members(warehouse, nights.only(dates), unstaged)
+def _last_keys(warehouse: Warehouse, dimensions: Sequence[Dimension]) -> dict[Dimension, int]:
+    """The greatest key that each dimension has ever given out. Every load records it."""
+    recorded = {dimension: warehouse.mark(_key_mark(dimension)) for dimension in dimensions}
+    inherited = [dimension for dimension, key in recorded.items() if key is None]
+    return recorded | (_greatest_keys_in_use(warehouse, inherited) if inherited else {})
 
 
-def _last_keys(warehouse: Warehouse, dimensions: Sequence[Dimension]) -> dict[Dimension, int]:
-    """The greatest key that each dimension has ever given out.
+def _greatest_keys_in_use(
+    warehouse: Warehouse, dimensions: Sequence[Dimension]
+) -> dict[Dimension, int]:
+    """Look at the dimensions' own rows, and at the child rows and facts that point to them.
 
-    Every load records it. For inherited history it is looked up once, also among the rows that
-    point to the dimension: reusing the key of a purged row would hand its orphans to a stranger.
+    Reusing the key of a purged row would hand its orphans to a stranger.
     """
-    last_keys = {dimension: warehouse.mark(_key_mark(dimension)) for dimension in dimensions}
-    unknown = {dimension.key: dimension for dimension, key in last_keys.items() if key is None}
-    if unknown:
-        holders = [
-            warehouse.dimension(dimension)
-            for dimension in DIMENSIONS
-            if dimension.key in unknown
-            or (unknown.keys() & dimension.types and warehouse.has(dimension.table))
-        ]
-        if warehouse.has(FACTS):
-            holders.append(warehouse.read(FACTS))
-        uses = union_all(
-            table.unpivot([], keys, "key_column", "key")
-            for table in holders
-            if (keys := [column for column in table.columns if column in unknown])
-        )
-        found = dict(uses.groupBy("key_column").agg(F.expr("max(key)")).collect())
-        last_keys |= {dimension: found.get(key) or 0 for key, dimension in unknown.items()}
-    return last_keys
+    children = [child for child in DIMENSIONS if child.parent in dimensions]
+    pointing = [*(child.table for child in children if child not in dimensions), FACTS]
+    tables = [warehouse.dimension(dimension) for dimension in dimensions]
+    tables += [warehouse.read(table) for table in pointing if warehouse.has(table)]
+    uses = union_all(
+        table.unpivot([], keys, "key_column", "key")
+        for table in tables
+        if (keys := [dimension.key for dimension in dimensions if dimension.key in table.columns])
+    )
+    greatest = dict(uses.groupBy("key_column").agg(F.expr("max(key)")).collect())
+    return {dimension: greatest.get(dimension.key) or 0 for dimension in dimensions}
 
 
 def _key_mark(dimension: Dimension) -> str:
@@ -112,12 +103,7 @@ def _load_in_turn(
             f"load {dimension.name}",
             {dimension.table: _rewrite(warehouse, dimension, changes, last_key)} if changed else {},
             changes.counts,
-            {
-                **batches.added_to(warehouse, dimension.table),
-                _key_mark(dimension): last_key + added,
-                # Facts that were keyed before this load may point to rows that it closed.
-                **batches_mark(STAGED_FACTS, []),
-            },
+            batches.added_to(warehouse, dimension.table) | {_key_mark(dimension): last_key + added},
         )
 
 

@@ -72,8 +72,8 @@ def _facts_with_versions(night: int, measures: str = "quantity, sales, discount,
 
 
 def _whole_night(night: int, *source: str) -> str:
-    parts = backlog_night(night, *source), dimension_loads(DIMENSIONS, night), fact_load(night, night)
-    return ",\n".join(parts)
+    loads = dimension_loads(DIMENSIONS, night), fact_load(night, night)
+    return ",\n".join([backlog_night(night, *source), *loads])
 
 
 def _touched(dimension: Dimension, night: int) -> str:

@@ -9,14 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright import defaults
 from martwright.model import FACT_COLUMNS, FACTS, REJECTED_FACTS, REJECTED_LINES, STAGED_FACTS
 from martwright.operators.fact_keys import rejected_lines
-from martwright.operators.merge import (
-    apply_merge,
-    final_updates,
-    plan_merge,
-    replace_rows,
-    screen_row_ids,
-)
+from martwright.operators.merge import apply_merge, plan_merge, replace_rows, screen_row_ids
 from martwright.plans.batches import NIGHTS_PER_PASS, Batches
+from martwright.plans.extract import MalformedExport
 from martwright.plans.staging import stage_facts
 from martwright.session import concurrently
 from martwright.sources.warehouse import Measure, Warehouse
@@ -43,9 +38,10 @@ def load_facts(
     """
     merge, nights_per_pass = (_merge_guarded, 1) if guarded else (_merge, NIGHTS_PER_PASS)
     for nights in batches.pending(warehouse, FACTS).passes(nights_per_pass):
-        if not nights.are_in(warehouse, STAGED_FACTS):
-            stage_facts(warehouse, nights, strict)
+        stage_facts(warehouse, nights)
         staged = nights.rows_of(warehouse.read(STAGED_FACTS))
+        if strict and (line := staged.where("reason = 'malformed'").first()):
+            raise MalformedExport(f"the line with row_id {line.row_id} has an unreadable value")
         incoming = staged.where("reason IS NULL").selectExpr("load_date", *FACT_COLUMNS)
         counters = nights.counters(FACTS, rejected="true")
         merged, rejected = concurrently(
@@ -96,18 +92,17 @@ def upsert_facts_guarded(
 
 
 def _merge(warehouse: Warehouse, batches: Batches, incoming: DataFrame) -> _Merged:
+    kept, affected = warehouse.split(FACTS, incoming.select("row_id"))
     actions = {action: f"action = '{action}'" for action in ("inserted", "updated", "blocked")}
     plan = warehouse.write(
         _MERGE_PLAN,
-        plan_merge(incoming, warehouse.read(FACTS)).selectExpr(
+        plan_merge(incoming, affected).selectExpr(
             "*", "IF(action = 'blocked', 'ambiguous_update', NULL) AS reason"
         ),
         batches.counters(FACTS, **actions),
         partition_by="action",
     )
-    planned = plan.read()
-    kept, affected = warehouse.split(FACTS, final_updates(planned).select("row_id"))
-    merged = warehouse.write(FACTS, apply_merge(affected, planned))
+    merged = warehouse.write(FACTS, apply_merge(affected, plan.read()))
     return _Merged([*kept, merged.path], plan.partition("blocked"), plan.counts)
 
 

@@ -1,32 +1,56 @@
-"""Set up a warehouse: empty dimension and fact tables, and the calendar."""
+"""Set up a warehouse: empty dimension and fact tables, the calendar, and views for SQL users."""
 
 from pyspark.sql import SparkSession
 
-from martwright.model import CALENDAR_TABLE, DIMENSIONS, FACTS
+from martwright.model import CALENDAR_TABLE, DIMENSIONS, FACTS, LANDING
 from martwright.operators.calendar import Calendar
+from martwright.operators.staging import distinct_members, type_lines
+from martwright.plans.batches import batches_mark
 from martwright.sources.folders import work_folder
 from martwright.sources.warehouse import Measure, Warehouse
 
 
 def create_warehouse(
-    spark: SparkSession, root: str | None = None, calendar: Calendar | None = None
+    spark: SparkSession,
+    root: str | None = None,
+    calendar: Calendar | None = None,
+    reset: bool = False,
 ) -> Warehouse:
     """Create the tables that ``root``, by default a new work folder, does not have yet.
 
-    Tables that exist keep their rows, so this is also how a calendar is extended.
+    Tables that exist keep their rows, so this is also how a calendar is extended. ``reset`` starts
+    dimensions and facts afresh instead; their old files stay on disk.
     """
     warehouse = Warehouse(spark, root or work_folder(spark, "warehouse"))
     calendar = calendar or warehouse.calendar
-    tables = (*map(warehouse.table_of, DIMENSIONS), FACTS)
-    missing = {table: [] for table in tables if not warehouse.has(table)}
-    if missing or calendar != warehouse.calendar or not warehouse.has(CALENDAR_TABLE):
+    stored_in = {dimension.table: warehouse.table_of(dimension) for dimension in DIMENSIONS}
+    stored_in[FACTS] = FACTS
+    emptied = [table for table, held in stored_in.items() if reset or not warehouse.has(held)]
+    if emptied or calendar != warehouse.calendar or not warehouse.has(CALENDAR_TABLE):
         days = warehouse.write(
             CALENDAR_TABLE, calendar.days(spark), {Measure(CALENDAR_TABLE, None, "written"): "true"}
         )
-        warehouse.commit(
-            "create tables",
-            missing | {CALENDAR_TABLE: [days.path]},
-            days.counts,
-            {"calendar": [calendar.first.isoformat(), calendar.last.isoformat()]},
-        )
+        tables = {CALENDAR_TABLE: [days.path]}
+        marks = {"calendar": [calendar.first.isoformat(), calendar.last.isoformat()]}
+        for table in emptied:
+            tables[table] = []
+            marks |= batches_mark(table, [])
+        warehouse.commit("create tables", tables, days.counts, marks)
     return warehouse
+
+
+def register_views(warehouse: Warehouse) -> None:
+    """Make the warehouse, as it is now, available to ``spark.sql`` through temporary views.
+
+    Every table and dimension goes by its own name. ``landed_<dimension>`` shows the members of
+    the landed export and ``landed_lines`` its typed lines, without staging anything.
+    """
+    views = {table: warehouse.read(table) for table in warehouse.tables}
+    views |= {dimension.table: warehouse.dimension(dimension) for dimension in DIMENSIONS}
+    views[CALENDAR_TABLE] = warehouse.calendar.days(warehouse.spark)
+    if warehouse.has(LANDING):
+        views["landed_lines"] = type_lines(views[LANDING])
+        for dimension in DIMENSIONS:
+            views[f"landed_{dimension.name}"] = distinct_members(views[LANDING], [dimension])
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)

@@ -9,18 +9,26 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright import defaults
-from martwright.model import CITY, CUSTOMER, DERIVED_MEASURES, FACT_LOOKUPS, FACTS, PRODUCT
+from martwright.model import (
+    CITY,
+    CUSTOMER,
+    DERIVED_MEASURES,
+    FACT_LOOKUPS,
+    FACTS,
+    MEASURE_TYPES,
+    PRODUCT,
+)
 from martwright.operators.joins import follow_keys
-from martwright.plans.batches import Batches
+from martwright.plans.batches import Batches, batch_id, loaded_batches
 from martwright.plans.dimensions import load_dimensions
 from martwright.plans.extract import read_drops, unpack_archive
 from martwright.plans.facts import load_facts
 from martwright.plans.install import create_warehouse
 from martwright.reports.flat import flat_facts
+from martwright.sources.drops import list_drops
 from martwright.sources.warehouse import Warehouse
 
 _IDENTITY = ("row_id", "order_id", "order_date_key", "ship_date_key")
-_MEASURES = ("quantity", "sales", "discount", "discount_amount", "revenue", "profit")
 
 
 def load_batches(
@@ -43,7 +51,10 @@ def load_drops(
     By default each drop is published before the next is touched. A greater ``nights_per_pass``
     ends in the same tables sooner, because each is rewritten once per pass.
     """
-    extract = read_drops(warehouse, folder, line_end)
+    loaded = set(loaded_batches(warehouse, FACTS))
+    drops = list_drops(warehouse.spark, folder)
+    waiting = {day: path for day, path in drops.items() if batch_id(day) not in loaded}
+    extract = read_drops(warehouse, waiting, line_end)
     for nights in extract.good.pending(warehouse, FACTS).passes(nights_per_pass):
         for load_date in nights.dates:
             extract.land(load_date)
@@ -58,7 +69,7 @@ def facts_with_versions(warehouse: Warehouse) -> DataFrame:
         for dimension in (CUSTOMER, PRODUCT, CITY)
         for column in (dimension.identifier, dimension.label, f"{dimension.name}_since")
     )
-    return described.selectExpr(*_IDENTITY, *versions, "ship_mode", *_MEASURES)
+    return described.selectExpr(*_IDENTITY, *versions, "ship_mode", *MEASURE_TYPES)
 
 
 def run_nightly_batch(
@@ -84,11 +95,11 @@ def first_warehouse_load(
     load_batches(warehouse, Batches.landed(Warehouse(spark, source), load_date))
     return flat_facts(warehouse).selectExpr(
         *_IDENTITY,
-        *("customer_id", "customer_name", "segment_name"),
-        *("product_id", "product_name", "subcategory_name", "category_name"),
-        *("postal_code", "city_name", "state_name", "region_name", "country_name"),
+        "customer_id", "customer_name", "segment_name",
+        "product_id", "product_name", "subcategory_name", "category_name",
+        "postal_code", "city_name", "state_name", "region_name", "country_name",
         "ship_mode",
-        *_MEASURES,
+        *MEASURE_TYPES,
     )
 
 

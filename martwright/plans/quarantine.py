@@ -58,12 +58,12 @@ def retry_rejected_lines(
     warehouse.replace_all("retry quarantine", outcomes)
     retried = quarantined.where(f"reason IN {UNMATCHED_REASONS}").drop("reason")
     return count_matches(retried, warehouse.dimension, warehouse.calendar).selectExpr(
-        *("row_id", "customer_id", "product_id", "postal_code", "city", "ship_mode"),
+        "row_id", "customer_id", "product_id", "postal_code", "city", "ship_mode",
         "matches",
         "matches > 0 AS recovered",
     )
 
 
 def _rejects(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    judged = count_matches(spread(lines), warehouse.dimension, warehouse.calendar)
-    return judged.where("reason IS NOT NULL").select("reason", "landed.*")
+    matched = count_matches(spread(lines), warehouse.dimension, warehouse.calendar)
+    return matched.where("reason IS NOT NULL").select("reason", "landed.*")

@@ -1,4 +1,8 @@
-"""Fill the per-run staging tables, which give the later steps of a load one stable input."""
+"""Fill the per-run staging tables, which give the later steps of a load one stable input.
+
+A staging table remembers what it was made from, so a restarted load does not fill it again unless
+its inputs have changed.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,58 +10,56 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright import defaults
-from martwright.model import CUSTOMER, DIMENSIONS, FACTS, LANDING, STAGED_FACTS, Dimension
+from martwright.model import (
+    CUSTOMER,
+    DIMENSIONS,
+    FACT_LOOKUPS,
+    FACTS,
+    LANDING,
+    LINE_TYPES,
+    MALFORMED_LINES,
+    STAGED_FACTS,
+    STAGED_LINES,
+    Dimension,
+)
 from martwright.operators.fact_keys import keyed_facts, pair_or_reject
 from martwright.operators.keys import assign_keys
+from martwright.operators.layouts import stack
 from martwright.operators.staging import distinct_members, type_lines
-from martwright.plans.batches import Batches, batches_mark
-from martwright.plans.extract import MalformedExport
+from martwright.plans.batches import Batches
 from martwright.sources.small_inputs import spread
 from martwright.sources.warehouse import Warehouse
 
-STAGED_LINES = "stg_sales_lines"
-MALFORMED_LINES = "malformed_lines"
-
-_LINE_COLUMNS = (
-    *("row_id", "order_id", "order_date", "ship_date", "customer_id", "product_id"),
-    *("country", "region", "state", "city", "postal_code", "ship_mode"),
-    *("quantity", "sales", "discount", "discount_amount", "revenue", "profit"),
-)
-
 
-def stage_members(
-    warehouse: Warehouse, batches: Batches, dimensions: Sequence[Dimension]
-) -> DataFrame:
-    """Replace the staging tables of the dimensions in one job, and return all their rows."""
-    counters, tables, marks = {}, {}, {}
-    for dimension in dimensions:
+def stage_members(warehouse: Warehouse, batches: Batches, dimensions: Sequence[Dimension]) -> None:
+    """Replace the staging tables of the dimensions, all in one job."""
+    inputs = batches.fingerprint()
+    due = [level for level in dimensions if warehouse.mark(_mark(level.staging_table)) != inputs]
+    if not due:
+        return
+    counters = {}
+    for dimension in due:
         counters |= batches.counters(dimension.table, staged=f"dimension = '{dimension.name}'")
     members = warehouse.write(
-        "stg_members", distinct_members(batches.lines, dimensions), counters, "dimension"
+        "stg_members", distinct_members(batches.lines, due), counters, partition_by="dimension"
     )
-    for dimension in dimensions:
-        tables[dimension.staging_table] = members.partition(dimension.name)
-        marks |= batches_mark(dimension.staging_table, batches.ids)
+    tables = {dimension.staging_table: members.partition(dimension.name) for dimension in due}
+    marks = {_mark(table): inputs for table in tables}
     warehouse.commit("stage members", tables, members.counts, marks)
-    return members.read()
 
 
-def stage_facts(warehouse: Warehouse, batches: Batches, strict: bool = False) -> None:
-    """Replace the staging table of keyed facts. Lines that give none are in it with a ``reason``.
-
-    With ``strict``, one unreadable date or number fails the step instead of losing its line.
-    """
-    judged = pair_or_reject(
+def stage_facts(warehouse: Warehouse, batches: Batches) -> None:
+    """Replace the staging table of keyed facts. Lines that give none are in it with a reason."""
+    versions = [warehouse.paths(warehouse.table_of(dimension)) for dimension in FACT_LOOKUPS]
+    inputs = batches.fingerprint(versions, warehouse.calendar)
+    if warehouse.mark(_mark(STAGED_FACTS)) == inputs:
+        return
+    paired = pair_or_reject(
         spread(batches.lines), warehouse.dimension, warehouse.calendar, batches.dates[0]
     )
-    staged = warehouse.write(STAGED_FACTS, judged, batches.counters(FACTS, staged="reason IS NULL"))
-    if strict and (line := staged.read().where("reason = 'malformed'").first()):
-        raise MalformedExport(f"the line with row_id {line.row_id} has an unreadable value")
+    staged = warehouse.write(STAGED_FACTS, paired, batches.counters(FACTS, staged="reason IS NULL"))
     warehouse.commit(
-        "stage facts",
-        {STAGED_FACTS: [staged.path]},
-        staged.counts,
-        batches_mark(STAGED_FACTS, batches.ids),
+        "stage facts", {STAGED_FACTS: [staged.path]}, staged.counts, {_mark(STAGED_FACTS): inputs}
     )
 
 
@@ -69,8 +71,9 @@ def stage_dimension_members(
 ) -> DataFrame:
     """Stage the trimmed, distinct members that the landed export gives all ten dimensions."""
     warehouse = Warehouse(spark, source).branch(target)
-    members = stage_members(warehouse, Batches.landed(warehouse, load_date), DIMENSIONS)
-    return members.select("dimension", "business_key", "member_name", "parent_name")
+    stage_members(warehouse, Batches.landed(warehouse, load_date), DIMENSIONS)
+    members = stack(DIMENSIONS, lambda dimension: warehouse.read(dimension.staging_table))
+    return members.drop("load_date")
 
 
 def stage_sales_lines(
@@ -88,7 +91,7 @@ def stage_sales_lines(
     lines = warehouse.write(
         STAGED_LINES,
         type_lines(spread(batch.lines)).selectExpr(
-            "load_date", *_LINE_COLUMNS, "IF(well_formed, NULL, landed) AS landed", "well_formed"
+            "load_date", *LINE_TYPES, "IF(well_formed, NULL, landed) AS landed", "well_formed"
         ),
         batch.counters(STAGED_LINES, staged="well_formed", malformed="NOT well_formed"),
         partition_by="well_formed",
@@ -98,16 +101,14 @@ def stage_sales_lines(
         {STAGED_LINES: lines.partition("true"), MALFORMED_LINES: lines.partition("false")},
         lines.counts,
     )
-    return lines.read().where("well_formed").select(*_LINE_COLUMNS)
+    return lines.read().where("well_formed").select(*LINE_TYPES)
 
 
 def resolve_fact_keys(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Stage the landed lines as facts with date keys and the surrogate keys that are current now."""
+    """Stage the landed lines as facts with date keys and current surrogate keys."""
     warehouse = Warehouse(spark, source).branch(target)
     facts = keyed_facts(spread(warehouse.read(LANDING)), warehouse.dimension, warehouse.calendar)
-    staged = warehouse.replace_all(
-        "resolve keys", {STAGED_FACTS: facts}, batches_mark(STAGED_FACTS, [])
-    )
+    staged = warehouse.replace_all("key facts", {STAGED_FACTS: facts}, {_mark(STAGED_FACTS): None})
     return staged[STAGED_FACTS].read()
 
 
@@ -119,3 +120,7 @@ def assign_surrogate_keys(spark: SparkSession, source: str) -> DataFrame:
         "business_key AS customer_id", "member_name AS customer_name", "parent_name AS segment"
     )
     return assign_keys(members, CUSTOMER.key, members.columns, after=last_key or 0)
+
+
+def _mark(table: str) -> str:
+    return f"inputs/{table}"

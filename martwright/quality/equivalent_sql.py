@@ -50,7 +50,8 @@ def _profile(column: str) -> str:
 
 def _primary_key(table: str, key: str) -> str:
     def repeated(rows: str) -> str:
-        return f"(SELECT count(*) FROM (SELECT 1 FROM {rows} GROUP BY {key} HAVING count({key}) > 1))"
+        return f"""(SELECT count(*) FROM (
+            SELECT 1 FROM {rows} GROUP BY {key} HAVING count({key}) > 1))"""
 
     return f"""SELECT '{table}' AS table_name, count(*) AS total_rows,
         count(*) - count({key}) AS null_keys, {repeated(table)} AS repeated_keys,
@@ -119,7 +120,8 @@ UNRESOLVED_MEMBERS = statement(
             ELSE 'unknown_parent'
         END AS reason, line_count
     FROM sent WHERE NOT EXISTS (FROM versions p
-        WHERE p.is_current AND p.dimension = sent.parent_level AND p.member_name = sent.parent_name)""",
+        WHERE p.is_current AND p.dimension = sent.parent_level
+            AND p.member_name = sent.parent_name)""",
 )
 
 SPELLING_VARIANTS = statement(
@@ -127,8 +129,9 @@ SPELLING_VARIANTS = statement(
     r"""spellings AS (
         SELECT dimension, member_name, count(*) AS lines,
             CASE WHEN dimension IN ('city', 'product', 'customer') THEN business_key END AS owner,
-            trim(regexp_replace(lower(nfc_normalize(member_name)), '[ \t\n\r\x{a0}]+', ' ', 'g'), ' ')
-                AS folded_name
+            trim(regexp_replace(
+                lower(nfc_normalize(member_name)), '[ \t\n\r\x{a0}]+', ' ', 'g'
+            ), ' ') AS folded_name
         FROM mentions WHERE business_key IS NOT NULL AND member_name IS NOT NULL GROUP BY ALL)""",
     """SELECT dimension, owner AS business_key, folded_name, count(*) AS spellings,
         sum(lines)::BIGINT AS line_count,

@@ -23,9 +23,11 @@ _RANK_ACCURACY = 2000
 _TRACKED_VALUES = 4000
 _HOT_SHARE = 0.0075
 
-# Sketches are merged in this many groups first, so that no task receives one from every input task.
-_MERGE_GROUPS = 256
-_MERGE_GROUP = f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group"
+# No more values than this can reach that share.
+_HOT_VALUES = 200
+
+# Each task sends one sketch per group to the task that merges them, so their number is bounded.
+_SKETCHING_TASKS = 10_000
 
 
 def estimate_member_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -37,16 +39,14 @@ def estimate_member_counts(spark: SparkSession, source: str) -> DataFrame:
     hashed = "IF(value IS NULL, NULL, xxhash64(value))"
     so_far = "hll_union_agg(sketch) OVER (PARTITION BY column_name ORDER BY batch_date)"
     return (
-        values.selectExpr("*", _MERGE_GROUP)
-        .groupBy("batch_date", "column_name", "merge_group")
+        values.coalesce(_SKETCHING_TASKS)
+        .groupBy("batch_date", "column_name")
         .agg(
             F.expr("count(value) AS filled_lines"),
             F.expr(f"hll_sketch_agg({hashed}, {_REGISTER_BITS}) AS sketch"),
         )
-        .groupBy("batch_date", "column_name")
-        .agg(F.expr("sum(filled_lines) AS filled_lines"), F.expr("hll_union_agg(sketch) AS sketch"))
         .selectExpr(
-            *("batch_date", "column_name", "filled_lines"),
+            "batch_date", "column_name", "filled_lines",
             "hll_sketch_estimate(sketch) AS in_batch",
             f"hll_sketch_estimate({so_far}) AS to_date",
         )
@@ -61,6 +61,7 @@ def estimate_measure_quantiles(spark: SparkSession, source: str) -> DataFrame:
         follow_keys(warehouse.read(FACTS), warehouse.dimension, reversed(PRODUCT.levels))
         .unpivot("category_name", ["sales", "profit"], "measure", "value")
         .where(is_finite("value"))
+        .coalesce(_SKETCHING_TASKS)
         .groupBy("category_name", "measure")
         .agg(
             F.expr("count(*) AS value_count"),
@@ -76,21 +77,13 @@ def estimate_hot_keys(spark: SparkSession, source: str) -> DataFrame:
     values = trim_lines(Warehouse(spark, source).read(LANDING)).unpivot(
         [], ["row_id", *NATURAL_KEYS], "column_name", "value"
     )
-    candidates = f"approx_top_k_estimate(sketch, {round(2 / _HOT_SHARE)})"
     return (
-        values.selectExpr("*", _MERGE_GROUP)
-        .groupBy("column_name", "merge_group")
-        .agg(
-            F.expr("count(*) AS lines"),
-            F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES}) AS sketch"),
-        )
+        values.coalesce(_SKETCHING_TASKS)
         .groupBy("column_name")
         .agg(
-            F.expr("sum(lines) AS total_lines"),
-            F.expr(f"approx_top_k_combine(sketch, {_TRACKED_VALUES}) AS sketch"),
-        )
-        .selectExpr(
-            "column_name", f"inline({candidates}) AS (key_value, estimated_lines)", "total_lines"
+            F.expr("count(*) AS total_lines"),
+            F.expr(f"approx_top_k(value, {_HOT_VALUES}, {_TRACKED_VALUES}) AS top"),
         )
+        .selectExpr("column_name", "inline(top) AS (key_value, estimated_lines)", "total_lines")
         .where(f"key_value IS NOT NULL AND estimated_lines >= {_HOT_SHARE} * total_lines")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.model import DIMENSIONS, OPEN_END, VERSIONED_DIMENSIONS
 from martwright.operators.joins import lookup
 from martwright.operators.layouts import stack, stack_parents
-from martwright.operators.version_order import max_of_earlier
+from martwright.operators.version_order import LONER, max_of_earlier
 from martwright.sources.warehouse import Warehouse
 
 
@@ -35,10 +35,7 @@ def check_validity_intervals(spark: SparkSession, source: str) -> DataFrame:
 
     ``days`` is by how much the two dates in question are apart.
     """
-    # Rows without a business key have no history to compare with, so each forms its own.
-    versions = stack(VERSIONED_DIMENSIONS, Warehouse(spark, source).versions).selectExpr(
-        "*", "IF(business_key IS NULL, surrogate_key, NULL) AS loner"
-    )
+    versions = stack(VERSIONED_DIMENSIONS, Warehouse(spark, source).versions).selectExpr("*", LONER)
     findings = """stack(4,
         'reversed', eff_end_date < eff_start_date, datediff(eff_start_date, eff_end_date),
         'overlap', eff_start_date < covered_to, datediff(covered_to, eff_start_date),
@@ -69,7 +66,7 @@ def find_stale_parents(spark: SparkSession, source: str) -> DataFrame:
     closed = parents.where("NOT parent_is_current")
     stale = lookup(current, closed, "parent_key", "dimension", how="inner")
     return lookup(stale, successors, "parent_name", "dimension").selectExpr(
-        *("dimension", "surrogate_key", "business_key", "parent_key", "parent_name"),
+        "dimension", "surrogate_key", "business_key", "parent_key", "parent_name",
         "parent_until AS parent_closed_on",
         "coalesce(candidates, 0) AS candidates",
         "IF(candidates = 1, successor_key, NULL) AS successor_key",

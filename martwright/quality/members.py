@@ -101,7 +101,7 @@ def preview_dimension_closings(spark: SparkSession, source: str) -> DataFrame:
     return (
         lookup(current, extremes, "business_key", "dimension", how="inner")
         .selectExpr(
-            *("dimension", "surrogate_key", "business_key"),
+            "dimension", "surrogate_key", "business_key",
             "coalesce(min_name != member_name OR max_name != member_name, false) AS name_differs",
             "min_parent != parent_key OR max_parent != parent_key AS parent_differs",
         )

@@ -25,7 +25,7 @@ def find_merge_conflicts(spark: SparkSession, source: str) -> DataFrame:
     )
     stored = warehouse.read(FACTS).groupBy("row_id").count()
     return conflicts.join(stored, "row_id", "left").selectExpr(
-        *("row_id", "pairings", "paired_lines"),
+        "row_id", "pairings", "paired_lines",
         "coalesce(count, 0) AS stored_rows",
         """CASE paired_lines
             WHEN 1 THEN 'ambiguous_lookup'

@@ -87,7 +87,8 @@ SEGMENT_REVENUE = statement(
         SELECT c.business_key AS customer_id, s.member_name AS segment_now
         FROM customer_0 c LEFT JOIN segment_0 s ON s.surrogate_key = c.parent_key
         WHERE c.is_current
-        QUALIFY row_number() OVER (PARTITION BY c.business_key ORDER BY c.surrogate_key DESC) = 1)""",
+        QUALIFY row_number() OVER (
+            PARTITION BY c.business_key ORDER BY c.surrogate_key DESC) = 1)""",
     """SELECT year(order_day)::INT AS year, segment_name AS segment_then, segment_now,
         count(*) AS line_count, count(DISTINCT customer_id) AS customers, sum(revenue) AS revenue
     FROM flat LEFT JOIN today USING (customer_id) WHERE order_day IS NOT NULL GROUP BY ALL""",
@@ -140,7 +141,8 @@ VERSION_CHANGES = statement(
     stored(),
     stacked("versions", DIMENSIONS),
     """steps AS (
-        SELECT v.dimension, v.surrogate_key AS new_key, lag(v.surrogate_key) OVER history AS old_key,
+        SELECT v.dimension, v.surrogate_key AS new_key,
+            lag(v.surrogate_key) OVER history AS old_key,
             v.business_key, v.eff_start_date AS changed_on,
             lag(v.member_name) OVER history AS old_name, v.member_name AS new_name,
             lag(p.member_name) OVER history AS old_parent, p.member_name AS new_parent,
@@ -149,7 +151,8 @@ VERSION_CHANGES = statement(
         LEFT JOIN versions p ON p.dimension = v.parent_level AND p.surrogate_key = v.parent_key
         WHERE v.dimension IN ('city', 'product', 'customer') AND v.business_key IS NOT NULL
         WINDOW history AS (
-            PARTITION BY v.dimension, v.business_key ORDER BY v.eff_start_date, v.surrogate_key))""",
+            PARTITION BY v.dimension, v.business_key
+            ORDER BY v.eff_start_date, v.surrogate_key))""",
     """SELECT * EXCLUDE (rekeyed), CASE
             WHEN old_name IS DISTINCT FROM new_name AND old_parent IS DISTINCT FROM new_parent
                 THEN 'both'
@@ -175,7 +178,8 @@ PRODUCT_SNAPSHOT = statement(
         OR valid.subcategory_name = own.subcategory_name
     LEFT JOIN dim_lookup ON dimension = 'category' AND member_key = valid.category_key
     QUALIFY row_number() OVER (PARTITION BY product_id
-        ORDER BY valid.subcategory_key = own.subcategory_key DESC, valid.subcategory_key DESC) = 1""",
+        ORDER BY valid.subcategory_key = own.subcategory_key DESC,
+            valid.subcategory_key DESC) = 1""",
 )
 
 CUSTOMERS_AT_MONTH_ENDS = statement(

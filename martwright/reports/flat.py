@@ -57,7 +57,7 @@ def flatten_current_geography(
         rows = lookup(rows, parents, level.key)
     all_current = " AND ".join(f"{level.name}_is_current" for level in upper_levels)
     wide = rows.selectExpr(
-        *("city_key", "postal_code", "city_name"),
+        "city_key", "postal_code", "city_name",
         *(level.label for level in upper_levels),
         f"coalesce({all_current}, false) AS path_is_current",
     )

@@ -32,7 +32,7 @@ def list_version_changes(spark: SparkSession, source: str) -> DataFrame:
     versions = lookup(
         stack(IDENTIFIED_DIMENSIONS, warehouse.versions).where("business_key IS NOT NULL"),
         stack_parents(IDENTIFIED_DIMENSIONS, warehouse.versions),
-        *("parent_key", "dimension"),
+        "parent_key", "dimension",
     )
     version = "struct(eff_start_date, surrogate_key, member_name, parent_key, parent_name)"
     same_name, same_parent = "old.member_name <=> member_name", "old.parent_name <=> parent_name"
@@ -90,8 +90,8 @@ def snapshot_products_as_of(
     placed = lookup(lookup(products, pointed_to, "subcategory_key"), namesakes, "subcategory_name")
     placed = placed.selectExpr("*", "coalesce(own, by_name) AS category_key")
     return follow_keys(placed, warehouse.dimension, [CATEGORY]).select(
-        *("product_id", "product_key", "product_name"),
-        *("subcategory_name", "category_name", "valid_rows"),
+        "product_id", "product_key", "product_name",
+        "subcategory_name", "category_name", "valid_rows",
     )
 
 
@@ -125,7 +125,8 @@ def count_customers_at_month_ends(spark: SparkSession, source: str) -> DataFrame
         .count()
         .selectExpr("*", "explode(sequence(span_start, span_end - 1)) AS month_no")
         .where("month_no > 0")
-        .groupBy(F.expr(f"last_day(add_months({month_zero}, month_no)) AS month_end"), "segment_name")
+        .selectExpr("*", f"last_day(add_months({month_zero}, month_no)) AS month_end")
+        .groupBy("month_end", "segment_name")
         .agg(
             F.expr("sum(count) AS customers"),
             F.expr("sum(IF(month_no = span_start AND NOT stays, count, 0)) AS arrivals"),

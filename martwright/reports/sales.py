@@ -101,8 +101,8 @@ def top_products_by_subcategory(spark: SparkSession, source: str, top: int = 10)
             F.expr("coalesce(sum(revenue), 0) AS revenue"),
         )
         .selectExpr(
-            *("year", "subcategory_name", f"row_number() OVER ({ranking}) AS position"),
-            *("product_id", "units", "revenue"),
+            "year", "subcategory_name", f"row_number() OVER ({ranking}) AS position",
+            "product_id", "units", "revenue",
         )
         .where(f"position <= {top:d}")
     )
@@ -116,7 +116,7 @@ def shipping_lead_times(spark: SparkSession, source: str) -> DataFrame:
     warehouse = Warehouse(spark, source)
     shipments = warehouse.calendar.attach(
         _ordered_on(warehouse, "year", "quarter", "full_date AS order_day"),
-        *("ship_date_key", "full_date AS ship_day", "is_weekend"),
+        "ship_date_key", "full_date AS ship_day", "is_weekend",
     )
     group = ("ship_mode", "year", "quarter")
     in_group = f"PARTITION BY {', '.join(group)}"
@@ -186,7 +186,7 @@ def customer_lifetime_summary(spark: SparkSession, source: str) -> DataFrame:
     return customers.join(purchases, "customer_id", "left").selectExpr(
         *customers.columns,
         *_or_zero("line_count", "order_count"),
-        *("first_order_key", "last_order_key", "revenue", "profit"),
+        "first_order_key", "last_order_key", "revenue", "profit",
     )
 
 

@@ -57,11 +57,6 @@ def literal_paths(paths: Iterable[str]) -> list[str]:
     return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    file = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return file.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(file).getLen()
-
-
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """Name an unused folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -2,23 +2,39 @@
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from martwright.sources.folders import file_size
+# Fewer rows than this are not worth a task of their own.
+ROWS_PER_TASK = 15_000
 
-# Compressed bytes per core between which a shuffle pays: below, the work is trivial, and above,
-# Parquet has enough row groups for the scan to be parallel by itself.
-_LEAST_BYTES = 512 << 10
-_MOST_BYTES = 8 << 20
+# The footers of at most this many files are looked at; more files are parallel enough.
+_FEW_FILES = 8
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out the rows of a few small files before costly per-row work. Large inputs stay put."""
+    """Deal rows out before costly per-row work, if their scan would leave most cores idle.
+
+    A Parquet row group is always read by one task. An input with many files or row groups is
+    returned as it is, so a large table is never shuffled for this.
+    """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = rows.inputFiles()
-    if len(files) * 2 > cores:
+    if len(files) > _FEW_FILES or not all(file.endswith(".parquet") for file in files):
         return rows
-    size = sum(file_size(spark, unquote(file)) for file in files)
-    tasks = min(cores, size // _LEAST_BYTES)
-    return rows.repartition(tasks) if tasks > len(files) and size < cores * _MOST_BYTES else rows
+    groups = [size for file in files for size in _row_group_sizes(spark, unquote(file))]
+    tasks = min(cores, sum(groups) // ROWS_PER_TASK)
+    return rows.repartition(tasks) if tasks > 2 * len(groups) else rows
+
+
+def _row_group_sizes(spark: SparkSession, file: str) -> list[int]:
+    apache = spark._jvm.org.apache
+    reader = apache.parquet.hadoop.ParquetFileReader.open(
+        apache.parquet.hadoop.util.HadoopInputFile.fromPath(
+            apache.hadoop.fs.Path(file), spark._jsc.hadoopConfiguration()
+        )
+    )
+    try:
+        return [group.getRowCount() for group in reader.getRowGroups()]
+    finally:
+        reader.close()

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.model import SHARED_LOOKUP, TABLE_TYPES, Dimension, table_schema
 from martwright.operators.calendar import Calendar
+from martwright.operators.joins import lookup
 from martwright.operators.layouts import as_versions
 from martwright.session import concurrently
 from martwright.sources.folders import Folder, literal_paths, work_folder
@@ -81,6 +82,10 @@ class Warehouse:
     def calendar(self) -> Calendar:
         return Calendar(*map(date.fromisoformat, self.mark("calendar", ())))
 
+    @property
+    def tables(self) -> list[str]:
+        return sorted(self._tables)
+
     def mark(self, name: str, default: Any = None) -> Any:
         """A value that an earlier step committed along with its tables."""
         return self._marks.get(name, default)
@@ -134,8 +139,8 @@ class Warehouse:
         if len(files) <= FEW_FILES:
             return [], rows
         located = rows.select(*keys.columns, "_metadata.file_name")
-        hits = located.join(keys, keys.columns, "left_semi").select("file_name").distinct()
-        names = {unquote(hit.file_name) for hit in hits.collect()}
+        hits = lookup(located, keys.distinct(), *keys.columns, how="left_semi")
+        names = {unquote(name) for (name,) in hits.select("file_name").distinct().collect()}
         touched = {file for file in files if file.rpartition("/")[2] in names}
         return sorted(set(files) - touched), self.read_paths(table, sorted(touched))
 

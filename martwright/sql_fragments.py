@@ -48,7 +48,8 @@ def typed_value(column: str) -> str:
     text = f"trim({column}, ' ')"
     if column.endswith("_date"):
         return f"""CASE WHEN regexp_full_match({text}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
-            AND right({text}, 4) <> '0000' THEN CAST(try_strptime({text}, '%m/%d/%Y') AS DATE) END"""
+            AND right({text}, 4) <> '0000'
+            THEN CAST(try_strptime({text}, '%m/%d/%Y') AS DATE) END"""
     number = f"try_cast({text} AS DOUBLE)"
     whole = f"try_cast(try_cast({text} AS DECIMAL(38, 0)) AS BIGINT)"
     return f"""CASE WHEN isfinite({number})
@@ -133,13 +134,14 @@ def landed_night(night: int = 1, load_date: str = LOAD_DATE) -> str:
 def backlog_night(night: int, source: str = "nightly_batches", column: str = "batch_date") -> str:
     """``date_<night>`` and ``export_<night>`` for the n-th oldest batch; empty if there is none."""
     return f"""date_{night} AS MATERIALIZED (
-            SELECT DISTINCT {column} AS load_date FROM {source} ORDER BY 1 LIMIT 1 OFFSET {night - 1}),
+            SELECT DISTINCT {column} AS load_date FROM {source}
+            ORDER BY 1 LIMIT 1 OFFSET {night - 1}),
         export_{night} AS MATERIALIZED (
             SELECT {EXPORT} FROM {source} JOIN date_{night} ON {column} = load_date)"""
 
 
 def dimension_loads(dimensions: Iterable[Dimension], night: int, null_safe: bool = False) -> str:
-    """``<dimension>_<night>`` for each dimension. A parent that is not among them stays as stored."""
+    """``<dimension>_<night>`` for each dimension. Other parents stay as stored."""
     dimensions = list(dimensions)
     return ",\n".join(
         _dimension_load(dimension, night, night if dimension.parent in dimensions else 0, null_safe)
@@ -148,7 +150,7 @@ def dimension_loads(dimensions: Iterable[Dimension], night: int, null_safe: bool
 
 
 def pairings(name: str, lines: str, night: int = 0) -> str:
-    """The keyed facts of typed lines, each with its ``line_no``, against the state after a night."""
+    """The keyed facts of typed lines, with their ``line_no``, against the state after a night."""
     return f"""{name} AS MATERIALIZED (
         SELECT line_no, {FACT} FROM (
             SELECT line.*, c.surrogate_key AS customer_key, p.surrogate_key AS product_key,

@@ -48,14 +48,16 @@ NEW_MEMBERS = " UNION ALL ".join(
     for dimension in IDENTIFIED_DIMENSIONS
 )
 
-DISTINCT_LINES = f"SELECT min(batch_date) AS first_batch, {TRIMMED} FROM nightly_batches GROUP BY ALL"
+DISTINCT_LINES = f"""
+    SELECT min(batch_date) AS first_batch, {TRIMMED} FROM nightly_batches GROUP BY ALL"""
 
 DAILY_REVENUE = statement(
     typed_lines("lines", "nightly_batches"),
     """counting AS (
         SELECT * FROM lines WHERE well_formed AND row_id IS NOT NULL AND order_date IS NOT NULL
         QUALIFY row_number() OVER (
-            PARTITION BY row_id ORDER BY batch_date DESC, order_date DESC, sales DESC NULLS LAST) = 1)""",
+            PARTITION BY row_id
+            ORDER BY batch_date DESC, order_date DESC, sales DESC NULLS LAST) = 1)""",
     """SELECT order_date AS order_day, count(*) AS line_count, coalesce(sum(sales), 0) AS revenue
     FROM counting GROUP BY order_date""",
 )

@@ -49,7 +49,9 @@ def land_arriving_files(
             REJECTED_FILES,
             records.where("malformed_record IS NOT NULL")
             .groupBy(*file)
-            .agg(F.expr("count(*) AS malformed_records"), F.expr("min(malformed_record) AS example")),
+            .agg(
+                F.expr("count(*) AS malformed_records"), F.expr("min(malformed_record) AS example")
+            ),
             {rejections: "true"},
         )
         if rejected.counts[rejections]:

@@ -32,9 +32,12 @@ class Inbox:
     def deliver(self, batches: Batches) -> None:
         """Hand over batches. Lines that a stopped attempt wrote in full are not written again."""
         delivery = f"{batches.dates[0]}_{batches.dates[-1]}"
-        if not self._lines.holds(f"{delivery}/_SUCCESS"):
+        folder = Folder(self._spark, f"{self._lines.path}/{delivery}")
+        if not folder.names():
             lines = batches.lines.withColumnRenamed("load_date", "batch_date")
-            lines.write.parquet(f"{self._lines.path}/{delivery}", mode="errorifexists")
+            lines.write.parquet(folder.path, mode="append")
+        elif not folder.holds("_SUCCESS"):
+            raise FileExistsError(f"{folder.path} holds part of a delivery")
         notice = {"delivery": delivery, "batch_dates": batches.dates}
         self._ready.add_text(f"{delivery}.json", json.dumps(notice, default=str))
 

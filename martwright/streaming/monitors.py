@@ -20,7 +20,7 @@ from martwright.operators.layouts import stack
 from martwright.operators.staging import trim_lines, type_lines
 from martwright.sources.snapshots import materialize
 from martwright.sources.warehouse import Measure, Warehouse
-from martwright.streaming.inbox import Inbox, replay_backlog
+from martwright.streaming.inbox import replay_backlog
 from martwright.streaming.sink import Changes, commit_stream, ensure_tables, upsert
 
 
@@ -118,7 +118,10 @@ def track_daily_revenue(
         totals = (
             warehouse.read_paths(COUNTING_LINES, [*kept, merged.path])
             .groupBy(F.expr("line.order_date AS order_day"))
-            .agg(F.expr("count(*) AS line_count"), F.expr("coalesce(sum(line.sales), 0) AS revenue"))
+            .agg(
+                F.expr("count(*) AS line_count"),
+                F.expr("coalesce(sum(line.sales), 0) AS revenue"),
+            )
         )
         tables = {
             COUNTING_LINES: [*kept, merged.path],

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.merge import replace_rows
+from martwright.sources.folders import Folder
 from martwright.sources.warehouse import Measure, Warehouse
 
 # The new paths of the tables that a micro-batch changed, and the counts to log for it.
@@ -28,7 +29,7 @@ def start_stream(
     return (
         stream.writeStream.foreachBatch(handle)
         .outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+        .option("checkpointLocation", _checkpoint(warehouse, name))
         .trigger(**trigger)
         .start()
     )
@@ -47,6 +48,9 @@ def commit_stream(
     journal then tells whether the warehouse has it already.
     """
     mark = f"micro_batch/{name}"
+    checkpoint = Folder(warehouse.spark, _checkpoint(warehouse, name))
+    if warehouse.mark(mark) is not None and not checkpoint.names():
+        raise ValueError(f"{name} has been streamed to, but {checkpoint.path} holds no checkpoint")
 
     def handle(rows: DataFrame, number: int) -> None:
         if number > warehouse.mark(mark, -1):
@@ -68,3 +72,7 @@ def ensure_tables(warehouse: Warehouse, *tables: str) -> None:
     """Let readers find a stream's tables, empty, before its first micro-batch."""
     if missing := {table: [] for table in tables if not warehouse.has(table)}:
         warehouse.commit("create tables", missing)
+
+
+def _checkpoint(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/checkpoints/{name}"

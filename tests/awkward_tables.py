@@ -12,25 +12,27 @@ from martwright import model
 from tests.builders import OPEN, day, write_tables
 
 _ODD_TEXT = (
-    *(None, "", " ", "a\tb", "A  b", "a b", "Café", "Café", "～", "😀"),
-    *('say "hi", twice', "two\nlines", '"\n"', "back\\slash", '8"', "cr\rlf\r\n"),
+    None, "", " ", "a\tb", "A  b", "a b", "Café", "Café", "～", "😀",
+    'say "hi", twice', "two\nlines", '"\n"', "back\\slash", '8"', "cr\rlf\r\n",
 )
 _DATES = ("1/5/2026", "01/05/2026", " 12/31/2026 ", "2/29/2024", "1/1/2022", "1/31/2025")
 _ODD_DATES = (
-    *(None, "", "2/29/2025", "13/1/2025", "1/5/26", "2026-01-05", "1/5/2026\n", "\t1/5/2026"),
-    *("12/31/2021", "1/1/2027", "10/10/1582", "1/1/0001", "12/31/9999", "1/1/0000", "١/٥/٢٠٢٦"),
+    None, "", "2/29/2025", "13/1/2025", "1/5/26", "2026-01-05", "1/5/2026\n", "\t1/5/2026",
+    "12/31/2021", "1/1/2027", "10/10/1582", "1/1/0001", "12/31/9999", "1/1/0000", "١/٥/٢٠٢٦",
 )
 _NUMBERS = ("1", "2.5", "-1.5", " 3. ", ".2", "+1.25E3", "0")
-_ODD_NUMBERS = (None, "", "-0.0", "1e999", "NaN", "Infinity", "1.5d", "0x10", "1,5", "2\n", ".", "1e")
+_ODD_NUMBERS = (
+    None, "", "-0.0", "1e999", "NaN", "Infinity", "1.5d", "0x10", "1,5", "2\n", ".", "1e",
+)
 _DAYS = (
-    *(date(2021, 6, 1), date(2021, 12, 31), date(2022, 1, 1), date(2024, 2, 29)),
-    *(date(2024, 12, 31), date(2025, 1, 1), date(2025, 1, 31), date(2025, 12, 31)),
-    *(date(2026, 1, 5), date(2026, 12, 15), date(2027, 3, 1)),
+    date(2021, 6, 1), date(2021, 12, 31), date(2022, 1, 1), date(2024, 2, 29),
+    date(2024, 12, 31), date(2025, 1, 1), date(2025, 1, 31), date(2025, 12, 31),
+    date(2026, 1, 5), date(2026, 12, 15), date(2027, 3, 1),
 )
 _DATE_KEYS = (20260105, 20261231, 20240229, 20220101, 20250131, 20250105, 20240106)
 _ODD_DATE_KEYS = (20250229, 20211231, 20270101, 0, -20260105, 20260105 + 2**32)
 _FILE_NAMES = ("a.csv", "b 100%+ü.csv", "_x/y=z:*.csv", "")
-_POOL_SIZES = {"row_id": 150, "order_id": 40, "customer_id": 25, "product_id": 25, "postal_code": 15}
+_POOL_SIZES = dict(row_id=150, order_id=40, customer_id=25, product_id=25, postal_code=15)
 
 
 def write_awkward_tables(folder: Path, seed: int) -> str:
@@ -46,7 +48,8 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         folder,
         landing_sales=maker.lines(300),
         nightly_batches=[
-            {"batch_date": day(maker.pick((14, 15, 16, 20, 21))), **sent} for sent in maker.lines(300)
+            {"batch_date": day(maker.pick((14, 15, 16, 20, 21))), **sent}
+            for sent in maker.lines(300)
         ],
         csv_records=maker.archive(),
         fact_sales=maker.facts(150),
@@ -77,10 +80,11 @@ class _Maker:
         rows = []
         for number in range(70 if dimension.identifier else 11):
             is_current = self.random.random() < 0.5
+            usual_ends, odd_ends = ([OPEN], _DAYS) if is_current else (_DAYS, [OPEN])
             row = {
                 dimension.key: self.unused_keys.pop(),
                 "eff_start_date": self.pick(_DAYS),
-                "eff_end_date": self.pick([OPEN], _DAYS) if is_current else self.pick(_DAYS, [OPEN]),
+                "eff_end_date": self.pick(usual_ends, odd_ends),
                 "is_current": is_current,
             }
             row |= {held: self.text(sent, number) for held, sent in dimension.attributes.items()}
@@ -126,7 +130,8 @@ class _Maker:
                 texts = [self.pick(['an "odd\nheader', "id,name"]), *map(self.record, sent)]
                 if night in defects and position == night % len(_FILE_NAMES):
                     texts.insert(1, "x," * (20 - (night == 5)) + defects[night])
-                file = {"drop_date": day(night), "file_name": name if night == 2 else f"{night}{name}"}
+                prefix = "" if night == 2 else night
+                file = {"drop_date": day(night), "file_name": f"{prefix}{name}"}
                 rows += [
                     {**file, "record_no": number, "record_text": text}
                     for number, text in enumerate(texts, 1)

@@ -14,7 +14,7 @@ from martwright.sources.warehouse import Warehouse
 OPEN = date.max
 
 SOURCE_TABLES = (
-    *(model.LANDING, model.BACKLOG, model.CSV_ARCHIVE, model.FACTS, model.SHARED_LOOKUP),
+    model.LANDING, model.BACKLOG, model.CSV_ARCHIVE, model.FACTS, model.SHARED_LOOKUP,
     *(dimension.table for dimension in model.VERSIONED_DIMENSIONS),
 )
 

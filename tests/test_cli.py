@@ -27,8 +27,10 @@ def test_two_nights_from_files_to_report_and_export(spark, tmp_path, capsys):
     main(["load-drops", root, str(drops)])
     main(["run", root, "monthly_category_sales", "--output", str(tmp_path / "report")])
     main(["log", root])
-
     assert "merge facts" in capsys.readouterr().out
+    main(["sql", root, "SELECT customer_name FROM fact_sales NATURAL JOIN dim_customer"])
+    assert "Ada Vole" in capsys.readouterr().out
+
     (month,) = spark.read.parquet(str(tmp_path / "report")).collect()
     assert (month.category_name, month.line_count, month.revenue) == ("Kitchen", 1, 40.0)
 

@@ -129,6 +129,7 @@ def test_stored_customers_with_the_same_latest_name_are_all_linked(spark, awkwar
         WHERE regexp_matches(name, '[a-z]')
         QUALIFY first_key > min(first_key) OVER (PARTITION BY name)"""
     matches = match_duplicate_customers(spark, awkward).collect()
-    assert set(query(awkward, namesakes)) <= {(row.customer_id,) for row in matches if row.same_name}
+    linked = {(row.customer_id,) for row in matches if row.same_name}
+    assert set(query(awkward, namesakes)) <= linked
     assert all(row.customer_id != row.matched_id for row in matches)
     assert match_duplicate_customers(spark, empty).collect() == []

@@ -8,6 +8,7 @@ from martwright.model import (
     DIMENSIONS,
     FACTS,
     LANDING,
+    MALFORMED_LINES,
     QUARANTINE,
     REJECTED_FACTS,
     REJECTED_LINES,
@@ -23,7 +24,7 @@ from martwright.plans.install import create_warehouse
 from martwright.plans.nightly import load_batches
 from martwright.plans.quarantine import RECOVERED_FACTS, retry_rejected_lines
 from martwright.plans.restart_drill import load_until_stopped
-from martwright.plans.staging import MALFORMED_LINES, stage_dimension_members, stage_sales_lines
+from martwright.plans.staging import stage_dimension_members, stage_facts, stage_sales_lines
 from martwright.sources import warehouse as warehouse_module
 from martwright.sources.warehouse import Warehouse
 from tests.builders import batches, day, line, logged
@@ -125,6 +126,15 @@ def test_a_batch_older_than_the_latest_is_refused(spark, stocked):
         load_dimensions(stocked, batches(spark, {4: [line()]}), [SEGMENT])
 
 
+def test_facts_are_staged_again_if_a_dimension_changed_in_between(spark, stocked):
+    stocked.replace("land", LANDING, batches(spark, {2: [line(customer_id="C-2")]}).lines)
+    sent = Batches.landed(stocked, day(2))
+    stage_facts(stocked, sent)
+    load_dimensions(stocked, sent, [CUSTOMER])
+    load_facts(stocked, sent)
+    assert dict(stocked.read(FACTS).select("row_id", "customer_key").collect()) == {"1": 2, "2": 1}
+
+
 def test_a_stopped_load_exposes_nothing_and_repeats_no_step(spark, sample, target):
     stored = Warehouse(spark, sample)
     stored.branch(target)
@@ -168,7 +178,9 @@ def test_staging_jobs_replace_their_tables(spark, awkward, target):
     assert dict(members.groupBy("dimension").count().collect()) == {
         dimension.name: warehouse.read(dimension.staging_table).count() for dimension in DIMENSIONS
     }
-    assert lines.count() + warehouse.read(MALFORMED_LINES).count() == warehouse.read(LANDING).count()
+    malformed = warehouse.read(MALFORMED_LINES).select("landed.*")
+    assert rows_of(malformed) <= rows_of(warehouse.read(LANDING))
+    assert lines.count() + malformed.count() == warehouse.read(LANDING).count()
 
 
 def test_a_retry_writes_recovered_facts_and_keeps_the_rest(spark, sample, target):

@@ -47,7 +47,8 @@ def test_repointing_twice_changes_nothing_more(spark, awkward, target):
 
 def test_nothing_after_the_cutoff_is_left(spark, sample, target):
     changes = roll_back_dimensions(spark, sample, target, date(2024, 6, 30))
-    before, after = (stack(DIMENSIONS, Warehouse(spark, root).versions) for root in (sample, target))
+    before = stack(DIMENSIONS, Warehouse(spark, sample).versions)
+    after = stack(DIMENSIONS, Warehouse(spark, target).versions)
     assert after.count() == before.count() - changes.where("action = 'removed'").count()
     later = "eff_start_date > '2024-06-30' OR (NOT is_current AND eff_end_date > '2024-06-30')"
     assert after.where(later).isEmpty()

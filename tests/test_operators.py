@@ -92,7 +92,7 @@ def test_each_point_belongs_to_one_span_of_its_greatest_claimant(spark):
     }
     schema = "business_key string, span_start bigint, span_end bigint, holder bigint"
     spans = winning_spans(frame(spark, claims, schema)).collect()
-    held = [((key, point), holder) for key, start, end, holder in spans for point in range(start, end)]
+    held = [((key, at), holder) for key, start, end, holder in spans for at in range(start, end)]
     assert sorted(held) == sorted(winners.items())
 
 

@@ -53,4 +53,4 @@ def test_keying_parses_each_value_once_and_reads_only_current_rows(spark, sample
 
 
 def test_the_ranking_is_limited_before_its_shuffle(spark, sample, plan_of):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(top_products_by_subcategory(spark, sample)))
+    assert "row_number(), 10, Partial" in plan_of(top_products_by_subcategory(spark, sample))

@@ -82,7 +82,7 @@ def test_calendar_agrees_with_the_standard_library(spark, configure):
     days = [date(2022, 1, 1) + timedelta(offset) for offset in range(1826)]
     assert [tuple(row) for row in Calendar().days(spark).collect()] == [
         (
-            *(int(f"{day:%Y%m%d}"), day, day.year, (day.month + 2) // 3, day.month, f"{day:%b}"),
+            int(f"{day:%Y%m%d}"), day, day.year, (day.month + 2) // 3, day.month, f"{day:%b}",
             *(day.isocalendar().week, day.day, day.isoweekday() % 7, f"{day:%a}"),
             day.isoweekday() > 5,
         )

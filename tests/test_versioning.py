@@ -88,7 +88,9 @@ def test_a_child_follows_its_moved_parent_on_the_next_night_it_is_sent(spark, wa
         ],
     }
     load_dimensions(warehouse, batches(spark, nights), [PRODUCT, CATEGORY, SUBCATEGORY])
-    products = follow_keys(warehouse.dimension(PRODUCT), warehouse.dimension, [SUBCATEGORY, CATEGORY])
+    products = follow_keys(
+        warehouse.dimension(PRODUCT), warehouse.dimension, [SUBCATEGORY, CATEGORY]
+    )
     current = products.where("is_current").select("product_id", "category_name", "eff_start_date")
     assert set(rows_of(current)) == {
         ("prompt", "Garden", day(2)),

@@ -75,6 +75,13 @@ def test_creating_again_extends_the_calendar_and_keeps_the_rows(spark, warehouse
     assert (reopened.dimension(SEGMENT).count(), reopened.read(FACTS).count()) == (1, 0)
 
 
+def test_a_reset_empties_the_tables_and_forgets_their_batches(spark, warehouse):
+    load_dimensions(warehouse, batches(spark, {5: [line()]}), [SEGMENT])
+    fresh = create_warehouse(spark, warehouse.root, reset=True)
+    load_dimensions(fresh, batches(spark, {1: [line(segment="Trade")]}), [SEGMENT])
+    assert rows_of(fresh.dimension(SEGMENT).select("segment_name")) == {("Trade",): 1}
+
+
 def test_work_folders_lie_in_the_shared_folder_and_a_cluster_must_name_one():
     def session(master: str, settings: dict):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
