@@ -118,7 +118,10 @@ def _sightings(stored: DataFrame, pairings: DataFrame) -> DataFrame:
 
 
 def _with_closing_dates(sightings: DataFrame, pairings: DataFrame, null_safe: bool) -> DataFrame:
-    """Add ``closed_on``: the first later night that pairs the business key with other values."""
+    """Add ``closed_on``: the first later night that pairs the business key with other values.
+
+    Stored rows whose business key no night mentions cannot change, and are dropped here.
+    """
     # Inside a struct, Spark compares null like any other value.
     name = "struct(member_name)" if null_safe else "member_name"
     # A key's list has at most one entry per night.
@@ -134,8 +137,10 @@ def _with_closing_dates(sightings: DataFrame, pairings: DataFrame, null_safe: bo
         OR night.min_parent != parent_key OR night.max_parent != parent_key"""
     closing = f"IF(night.load_date > load_date AND ({differs}), night.load_date, NULL)"
     closed_on = f"IF(action = 'added', array_min(transform(nights, night -> {closing})), NULL)"
-    return lookup(sightings, nights, "business_key", null_safe=null_safe).selectExpr(
-        "* EXCEPT (nights)", f"{closed_on} AS closed_on"
+    return (
+        lookup(sightings, nights, "business_key", null_safe=null_safe)
+        .where("nights IS NOT NULL OR surrogate_key IS NULL")
+        .selectExpr("* EXCEPT (nights)", f"{closed_on} AS closed_on")
     )
 
 

@@ -1,6 +1,6 @@
 """Start a Spark session, and keep it busy with independent jobs."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -9,10 +9,21 @@ from pyspark.sql import SparkSession
 
 _CONCURRENT_JOBS = 10
 
-
-def get_session(app_name: str = "martwright") -> SparkSession:
-    """Return the running session, or start one with the settings that spark-submit supplies."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+# No job depends on these. A load is many short queries, so they trim what each one costs to plan:
+# the dimensions share their generated code, and nothing is described for a UI that is off.
+_SETTINGS = {
+    "spark.app.name": "martwright",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return the running session, or start one. Master and sizing come from spark-submit."""
+    return SparkSession.builder.config(map=_SETTINGS | dict(settings or {})).getOrCreate()
 
 
 def concurrently(spark: SparkSession, calls: Iterable[Callable[[], Any]]) -> list[Any]:

@@ -6,25 +6,27 @@ import pytest
 from pyspark.sql import SparkSession
 
 from martwright.plans.install import create_warehouse
+from martwright.session import get_session
 from martwright.sources.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
 from tests.builders import write_tables
 
 # The tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster one.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+    " -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.codegen.cache.maxEntries", "4000")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
-        .getOrCreate()
+    session = get_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+        }
     )
     session.sparkContext.setLogLevel("OFF")
     yield session
