@@ -86,6 +86,7 @@ SHARED_LOOKUP = "dim_lookup"
 
 # Tables that the streaming jobs keep.
 LANDED_FILES = "landing_files"
+ARRIVED_FILES = "arrived_files"
 NEW_MEMBERS = "new_members"
 DISTINCT_LINES = "distinct_lines"
 COUNTING_LINES = "counting_lines"
@@ -222,6 +223,14 @@ TABLE_TYPES = {
         **_AUDIT_TYPES,
     },
     LANDED_FILES: {"drop_date": "date", "file_name": "string", **_EXPORT_TYPES},
+    ARRIVED_FILES: {
+        "drop_date": "date",
+        "file_name": "string",
+        "is_landed": "boolean",
+        "data_records": "bigint",
+        "malformed_records": "bigint",
+        "source_file": "string",
+    },
     NEW_MEMBERS: {
         "dimension": "string",
         "business_key": "string",

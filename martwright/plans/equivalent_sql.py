@@ -3,9 +3,12 @@
 from martwright import model
 from martwright.model import CITY, CUSTOMER, DIMENSIONS, PRODUCT, Dimension
 from martwright.sql_fragments import (
+    DAY_ATTRIBUTES,
     EXPORT,
     FACT,
+    FIRST_DAY,
     IN_CALENDAR,
+    LAST_DAY,
     LOAD_DATE,
     NIGHTS,
     all_members,
@@ -109,6 +112,20 @@ def _size_row(dimension: Dimension) -> str:
 
 EXTRACTED_DROPS = statement(csv_fields(), _GOOD_DROPS, "SELECT * FROM good_drops")
 
+EXTENDED_CALENDAR = statement(
+    typed_lines("lines", "nightly_batches"),
+    f"""missing AS (
+        SELECT year(day) AS year FROM (SELECT unnest([order_date, ship_date]) AS day FROM lines)
+        WHERE day NOT {IN_CALENDAR}
+            AND year(day) BETWEEN year({FIRST_DAY}) - 5 AND year({LAST_DAY}) + 5)""",
+    f"""days AS (
+        SELECT unnest(generate_series(
+            least({FIRST_DAY}, make_date(min(year), 1, 1)),
+            greatest({LAST_DAY}, make_date(max(year), 12, 31)), INTERVAL 1 DAY))::DATE AS full_date
+        FROM missing)""",
+    f"SELECT {DAY_ATTRIBUTES} FROM days",
+)
+
 STAGED_MEMBERS = statement(all_members(DIMENSIONS), "SELECT DISTINCT * FROM mentions")
 
 STAGED_LINES = statement(

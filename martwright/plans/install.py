@@ -1,8 +1,12 @@
 """Set up a warehouse: empty dimension and fact tables, the calendar, and views for SQL users."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable
+from datetime import date
 
-from martwright.model import CALENDAR_TABLE, DIMENSIONS, FACTS, LANDING
+from pyspark.sql import DataFrame, SparkSession
+
+from martwright.functions.parsing import DATE_COLUMNS, parse_date
+from martwright.model import BACKLOG, CALENDAR_TABLE, DIMENSIONS, FACTS, LANDING
 from martwright.operators.calendar import Calendar
 from martwright.operators.staging import distinct_members, type_lines
 from martwright.plans.batches import batches_mark
@@ -27,18 +31,33 @@ def create_warehouse(
     stored_in[FACTS] = FACTS
     emptied = [table for table, held in stored_in.items() if reset or not warehouse.has(held)]
     if emptied or calendar != warehouse.calendar or not warehouse.has(CALENDAR_TABLE):
-        days = warehouse.write(
-            CALENDAR_TABLE, calendar.days(spark), {Measure(CALENDAR_TABLE, None, "written"): "true"}
-        )
-        tables = {CALENDAR_TABLE: [days.path]}
-        marks = {"calendar": [calendar.first.isoformat(), calendar.last.isoformat()]}
-        for table in emptied:
-            tables[table] = []
-            marks |= batches_mark(table, [])
-        warehouse.commit("create tables", tables, days.counts, marks)
+        _commit_calendar(warehouse, "create tables", calendar, emptied)
     return warehouse
 
 
+def extend_calendar(
+    spark: SparkSession, source: str, target: str | None = None, horizon_years: int = 5
+) -> DataFrame:
+    """Grow the calendar by whole years to cover the waiting batches, and return all its days.
+
+    A date more than ``horizon_years`` outside the calendar is taken for a typing error.
+    """
+    warehouse = Warehouse(spark, source).branch(target)
+    old = warehouse.calendar
+    earliest, latest = (
+        warehouse.read(BACKLOG)
+        .selectExpr(f"explode(array({', '.join(map(parse_date, DATE_COLUMNS))})) AS named_day")
+        .where(f"year(named_day) >= {old.first.year - horizon_years}")
+        .where(f"year(named_day) <= {old.last.year + horizon_years}")
+        .selectExpr("min(named_day)", "max(named_day)")
+        .first()
+    )
+    first = date(earliest.year, 1, 1) if earliest and earliest < old.first else old.first
+    last = date(latest.year, 12, 31) if latest and latest > old.last else old.last
+    _commit_calendar(warehouse, "extend calendar", Calendar(first, last))
+    return warehouse.read(CALENDAR_TABLE)
+
+
 def register_views(warehouse: Warehouse) -> None:
     """Make the warehouse, as it is now, available to ``spark.sql`` through temporary views.
 
@@ -54,3 +73,20 @@ def register_views(warehouse: Warehouse) -> None:
             views[f"landed_{dimension.name}"] = distinct_members(views[LANDING], [dimension])
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
+
+
+def _commit_calendar(
+    warehouse: Warehouse, step: str, calendar: Calendar, emptied: Iterable[str] = ()
+) -> None:
+    """Write the calendar's days and make it the one that loads use, along with any empty tables."""
+    days = warehouse.write(
+        CALENDAR_TABLE,
+        calendar.days(warehouse.spark),
+        {Measure(CALENDAR_TABLE, None, "written"): "true"},
+    )
+    tables = {CALENDAR_TABLE: [days.path]}
+    marks = {"calendar": [calendar.first.isoformat(), calendar.last.isoformat()]}
+    for table in emptied:
+        tables[table] = []
+        marks |= batches_mark(table, [])
+    warehouse.commit(step, tables, days.counts, marks)

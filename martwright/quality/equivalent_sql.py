@@ -11,6 +11,7 @@ from martwright.model import (
 )
 from martwright.sql_fragments import (
     CALENDAR,
+    DAY_ATTRIBUTES,
     IN_CALENDAR,
     SOUND_RECORD,
     all_members,
@@ -85,12 +86,7 @@ MISSING_CALENDAR_DAYS = statement(
     """named AS (
         SELECT line_no, order_date AS full_date FROM lines
         UNION SELECT line_no, ship_date FROM lines)""",
-    f"""SELECT strftime(full_date, '%Y%m%d')::INT AS date_key, full_date,
-        year(full_date)::INT AS year, quarter(full_date)::INT AS quarter,
-        month(full_date)::INT AS month, strftime(full_date, '%b') AS month_name,
-        weekofyear(full_date)::INT AS week, day(full_date)::INT AS day,
-        dayofweek(full_date)::INT AS day_of_week, strftime(full_date, '%a') AS day_name,
-        isodow(full_date) > 5 AS is_weekend, count(*) AS line_count
+    f"""SELECT {DAY_ATTRIBUTES}, count(*) AS line_count
     FROM named WHERE full_date NOT {IN_CALENDAR} GROUP BY full_date""",
 )
 

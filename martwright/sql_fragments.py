@@ -36,6 +36,14 @@ CALENDAR = f"""calendar AS (
     SELECT CAST(strftime(day, '%Y%m%d') AS BIGINT) AS date_key, CAST(day AS DATE) AS day
     FROM generate_series({FIRST_DAY}, {LAST_DAY}, INTERVAL 1 DAY) AS days(day))"""
 
+# The columns of the calendar dimension for the day in the column full_date.
+DAY_ATTRIBUTES = """strftime(full_date, '%Y%m%d')::INT AS date_key, full_date,
+    year(full_date)::INT AS year, quarter(full_date)::INT AS quarter,
+    month(full_date)::INT AS month, strftime(full_date, '%b') AS month_name,
+    weekofyear(full_date)::INT AS week, day(full_date)::INT AS day,
+    dayofweek(full_date)::INT AS day_of_week, strftime(full_date, '%a') AS day_name,
+    isodow(full_date) > 5 AS is_weekend"""
+
 
 def statement(*parts: str) -> str:
     """Common table expressions followed by the query that uses them."""

@@ -1,12 +1,13 @@
 """Land CSV files as they arrive, each exactly once and all or nothing."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.model import EXPORT_COLUMNS, LANDED_FILES
+from martwright.model import ARRIVED_FILES, EXPORT_COLUMNS, LANDED_FILES
 from martwright.operators.joins import lookup
 from martwright.plans.extract import unpack_archive
 from martwright.sources.csv_files import read_exports
@@ -16,8 +17,6 @@ from martwright.streaming.sink import Changes, commit_stream, ensure_tables
 
 logger = logging.getLogger(__name__)
 
-REJECTED_FILES = "rejected_files"
-
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -26,48 +25,18 @@ def land_arriving_files(
 ) -> StreamingQuery:
     """Append the records of each sound file that appears in a drop under ``folder``.
 
-    A file with a malformed record lands nothing and is listed in ``rejected_files``. Files must
-    appear whole, for example by being moved in. The stream carries only their names; the content
-    is read by the batch reader, which can split a large file.
+    A file with a malformed record lands nothing; ``arrived_files`` reports on every file. Files
+    must appear whole, for example by being moved in. The stream carries only their names, and the
+    content is read by the batch reader, which can split a large file.
     """
-    ensure_tables(warehouse, LANDED_FILES)
+    ensure_tables(warehouse, LANDED_FILES, ARRIVED_FILES)
     arrivals = (
         warehouse.spark.readStream.schema(_LISTING_SCHEMA)
         .load(folder, format="binaryFile", recursiveFileLookup=True)
         .select("path")
     )
-    file = ("drop_date", "file_name")
-    rejections = Measure(LANDED_FILES, None, "rejected_files")
-
-    def write(arrived: DataFrame) -> Changes:
-        paths = [row.path for row in arrived.collect()]
-        records = read_exports(warehouse.spark, paths, line_end).selectExpr(
-            f"{DROP_DATE} AS drop_date", f"{FILE_NAME} AS file_name", "* EXCEPT (source_file)"
-        )
-        records = warehouse.write(f"stg_{LANDED_FILES}", records).read()
-        rejected = warehouse.write(
-            REJECTED_FILES,
-            records.where("malformed_record IS NOT NULL")
-            .groupBy(*file)
-            .agg(
-                F.expr("count(*) AS malformed_records"), F.expr("min(malformed_record) AS example")
-            ),
-            {rejections: "true"},
-        )
-        if rejected.counts[rejections]:
-            logger.warning("some files are not landed: see the table %s", REJECTED_FILES)
-        landed = warehouse.write(
-            LANDED_FILES,
-            lookup(records, rejected.read(), *file, how="left_anti").select(*file, *EXPORT_COLUMNS),
-            {Measure(LANDED_FILES, None, "loaded"): "true"},
-        )
-        tables = {
-            LANDED_FILES: [*warehouse.paths(LANDED_FILES), landed.path],
-            REJECTED_FILES: [*warehouse.paths(REJECTED_FILES), rejected.path],
-        }
-        return tables, landed.counts | rejected.counts
-
-    return commit_stream(arrivals, warehouse, LANDED_FILES, write, interval)
+    land = partial(_land, warehouse, line_end)
+    return commit_stream(arrivals, warehouse, LANDED_FILES, land, interval)
 
 
 def stream_extract_files(spark: SparkSession, source: str) -> DataFrame:
@@ -75,3 +44,37 @@ def stream_extract_files(spark: SparkSession, source: str) -> DataFrame:
     warehouse = Warehouse(spark, source).branch()
     land_arriving_files(warehouse, unpack_archive(warehouse)).awaitTermination()
     return warehouse.read(LANDED_FILES)
+
+
+def _land(warehouse: Warehouse, line_end: str, arrivals: DataFrame) -> Changes:
+    read = read_exports(warehouse.spark, [row.path for row in arrivals.collect()], line_end)
+    records = warehouse.write(f"stg_{LANDED_FILES}", read).read()
+    rejected = Measure(ARRIVED_FILES, None, "rejected")
+    files = warehouse.write(ARRIVED_FILES, _file_verdicts(records), {rejected: "NOT is_landed"})
+    if files.counts[rejected]:
+        logger.warning("some files are not landed: see the table %s", ARRIVED_FILES)
+    sound = lookup(records, files.read().where("is_landed"), "source_file", how="inner")
+    landed = warehouse.write(
+        LANDED_FILES,
+        sound.selectExpr("drop_date", "file_name", *EXPORT_COLUMNS),
+        {Measure(LANDED_FILES, None, "loaded"): "true"},
+    )
+    tables = {
+        LANDED_FILES: [*warehouse.paths(LANDED_FILES), landed.path],
+        ARRIVED_FILES: [*warehouse.paths(ARRIVED_FILES), files.path],
+    }
+    return tables, landed.counts | files.counts
+
+
+def _file_verdicts(records: DataFrame) -> DataFrame:
+    """One row per physical file. The pieces of one file stand or fall together."""
+    whole_file = "PARTITION BY drop_date, file_name"
+    return (
+        records.groupBy("source_file")
+        .agg(
+            F.expr("count(*) AS data_records"),
+            F.expr("count(malformed_record) AS malformed_records"),
+        )
+        .selectExpr("*", f"{DROP_DATE} AS drop_date", f"{FILE_NAME} AS file_name")
+        .selectExpr("*", f"sum(malformed_records) OVER ({whole_file}) = 0 AS is_landed")
+    )

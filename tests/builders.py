@@ -1,6 +1,6 @@
 """Small inputs for tests. All names, ids and amounts here are made up."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -52,7 +52,8 @@ _LINE = {
 
 
 def day(number: int) -> date:
-    return date(2026, 12, number)
+    """The n-th day from the start of December 2026."""
+    return date(2026, 12, 1) + timedelta(days=number - 1)
 
 
 def line(**values: object) -> dict:
@@ -75,7 +76,7 @@ def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 
 def batches(spark: SparkSession, nights: dict[int, list[dict]]) -> Batches:
-    """Batches of lines by their day of the month."""
+    """Batches of lines by the number of their day."""
     rows = [(day(night), *sent.values()) for night, lines in nights.items() for sent in lines]
     lines = frame(spark, rows, model.table_schema(model.BACKLOG))
     return Batches.backlog(lines, map(day, nights))

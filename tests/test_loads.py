@@ -16,12 +16,12 @@ from martwright.model import (
     STATE,
 )
 from martwright.plans.audit import FACT_AUDIT, audit_fact_load
-from martwright.plans.batches import Batches
+from martwright.plans.batches import NIGHTS_PER_PASS, Batches
 from martwright.plans.dimensions import load_dimensions
 from martwright.plans.extract import MalformedExport
 from martwright.plans.facts import load_facts, load_sales_fact
 from martwright.plans.install import create_warehouse
-from martwright.plans.nightly import load_batches
+from martwright.plans.nightly import facts_with_versions, load_batches
 from martwright.plans.quarantine import RECOVERED_FACTS, retry_rejected_lines
 from martwright.plans.restart_drill import load_until_stopped
 from martwright.plans.staging import stage_dimension_members, stage_facts, stage_sales_lines
@@ -111,6 +111,17 @@ def test_a_night_rewrites_only_the_files_it_changes(spark, stocked, monkeypatch)
     }
 
 
+def test_a_backlog_longer_than_one_pass_keys_each_fact_by_its_own_night(spark, stocked):
+    nights = range(2, NIGHTS_PER_PASS + 5)
+    sent = {night: [line(row_id=f"N{night}", customer_name=str(night % 2))] for night in nights}
+    load_dimensions(stocked, batches(spark, sent), [CUSTOMER])
+    load_facts(stocked, batches(spark, sent))
+    facts = facts_with_versions(stocked).where("row_id LIKE 'N%'")
+    assert rows_of(facts.select("row_id", "customer_since")) == {
+        (f"N{night}", day(night)): 1 for night in nights
+    }
+
+
 def test_a_second_export_of_a_day_needs_a_label(spark, stocked):
     renamed = batches(spark, {1: [line(customer_name="Ada Lark")]})
     load_dimensions(stocked, renamed, [CUSTOMER])

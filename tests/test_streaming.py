@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from martwright.model import (
+    ARRIVED_FILES,
     DAILY_REVENUE,
     DISTINCT_LINES,
     FACTS,
@@ -16,7 +17,7 @@ from martwright.model import (
 from martwright.plans.dimensions import load_dimensions
 from martwright.plans.install import create_warehouse
 from martwright.sources.warehouse import Warehouse
-from martwright.streaming.files import REJECTED_FILES, land_arriving_files
+from martwright.streaming.files import land_arriving_files
 from martwright.streaming.inbox import Inbox
 from martwright.streaming.loads import follow_dimensions, follow_facts
 from martwright.streaming.monitors import pass_lines_once, track_daily_revenue, watch_new_members
@@ -142,5 +143,7 @@ def test_each_file_lands_once_and_a_broken_one_not_at_all(stocked, tmp_path):
         (day(2), "first a+b.csv"): 2,
         (day(2), "second [2].csv"): 1,
     }
-    rejected = Warehouse(stocked.spark, stocked.root).read(REJECTED_FILES)
-    assert rows_of(rejected) == {(day(2), "broken.csv", 1, "1,O-1"): 1}
+    rejected = Warehouse(stocked.spark, stocked.root).read(ARRIVED_FILES).where("NOT is_landed")
+    assert rows_of(rejected.select("file_name", "malformed_records")) == {("broken.csv", 1): 1}
+    with pytest.raises(ValueError, match="holds no checkpoint"):
+        start(Warehouse(stocked.spark, stocked.root).branch())
