@@ -42,12 +42,14 @@ class Batches:
         return cls.single(warehouse.read(LANDING), load_date, label)
 
     @classmethod
-    def backlog(cls, lines: DataFrame, dates: Iterable[date] | None = None) -> Batches:
+    def backlog(
+        cls, lines: DataFrame, dates: Iterable[date] | None = None, label: str = ""
+    ) -> Batches:
         """Lines with a ``batch_date`` column, whose values are looked up unless given."""
         if dates is None:
             dates = (row.batch_date for row in lines.select("batch_date").distinct().collect())
         dated = lines.selectExpr("batch_date AS load_date", *EXPORT_COLUMNS)
-        return cls(dated, tuple(sorted(dates)))
+        return cls(dated, tuple(sorted(dates)), label)
 
     @property
     def ids(self) -> list[str]:

@@ -12,7 +12,7 @@ _FEW_FILES = 8
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out before costly per-row work, if their scan would leave most cores idle.
+    """Deal lines or facts out before costly per-row work, if their scan would leave cores idle.
 
     A Parquet row group is always read by one task. An input with many files or row groups is
     returned as it is, so a large table is never shuffled for this.
@@ -24,7 +24,8 @@ def spread(rows: DataFrame) -> DataFrame:
         return rows
     groups = [size for file in files for size in _row_group_sizes(spark, unquote(file))]
     tasks = min(cores, sum(groups) // ROWS_PER_TASK)
-    return rows.repartition(tasks) if tasks > 2 * len(groups) else rows
+    # Hashing spares the sort that dealing in turn needs, and the amount splits a hot row_id.
+    return rows.repartition(tasks, "row_id", "sales") if tasks > 2 * len(groups) else rows
 
 
 def _row_group_sizes(spark: SparkSession, file: str) -> list[int]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.sources.folders import Folder, work_folder
+from martwright.sources.folders import Folder, literal_paths, work_folder
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,7 @@ class Snapshot:
     partition_by: str | None = None
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(*literal_paths([self.path]))
 
     def partition(self, value: object) -> list[str]:
         """The folder of one partition, as a list that is empty if no row has that value."""

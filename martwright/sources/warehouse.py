@@ -1,9 +1,10 @@
 """A warehouse: a folder of Parquet tables and a journal of the steps that wrote them.
 
-Parquet cannot be updated in place, so a step writes new folders and then adds one small JSON file
-to the journal. That file names the data of every table, the batches that each step has loaded and
-the step's row counts. Adding it is the only change that readers can see, so a step that fails
-leaves nothing behind and one that finished is never forgotten. One run may write at a time.
+Parquet cannot be updated in place, so a step writes new folders and then adds one JSON file to the
+journal. That file names the data of every table and holds the step's row counts and the *marks*:
+small values that must change together with a table, such as the batches it has taken. Adding the
+file is the only change that readers can see, so a step that fails changes nothing and one that
+finished is never forgotten. One run may write at a time.
 """
 
 from __future__ import annotations
@@ -125,14 +126,15 @@ class Warehouse:
     def run_log(self) -> DataFrame:
         """Every count that a finished step logged, by table, load date and measure."""
         entries = self.spark.read.schema(_RUN_LOG_SCHEMA).json(
-            [self._journal.path] if self._entry else []
+            literal_paths([self._journal.path]) if self._entry else []
         )
         return entries.selectExpr("entry", "step", "finished_at", "inline(counts)")
 
     def split(self, table: str, keys: DataFrame) -> tuple[list[str], DataFrame]:
-        """Divide a table into the files that hold none of ``keys`` and the rows of the others.
+        """Divide a table into the files that hold none of ``keys`` and the rows of all other files.
 
-        A change to those keys has to rewrite only the rows; the files stay part of the table.
+        A change to those keys rewrites the rows and keeps the files. Only the key columns are read
+        to tell them apart, and only file names are collected.
         """
         rows = self.read(table)
         files = [unquote(uri) for uri in rows.inputFiles()]

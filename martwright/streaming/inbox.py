@@ -1,19 +1,22 @@
 """The folder through which batches of export lines reach the streaming jobs."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date
+from itertools import groupby
 from math import ceil
+from operator import attrgetter
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.model import BACKLOG, table_schema
 from martwright.plans.batches import Batches
-from martwright.sources.folders import Folder
+from martwright.sources.folders import Folder, literal_paths
 from martwright.sources.warehouse import Warehouse
 
-_NOTICE_SCHEMA = "delivery string, batch_dates array<date>"
+_NOTICE_SCHEMA = "delivery string, label string, batch_dates array<date>"
 
 
 class Inbox:
@@ -30,15 +33,18 @@ class Inbox:
         self._ready = Folder(spark, f"{path}/ready").create()
 
     def deliver(self, batches: Batches) -> None:
-        """Hand over batches. Lines that a stopped attempt wrote in full are not written again."""
-        delivery = f"{batches.dates[0]}_{batches.dates[-1]}"
+        """Hand over batches; more lines for a date that was delivered before need a label.
+
+        Lines that a stopped attempt wrote in full are not written again.
+        """
+        delivery = f"{batches.dates[0]}_{batches.dates[-1]}_{quote(batches.label, safe='')}"
         folder = Folder(self._spark, f"{self._lines.path}/{delivery}")
         if not folder.names():
             lines = batches.lines.withColumnRenamed("load_date", "batch_date")
             lines.write.parquet(folder.path, mode="append")
         elif not folder.holds("_SUCCESS"):
             raise FileExistsError(f"{folder.path} holds part of a delivery")
-        notice = {"delivery": delivery, "batch_dates": batches.dates}
+        notice = {"delivery": delivery, "label": batches.label, "batch_dates": batches.dates}
         self._ready.add_text(f"{delivery}.json", json.dumps(notice, default=str))
 
     def delivered_dates(self) -> set[date]:
@@ -56,12 +62,14 @@ class Inbox:
         """A stream with one row per complete delivery."""
         return self._spark.readStream.schema(_NOTICE_SCHEMA).json(self._ready.path)
 
-    def announced(self, notices: DataFrame) -> Batches:
-        """The batches that a micro-batch of notices stands for."""
-        deliveries = notices.collect()
-        folders = [f"{self._lines.path}/{notice.delivery}" for notice in deliveries]
-        lines = self._spark.read.schema(table_schema(BACKLOG)).parquet(*folders)
-        return Batches.backlog(lines, {day for notice in deliveries for day in notice.batch_dates})
+    def announced(self, notices: DataFrame) -> Iterator[Batches]:
+        """The batches behind a micro-batch of notices, in order and in as few parts as possible."""
+        reader = self._spark.read.schema(table_schema(BACKLOG))
+        for label, group in groupby(sorted(notices.collect()), key=attrgetter("label")):
+            deliveries = list(group)
+            folders = (f"{self._lines.path}/{notice.delivery}" for notice in deliveries)
+            dates = {day for notice in deliveries for day in notice.batch_dates}
+            yield Batches.backlog(reader.parquet(*literal_paths(folders)), dates, label)
 
 
 def replay_backlog(

@@ -27,7 +27,8 @@ def follow_dimensions(
     """Keep the history of some dimensions up to date."""
 
     def load(notices: DataFrame, _: int) -> None:
-        load_dimensions(warehouse, inbox.announced(notices), dimensions)
+        for batches in inbox.announced(notices):
+            load_dimensions(warehouse, batches, dimensions)
 
     name = "-".join(dimension.table for dimension in dimensions)
     return start_stream(inbox.notices(), warehouse, name, load, interval)
@@ -37,7 +38,8 @@ def follow_facts(warehouse: Warehouse, inbox: Inbox, interval: str | None = None
     """Merge arriving batches into the fact table. No line or correction is too late."""
 
     def load(notices: DataFrame, _: int) -> None:
-        load_facts(warehouse, inbox.announced(notices))
+        for batches in inbox.announced(notices):
+            load_facts(warehouse, batches)
 
     return start_stream(inbox.notices(), warehouse, FACTS, load, interval)
 

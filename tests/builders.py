@@ -75,11 +75,11 @@ def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     )
 
 
-def batches(spark: SparkSession, nights: dict[int, list[dict]]) -> Batches:
+def batches(spark: SparkSession, nights: dict[int, list[dict]], label: str = "") -> Batches:
     """Batches of lines by the number of their day."""
     rows = [(day(night), *sent.values()) for night, lines in nights.items() for sent in lines]
     lines = frame(spark, rows, model.table_schema(model.BACKLOG))
-    return Batches.backlog(lines, map(day, nights))
+    return Batches.backlog(lines, map(day, nights), label)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

@@ -82,7 +82,8 @@ def test_a_batch_delivered_again_adds_no_second_version(spark, stocked, inbox):
 
 
 def test_a_batch_delivered_again_adds_no_second_fact(spark, stocked, inbox):
-    inbox.deliver(batches(spark, {2: [line(), line(row_id=None)], 3: [line(sales="5")]}))
+    inbox.deliver(batches(spark, {2: [line(), line(row_id=None)], 3: [line(sales="4")]}))
+    inbox.deliver(batches(spark, {3: [line(sales="5")]}, label="late evening"))
     facts = run_through_crashes(stocked, FACTS, lambda warehouse: follow_facts(warehouse, inbox))
     assert rows_of(facts.select("row_id", "sales")) == {("1", 5.0): 1, (None, 100.0): 1}
 
@@ -106,6 +107,7 @@ def test_a_line_is_passed_on_once_however_late_it_comes_again(spark, stocked, in
 
     inbox.deliver(batches(spark, {2: [line(profit=None)] * 2, 3: [line(profit=None)]}))
     run_through_crashes(stocked, DISTINCT_LINES, start)
+    inbox.deliver(batches(spark, {3: [line(profit=None)]}, label="second portion"))
     inbox.deliver(batches(spark, {30: [line(profit=None, city=" Ashby "), line(profit="")]}))
     passed = run_through_crashes(stocked, DISTINCT_LINES, start)
     assert rows_of(passed.select("first_batch", "profit")) == {(day(2), None): 1, (day(30), ""): 1}

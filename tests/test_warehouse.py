@@ -97,5 +97,5 @@ def test_only_inputs_worth_it_are_spread(spark, data_dir):
     tiny, small = (Warehouse(spark, str(data_dir / size)) for size in ("sf0.001", "sf0.1"))
     lines = tiny.read(LANDING)
     assert spread(lines) is lines
-    modes = small.read(LANDING).select("ship_mode")
-    assert rows_of(spread(modes)) == rows_of(modes)
+    lines = small.read(LANDING).select("row_id", "sales")
+    assert rows_of(spread(lines)) == rows_of(lines)
