@@ -24,6 +24,7 @@ from martwright.sources.warehouse import Warehouse
 
 _FACTS = "facts"
 _LOADS = (*(dimension.name for dimension in DIMENSIONS), _FACTS)
+_JOB_OPTIONS = ("target", "load_date", "cutoff", "day")
 _SHOWN_ROWS = 50
 
 
@@ -92,11 +93,13 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run any job by name."""
-    given = {"target": options.target, "load_date": options.load_date}
-    given |= {"cutoff": options.cutoff, "day": options.day}
-    result = find_jobs()[options.job](
-        spark, options.warehouse, **{name: value for name, value in given.items() if value}
-    )
+    job = find_jobs()[options.job]
+    given = {name: value for name in _JOB_OPTIONS if (value := getattr(options, name))}
+    try:
+        inspect.signature(job).bind(spark, options.warehouse, **given)
+    except TypeError as error:
+        raise SystemExit(f"{options.job} {error}") from None
+    result = job(spark, options.warehouse, **given)
     if options.output:
         result.write.parquet(options.output, mode="errorifexists")
     else:

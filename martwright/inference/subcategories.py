@@ -6,12 +6,15 @@ spread their vote. The model is a table of votes, so neither training nor predic
 fit on one machine.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.model import LANDING, PRODUCT, SUBCATEGORY
 from martwright.operators.joins import follow_keys, lookup
 from martwright.operators.staging import trim_lines
+from martwright.session import concurrently
 from martwright.sources.snapshots import materialize
 from martwright.sources.warehouse import Warehouse
 
@@ -37,7 +40,10 @@ def learn_votes(examples: DataFrame) -> DataFrame:
 
 def predict_labels(names: DataFrame, votes: DataFrame) -> DataFrame:
     """The label with the most votes for each different ``product_name``; ties go to the first."""
-    words = names.select("product_name").distinct().selectExpr("*", f"explode({_WORDS}) AS word")
+    # A name grows into a row per word and label, so its partitions must not be merged as too small.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    different = names.select("product_name").distinct().repartitionByRange(tasks, "product_name")
+    words = different.selectExpr("*", f"explode({_WORDS}) AS word")
     return (
         lookup(words, votes, "word", how="inner")
         .groupBy("product_name", "label")
@@ -69,7 +75,13 @@ def predict_product_subcategory(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.expr("min(sub_category) AS stated_subcategory"))
         .join(products.select(*listing).distinct(), listing, "left_anti")
     )
-    unseen = materialize(unseen, "unseen-products")
-    return lookup(unseen, predict_labels(unseen, learn_votes(examples)), "product_name").selectExpr(
+    unseen, votes = concurrently(
+        spark,
+        [
+            partial(materialize, unseen, "unseen-products"),
+            partial(materialize, learn_votes(examples), "word-votes"),
+        ],
+    )
+    return lookup(unseen, predict_labels(unseen, votes), "product_name").selectExpr(
         *listing, "stated_subcategory", "label AS predicted_subcategory"
     )

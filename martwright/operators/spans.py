@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
 
+# How many of a key's spans make one stretch.
+STRETCH = 32
+
 
 def winning_spans(claims: DataFrame) -> DataFrame:
     """Cut each business key's intervals into disjoint spans, each held by its greatest claimant.
@@ -19,14 +22,29 @@ def winning_spans(claims: DataFrame) -> DataFrame:
         .groupBy("business_key")
         .agg(F.expr("sort_array(collect_set(cut)) AS cuts"))
     )
-    covered = "sequence(array_position(cuts, span_start), array_position(cuts, span_end) - 1)"
     return (
-        lookup(claims, cuts, "business_key", how="inner")
-        .selectExpr("business_key", "holder", "cuts", f"explode({covered}) AS piece")
+        _stretches(lookup(claims, cuts, "business_key", how="inner"))
+        .selectExpr("*", "explode(sequence(1, size(cuts) - 1)) AS span")
         .groupBy(
-            "business_key",
-            F.expr("cuts[int(piece) - 1] AS span_start"),
-            F.expr("cuts[int(piece)] AS span_end"),
+            "business_key", F.expr("cuts[span - 1] AS span_start"), F.expr("cuts[span] AS span_end")
+        )
+        .agg(F.expr("max(holder) AS holder"))
+    )
+
+
+def _stretches(claims: DataFrame) -> DataFrame:
+    """Split claims at every STRETCH-th cut point, and keep the greatest holder of equal parts.
+
+    The many long claims of a hot key mostly cancel out here, before they are cut into single spans.
+    """
+    start, end = f"greatest(lo, stretch * {STRETCH})", f"least(hi, (stretch + 1) * {STRETCH})"
+    return (
+        claims.selectExpr(
+            "*",
+            "array_position(cuts, span_start) - 1 AS lo",
+            "array_position(cuts, span_end) - 1 AS hi",
         )
+        .selectExpr("*", f"explode(sequence(lo div {STRETCH}, (hi - 1) div {STRETCH})) AS stretch")
+        .groupBy("business_key", F.expr(f"slice(cuts, {start} + 1, {end} - {start} + 1) AS cuts"))
         .agg(F.expr("max(holder) AS holder"))
     )

@@ -1,5 +1,7 @@
 """From CSV files to a report and back to CSV, through the command line."""
 
+import pytest
+
 from martwright.cli import find_jobs, main
 from martwright.reports.flat import export_flat_sales
 from martwright.sources.csv_files import read_exports
@@ -13,6 +15,11 @@ def test_every_job_is_listed_with_a_summary(capsys):
     assert "run_nightly_batch" in find_jobs()
 
 
+def test_an_option_that_a_job_does_not_take_is_named(spark, empty):
+    with pytest.raises(SystemExit, match="check_primary_keys .* 'target'"):
+        main(["run", empty, "check_primary_keys", "--target", "elsewhere"])
+
+
 def test_two_nights_from_files_to_report_and_export(spark, tmp_path, capsys):
     root, drops = str(tmp_path / "warehouse"), tmp_path / "drops"
     renamed = record(product_name='"Pot, ""large""\nwith lid"', sales="40.0")

@@ -77,7 +77,8 @@ def test_running_extremes_carry_across_blocks(spark, monkeypatch):
     assert rows_of(scanned) == expected
 
 
-def test_each_point_belongs_to_one_span_of_its_greatest_claimant(spark):
+def test_each_point_belongs_to_one_span_of_its_greatest_claimant(spark, monkeypatch):
+    monkeypatch.setattr("martwright.operators.spans.STRETCH", 3)
     random = Random(4)
     claims = [
         (random.choice([*"abcdef", None]), start, start + random.randint(-2, 8), holder)
