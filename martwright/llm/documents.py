@@ -4,7 +4,10 @@ A row is identified by its ``doc_id`` together with a hash of its text. So findi
 right row even where an id is null or stands for several texts, and no such id becomes a hot key.
 """
 
-from pyspark.sql import Column, DataFrame
+import pickle
+
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
@@ -49,6 +52,16 @@ def settle(rows: DataFrame, purpose: str) -> DataFrame:
         conf.set(_RELEASE_SHUFFLES, before)
 
 
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Send an object of bounded size, with its code, to be loaded once per Python worker."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def find_copies(texts: DataFrame) -> tuple[DataFrame, int]:
     """The keyed texts that also stand under a smaller id, and the bytes of the whole corpus.
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import mix, offsets_of, owners_of, ranges, rebatch, run_starts, split_words
 from martwright.llm.divide_skip import link_similar
-from martwright.llm.documents import ROW_KEY, find_copies, keyed_texts, same_row, settle
+from martwright.llm.documents import ROW_KEY, find_copies, keyed_texts, same_row, settle, whole_text
 from martwright.llm.shared_keys import count_shards, find_shared
 from martwright.operators.components import connect
 from martwright.operators.joins import lookup
@@ -59,6 +59,7 @@ def group_near_duplicates(
         raise ValueError("words must be positive and percent between 1 and 100")
     measured = _measure(keyed_texts(docs), words, percent)
     sets = measured.where("shingles IS NOT NULL").select(*ROW_KEY, "n_shingles", "shingles")
+    sets = settle(sets.dropDuplicates(list(ROW_KEY)), "searched-sets")
     members = settle(_assign_cells(sets, percent), "cells")
     cells = members.groupBy("cell").agg(F.expr(_blocks("true", block_shingles)).alias("blocks"))
     large_cells = settle(cells.where("blocks > 1"), "large-cells")
@@ -89,11 +90,22 @@ def drop_near_duplicates(
     Of rows that repeat both id and text one stays. Rows without an id are otherwise all kept.
     """
     groups = group_near_duplicates(docs, words, percent)
-    later = settle(groups.where("component_id < doc_id").select(*ROW_KEY), "near-duplicates")
-    repeats = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.to_json(F.struct(docs.drop("text")["*"])))
-    kept = docs.join(later, same_row(docs, later), "left_anti")
-    numbered = kept.select(F.struct("*").alias("row"), F.row_number().over(repeats).alias("copy"))
-    return numbered.where("copy = 1").select("row.*")
+    surplus = settle(
+        groups.groupBy(*ROW_KEY, F.expr("component_id <=> doc_id AS first"))
+        .count()
+        .where("NOT first OR count > 1"),
+        "near-duplicates",
+    )
+    kept = docs.join(surplus, same_row(docs, surplus), "left_anti")
+    repeated = surplus.where("first")
+    if repeated.isEmpty():
+        return kept
+    once = (
+        docs.join(repeated, same_row(docs, repeated), "left_semi")
+        .select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), F.struct("*").alias("row"))
+        .dropDuplicates(list(ROW_KEY))
+    )
+    return kept.union(once.select("row.*"))
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +162,6 @@ def _measure(texts: DataFrame, words: int, percent: int) -> DataFrame:
 def _assign_cells(sets: DataFrame, percent: int) -> DataFrame:
     """The cells of each document: the first documents of the lists that it cannot set aside."""
     postings = sets.select(*ROW_KEY, "n_shingles", F.explode("shingles").alias("shingle"))
-    repeats = sets.groupBy(*ROW_KEY).agg(F.count("*").alias("rows"))
     lists = (
         postings.groupBy("shingle")
         .agg(F.count("*").alias("length"), F.min("doc_id").alias("cell"))
@@ -158,14 +169,13 @@ def _assign_cells(sets: DataFrame, percent: int) -> DataFrame:
     )
     document = Window.partitionBy(*ROW_KEY)
     longest_first = document.orderBy(F.desc("length"), "cell")
-    required = f"{percent} * n_shingles * rows"
+    required = f"{percent} * n_shingles"
     return (
         lookup(postings, lists, "shingle", how="inner")
         .groupBy(*ROW_KEY, "n_shingles", "length", "cell")
         .agg(F.count("*").alias("lists"))
         .withColumn("longer", F.sum("lists").over(longest_first) - F.col("lists"))
         .withColumn("shared", F.sum("lists").over(document))
-        .join(repeats, list(ROW_KEY))
         .where(f"100 * longer < {required} AND 100 * shared >= {required}")
         .select(*ROW_KEY, "n_shingles", "cell")
         .distinct()
