@@ -86,7 +86,8 @@ def find_overlaps(
         )
         .withColumn("first", F.expr("greatest(first, 0, -shift)"))
     )
-    around = "struct(item_id, shift, first, slice(words, first + 1, last - first) AS expected)"
+    around = f"""struct(item_id, shift, first, least(size(words), {scheme.window}) AS width,
+        slice(words, first + 1, last - first) AS expected)"""
     hits = settle(
         lookup(alignments, items, "item", how="inner")
         .groupBy(*ROW_KEY)
@@ -139,18 +140,17 @@ def _seeds(rows: DataFrame, scheme: SeedScheme, *keys: str) -> DataFrame:
 def _verify(suspects: DataFrame, scheme: SeedScheme) -> DataFrame:
     """Slide the window over the words around the hits, and keep alignments in which it fits."""
     compared = """transform(hits, hit -> struct(
-        hit.item_id, hit.shift, hit.first, size(hit.expected) AS n_expected,
+        hit.item_id, hit.shift, hit.first, hit.width,
         transform(slice(words, hit.first + hit.shift + 1, size(hit.expected)),
                   (word, i) -> word != hit.expected[i]) AS differs))"""
     replaced = "size(array_remove(slice(differs, {} + 1, {}), false))".format
-    width = f"least(n_expected, {scheme.window})"
-    tolerated = f"IF(n_expected < {scheme.window}, 0, {scheme.substitutions})"
-    fits = f"i + {width} <= size(differs) AND {replaced('i', width)} <= {tolerated}"
+    tolerated = f"IF(width < {scheme.window}, 0, {scheme.substitutions})"
+    fits = f"i + width <= size(differs) AND {replaced('i', 'width')} <= {tolerated}"
     return (
         suspects.selectExpr(*ROW_KEY, f"inline({compared})")
         .selectExpr("*", f"filter(sequence(0, size(differs)), i -> {fits}) AS fits")
         .where("size(fits) > 0")
-        .selectExpr("*", f"array_max(fits) - fits[0] + {width} AS n_words")
+        .selectExpr("*", "array_max(fits) - fits[0] + width AS n_words")
         .selectExpr(
             *ROW_KEY,
             "item_id",

@@ -69,7 +69,7 @@ def fit_quality_model(
     good, mixed = _sample(measured.where("trusted"), fitted_rows), _sample(measured, fitted_rows)
     if not len(good):
         return QualityModel(np.inf, (0.0,) * len(FEATURES), 1.0)
-    prior = prior or _estimate_prior(measured, good, mixed)
+    prior = prior or _estimate_prior(measured, fitted_rows)
     bias, *weights = _descend(lambda w: _risk_gradient(w, good, mixed, prior), len(good)).tolist()
     return QualityModel(bias, tuple(weights), prior)
 
@@ -93,9 +93,18 @@ def _sample(measured: DataFrame, rows: int) -> np.ndarray:
     return np.column_stack(chosen.select(F.lit(1.0), *FEATURES).toArrow().columns)
 
 
-def _estimate_prior(measured: DataFrame, good: np.ndarray, mixed: np.ndarray) -> float:
-    bias, *weights = _descend(lambda w: _loss(w, good, 1)[1] + _loss(w, mixed, -1)[1], len(good))
-    margin = sum(F.col(name) * float(weight) for name, weight in zip(FEATURES, weights)) + float(bias)
+def _estimate_prior(measured: DataFrame, fitted_rows: int) -> float:
+    def margin_learned_from(half: Column) -> Column:
+        rows = measured.where(half)
+        good, mixed = _sample(rows.where("trusted"), fitted_rows), _sample(rows, fitted_rows)
+        if not len(good):
+            return F.lit(0.0)
+        weights = _descend(lambda w: _loss(w, good, 1)[1] + _loss(w, mixed, -1)[1], len(good))
+        return sum(F.expr(term) * weight for term, weight in zip(("1", *FEATURES), weights.tolist()))
+
+    # A model flatters the trusted rows that it has seen, so each half is scored by the other's.
+    even = F.pmod(F.hash("doc_id"), 2) == 0
+    margin = F.when(even, margin_learned_from(~even)).otherwise(margin_learned_from(even))
     bins = (
         measured.groupBy(F.floor(_SCORE_BINS / (1 + F.exp(-margin))).alias("bin"))
         .agg(F.count("trusted"), F.count("*"))

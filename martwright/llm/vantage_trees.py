@@ -172,7 +172,7 @@ class _Search:
         return pa.table({"query_id": askers, "vec_id": self._ids[found], "score": self._scores[found]})
 
     def _visit(self, first: int, stop: int, askers: np.ndarray) -> None:
-        if not len(askers):
+        if first == stop or not len(askers):
             return
         if stop - first <= _LEAF_VECTORS:
             self._offer(askers, slice(first, stop))
