@@ -22,9 +22,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from martwright.llm.arrays import rebatch
 from martwright.llm.documents import broadcast_model, texts_of
@@ -46,7 +47,8 @@ class BytePairCodec:
             raise ValueError("a byte-level vocabulary must hold all 256 bytes")
         self._ranks = ranks
         self._known: dict[bytes, Tokens] = {}
-        self._split = regex.compile(SPLIT_PATTERN)
+        # This pattern engine has the Unicode tables of tiktoken; the regex module's are newer.
+        self._split = Split(Regex(SPLIT_PATTERN), "isolated")
 
     @classmethod
     def from_file(cls, path: str | Path) -> "BytePairCodec":
@@ -57,7 +59,7 @@ class BytePairCodec:
     def encode(self, text: str) -> list[int]:
         """The ids of each piece of the text. A piece that is a token itself is not merged."""
         ids = []
-        for piece in map(str.encode, self._split.findall(text)):
+        for piece in (match.encode() for match, _ in self._split.pre_tokenize_str(text)):
             ids += (self._ranks[piece],) if piece in self._ranks else self.reduce(piece)
         return ids
 
