@@ -43,7 +43,7 @@ from martwright.llm.arrays import (
     run_starts,
 )
 from martwright.llm.documents import ROW_KEY, find_copies, keyed_texts, same_row, settle, whole_text
-from martwright.llm.shared_keys import count_shards, find_shared, pack, packed_schema, unpack
+from martwright.llm.shared_keys import PARCELS, count_shards, find_shared, pack, unpack
 from martwright.llm.suffixes import anchor_runs, hash_prefixes, longest_previous_factors
 
 MATCH_BYTES = 50
@@ -52,14 +52,16 @@ _SHORTEST_MATCH = 16
 _SUFFIXES_PER_SORT = 1 << 15
 
 # The bytes that a document holds at each of ``starts``. They are null if known to be a repeat.
-_FRAGMENT = {
-    "doc_id": "bigint",
-    "text_hash": "bigint",
-    "route": "int",
-    "size": "int",
-    "starts": "array<int>",
-    "bytes": "binary",
-}
+_FRAGMENT = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "text_hash": pa.int64(),
+        "route": pa.int32(),
+        "size": pa.int32(),
+        "starts": pa.list_(pa.int32()),
+        "bytes": pa.binary(),
+    }
+)
 
 
 def find_repeated_spans(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
@@ -84,10 +86,10 @@ def find_repeated_spans(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame
         texts.join(runs, list(ROW_KEY))
         # What a batch settles depends on its rows, so a task that is run again needs the same order.
         .sortWithinPartitions(*ROW_KEY)
-        .mapInArrow(send, packed_schema(_FRAGMENT))
+        .mapInArrow(send, PARCELS)
         .groupBy("shard")
         .applyInArrow(
-            lambda packed: _match_shard(unpack(packed), length),
+            lambda parcels: _match_shard(unpack(parcels, _FRAGMENT), length),
             "doc_id bigint, text_hash bigint, start int, end int",
         )
         .groupBy(*ROW_KEY)
@@ -152,10 +154,10 @@ def _send_fragments(
             parts.append(cut(begins, ends - begins, begins, settled=True))
             parts.append(cut(left, np.full(len(left), length), hash_prefixes(data, left, length)))
 
-        fragments = pa.concat_tables(parts)
+        (fragments,) = pa.concat_tables(parts).combine_chunks().to_batches()
         for name in ROW_KEY:
             fragments = fragments.append_column(name, batch[name].take(fragments["row"]))
-        yield pack(fragments.select(list(_FRAGMENT)), fragments["route"].to_numpy() % shards)
+        yield pack(fragments.select(_FRAGMENT.names), fragments["route"].to_numpy() % shards)
 
 
 def _fragments(

@@ -2,14 +2,17 @@
 
 A corpus has a fingerprint every few bytes, nearly all of them unique, and a row for each would make
 the shuffle several times larger than the text. So a batch sends each *shard* of the key space one
-row of arrays, and a task sorts one shard at a time. Shards grow in number with the corpus.
+compressed *parcel*, and a task sorts one shard at a time. Shards grow in number with the corpus.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from martwright.llm.arrays import BATCH_BYTES, rebatch, run_starts
 from martwright.llm.documents import ROW_KEY
@@ -17,6 +20,8 @@ from martwright.llm.documents import ROW_KEY
 # A key with this many occurrences is *crowded*. A batch sends fewer than this to the key's shard.
 CROWD = 64
 
+PARCELS = "shard int, parcel binary"
+
 # For some texts: the row that each fingerprint is from, its 64 bits, and int32 details about it.
 Fingerprinter = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]]
 
@@ -27,26 +32,25 @@ def count_shards(spark: SparkSession, corpus_bytes: int) -> int:
     return max(partitions, corpus_bytes // (2 * BATCH_BYTES))
 
 
-def pack(entries: pa.Table, shards: np.ndarray) -> pa.RecordBatch:
-    """One row per shard: its number, and each column of its entries as an array."""
+def pack(entries: pa.RecordBatch, shards: np.ndarray) -> pa.RecordBatch:
+    """One row of ``PARCELS`` per shard, with that shard's entries compressed."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    firsts = run_starts(shards[order])
-    offsets = pa.array(np.append(firsts, len(order)), pa.int32())
-    arrays = {
-        name: pa.ListArray.from_arrays(offsets, entries[name].take(order).combine_chunks())
-        for name in entries.column_names
-    }
-    return pa.record_batch({"shard": shards[order[firsts]].astype(np.int32), **arrays})
-
-
-def unpack(packed: pa.Table) -> pa.Table:
-    """The entries of packed rows."""
-    names = [name for name in packed.column_names if name != "shard"]
-    return pa.table({name: packed[name].combine_chunks().flatten() for name in names})
+    entries, shards = entries.take(order), shards[order]
+    firsts, codec = run_starts(shards), zstandard.ZstdCompressor(level=1)
+    parcels = (
+        codec.compress(entries[first:stop].serialize())
+        for first, stop in pairwise([*firsts.tolist(), len(order)])
+    )
+    return pa.record_batch(
+        {"shard": shards[firsts].astype(np.int32), "parcel": pa.array(parcels, pa.binary())}
+    )
 
 
-def packed_schema(columns: dict[str, str]) -> str:
-    return ", ".join(["shard int", *(f"{name} array<{kind}>" for name, kind in columns.items())])
+def unpack(parcels: pa.Table, schema: pa.Schema) -> pa.Table:
+    codec = zstandard.ZstdDecompressor()
+    contents = (codec.decompress(parcel.as_buffer()) for parcel in parcels["parcel"])
+    batches = (pa.ipc.read_record_batch(content, schema) for content in contents)
+    return pa.Table.from_batches(batches, schema).combine_chunks()
 
 
 def find_shared(
@@ -58,8 +62,8 @@ def find_shared(
     occurrences of a fingerprint agree on ``crowded``. Colliding keys only add rows, so this is a
     filter that loses nothing.
     """
-    columns = {"doc_id": "bigint", "text_hash": "bigint", "key": "int", "crowded": "boolean"}
-    columns |= dict.fromkeys(details, "int")
+    columns = {"doc_id": pa.int64(), "text_hash": pa.int64(), "key": pa.int32(), "crowded": pa.bool_()}
+    schema = pa.schema(columns | dict.fromkeys(details, pa.int32()))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches):
@@ -67,15 +71,15 @@ def find_shared(
             crowded, destinations = _route(keys, shards)
             owners = {name: batch[name].take(rows) for name in ROW_KEY}
             entries = {**owners, "key": keys.astype(np.int32), "crowded": crowded, **described}
-            yield pack(pa.table(entries), destinations)
+            yield pack(pa.record_batch(entries, schema=schema), destinations)
 
     return (
         texts.where("doc_id IS NOT NULL")
         # Routes depend on what shares a batch, so a task that is run again must see the same order.
         .sortWithinPartitions(*ROW_KEY)
-        .mapInArrow(send, packed_schema(columns))
+        .mapInArrow(send, PARCELS)
         .groupBy("shard")
-        .applyInArrow(_keep_shared, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+        .applyInArrow(lambda parcels: _keep_shared(unpack(parcels, schema)), from_arrow_schema(schema))
     )
 
 
@@ -98,8 +102,7 @@ def _route(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     return crowded, destinations
 
 
-def _keep_shared(packed: pa.Table) -> pa.Table:
-    entries = unpack(packed)
+def _keep_shared(entries: pa.Table) -> pa.Table:
     keys = entries["key"].to_numpy()
     order = np.argsort(keys)
     firsts = run_starts(keys[order])
