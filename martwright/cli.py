@@ -5,8 +5,9 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,15 +25,16 @@ from martwright.sources.warehouse import Warehouse
 
 _FACTS = "facts"
 _LOADS = (*(dimension.name for dimension in DIMENSIONS), _FACTS)
-_JOB_OPTIONS = ("target", "load_date", "cutoff", "day")
+_JOB_OPTIONS = ("target", "label", "load_date", "cutoff", "day", "first", "last")
+_JOB_PACKAGES = ("inference", "maintenance", "plans", "quality", "reports", "streaming")
 _SHOWN_ROWS = 50
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The library's jobs by name: its public functions that start with ``(spark, source)``."""
+    """The warehouse jobs by name: the public functions that start with ``(spark, source)``."""
     jobs = {}
-    for module in pkgutil.walk_packages(martwright.__path__, "martwright."):
-        for name, function in vars(importlib.import_module(module.name)).items():
+    for module in _job_modules():
+        for name, function in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(function):
                 continue
             if list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
@@ -51,6 +53,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.run(get_session(), options)
 
 
+def _job_modules() -> Iterator[ModuleType]:
+    for name in _JOB_PACKAGES:
+        package = importlib.import_module(f"martwright.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"martwright.{name}."):
+            yield importlib.import_module(module.name)
+
+
 def _create(spark: SparkSession, options: argparse.Namespace) -> None:
     """Create the missing tables and the calendar."""
     calendar = Calendar(*options.calendar) if options.calendar else None
@@ -60,7 +69,7 @@ def _create(spark: SparkSession, options: argparse.Namespace) -> None:
 def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the landing table by the CSV files of a folder."""
     warehouse = Warehouse(spark, options.warehouse)
-    extract_folder(warehouse, options.folder, options.load_date, options.line_end)
+    extract_folder(warehouse, options.folder, options.load_date)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -76,7 +85,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load_drops(spark: SparkSession, options: argparse.Namespace) -> None:
     """Extract and load the drop_date=<date> folders under a folder, oldest first."""
     warehouse = Warehouse(spark, options.warehouse)
-    load_drops(warehouse, options.folder, options.nights_per_pass, options.line_end)
+    load_drops(warehouse, options.folder, options.nights_per_pass)
 
 
 def _log(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -125,13 +134,10 @@ def _parser() -> argparse.ArgumentParser:
     drops.add_argument("--nights-per-pass", type=int, default=1)
     for reader in (extract, drops):
         reader.add_argument("folder")
-        reader.add_argument(
-            "--crlf", dest="line_end", action="store_const", const="\r\n", default="\n"
-        )
 
     load = command("load", _load)
     load.add_argument("--only", nargs="+", choices=_LOADS, default=_LOADS)
-    load.add_argument("--label", default="", help="tells a second export of a day from the first")
+    load.add_argument("--label", default="", help="a new label loads the same export again")
     load.add_argument("--null-safe", action="store_true", help="compare null as a value")
     load.add_argument("--strict", action="store_true", help="fail on an unreadable value")
     load.add_argument("--guarded", action="store_true", help="never repeat a row_id")
@@ -144,7 +150,8 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("job", choices=sorted(find_jobs()), metavar="job")
     run.add_argument("--target", help="where the job writes; by default a new work folder")
+    run.add_argument("--label", help="a new label loads the same export again")
     run.add_argument("--output", help="write the result here as Parquet instead of showing it")
-    for option in ("--load-date", "--cutoff", "--day"):
+    for option in ("--load-date", "--cutoff", "--day", "--first", "--last"):
         run.add_argument(option, type=date.fromisoformat)
     return parser

@@ -6,9 +6,15 @@ They are fixed, not read from the clock, so that a job gives the same result whe
 from datetime import date
 
 LOAD_DATE = date(2026, 12, 1)
+BACKLOG_LOAD_DATE = date(2026, 12, 29)
+ARCHIVE_CUTOFF = date(2024, 1, 1)
 ROLLBACK_CUTOFF = date(2025, 12, 31)
 SNAPSHOT_DAY = date(2024, 12, 31)
 
 # The first and last day of the calendar dimension.
 CALENDAR_START = date(2022, 1, 1)
 CALENDAR_END = date(2026, 12, 31)
+
+# The days that it spans once it is extended.
+EXTENDED_START = date(2021, 1, 1)
+EXTENDED_END = date(2027, 12, 31)

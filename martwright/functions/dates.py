@@ -12,6 +12,11 @@ def date_key(day: str) -> str:
     return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
 
 
+def quarter_of(key: str) -> str:
+    """The column ``quarter``: the number yyyyq of a date key."""
+    return f"{key} div 10000 * 10 + ({key} div 100 % 100 + 2) div 3 AS quarter"
+
+
 def valid_on(day: date) -> str:
     """Whether a dimension row's validity interval holds the day."""
     return f"(eff_start_date <= {date_literal(day)} AND {date_literal(day)} < eff_end_date)"

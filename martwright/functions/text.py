@@ -1,7 +1,6 @@
 """Fold names so that their spellings can be compared.
 
-Spark SQL has no Unicode normalisation, so these are the library's only Python functions. They are
-defined inside their callers, which lets executors run them without importing this package.
+Spark SQL has no Unicode normalisation, so that step runs in Python, on whole batches.
 """
 
 import pandas as pd

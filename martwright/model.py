@@ -81,6 +81,8 @@ STAGED_FACTS = "stg_fact_sales"
 REJECTED_LINES = "rejected_lines"
 REJECTED_FACTS = "rejected_facts"
 QUARANTINE = "quarantine"
+SET_ASIDE_LINES = "set_aside_lines"
+FACT_WRITE_DATES = "fact_write_dates"
 CALENDAR_TABLE = "dim_date"
 SHARED_LOOKUP = "dim_lookup"
 
@@ -203,18 +205,20 @@ TABLE_TYPES = {
         "record_text": "string",
     },
     FACTS: FACT_TYPES,
+    f"archive_{FACTS}": FACT_TYPES,
     STAGED_LINES: {"load_date": "date", **LINE_TYPES},
     MALFORMED_LINES: {"load_date": "date", "landed": _LANDED_LINE},
     STAGED_FACTS: {
         "load_date": "date",
         **FACT_TYPES,
         "reason": "string",
-        "line_no": "bigint",
-        "landed": _LANDED_LINE,
+        "sought": "array<string>",
     },
     REJECTED_LINES: {"load_date": "date", "reason": "string", **_EXPORT_TYPES},
     REJECTED_FACTS: {"load_date": "date", "reason": "string", **FACT_TYPES},
     QUARANTINE: {"reason": "string", **_EXPORT_TYPES},
+    SET_ASIDE_LINES: {"batch_date": "date", "reason": "string", **_EXPORT_TYPES},
+    FACT_WRITE_DATES: {"row_id": "string", "load_date": "date"},
     SHARED_LOOKUP: {
         "member_key": "bigint",
         "dimension": "string",
@@ -238,7 +242,7 @@ TABLE_TYPES = {
         "last_batch": "date",
         "line_count": "bigint",
     },
-    DISTINCT_LINES: {"first_batch": "date", **_EXPORT_TYPES},
+    DISTINCT_LINES: {"first_batch": "date", **_EXPORT_TYPES, "digest": "binary"},
     COUNTING_LINES: {
         "row_id": "string",
         "line": "struct<batch_date: date, order_date: date, sales: double>",

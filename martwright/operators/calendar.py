@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright import defaults
 from martwright.functions.dates import calendar_attributes, date_literal
+from martwright.functions.parsing import DATE_COLUMNS, parse_date
 
 
 @dataclass(frozen=True)
@@ -20,6 +21,10 @@ class Calendar:
         if self.last < self.first:
             raise ValueError(f"the calendar ends on {self.last}, before its start {self.first}")
 
+    def spanning(self, first: date, last: date) -> "Calendar":
+        """This calendar, grown as far as it takes to hold both days."""
+        return Calendar(min(self.first, first), max(self.last, last))
+
     def holds(self, day: str) -> str:
         """A SQL test for a calendar day, false for null. The range has no gaps to join against."""
         bounds = f"{date_literal(self.first)} AND {date_literal(self.last)}"
@@ -35,3 +40,15 @@ class Calendar:
         """Add attributes of the day that the date key column ``key`` names."""
         days = self.days(rows.sparkSession).selectExpr(f"bigint(date_key) AS {key}", *attributes)
         return rows.join(days, key, how)
+
+
+def count_named_days(lines: DataFrame) -> DataFrame:
+    """A calendar row for each day on which lines are ordered or shipped, with their count."""
+    days = f"array_distinct(array({', '.join(map(parse_date, DATE_COLUMNS))}))"
+    return (
+        lines.selectExpr(f"explode({days}) AS named_day")
+        .where("named_day IS NOT NULL")
+        .groupBy("named_day")
+        .count()
+        .selectExpr(*calendar_attributes("named_day"), "count AS line_count")
+    )

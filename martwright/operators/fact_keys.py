@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_key, date_literal
-from martwright.model import FACT_COLUMNS, FACT_LOOKUPS, Dimension
+from martwright.model import EXPORT_COLUMNS, FACT_COLUMNS, FACT_LOOKUPS, Dimension
 from martwright.operators.calendar import Calendar
 from martwright.operators.joins import lookup
 from martwright.operators.layouts import DimensionReader
@@ -21,42 +21,43 @@ from martwright.operators.versioning import CURRENT_AT_LOAD, current_since
 UNDATED_REASONS = ("order_date", "ship_date")
 UNMATCHED_REASONS = tuple(dimension.name for dimension in FACT_LOOKUPS)
 
+_LOOKED_UP = (level.attributes[key] for level, keys in FACT_LOOKUPS.items() for key in keys)
+_SOUGHT = f"array({', '.join(_LOOKED_UP)})"
+
 
 def keyed_facts(lines: DataFrame, table_of: DimensionReader, calendar: Calendar) -> DataFrame:
     """One fact per pairing of a loadable line with the rows that are current now."""
     now = lines.selectExpr("*", f"{date_literal(date.max)} AS load_date")
-    dated = " AND ".join(map(calendar.holds, UNDATED_REASONS))
-    loadable = type_lines(now).where(f"well_formed AND {dated}")
-    return _with_keys(loadable, table_of, date.max, "inner").selectExpr(*FACT_COLUMNS)
+    return _with_keys(_loadable(now, calendar), table_of, date.max, "inner").select(*FACT_COLUMNS)
 
 
-def pair_or_reject(
+def pair_lines(
     lines: DataFrame, table_of: DimensionReader, calendar: Calendar, first_load: date
 ) -> DataFrame:
-    """Pair each line with the rows that were current after the load of its own ``load_date``.
+    """Pair each loadable line with the rows that were current after the load of its ``load_date``.
 
-    A pairing has no ``reason``. A line without any keeps its ``landed`` text and gets a reason,
-    so that one pass over the export yields both; ``rejected_lines`` picks those out.
+    A pairing has no ``reason``. A failed lookup has one, and the natural keys that it ``sought``.
+    The text of a line takes no part in the joins: ``judge_lines`` finds it again by those keys.
     """
-    numbered = lines.selectExpr("*", "monotonically_increasing_id() AS line_no")
+    carried = [column for column in lines.columns if column not in EXPORT_COLUMNS]
     found = {dimension: f"{dimension.key} IS NOT NULL" for dimension in FACT_LOOKUPS}
     return (
-        _with_keys(type_lines(numbered), table_of, first_load, "left")
+        _with_keys(_loadable(lines, calendar), table_of, first_load, "left")
         .selectExpr("*", _reason(calendar, found))
         .selectExpr(
-            "load_date",
-            *FACT_COLUMNS,
-            "reason",
-            "IF(reason IS NULL, NULL, line_no) AS line_no",
-            "IF(reason IS NULL, NULL, landed) AS landed",
+            *carried, *FACT_COLUMNS, "reason", f"IF(reason IS NULL, NULL, {_SOUGHT}) AS sought"
         )
     )
 
 
-def rejected_lines(outcomes: DataFrame) -> DataFrame:
-    """The rejects of ``pair_or_reject`` as landed, once each however many rows they half match."""
-    rejects = outcomes.where("reason IS NOT NULL")
-    return rejects.select("line_no", "load_date", "reason", "landed.*").distinct().drop("line_no")
+def judge_lines(lines: DataFrame, paired: DataFrame, calendar: Calendar) -> DataFrame:
+    """Every line as landed, with the ``reason``, if any, why ``pair_lines`` made no fact of it."""
+    carried = [column for column in lines.columns if column not in EXPORT_COLUMNS]
+    failed = paired.where("reason IS NOT NULL").selectExpr("load_date", "sought", "reason AS lacks")
+    typed = type_lines(lines).selectExpr("*", f"{_SOUGHT} AS sought", _reason(calendar, {}))
+    return lookup(typed, failed.distinct(), "load_date", "sought").selectExpr(
+        *carried, "coalesce(reason, lacks) AS reason", "landed.*"
+    )
 
 
 def count_matches(lines: DataFrame, table_of: DimensionReader, calendar: Calendar) -> DataFrame:
@@ -81,6 +82,11 @@ def count_matches(lines: DataFrame, table_of: DimensionReader, calendar: Calenda
     )
 
 
+def _loadable(lines: DataFrame, calendar: Calendar) -> DataFrame:
+    dated = " AND ".join(map(calendar.holds, UNDATED_REASONS))
+    return type_lines(lines).where(f"well_formed AND {dated}")
+
+
 def _natural_keys(dimension: Dimension) -> dict[str, str]:
     """The export columns that a line is matched on, each with the SQL for its stored twin."""
     return {

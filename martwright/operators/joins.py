@@ -39,14 +39,16 @@ def follow_keys(
 ) -> DataFrame:
     """Add the attributes of the rows that surrogate keys point to, current or closed.
 
-    Each dimension also brings its parent key, for a parent named after it, and its start date as
-    ``<dimension>_since``. A key that points to nothing gives nulls. Every join is against a
-    stored table, whose size Spark knows before it plans a shuffle.
+    Each dimension also brings its parent key, for a parent named after it, and its validity as
+    ``<dimension>_since`` and ``<dimension>_until``. A key that points to nothing gives nulls. Every
+    join is against a stored table, whose size Spark knows before it plans a shuffle.
     """
     for dimension in dimensions:
         link = [dimension.parent.key] if dimension.parent else []
         described = table_of(dimension).selectExpr(
-            dimension.key, *dimension.attributes, *link, f"eff_start_date AS {dimension.name}_since"
+            dimension.key, *dimension.attributes, *link,
+            f"eff_start_date AS {dimension.name}_since",
+            f"eff_end_date AS {dimension.name}_until",
         )
         rows = lookup(rows, described, dimension.key)
     return rows

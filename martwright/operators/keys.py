@@ -1,42 +1,38 @@
 """Hand out surrogate keys without sending all rows through one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.sources.snapshots import materialize
 
-# The most rows that are numbered in a single task.
-SINGLE_TASK_ROWS = 100_000
-
 # monotonically_increasing_id keeps the row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
 
-def assign_keys(
-    rows: DataFrame, key: str, order_by: Sequence[str], after: int, row_count: int | None = None
-) -> DataFrame:
+def assign_keys(rows: DataFrame, key: str, order_by: Sequence[str], after: int) -> DataFrame:
     """Add the column ``key``, counting on from ``after`` without gaps in the order ``order_by``.
 
     With an order that tells all rows apart, the keys do not depend on how the input is split.
-    Rows are sorted in ranges, and each range is shifted by the sizes of the ranges before it. A
-    caller who knows ``row_count`` saves that work where there are few rows.
     """
-    if row_count is not None and row_count <= SINGLE_TASK_ROWS:
-        ordered = rows.repartition(1).sortWithinPartitions(*order_by)
-        return ordered.selectExpr(f"monotonically_increasing_id() + {after + 1}L AS {key}", "*")
-
-    # Range bounds are sampled, so the places are written down before anything relies on them.
-    placed = materialize(
-        rows.orderBy(*order_by).selectExpr("*", "monotonically_increasing_id() AS _place"),
-        "key-ranges",
-    ).selectExpr("*", f"shiftright(_place, {_PLACE_BITS}) AS _range")
-    sizes = dict(placed.groupBy("_range").count().collect())
-    first_keys = [after + 1]
-    for index in range(max(sizes, default=0)):
-        first_keys.append(first_keys[-1] + sizes.get(index, 0))
-    first_key = f"array({', '.join(f'{first}L' for first in first_keys)})[int(_range)]"
-    return placed.select(
-        F.expr(f"{first_key} + _place - shiftleft(_range, {_PLACE_BITS}) AS {key}"), *rows.columns
-    )
+    return number_places(materialize(place_rows(rows, order_by), "key-ranges"), key, after)
+
+
+def place_rows(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Sort rows in ranges and note each one's place.
+
+    Range bounds are sampled, so the result must be written down before anything relies on it.
+    """
+    return rows.orderBy(*order_by).selectExpr("*", "monotonically_increasing_id() AS _place")
+
+
+def number_places(placed: DataFrame, key: str, after: int) -> DataFrame:
+    """Key all or the first of the placed rows, by shifting each range past those before it."""
+    in_range = f"shiftright(_place, {_PLACE_BITS})"
+    sizes = dict(placed.groupBy(F.expr(in_range)).count().collect())
+    counts = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    first_keys = ", ".join(f"{first}L" for first in accumulate(counts, initial=after + 1))
+    number = f"array({first_keys})[int({in_range})] + _place % {1 << _PLACE_BITS}"
+    return placed.selectExpr(f"{number} AS {key}", "* EXCEPT (_place)")

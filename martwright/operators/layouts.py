@@ -14,7 +14,7 @@ from martwright.model import AUDIT_COLUMNS, VALIDITY_COLUMNS, Dimension
 DimensionReader = Callable[[Dimension], DataFrame]
 
 
-def as_versions(table: DataFrame, dimension: Dimension) -> DataFrame:
+def as_versions(table: DataFrame, dimension: Dimension, *extra_columns: str) -> DataFrame:
     return table.selectExpr(
         f"{dimension.key} AS surrogate_key",
         f"{dimension.business_key} AS business_key",
@@ -22,6 +22,7 @@ def as_versions(table: DataFrame, dimension: Dimension) -> DataFrame:
         f"{dimension.parent.key if dimension.parent else 'bigint(NULL)'} AS parent_key",
         *VALIDITY_COLUMNS,
         *AUDIT_COLUMNS,
+        *extra_columns,
     )
 
 

@@ -7,11 +7,16 @@ the values of its last update.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.model import FACT_COLUMNS
 from martwright.operators.joins import lookup
 
 _VALUES = tuple(column for column in FACT_COLUMNS if column != "row_id")
+_ALL_VALUES = f"struct({', '.join(_VALUES)})"
+
+# Whether a row of ``last_updates`` really changes the stored row that it is joined to.
+ALTERS = f"{_ALL_VALUES} != newer"
 
 
 def plan_merge(incoming: DataFrame, stored: DataFrame) -> DataFrame:
@@ -41,15 +46,18 @@ def plan_merge(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def last_updates(plan: DataFrame) -> DataFrame:
+    """Per updated ``row_id``, the ``newer`` values that it ends with."""
+    final = plan.where("action = 'updated' AND load_date = last_update")
+    return final.selectExpr("row_id", f"{_ALL_VALUES} AS newer")
+
+
 def apply_merge(stored: DataFrame, plan: DataFrame) -> DataFrame:
     """The stored rows and the inserted ones, with each last update written over them."""
     updated_later = "coalesce(last_update > load_date, false)"
     inserts = plan.where("action = 'inserted'")
     updatable = stored.unionByName(inserts.where(updated_later).selectExpr(*FACT_COLUMNS))
-    updates = plan.where("action = 'updated' AND load_date = last_update").selectExpr(
-        "row_id", f"struct({', '.join(_VALUES)}) AS newer"
-    )
-    updated = updatable.join(updates, "row_id", "left").selectExpr(
+    updated = updatable.join(last_updates(plan), "row_id", "left").selectExpr(
         "row_id",
         *(f"IF(newer IS NULL, {column}, newer.{column}) AS {column}" for column in _VALUES),
     )
@@ -69,6 +77,17 @@ def screen_row_ids(facts: DataFrame) -> DataFrame:
     )
 
 
+def drop_unchanged(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The facts, unique by row_id, that are not yet the one stored row of their row_id."""
+    offered = accepted.selectExpr("row_id", f"{_ALL_VALUES} AS newer")
+    in_place = (
+        lookup(stored, offered, "row_id", how="inner")
+        .groupBy("row_id")
+        .agg(F.expr(f"count(*) = 1 AND NOT bool_or({ALTERS}) AS in_place"))
+    )
+    return accepted.join(in_place.where("in_place"), "row_id", "left_anti")
+
+
 def replace_rows(stored: DataFrame, incoming: DataFrame, *keys: str) -> DataFrame:
     """Let each incoming row, unique by ``keys``, take the place of all stored rows with its key."""
     return stored.join(incoming, list(keys), "left_anti").unionByName(incoming)

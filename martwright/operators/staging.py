@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.functions.parsing import TYPED_VALUES
 from martwright.model import EXPORT_COLUMNS, Dimension
@@ -65,5 +66,21 @@ def type_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def find_unreadable(lines: DataFrame) -> DataFrame:
+    """Per ``load_date`` with malformed lines: their number, and one value that cannot be read."""
+    failures = ", ".join(
+        f"""IF({column} IS NULL AND landed.{column} IS NOT NULL,
+            struct('{column}' AS column_name, landed.{column} AS value, row_id), NULL)"""
+        for column in TYPED_VALUES
+    )
+    return (
+        type_lines(lines)
+        .where("NOT well_formed")
+        .groupBy("load_date")
+        .agg(F.expr("count(*) AS malformed_lines"), F.expr(f"min(coalesce({failures})) AS example"))
+        .select("load_date", "malformed_lines", "example.*")
+    )
+
+
 def _other_columns(lines: DataFrame) -> list[str]:
     return [column for column in lines.columns if column not in EXPORT_COLUMNS]

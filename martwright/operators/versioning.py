@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import date_literal
 from martwright.model import OPEN_END
 from martwright.operators.joins import lookup
-from martwright.operators.keys import assign_keys
+from martwright.operators.keys import number_places, place_rows
 
 _VALUES = ("business_key", "member_name", "parent_key")
 
@@ -80,10 +80,15 @@ def close_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def new_versions(changes: DataFrame, last_key: int, added: int | None = None) -> DataFrame:
-    """The versions that the changes add, keyed from ``last_key`` on by night and then by value."""
+def order_changes(changes: DataFrame) -> DataFrame:
+    """Put the additions first, by night and then by value, which is the order of their keys."""
+    return place_rows(changes, ("action", "load_date", *_VALUES))
+
+
+def new_versions(changes: DataFrame, last_key: int, *extra_columns: str) -> DataFrame:
+    """The versions that ordered and written changes add, keyed from ``last_key`` on."""
     additions = changes.where("action = 'added'").drop("surrogate_key")
-    keyed = assign_keys(additions, "surrogate_key", ("load_date", *_VALUES), last_key, added)
+    keyed = number_places(additions, "surrogate_key", last_key)
     return keyed.selectExpr(
         "surrogate_key",
         *_VALUES,
@@ -92,6 +97,7 @@ def new_versions(changes: DataFrame, last_key: int, added: int | None = None) ->
         "closed_on IS NULL AS is_current",
         "load_date AS added_on",
         "closed_on",
+        *extra_columns,
     )
 
 

@@ -12,7 +12,6 @@ from martwright.operators.fact_keys import UNDATED_REASONS, UNMATCHED_REASONS, c
 from martwright.operators.layouts import stack
 from martwright.plans.batches import Batches
 from martwright.plans.dimensions import load_dimensions
-from martwright.sources.small_inputs import spread
 from martwright.sources.warehouse import Warehouse
 
 DIMENSION_AUDIT = "audit_dimensions"
@@ -33,10 +32,11 @@ def audit_dimension_loads(
     source: str,
     target: str | None = None,
     load_date: date = defaults.LOAD_DATE,
+    label: str = "",
 ) -> DataFrame:
     """Load all ten dimensions, and report and keep what each staged, ignored, closed and added."""
     warehouse = Warehouse(spark, source).branch(target)
-    load_dimensions(warehouse, Batches.landed(warehouse, load_date))
+    load_dimensions(warehouse, Batches.landed(warehouse, load_date, label))
     tables = tuple(dimension.table for dimension in DIMENSIONS)
     logged = (
         warehouse.run_log()
@@ -66,7 +66,7 @@ def audit_fact_load(
     The four classes of lines add up to the landed lines, and the three fates to the pairings.
     """
     warehouse = Warehouse(spark, source).branch(target)
-    lines = count_matches(spread(warehouse.read(LANDING)), warehouse.dimension, warehouse.calendar)
+    lines = count_matches(warehouse.read(LANDING), warehouse.dimension, warehouse.calendar)
     classes = {
         "landed_lines": "matches IS NOT NULL",
         "malformed_lines": "reason = 'malformed'",

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
 from hashlib import sha256
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from martwright.functions.dates import date_literal
 from martwright.model import EXPORT_COLUMNS, LANDING
 from martwright.sources.warehouse import Measure, Warehouse
 
+logger = logging.getLogger(__name__)
+
 # The most nights loaded in one pass. It bounds what is held per business key and per row_id.
 NIGHTS_PER_PASS = 31
 
@@ -23,13 +26,14 @@ NIGHTS_PER_PASS = 31
 class Batches:
     """Export lines with a ``load_date`` column, and those dates in order.
 
-    A table takes each batch once, and knows it by its date. To load a second export on the same
-    date, give it a ``label``.
+    A table takes each batch once, and knows it by its date and a digest of its lines. So another
+    export on the same date is loaded too. To load the very same one again, give it a new ``label``.
     """
 
     lines: DataFrame
     dates: tuple[date, ...]
     label: str = ""
+    part_of: Batches | None = None
 
     @classmethod
     def single(cls, lines: DataFrame, load_date: date, label: str = "") -> Batches:
@@ -51,12 +55,22 @@ class Batches:
         dated = lines.selectExpr("batch_date AS load_date", *EXPORT_COLUMNS)
         return cls(dated, tuple(sorted(dates)), label)
 
-    @property
     def ids(self) -> list[str]:
-        return [batch_id(day, self.label) for day in self.dates]
+        """What each night's batch is known by. The first call reads the lines."""
+        digests = {day: self._digests.get(day, 0) for day in self.dates}
+        return [f"{day} {digest:016x} {self.label}".rstrip() for day, digest in digests.items()]
+
+    @cached_property
+    def _digests(self) -> dict[date, int]:
+        """Per night, a sum of hashes that does not depend on the order or files of its lines."""
+        if self.part_of:
+            return self.part_of._digests
+        line = ", ".join(f"{column}, {column} IS NULL" for column in EXPORT_COLUMNS)
+        sums = self.lines.groupBy("load_date").agg(F.expr(f"sum(xxhash64({line})::decimal(28, 0))"))
+        return {day: int(digest) % 2**64 for day, digest in sums.collect()}
 
     def only(self, dates: Iterable[date]) -> Batches:
-        chosen = replace(self, dates=tuple(sorted(dates)))
+        chosen = replace(self, dates=tuple(sorted(dates)), part_of=self)
         if chosen.dates == self.dates:
             return self
         return replace(chosen, lines=chosen.rows_of(self.lines))
@@ -84,23 +98,23 @@ class Batches:
     def pending(self, warehouse: Warehouse, table: str) -> Batches:
         """The batches that a table has not taken yet. History cannot be added to its past."""
         loaded = set(loaded_batches(warehouse, table))
-        dates = [day for day, batch in zip(self.dates, self.ids) if batch not in loaded]
+        again = self.only(set(self.dates) & set(map(batch_date, loaded)))
+        skipped = loaded.intersection(again.ids())
+        for batch in sorted(skipped):
+            logger.warning("skipped: %s has taken the export %s already", table, batch)
+        dates = sorted(set(self.dates) - set(map(batch_date, skipped)))
         latest = max(map(batch_date, loaded), default=date.min)
         if dates and dates[0] < latest:
             raise ValueError(f"{table} is loaded up to {latest}; {dates[0]} comes too late")
         return self.only(dates)
 
     def fingerprint(self, *other_inputs: object) -> str:
-        """A digest that stays the same while these batches come from the same files.
-
-        Lines that come from no file cannot be recognised, and get a new digest every time.
-        """
-        files = sorted(self.lines.inputFiles()) or uuid4()
-        return sha256(repr((self.ids, files, other_inputs)).encode()).hexdigest()
+        """A digest that stays the same while these batches' lines and the other inputs do."""
+        return sha256(repr((self.ids(), other_inputs)).encode()).hexdigest()
 
     def added_to(self, warehouse: Warehouse, table: str) -> dict[str, list[str]]:
         """The mark to commit with a table that has taken these batches on top of earlier ones."""
-        return batches_mark(table, loaded_batches(warehouse, table) + self.ids)
+        return batches_mark(table, loaded_batches(warehouse, table) + self.ids())
 
 
 def loaded_batches(warehouse: Warehouse, table: str) -> list[str]:
@@ -112,10 +126,6 @@ def batches_mark(table: str, batch_ids: list[str]) -> dict[str, list[str]]:
     return {f"batches/{table}": batch_ids}
 
 
-def batch_id(load_date: date, label: str = "") -> str:
-    return f"{load_date} {label}".rstrip()
-
-
 def batch_date(batch: str) -> date:
     """The load date in a batch id."""
     return date.fromisoformat(batch.partition(" ")[0])

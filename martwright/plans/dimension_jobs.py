@@ -2,7 +2,7 @@
 
 Each reads the warehouse at ``source``, writes to ``target`` and returns the result. ``target`` may
 be ``source`` itself; by default it is a new work folder, which leaves the source untouched.
-The ``options`` of the named jobs are ``target`` and ``load_date``.
+The ``options`` of the named jobs are ``target``, ``load_date``, ``label`` and ``spare_orphans``.
 """
 
 from datetime import date
@@ -25,11 +25,14 @@ def load_one_dimension(
     source: str,
     target: str | None = None,
     load_date: date = defaults.LOAD_DATE,
+    label: str = "",
     null_safe: bool = False,
+    spare_orphans: bool = False,
 ) -> DataFrame:
     """Load a dimension against its parent as stored, and return all its rows afterwards."""
     warehouse = Warehouse(spark, source).branch(target)
-    load_dimensions(warehouse, Batches.landed(warehouse, load_date), [dimension], null_safe)
+    batch = Batches.landed(warehouse, load_date, label)
+    load_dimensions(warehouse, batch, [dimension], null_safe, spare_orphans)
     return warehouse.dimension(dimension).select(*dimension.types)
 
 
@@ -39,10 +42,13 @@ def load_hierarchy(
     source: str,
     target: str | None = None,
     load_date: date = defaults.LOAD_DATE,
+    label: str = "",
+    spare_orphans: bool = False,
 ) -> DataFrame:
     """Load all levels down to ``leaf``, so that a parent's new key reaches its children."""
     warehouse = Warehouse(spark, source).branch(target)
-    load_dimensions(warehouse, Batches.landed(warehouse, load_date), leaf.levels)
+    batch = Batches.landed(warehouse, load_date, label)
+    load_dimensions(warehouse, batch, leaf.levels, spare_orphans=spare_orphans)
     return hierarchy_rows(warehouse, leaf)
 
 

@@ -4,7 +4,6 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.model import DIMENSIONS, FACTS, Dimension
@@ -14,6 +13,7 @@ from martwright.operators.versioning import (
     find_changes,
     find_new_members,
     new_versions,
+    order_changes,
     pair_with_parents,
 )
 from martwright.plans.batches import Batches, total
@@ -28,12 +28,13 @@ def load_dimensions(
     batches: Batches,
     dimensions: Sequence[Dimension] = DIMENSIONS,
     null_safe: bool = False,
+    spare_orphans: bool = False,
 ) -> None:
     """Apply the batches to each dimension that has not taken them yet, parents first.
 
     Hierarchies do not depend on each other and are loaded side by side. By default null is neither
     equal to nor different from anything, so a member with a null is added again every night;
-    ``null_safe`` compares it as a value.
+    ``null_safe`` compares it as a value. For ``spare_orphans`` see ``find_last_keys``.
     """
     parents_first = sorted(dimensions, key=lambda dimension: len(dimension.levels))
     for nights in batches.passes():
@@ -48,7 +49,7 @@ def load_dimensions(
         last_keys, _ = concurrently(
             warehouse.spark,
             [
-                partial(_last_keys, warehouse, list(pending)),
+                partial(find_last_keys, warehouse, list(pending), spare_orphans),
                 partial(stage_members, warehouse, nights.only(dates), list(pending)),
             ],
         )
@@ -61,24 +62,29 @@ def load_dimensions(
         )
 
 
-def _last_keys(warehouse: Warehouse, dimensions: Sequence[Dimension]) -> dict[Dimension, int]:
-    """The greatest key that each dimension has ever given out. Every load records it."""
-    recorded = {dimension: warehouse.mark(_key_mark(dimension)) for dimension in dimensions}
-    inherited = [dimension for dimension, key in recorded.items() if key is None]
-    return recorded | (_greatest_keys_in_use(warehouse, inherited) if inherited else {})
+def find_last_keys(
+    warehouse: Warehouse, dimensions: Sequence[Dimension], spare_orphans: bool = False
+) -> dict[Dimension, int]:
+    """The greatest key that each dimension has ever given out. Every load records it.
+
+    For an inherited table it is looked up in these dimensions. With ``spare_orphans`` the facts and
+    other children count too, since reusing the key of a purged row hands its orphans to a stranger.
+    """
+    recorded = {dimension: warehouse.mark(last_key_mark(dimension)) for dimension in dimensions}
+    if None not in recorded.values():
+        return recorded
+    in_use = _greatest_keys_in_use(warehouse, dimensions, spare_orphans)
+    return {dimension: max(key or 0, in_use[dimension]) for dimension, key in recorded.items()}
 
 
 def _greatest_keys_in_use(
-    warehouse: Warehouse, dimensions: Sequence[Dimension]
+    warehouse: Warehouse, dimensions: Sequence[Dimension], spare_orphans: bool
 ) -> dict[Dimension, int]:
-    """Look at the dimensions' own rows, and at the child rows and facts that point to them.
-
-    Reusing the key of a purged row would hand its orphans to a stranger.
-    """
-    children = [child for child in DIMENSIONS if child.parent in dimensions]
-    pointing = [*(child.table for child in children if child not in dimensions), FACTS]
     tables = [warehouse.dimension(dimension) for dimension in dimensions]
-    tables += [warehouse.read(table) for table in pointing if warehouse.has(table)]
+    if spare_orphans:
+        children = [child for child in DIMENSIONS if child.parent in dimensions]
+        pointing = [*(child.table for child in children if child not in dimensions), FACTS]
+        tables += [warehouse.read(table) for table in pointing if warehouse.has(table)]
     uses = union_all(
         table.unpivot([], keys, "key_column", "key")
         for table in tables
@@ -88,7 +94,7 @@ def _greatest_keys_in_use(
     return {dimension: greatest.get(dimension.key) or 0 for dimension in dimensions}
 
 
-def _key_mark(dimension: Dimension) -> str:
+def last_key_mark(dimension: Dimension) -> str:
     return f"last_key/{dimension.table}"
 
 
@@ -99,11 +105,12 @@ def _load_in_turn(
         changes = _write_changes(warehouse, dimension, batches, null_safe)
         added = total(changes.counts, "added")
         changed = added or total(changes.counts, "closed") or not warehouse.has(dimension.table)
+        keys = {last_key_mark(dimension): last_key + added}
         warehouse.commit(
             f"load {dimension.name}",
             {dimension.table: _rewrite(warehouse, dimension, changes, last_key)} if changed else {},
             changes.counts,
-            batches.added_to(warehouse, dimension.table) | {_key_mark(dimension): last_key + added},
+            batches.added_to(warehouse, dimension.table) | keys,
         )
 
 
@@ -122,26 +129,25 @@ def _write_changes(
     counters = batches.counters(
         dimension.table, ignored="action = 'ignored'", added="action = 'added'"
     ) | batches.counters(dimension.table, on="closed_on", closed="true")
-    return warehouse.write(f"{dimension.staging_table}_changes", changes, counters)
+    return warehouse.write(f"{dimension.staging_table}_changes", order_changes(changes), counters)
 
 
 def _rewrite(
     warehouse: Warehouse, dimension: Dimension, changes: Snapshot, last_key: int
 ) -> list[str]:
-    """Write the new versions along with the files that hold a closing; return the table's paths."""
-    rows = changes.read()
-    kept, affected = _split(warehouse, dimension, rows)
-    versions = as_versions(affected, dimension)
-    if total(changes.counts, "closed"):
+    """Write the new versions with the folders that hold a closing; return the table's folders."""
+    rows, table = changes.read(), dimension.table
+    has_closings = total(changes.counts, "closed") > 0
+    rewritten = warehouse.paths(table) if has_closings else []
+    if len(rewritten) > 1:
+        closed = rows.where("action = 'closed'").selectExpr(f"surrogate_key AS {dimension.key}")
+        rewritten = warehouse.folders_with(table, closed, dimension.key)
+    if warehouse.has(table):
+        versions = as_versions(warehouse.read_paths(table, rewritten), dimension)
+    else:
+        versions = warehouse.versions(dimension)
+    if has_closings:
         versions = close_versions(versions, rows)
-    versions = versions.unionByName(new_versions(rows, last_key, total(changes.counts, "added")))
-    return [*kept, warehouse.write(dimension.table, as_table(versions, dimension)).path]
-
-
-def _split(
-    warehouse: Warehouse, dimension: Dimension, changes: DataFrame
-) -> tuple[list[str], DataFrame]:
-    if not warehouse.has(dimension.table):
-        return [], warehouse.dimension(dimension)
-    closed = changes.where("action = 'closed'").selectExpr(f"surrogate_key AS {dimension.key}")
-    return warehouse.split(dimension.table, closed)
+    versions = versions.unionByName(new_versions(rows, last_key))
+    written = warehouse.write(table, as_table(versions, dimension))
+    return [*warehouse.paths_without(table, rewritten), written.path]

@@ -1,14 +1,12 @@
 """What the load jobs return, as DuckDB SQL over the source tables."""
 
-from martwright import model
+from martwright import defaults, model
 from martwright.model import CITY, CUSTOMER, DIMENSIONS, PRODUCT, Dimension
 from martwright.sql_fragments import (
     DAY_ATTRIBUTES,
     EXPORT,
     FACT,
-    FIRST_DAY,
     IN_CALENDAR,
-    LAST_DAY,
     LOAD_DATE,
     NIGHTS,
     all_members,
@@ -114,16 +112,15 @@ EXTRACTED_DROPS = statement(csv_fields(), _GOOD_DROPS, "SELECT * FROM good_drops
 
 EXTENDED_CALENDAR = statement(
     typed_lines("lines", "nightly_batches"),
-    f"""missing AS (
-        SELECT year(day) AS year FROM (SELECT unnest([order_date, ship_date]) AS day FROM lines)
-        WHERE day NOT {IN_CALENDAR}
-            AND year(day) BETWEEN year({FIRST_DAY}) - 5 AND year({LAST_DAY}) + 5)""",
+    """named AS (
+        SELECT full_date, count(*) AS lines
+        FROM (SELECT unnest(list_distinct([order_date, ship_date])) AS full_date FROM lines)
+        GROUP BY full_date)""",
     f"""days AS (
-        SELECT unnest(generate_series(
-            least({FIRST_DAY}, make_date(min(year), 1, 1)),
-            greatest({LAST_DAY}, make_date(max(year), 12, 31)), INTERVAL 1 DAY))::DATE AS full_date
-        FROM missing)""",
-    f"SELECT {DAY_ATTRIBUTES} FROM days",
+        SELECT true AS covered, unnest(generate_series(DATE '{defaults.EXTENDED_START}',
+            DATE '{defaults.EXTENDED_END}', INTERVAL 1 DAY))::DATE AS full_date)""",
+    f"""SELECT {DAY_ATTRIBUTES}, coalesce(lines, 0) AS line_count, covered IS true AS is_covered
+    FROM days FULL JOIN named USING (full_date)""",
 )
 
 STAGED_MEMBERS = statement(all_members(DIMENSIONS), "SELECT DISTINCT * FROM mentions")

@@ -1,30 +1,56 @@
-"""Load the sales fact table."""
+"""Load the sales fact table.
 
+New facts are added as a folder of their own. A stored folder is rewritten only if a fact in it
+really changes, and then into one folder per quarter of the order date, so that corrections to
+recent orders leave older facts alone.
+"""
+
+import logging
+from dataclasses import replace
 from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from martwright import defaults
-from martwright.model import FACT_COLUMNS, FACTS, REJECTED_FACTS, REJECTED_LINES, STAGED_FACTS
-from martwright.operators.fact_keys import rejected_lines
-from martwright.operators.merge import apply_merge, plan_merge, replace_rows, screen_row_ids
+from martwright.functions.dates import quarter_of
+from martwright.model import (
+    BACKLOG,
+    FACT_COLUMNS,
+    FACTS,
+    REJECTED_FACTS,
+    REJECTED_LINES,
+    STAGED_FACTS,
+)
+from martwright.operators.fact_keys import judge_lines
+from martwright.operators.joins import lookup
+from martwright.operators.merge import (
+    ALTERS,
+    apply_merge,
+    drop_unchanged,
+    last_updates,
+    plan_merge,
+    screen_row_ids,
+)
+from martwright.operators.staging import find_unreadable
 from martwright.plans.batches import NIGHTS_PER_PASS, Batches
 from martwright.plans.extract import MalformedExport
 from martwright.plans.staging import stage_facts
 from martwright.session import concurrently
+from martwright.sources.snapshots import Snapshot
 from martwright.sources.warehouse import Measure, Warehouse
 
-_MERGE_PLAN = "stg_fact_sales_merge"
+logger = logging.getLogger(__name__)
+
+FAILED_BATCHES = "failed_batches"
 
 
-class _Merged(NamedTuple):
-    """What a merge wrote: the paths of the fact table and of the facts it refused, and counts."""
+class Merged(NamedTuple):
+    """The fact table's folders after a merge, and the incoming facts by their ``fate``."""
 
     facts: list[str]
-    refused: list[str]
-    counts: dict[Measure, int]
+    plan: Snapshot
 
 
 def load_facts(
@@ -34,44 +60,97 @@ def load_facts(
 
     Lines that find no dimension rows go to ``rejected_lines`` and facts that the merge refuses to
     ``rejected_facts``, each with a reason. ``strict`` fails the load on an unreadable value.
-    ``guarded`` enforces row_id as a key: see ``upsert_facts_guarded``.
+    ``guarded`` enforces row_id as a key, and so counts as another load: see
+    ``upsert_facts_guarded``.
     """
-    merge, nights_per_pass = (_merge_guarded, 1) if guarded else (_merge, NIGHTS_PER_PASS)
+    merge, nights_per_pass = (_merge_guarded, 1) if guarded else (merge_facts, NIGHTS_PER_PASS)
+    if guarded:
+        batches = replace(batches, label=f"guarded {batches.label}", part_of=batches)
     for nights in batches.pending(warehouse, FACTS).passes(nights_per_pass):
+        if strict and (failure := find_unreadable(nights.lines).first()):
+            raise MalformedExport(_describe(failure))
         stage_facts(warehouse, nights)
         staged = nights.rows_of(warehouse.read(STAGED_FACTS))
-        if strict and (line := staged.where("reason = 'malformed'").first()):
-            raise MalformedExport(f"the line with row_id {line.row_id} has an unreadable value")
         incoming = staged.where("reason IS NULL").selectExpr("load_date", *FACT_COLUMNS)
+        rejects = judge_lines(nights.lines, staged, warehouse.calendar).where("reason IS NOT NULL")
         counters = nights.counters(FACTS, rejected="true")
         merged, rejected = concurrently(
             warehouse.spark,
             [
                 partial(merge, warehouse, nights, incoming),
-                partial(warehouse.write, REJECTED_LINES, rejected_lines(staged), counters),
+                partial(warehouse.write, REJECTED_LINES, rejects, counters),
             ],
         )
+        refused = merged.plan.partition("refused")
         warehouse.commit(
             "merge facts",
             {
                 FACTS: merged.facts,
-                REJECTED_FACTS: [*warehouse.paths(REJECTED_FACTS), *merged.refused],
+                REJECTED_FACTS: [*warehouse.paths(REJECTED_FACTS), *refused],
                 REJECTED_LINES: [*warehouse.paths(REJECTED_LINES), rejected.path],
             },
-            merged.counts | rejected.counts,
+            merged.plan.counts | rejected.counts,
             nights.added_to(warehouse, FACTS),
         )
 
 
+def merge_facts(warehouse: Warehouse, batches: Batches, incoming: DataFrame) -> Merged:
+    """Write, but do not commit, the merge of keyed facts that each have a ``load_date``."""
+    mentioned = _folders_to_search(warehouse, incoming)
+    actions = {action: f"action = '{action}'" for action in ("inserted", "updated", "blocked")}
+    planned = plan_merge(incoming, warehouse.read_paths(FACTS, mentioned)).selectExpr(
+        "*",
+        "IF(action = 'blocked', 'ambiguous_update', NULL) AS reason",
+        """CASE
+            WHEN action = 'blocked' THEN 'refused'
+            WHEN action = 'updated' OR last_update > load_date THEN 'merged'
+            ELSE 'appended'
+        END AS fate""",
+    )
+    plan = warehouse.write(FACTS, planned, batches.counters(FACTS, **actions), partition_by="fate")
+    folders = warehouse.paths(FACTS)
+    if plan.partition("merged"):
+        merging = plan.read().where("fate = 'merged'")
+        updates = last_updates(merging)
+        altered = warehouse.folders_with(FACTS, updates, "row_id", where=ALTERS, among=mentioned)
+        rows = apply_merge(warehouse.read_paths(FACTS, altered), merging)
+        folders = _rewrite(warehouse, altered, rows)
+    return Merged([*folders, *plan.partition("appended")], plan)
+
+
 def load_sales_fact(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     load_date: date = defaults.LOAD_DATE,
+    label: str = "",
 ) -> DataFrame:
     """Upsert the landed lines on row_id against the dimensions as stored; return all facts."""
     warehouse = Warehouse(spark, source).branch(target)
-    load_facts(warehouse, Batches.landed(warehouse, load_date))
+    load_facts(warehouse, Batches.landed(warehouse, load_date, label))
+    return warehouse.read(FACTS)
+
+
+def load_sales_fact_strict(
+    spark: SparkSession, source: str, target: str | None = None, label: str = ""
+) -> DataFrame:
+    """Merge the waiting batches all or nothing each, oldest first, and return all facts.
+
+    One unreadable date or number fails its whole batch, and later batches still run. The failed
+    ones replace the table ``failed_batches``, each with a column and value that failed it.
+    """
+    warehouse = Warehouse(spark, source).branch(target)
+    batches = Batches.backlog(warehouse.read(BACKLOG), label=label)
+    report = warehouse.write(FAILED_BATCHES, find_unreadable(batches.lines))
+    failures = {failure.load_date: failure for failure in report.read().collect()}
+    for failure in failures.values():
+        logger.warning("%s; nothing of that batch is loaded", _describe(failure))
+    outcomes = {
+        Measure(FACTS, day, "batches failed" if day in failures else "batches passed"): 1
+        for day in batches.dates
+    }
+    warehouse.commit("check batches", {FAILED_BATCHES: [report.path]}, outcomes)
+    load_facts(warehouse, batches.only(set(batches.dates) - set(failures)))
     return warehouse.read(FACTS)
 
 
@@ -80,6 +159,7 @@ def upsert_facts_guarded(
     source: str,
     target: str | None = None,
     load_date: date = defaults.LOAD_DATE,
+    label: str = "",
 ) -> DataFrame:
     """Upsert so that the load never repeats a row_id, and return all facts.
 
@@ -87,33 +167,42 @@ def upsert_facts_guarded(
     refused. An accepted fact replaces all stored rows of its row_id, so a second run is harmless.
     """
     warehouse = Warehouse(spark, source).branch(target)
-    load_facts(warehouse, Batches.landed(warehouse, load_date), guarded=True)
+    load_facts(warehouse, Batches.landed(warehouse, load_date, label), guarded=True)
     return warehouse.read(FACTS)
 
 
-def _merge(warehouse: Warehouse, batches: Batches, incoming: DataFrame) -> _Merged:
-    kept, affected = warehouse.split(FACTS, incoming.select("row_id"))
-    actions = {action: f"action = '{action}'" for action in ("inserted", "updated", "blocked")}
-    plan = warehouse.write(
-        _MERGE_PLAN,
-        plan_merge(incoming, affected).selectExpr(
-            "*", "IF(action = 'blocked', 'ambiguous_update', NULL) AS reason"
-        ),
-        batches.counters(FACTS, **actions),
-        partition_by="action",
+def _merge_guarded(warehouse: Warehouse, batches: Batches, incoming: DataFrame) -> Merged:
+    screened = warehouse.write(
+        f"{STAGED_FACTS}_screened",
+        screen_row_ids(incoming).selectExpr("*", "IF(reason IS NULL, 'merged', 'refused') AS fate"),
+        batches.counters(FACTS, accepted="reason IS NULL", refused="reason IS NOT NULL"),
+        partition_by="fate",
     )
-    merged = warehouse.write(FACTS, apply_merge(affected, plan.read()))
-    return _Merged([*kept, merged.path], plan.partition("blocked"), plan.counts)
+    accepted = screened.read().where("fate = 'merged'").select(*FACT_COLUMNS)
+    mentioned = _folders_to_search(warehouse, accepted)
+    added = warehouse.write(FACTS, drop_unchanged(accepted, warehouse.read_paths(FACTS, mentioned)))
+    row_ids = added.read().select("row_id")
+    altered = warehouse.folders_with(FACTS, row_ids, "row_id", among=mentioned)
+    others = lookup(warehouse.read_paths(FACTS, altered), row_ids, "row_id", how="left_anti")
+    return Merged([*_rewrite(warehouse, altered, others), added.path], screened)
 
 
-def _merge_guarded(warehouse: Warehouse, batches: Batches, incoming: DataFrame) -> _Merged:
-    screened = warehouse.write(
-        _MERGE_PLAN,
-        screen_row_ids(incoming).selectExpr("*", "reason IS NULL AS accepted"),
-        batches.counters(FACTS, accepted="accepted", refused="NOT accepted"),
-        partition_by="accepted",
+def _folders_to_search(warehouse: Warehouse, incoming: DataFrame) -> list[str]:
+    """Narrow several folders down to those with an incoming row_id, reading only that column."""
+    folders = warehouse.paths(FACTS)
+    row_ids = incoming.select("row_id").distinct()
+    return warehouse.folders_with(FACTS, row_ids, "row_id") if len(folders) > 1 else folders
+
+
+def _rewrite(warehouse: Warehouse, folders: list[str], rows: DataFrame) -> list[str]:
+    """Write the rows that take the place of some folders, and return all folders of the table."""
+    by_quarter = rows.selectExpr("*", quarter_of("order_date_key"))
+    written = warehouse.write(FACTS, by_quarter, partition_by="quarter")
+    return [*warehouse.paths_without(FACTS, folders), *written.partitions()]
+
+
+def _describe(failure: Row) -> str:
+    return (
+        f"the line with row_id {failure.row_id} of {failure.load_date} "
+        f"has the unreadable {failure.column_name} {failure.value!r}"
     )
-    accepted = screened.read().where("accepted").select(*FACT_COLUMNS)
-    kept, affected = warehouse.split(FACTS, accepted.select("row_id"))
-    merged = warehouse.write(FACTS, replace_rows(affected, accepted, "row_id"))
-    return _Merged([*kept, merged.path], screened.partition("false"), screened.counts)

@@ -5,13 +5,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.functions.parsing import DATE_COLUMNS, parse_date
+from martwright import defaults
 from martwright.model import BACKLOG, CALENDAR_TABLE, DIMENSIONS, FACTS, LANDING
-from martwright.operators.calendar import Calendar
+from martwright.operators.calendar import Calendar, count_named_days
 from martwright.operators.staging import distinct_members, type_lines
 from martwright.plans.batches import batches_mark
 from martwright.sources.folders import work_folder
-from martwright.sources.warehouse import Measure, Warehouse
+from martwright.sources.snapshots import materialize
+from martwright.sources.warehouse import CALENDAR_MARK, Measure, Warehouse
+
+UNCOVERED_DAYS = "uncovered_days"
 
 
 def create_warehouse(
@@ -36,26 +39,33 @@ def create_warehouse(
 
 
 def extend_calendar(
-    spark: SparkSession, source: str, target: str | None = None, horizon_years: int = 5
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    first: date = defaults.EXTENDED_START,
+    last: date = defaults.EXTENDED_END,
 ) -> DataFrame:
-    """Grow the calendar by whole years to cover the waiting batches, and return all its days.
+    """Grow the calendar to span ``first`` to ``last``, and show which waiting lines it covers.
 
-    A date more than ``horizon_years`` outside the calendar is taken for a typing error.
+    Returns every day that is in the calendar or named by a waiting line, with its ``line_count``
+    and ``is_covered``. The days that are still missing also replace the table ``uncovered_days``.
     """
     warehouse = Warehouse(spark, source).branch(target)
-    old = warehouse.calendar
-    earliest, latest = (
-        warehouse.read(BACKLOG)
-        .selectExpr(f"explode(array({', '.join(map(parse_date, DATE_COLUMNS))})) AS named_day")
-        .where(f"year(named_day) >= {old.first.year - horizon_years}")
-        .where(f"year(named_day) <= {old.last.year + horizon_years}")
-        .selectExpr("min(named_day)", "max(named_day)")
-        .first()
+    calendar = warehouse.calendar.spanning(first, last)
+    named = materialize(count_named_days(warehouse.read(BACKLOG)), "named-days")
+    _commit_calendar(warehouse, "extend calendar", calendar)
+    missing = named.where(f"NOT {calendar.holds('full_date')}")
+    uncovered = warehouse.replace("report uncovered days", UNCOVERED_DAYS, missing)
+    counts = named.select("date_key", "line_count")
+    covered = calendar.days(spark).join(counts, "date_key", "left").fillna(0, "line_count")
+    return covered.unionByName(uncovered).selectExpr(
+        "*", f"{calendar.holds('full_date')} AS is_covered"
     )
-    first = date(earliest.year, 1, 1) if earliest and earliest < old.first else old.first
-    last = date(latest.year, 12, 31) if latest and latest > old.last else old.last
-    _commit_calendar(warehouse, "extend calendar", Calendar(first, last))
-    return warehouse.read(CALENDAR_TABLE)
+
+
+def calendar_mark(calendar: Calendar) -> dict[str, list[str]]:
+    """The mark to commit with a calendar's days, which makes it the one that loads use."""
+    return {CALENDAR_MARK: [calendar.first.isoformat(), calendar.last.isoformat()]}
 
 
 def register_views(warehouse: Warehouse) -> None:
@@ -85,7 +95,7 @@ def _commit_calendar(
         {Measure(CALENDAR_TABLE, None, "written"): "true"},
     )
     tables = {CALENDAR_TABLE: [days.path]}
-    marks = {"calendar": [calendar.first.isoformat(), calendar.last.isoformat()]}
+    marks = calendar_mark(calendar)
     for table in emptied:
         tables[table] = []
         marks |= batches_mark(table, [])

@@ -4,22 +4,27 @@ Every step commits on its own and is skipped once done, so after any failure the
 simply be made again.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright import defaults
 from martwright.model import (
+    BACKLOG,
     CITY,
     CUSTOMER,
     DERIVED_MEASURES,
+    DIMENSIONS,
+    EXPORT_COLUMNS,
     FACT_LOOKUPS,
     FACTS,
+    LANDING,
     MEASURE_TYPES,
     PRODUCT,
 )
 from martwright.operators.joins import follow_keys
-from martwright.plans.batches import Batches, batch_id, loaded_batches
+from martwright.plans.batches import Batches, batch_date, loaded_batches
 from martwright.plans.dimensions import load_dimensions
 from martwright.plans.extract import read_drops, unpack_archive
 from martwright.plans.facts import load_facts
@@ -28,6 +33,8 @@ from martwright.reports.flat import flat_facts
 from martwright.sources.drops import list_drops
 from martwright.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 _IDENTITY = ("row_id", "order_id", "order_date_key", "ship_date_key")
 
 
@@ -39,35 +46,47 @@ def load_batches(
     guarded: bool = False,
 ) -> None:
     """Load one or many nights. The result is that of loading each on its own night."""
-    load_dimensions(warehouse, batches, null_safe=null_safe)
+    load_dimensions(warehouse, batches, null_safe=null_safe, spare_orphans=True)
     load_facts(warehouse, batches, strict, guarded)
 
 
-def load_drops(
-    warehouse: Warehouse, folder: str, nights_per_pass: int = 1, line_end: str = "\n"
-) -> None:
+def load_export(warehouse: Warehouse, lines: DataFrame, load_date: date, label: str = "") -> bool:
+    """Land and load one export. Returns False, and changes nothing, if it was loaded already."""
+    batch = Batches.single(lines, load_date, label)
+    tables = (*(dimension.table for dimension in DIMENSIONS), FACTS)
+    if not any(batch.pending(warehouse, table).dates for table in tables):
+        return False
+    warehouse.replace("land", LANDING, lines.select(*EXPORT_COLUMNS))
+    load_batches(warehouse, Batches.landed(warehouse, load_date, label))
+    return True
+
+
+def load_drops(warehouse: Warehouse, folder: str, nights_per_pass: int = 1) -> None:
     """Land and load the sound drops under a folder that are not loaded yet, oldest first.
 
+    The latest loaded drop is read again, in case it has been corrected. Earlier ones are not.
     By default each drop is published before the next is touched. A greater ``nights_per_pass``
     ends in the same tables sooner, because each is rewritten once per pass.
     """
-    loaded = set(loaded_batches(warehouse, FACTS))
+    past = sorted(set(map(batch_date, loaded_batches(warehouse, FACTS))))[:-1]
     drops = list_drops(warehouse.spark, folder)
-    waiting = {day: path for day, path in drops.items() if batch_id(day) not in loaded}
-    extract = read_drops(warehouse, waiting, line_end)
+    waiting = {day: path for day, path in drops.items() if day not in past}
+    if len(waiting) < len(drops):
+        logger.warning("skipped: %d drops were loaded before", len(drops) - len(waiting))
+    extract = read_drops(warehouse, waiting)
     for nights in extract.good.pending(warehouse, FACTS).passes(nights_per_pass):
         for load_date in nights.dates:
             extract.land(load_date)
         load_batches(warehouse, nights)
 
 
-def facts_with_versions(warehouse: Warehouse) -> DataFrame:
-    """Every fact with the business key, name and start date of the versions it points to."""
+def facts_with_versions(warehouse: Warehouse, dates: tuple[str, ...] = ("since",)) -> DataFrame:
+    """Every fact with the business key, name and 'since' or 'until' dates of its versions."""
     described = follow_keys(warehouse.read(FACTS), warehouse.dimension, FACT_LOOKUPS)
     versions = (
         column
-        for dimension in (CUSTOMER, PRODUCT, CITY)
-        for column in (dimension.identifier, dimension.label, f"{dimension.name}_since")
+        for level in (CUSTOMER, PRODUCT, CITY)
+        for column in (level.identifier, level.label, *(f"{level.name}_{end}" for end in dates))
     )
     return described.selectExpr(*_IDENTITY, *versions, "ship_mode", *MEASURE_TYPES)
 
@@ -77,22 +96,42 @@ def run_nightly_batch(
     source: str,
     target: str | None = None,
     load_date: date = defaults.LOAD_DATE,
+    label: str = "",
 ) -> DataFrame:
     """Load the landed export into the stored warehouse, and return all facts afterwards."""
     warehouse = Warehouse(spark, source).branch(target)
-    load_batches(warehouse, Batches.landed(warehouse, load_date))
+    load_batches(warehouse, Batches.landed(warehouse, load_date, label))
     return facts_with_versions(warehouse)
 
 
+def load_same_day_exports(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    load_date: date = defaults.BACKLOG_LOAD_DATE,
+) -> DataFrame:
+    """Load the landed export and then all waiting lines as a second one, both on the same date.
+
+    A version that the first adds and the second closes stays, valid for no day, and keeps its
+    facts. Returns the final facts with the first and last dates of their versions.
+    """
+    stored = Warehouse(spark, source)
+    root = stored.branch(target).root
+    for export in (stored.read(LANDING), stored.read(BACKLOG)):
+        load_export(Warehouse(spark, root), export, load_date)
+    return facts_with_versions(Warehouse(spark, root), ("since", "until")).drop(*DERIVED_MEASURES)
+
+
 def first_warehouse_load(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     load_date: date = defaults.LOAD_DATE,
+    label: str = "",
 ) -> DataFrame:
     """Build a new warehouse from the landed export; return its facts with all their names."""
     warehouse = create_warehouse(spark, target)
-    load_batches(warehouse, Batches.landed(Warehouse(spark, source), load_date))
+    load_batches(warehouse, Batches.landed(Warehouse(spark, source), load_date, label))
     return flat_facts(warehouse).selectExpr(
         *_IDENTITY,
         "customer_id", "customer_name", "segment_name",

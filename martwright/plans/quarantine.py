@@ -11,7 +11,6 @@ from martwright.operators.fact_keys import UNMATCHED_REASONS, count_matches, key
 from martwright.plans.batches import Batches
 from martwright.plans.dimensions import load_dimensions
 from martwright.session import concurrently
-from martwright.sources.small_inputs import spread
 from martwright.sources.warehouse import Warehouse
 
 RECOVERED_FACTS = "recovered_facts"
@@ -65,5 +64,5 @@ def retry_rejected_lines(
 
 
 def _rejects(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    matched = count_matches(spread(lines), warehouse.dimension, warehouse.calendar)
+    matched = count_matches(lines, warehouse.dimension, warehouse.calendar)
     return matched.where("reason IS NOT NULL").select("reason", "landed.*")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martwright import defaults
 from martwright.model import CITY, DIMENSIONS, FACTS
 from martwright.operators.layouts import stack, union_all
-from martwright.plans.batches import Batches
+from martwright.plans.batches import Batches, batches_mark
 from martwright.plans.nightly import load_batches
 from martwright.sources.snapshots import Snapshot
 from martwright.sources.warehouse import Warehouse
@@ -40,6 +40,12 @@ class _FailingWarehouse(Warehouse):
             rows = rows.unionByName(last_task, allowMissingColumns=True)
         return super().write(table, rows, *args, **kwargs)
 
+    def commit(self, step: str, tables: dict, counts: Any = None, marks: Any = None) -> None:
+        # A night that leaves the table as it is gets here without a write, so one is made to fail.
+        if batches_mark(self._failing_table, []).keys() <= (marks or {}).keys():
+            self.write(self._failing_table, self.read(self._failing_table))
+        super().commit(step, tables, counts, marks)
+
 
 def load_until_stopped(spark: SparkSession, root: str, load_date: date, table: str) -> bool:
     """Run the nightly load with the write of ``table`` failing; say whether it got that far."""
@@ -67,7 +73,10 @@ def resume_nightly_batch(
     before = Warehouse(spark, source)
     root = before.branch(target).root
     for table in (CITY.table, FACTS):
-        load_until_stopped(spark, root, load_date, table)
+        warehouse = Warehouse(spark, root)
+        is_due = Batches.landed(warehouse, load_date).pending(warehouse, table).dates
+        if is_due and not load_until_stopped(spark, root, load_date, table):
+            raise RuntimeError(f"the drill failed to stop the load while it wrote {table}")
     # The first of these runs finishes the load, and the second must find nothing left to do.
     for _ in range(2):
         after = Warehouse(spark, root)

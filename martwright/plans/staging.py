@@ -1,11 +1,12 @@
 """Fill the per-run staging tables, which give the later steps of a load one stable input.
 
 A staging table remembers what it was made from, so a restarted load does not fill it again unless
-its inputs have changed.
+its inputs have changed. The staging jobs always fill their tables anew.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,42 +23,51 @@ from martwright.model import (
     STAGED_LINES,
     Dimension,
 )
-from martwright.operators.fact_keys import keyed_facts, pair_or_reject
+from martwright.operators.fact_keys import keyed_facts, pair_lines
 from martwright.operators.keys import assign_keys
 from martwright.operators.layouts import stack
 from martwright.operators.staging import distinct_members, type_lines
 from martwright.plans.batches import Batches
-from martwright.sources.small_inputs import spread
+from martwright.session import concurrently
 from martwright.sources.warehouse import Warehouse
 
 
-def stage_members(warehouse: Warehouse, batches: Batches, dimensions: Sequence[Dimension]) -> None:
+def stage_members(
+    warehouse: Warehouse, batches: Batches, dimensions: Sequence[Dimension], resume: bool = True
+) -> None:
     """Replace the staging tables of the dimensions, all in one job."""
-    inputs = batches.fingerprint()
-    due = [level for level in dimensions if warehouse.mark(_mark(level.staging_table)) != inputs]
+    due = [
+        dimension
+        for dimension in dimensions
+        if not (resume and _is_staged(warehouse, dimension.staging_table, batches))
+    ]
     if not due:
         return
     counters = {}
     for dimension in due:
         counters |= batches.counters(dimension.table, staged=f"dimension = '{dimension.name}'")
-    members = warehouse.write(
-        "stg_members", distinct_members(batches.lines, due), counters, partition_by="dimension"
-    )
+    rows = distinct_members(batches.lines, due)
+    write = partial(warehouse.write, "stg_members", rows, counters, partition_by="dimension")
+    members, inputs = concurrently(warehouse.spark, [write, batches.fingerprint])
     tables = {dimension.staging_table: members.partition(dimension.name) for dimension in due}
     marks = {_mark(table): inputs for table in tables}
     warehouse.commit("stage members", tables, members.counts, marks)
 
 
 def stage_facts(warehouse: Warehouse, batches: Batches) -> None:
-    """Replace the staging table of keyed facts. Lines that give none are in it with a reason."""
+    """Replace the staging table of keyed facts. Lookups that failed are in it with a reason."""
     versions = [warehouse.paths(warehouse.table_of(dimension)) for dimension in FACT_LOOKUPS]
-    inputs = batches.fingerprint(versions, warehouse.calendar)
-    if warehouse.mark(_mark(STAGED_FACTS)) == inputs:
+    if _is_staged(warehouse, STAGED_FACTS, batches, versions, warehouse.calendar):
         return
-    paired = pair_or_reject(
-        spread(batches.lines), warehouse.dimension, warehouse.calendar, batches.dates[0]
+    paired = pair_lines(batches.lines, warehouse.dimension, warehouse.calendar, batches.dates[0])
+    counters = batches.counters(FACTS, staged="reason IS NULL")
+    staged, inputs = concurrently(
+        warehouse.spark,
+        [
+            partial(warehouse.write, STAGED_FACTS, paired, counters),
+            partial(batches.fingerprint, versions, warehouse.calendar),
+        ],
     )
-    staged = warehouse.write(STAGED_FACTS, paired, batches.counters(FACTS, staged="reason IS NULL"))
     warehouse.commit(
         "stage facts", {STAGED_FACTS: [staged.path]}, staged.counts, {_mark(STAGED_FACTS): inputs}
     )
@@ -71,7 +81,7 @@ def stage_dimension_members(
 ) -> DataFrame:
     """Stage the trimmed, distinct members that the landed export gives all ten dimensions."""
     warehouse = Warehouse(spark, source).branch(target)
-    stage_members(warehouse, Batches.landed(warehouse, load_date), DIMENSIONS)
+    stage_members(warehouse, Batches.landed(warehouse, load_date), DIMENSIONS, resume=False)
     members = stack(DIMENSIONS, lambda dimension: warehouse.read(dimension.staging_table))
     return members.drop("load_date")
 
@@ -90,7 +100,7 @@ def stage_sales_lines(
     batch = Batches.landed(warehouse, load_date)
     lines = warehouse.write(
         STAGED_LINES,
-        type_lines(spread(batch.lines)).selectExpr(
+        type_lines(batch.lines).selectExpr(
             "load_date", *LINE_TYPES, "IF(well_formed, NULL, landed) AS landed", "well_formed"
         ),
         batch.counters(STAGED_LINES, staged="well_formed", malformed="NOT well_formed"),
@@ -107,7 +117,7 @@ def stage_sales_lines(
 def resolve_fact_keys(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Stage the landed lines as facts with date keys and current surrogate keys."""
     warehouse = Warehouse(spark, source).branch(target)
-    facts = keyed_facts(spread(warehouse.read(LANDING)), warehouse.dimension, warehouse.calendar)
+    facts = keyed_facts(warehouse.read(LANDING), warehouse.dimension, warehouse.calendar)
     staged = warehouse.replace_all("key facts", {STAGED_FACTS: facts}, {_mark(STAGED_FACTS): None})
     return staged[STAGED_FACTS].read()
 
@@ -122,5 +132,10 @@ def assign_surrogate_keys(spark: SparkSession, source: str) -> DataFrame:
     return assign_keys(members, CUSTOMER.key, members.columns, after=last_key or 0)
 
 
+def _is_staged(warehouse: Warehouse, table: str, batches: Batches, *other_inputs: object) -> bool:
+    made_from = warehouse.mark(_mark(table))
+    return made_from is not None and made_from == batches.fingerprint(*other_inputs)
+
+
 def _mark(table: str) -> str:
     return f"inputs/{table}"

@@ -26,7 +26,10 @@ _HOT_SHARE = 0.0075
 # No more values than this can reach that share.
 _HOT_VALUES = 200
 
-# Each task sends one sketch per group to the task that merges them, so their number is bounded.
+# Sketches are merged in two levels, first those of a thousand scanning tasks at a time.
+_FIRST_LEVEL = "spark_partition_id() div 1000"
+
+# Spark merges quantile summaries in one level only, so the tasks that send them are bounded.
 _SKETCHING_TASKS = 10_000
 
 
@@ -39,12 +42,14 @@ def estimate_member_counts(spark: SparkSession, source: str) -> DataFrame:
     hashed = "IF(value IS NULL, NULL, xxhash64(value))"
     so_far = "hll_union_agg(sketch) OVER (PARTITION BY column_name ORDER BY batch_date)"
     return (
-        values.coalesce(_SKETCHING_TASKS)
-        .groupBy("batch_date", "column_name")
+        values.withColumn("tasks", F.expr(_FIRST_LEVEL))
+        .groupBy("batch_date", "column_name", "tasks")
         .agg(
             F.expr("count(value) AS filled_lines"),
             F.expr(f"hll_sketch_agg({hashed}, {_REGISTER_BITS}) AS sketch"),
         )
+        .groupBy("batch_date", "column_name")
+        .agg(F.expr("sum(filled_lines) AS filled_lines"), F.expr("hll_union_agg(sketch) AS sketch"))
         .selectExpr(
             "batch_date", "column_name", "filled_lines",
             "hll_sketch_estimate(sketch) AS in_batch",
@@ -78,11 +83,16 @@ def estimate_hot_keys(spark: SparkSession, source: str) -> DataFrame:
         [], ["row_id", *NATURAL_KEYS], "column_name", "value"
     )
     return (
-        values.coalesce(_SKETCHING_TASKS)
+        values.withColumn("tasks", F.expr(_FIRST_LEVEL))
+        .groupBy("column_name", "tasks")
+        .agg(
+            F.expr("count(*) AS lines"),
+            F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES}) AS sketch"),
+        )
         .groupBy("column_name")
         .agg(
-            F.expr("count(*) AS total_lines"),
-            F.expr(f"approx_top_k(value, {_HOT_VALUES}, {_TRACKED_VALUES}) AS top"),
+            F.expr("sum(lines) AS total_lines"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {_HOT_VALUES}) AS top"),
         )
         .selectExpr("column_name", "inline(top) AS (key_value, estimated_lines)", "total_lines")
         .where(f"key_value IS NOT NULL AND estimated_lines >= {_HOT_SHARE} * total_lines")

@@ -8,7 +8,6 @@ from martwright.model import DERIVED_MEASURES, FACT_COLUMNS, FACTS, LANDING
 from martwright.operators.fact_keys import count_matches, keyed_facts
 from martwright.operators.joins import lookup
 from martwright.operators.staging import type_lines
-from martwright.sources.small_inputs import spread
 from martwright.sources.snapshots import materialize
 from martwright.sources.warehouse import Warehouse
 
@@ -17,7 +16,7 @@ def find_merge_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Find row_ids that would reach the merge more than once, with the cause and the effect."""
     warehouse = Warehouse(spark, source)
     conflicts = (
-        count_matches(spread(warehouse.read(LANDING)), warehouse.dimension, warehouse.calendar)
+        count_matches(warehouse.read(LANDING), warehouse.dimension, warehouse.calendar)
         .where("row_id IS NOT NULL AND matches > 0")
         .groupBy("row_id")
         .agg(F.expr("sum(matches) AS pairings"), F.expr("count(*) AS paired_lines"))
@@ -40,7 +39,7 @@ def list_fact_changes(spark: SparkSession, source: str) -> DataFrame:
     """List the rows that the merge would insert or really alter, for incremental consumers."""
     warehouse = Warehouse(spark, source)
     stored = warehouse.read(FACTS)
-    keyed = keyed_facts(spread(warehouse.read(LANDING)), warehouse.dimension, warehouse.calendar)
+    keyed = keyed_facts(warehouse.read(LANDING), warehouse.dimension, warehouse.calendar)
     incoming = materialize(keyed, "keyed-facts")
     unstored = lookup(incoming, stored.select("row_id").distinct(), "row_id", how="left_anti")
     inserts = unstored.selectExpr("row_id", "'insert' AS change_type", "revenue AS new_revenue")
@@ -73,7 +72,7 @@ def reconcile_landing_to_fact(spark: SparkSession, source: str) -> DataFrame:
     measures = ("quantity", "sales", "discount", "profit")
     compared = ("order_date_key", "ship_date_key", *measures)
     landed = (
-        type_lines(spread(warehouse.read(LANDING)))
+        type_lines(warehouse.read(LANDING))
         .where("well_formed")
         .selectExpr(
             "row_id",

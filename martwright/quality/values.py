@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.csv_syntax import is_record
-from martwright.functions.dates import calendar_attributes
-from martwright.functions.parsing import DATE_COLUMNS, TYPED_VALUES, parse_date
+from martwright.functions.parsing import DATE_COLUMNS, TYPED_VALUES
 from martwright.model import BACKLOG, CSV_ARCHIVE, EXPORT_COLUMNS, LANDING
-from martwright.sources.small_inputs import spread
+from martwright.operators.calendar import count_named_days
 from martwright.sources.warehouse import Warehouse
 
 
@@ -65,7 +64,7 @@ def validate_batch_values(spark: SparkSession, source: str) -> DataFrame:
 
 def profile_landing_columns(spark: SparkSession, source: str) -> DataFrame:
     """Count nulls, blanks, padded and different values of every landed column, exactly."""
-    landing = spread(Warehouse(spark, source).read(LANDING))
+    landing = Warehouse(spark, source).read(LANDING)
     values = (
         landing.unpivot([], list(EXPORT_COLUMNS), "column_name", "landed")
         .groupBy("column_name", F.expr("trim(landed) AS value"))
@@ -89,12 +88,5 @@ def profile_landing_columns(spark: SparkSession, source: str) -> DataFrame:
 def find_missing_calendar_days(spark: SparkSession, source: str) -> DataFrame:
     """Produce the calendar rows for days that waiting lines name and the calendar lacks."""
     warehouse = Warehouse(spark, source)
-    days = f"array_distinct(array({', '.join(map(parse_date, DATE_COLUMNS))}))"
-    return (
-        warehouse.read(BACKLOG)
-        .selectExpr(f"explode({days}) AS named_day")
-        .where(f"named_day IS NOT NULL AND NOT {warehouse.calendar.holds('named_day')}")
-        .groupBy("named_day")
-        .count()
-        .selectExpr(*calendar_attributes("named_day"), "count AS line_count")
-    )
+    days = count_named_days(warehouse.read(BACKLOG))
+    return days.where(f"NOT {warehouse.calendar.holds('full_date')}")

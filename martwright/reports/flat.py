@@ -6,7 +6,7 @@ from martwright.model import CITY, DIMENSIONS, EXPORT_COLUMNS, FACT_LOOKUPS, FAC
 from martwright.operators.joins import follow_keys, lookup
 from martwright.sources.csv_files import write_export
 from martwright.sources.folders import work_folder
-from martwright.sources.small_inputs import spread
+from martwright.sources.snapshots import materialize
 from martwright.sources.warehouse import Warehouse
 
 CURRENT_GEOGRAPHY = "current_geography"
@@ -18,8 +18,7 @@ def flat_facts(warehouse: Warehouse) -> DataFrame:
     The large dimensions are joined first, while the rows that may have to be shuffled are narrow.
     """
     upper_levels = [level for level in reversed(DIMENSIONS) if level not in FACT_LOOKUPS]
-    facts = spread(warehouse.read(FACTS))
-    return follow_keys(facts, warehouse.dimension, [*FACT_LOOKUPS, *upper_levels])
+    return follow_keys(warehouse.read(FACTS), warehouse.dimension, [*FACT_LOOKUPS, *upper_levels])
 
 
 def export_flat_sales(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
@@ -34,7 +33,9 @@ def export_flat_sales(spark: SparkSession, source: str, folder: str | None = Non
         for dimension in DIMENSIONS
         for stored, exported in dimension.attributes.items()
     }
-    export = rows.withColumnsRenamed(export_names).select(*EXPORT_COLUMNS)
+    export = materialize(
+        rows.withColumnsRenamed(export_names).select(*EXPORT_COLUMNS), "flat-sales"
+    )
     write_export(export, folder or work_folder(spark, "export"))
     return export
 

@@ -1,5 +1,6 @@
 """Start a Spark session, and keep it busy with independent jobs."""
 
+import warnings
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -26,6 +27,13 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(map=_SETTINGS | dict(settings or {})).getOrCreate()
 
 
+def warn_without_skew_handling(spark: SparkSession) -> None:
+    """Hot join keys are split at run time, which these settings would prevent."""
+    for setting in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"):
+        if spark.conf.get(setting).lower() != "true":
+            warnings.warn(f"{setting} is off, so one task may get all rows of a key", stacklevel=3)
+
+
 def concurrently(spark: SparkSession, calls: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

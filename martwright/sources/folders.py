@@ -42,13 +42,18 @@ class Folder:
 
     def add_text(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all. An existing file is an error."""
-        draft = self._new_path(self._location, f".{name}.{uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f".{name}.{uuid4().hex}"
+        stream = self._fs.create(self._new_path(self._location, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.holds(name) or not self._fs.rename(draft, self._new_path(self._location, name)):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its visible name. An existing one is an error."""
+        old, new = (self._new_path(self._location, entry) for entry in (draft, name))
+        if self.holds(name) or not self._fs.rename(old, new):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
 

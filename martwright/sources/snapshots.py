@@ -28,6 +28,10 @@ class Snapshot:
         name = f"{self.partition_by}={value}"
         return [f"{self.path}/{name}"] if Folder(self.spark, self.path).holds(name) else []
 
+    def partitions(self) -> list[str]:
+        """The folders of all partitions."""
+        return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names()]
+
 
 def write_snapshot(
     rows: DataFrame,

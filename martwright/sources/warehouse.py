@@ -1,7 +1,7 @@
 """A warehouse: a folder of Parquet tables and a journal of the steps that wrote them.
 
 Parquet cannot be updated in place, so a step writes new folders and then adds one JSON file to the
-journal. That file names the data of every table and holds the step's row counts and the *marks*:
+journal. That file names the folders of every table and holds the step's row counts and the *marks*:
 small values that must change together with a table, such as the batches it has taken. Adding the
 file is the only change that readers can see, so a step that fails changes nothing and one that
 finished is never forgotten. One run may write at a time.
@@ -18,23 +18,24 @@ from datetime import UTC, date, datetime
 from functools import partial
 from threading import Lock
 from typing import Any, NamedTuple
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martwright.model import SHARED_LOOKUP, TABLE_TYPES, Dimension, table_schema
+from martwright.model import CALENDAR_TABLE, SHARED_LOOKUP, TABLE_TYPES, Dimension, table_schema
 from martwright.operators.calendar import Calendar
 from martwright.operators.joins import lookup
-from martwright.operators.layouts import as_versions
-from martwright.session import concurrently
+from martwright.operators.layouts import as_versions, union_all
+from martwright.session import concurrently, warn_without_skew_handling
 from martwright.sources.folders import Folder, literal_paths, work_folder
 from martwright.sources.snapshots import Snapshot, write_snapshot
 
 logger = logging.getLogger(__name__)
 
-# Up to this many files, rewriting a whole table is quicker than finding the files that change.
-FEW_FILES = 32
+# A mark that describes a table is named <what>/<table>.
+CALENDAR_MARK = f"range/{CALENDAR_TABLE}"
 
 _RUN_LOG_SCHEMA = """entry bigint, step string, finished_at timestamp,
     counts array<struct<table_name: string, load_date: date, measure: string, rows: bigint>>"""
@@ -52,6 +53,7 @@ class Warehouse:
     """The tables under ``root``: those in its journal, and any plain ``<table>.parquet``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        warn_without_skew_handling(spark)
         folder = Folder(spark, root)
         self.spark = spark
         self.root = folder.path
@@ -71,17 +73,27 @@ class Warehouse:
     def branch(self, root: str | None = None) -> Warehouse:
         """A warehouse that starts from this one's tables and takes all writes in its place.
 
-        No data is copied. The default root is a new work folder; a root that has been written
-        to before, such as this warehouse's own, is opened as it is.
+        No data is copied. The default root is a new work folder, and this warehouse's own root
+        gives itself. A branch that exists already takes over the tables that have changed here
+        since, such as a new export. It is an error if it has changed them too, or is another's.
         """
         branch = Warehouse(self.spark, root or work_folder(self.spark, "warehouse"))
-        if not branch._entry:
-            branch.commit("open", self._tables | branch._tables, marks=self._marks)
+        if branch.root == self.root:
+            return branch
+        if branch._entry:
+            newer = self._changed_since(branch)
+            tables = {table: self.paths(table) for table in newer}
+            marks = {name: self.mark(name) for name in self._marks if name.split("/")[-1] in newer}
+        else:
+            tables, marks = self._tables | branch._tables, self._marks
+        if tables or not branch._entry:
+            origin = {"root": self.root, "tables": self._tables}
+            branch.commit("open", tables, marks=marks | {"origin": origin})
         return branch
 
     @property
     def calendar(self) -> Calendar:
-        return Calendar(*map(date.fromisoformat, self.mark("calendar", ())))
+        return Calendar(*map(date.fromisoformat, self.mark(CALENDAR_MARK, ())))
 
     @property
     def tables(self) -> list[str]:
@@ -95,7 +107,7 @@ class Warehouse:
         return table in self._tables
 
     def paths(self, table: str) -> list[str]:
-        """The folders and files that hold a table's rows."""
+        """The folders that hold a table's rows. An inherited table counts as one folder."""
         return list(self._tables.get(table, ()))
 
     def read(self, table: str) -> DataFrame:
@@ -130,21 +142,35 @@ class Warehouse:
         )
         return entries.selectExpr("entry", "step", "finished_at", "inline(counts)")
 
-    def split(self, table: str, keys: DataFrame) -> tuple[list[str], DataFrame]:
-        """Divide a table into the files that hold none of ``keys`` and the rows of all other files.
-
-        A change to those keys rewrites the rows and keeps the files. Only the key columns are read
-        to tell them apart, and only file names are collected.
+    def folders_with(
+        self,
+        table: str,
+        sought: DataFrame,
+        *keys: str,
+        where: str = "true",
+        among: list[str] | None = None,
+    ) -> list[str]:
+        """The folders in which a row has the ``keys`` of a sought row and meets ``where``.
+
+        A change to those rows rewrites these folders and keeps all others. Only the columns that
+        are compared are read, and only the names of folders are collected.
         """
-        rows = self.read(table)
-        files = [unquote(uri) for uri in rows.inputFiles()]
-        if len(files) <= FEW_FILES:
-            return [], rows
-        located = rows.select(*keys.columns, "_metadata.file_name")
-        hits = lookup(located, keys.distinct(), *keys.columns, how="left_semi")
-        names = {unquote(name) for (name,) in hits.select("file_name").distinct().collect()}
-        touched = {file for file in files if file.rpartition("/")[2] in names}
-        return sorted(set(files) - touched), self.read_paths(table, sorted(touched))
+        paths = self.paths(table) if among is None else among
+        if not paths:
+            return []
+        inherited, written = _by_origin(paths)
+        parts = [
+            self._scan(table, [path]).withColumn("folder", F.lit(quote(path))) for path in inherited
+        ]
+        if written:
+            folder = "regexp_replace(_metadata.file_path, '/[^/]*+$', '') AS folder"
+            parts.append(self._scan(table, written).selectExpr("*", folder))
+        hits = lookup(union_all(parts), sought, *keys, how="left_semi", where=where)
+        found = hits.select("folder").distinct().collect()
+        return sorted((Folder(self.spark, unquote(uri)).path for (uri,) in found), key=paths.index)
+
+    def paths_without(self, table: str, folders: list[str]) -> list[str]:
+        return [path for path in self.paths(table) if path not in folders]
 
     def write(
         self,
@@ -206,7 +232,26 @@ class Warehouse:
         return written.read()
 
     def read_paths(self, table: str, paths: list[str]) -> DataFrame:
-        """Read some of a table's folders or files, committed or not."""
+        """Read some of a table's folders, committed or not.
+
+        An inherited table is read on its own and whole, so that it may be partitioned in any way.
+        """
+        inherited, written = _by_origin(paths)
+        groups = [[path] for path in inherited] + ([written] if written or not inherited else [])
+        return union_all(self._scan(table, group) for group in groups)
+
+    def _changed_since(self, branch: Warehouse) -> list[str]:
+        """The tables that have changed here since a branch took them over."""
+        origin = branch.mark("origin", {})
+        if origin.get("root") != self.root:
+            raise ValueError(f"{branch.root} holds a warehouse that did not start from {self.root}")
+        taken = origin["tables"]
+        newer = [table for table, paths in self._tables.items() if paths != taken.get(table)]
+        if both := [table for table in newer if branch._tables.get(table) != taken.get(table)]:
+            raise ValueError(f"{self.root} and {branch.root} have both changed {', '.join(both)}")
+        return newer
+
+    def _scan(self, table: str, paths: list[str]) -> DataFrame:
         reader = self.spark.read
         if table in TABLE_TYPES:
             reader = reader.schema(table_schema(table))
@@ -225,5 +270,11 @@ class Warehouse:
         return last
 
 
+def _by_origin(paths: list[str]) -> tuple[list[str], list[str]]:
+    """The inherited ``<table>.parquet`` tables, and the folders that steps have written."""
+    inherited = [path for path in paths if path.endswith(".parquet")]
+    return inherited, [path for path in paths if path not in inherited]
+
+
 def _entry_name(entry: int) -> str:
     return f"{entry:010d}.json"

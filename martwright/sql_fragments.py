@@ -151,10 +151,7 @@ def backlog_night(night: int, source: str = "nightly_batches", column: str = "ba
 def dimension_loads(dimensions: Iterable[Dimension], night: int, null_safe: bool = False) -> str:
     """``<dimension>_<night>`` for each dimension. Other parents stay as stored."""
     dimensions = list(dimensions)
-    return ",\n".join(
-        _dimension_load(dimension, night, night if dimension.parent in dimensions else 0, null_safe)
-        for dimension in dimensions
-    )
+    return ",\n".join(_dimension_load(level, dimensions, night, null_safe) for level in dimensions)
 
 
 def pairings(name: str, lines: str, night: int = 0) -> str:
@@ -202,7 +199,8 @@ def _stored_versions(dimension: Dimension) -> str:
         FROM {dimension.table}"""
 
 
-def _dimension_load(dimension: Dimension, night: int, parent_night: int, null_safe: bool) -> str:
+def _dimension_load(dimension: Dimension, loaded: list, night: int, null_safe: bool) -> str:
+    parent_night = night if dimension.parent in loaded else 0
     name, before = f"{dimension.name}_{night}", f"{dimension.name}_{night - 1}"
     same, other = ("IS NOT DISTINCT FROM", "IS DISTINCT FROM") if null_safe else ("=", "<>")
     sent = f"(SELECT DISTINCT * FROM ({members(dimension, f'export_{night}')})) AS sent"
@@ -213,8 +211,9 @@ def _dimension_load(dimension: Dimension, night: int, parent_night: int, null_sa
     else:
         paired = f"SELECT *, NULL::BIGINT AS parent_key FROM {sent}"
     used_keys = [f"SELECT surrogate_key FROM {before}"]
-    used_keys += [f"SELECT parent_key FROM {c.name}_0" for c in DIMENSIONS if c.parent is dimension]
-    used_keys += [f"SELECT {dimension.key} FROM facts_0"] if dimension in FACT_LOOKUPS else []
+    used_keys += [f"SELECT parent_key FROM {c.name}_0" for c in loaded if c.parent is dimension]
+    if dimension in FACT_LOOKUPS and len(loaded) == len(DIMENSIONS):
+        used_keys.append(f"SELECT {dimension.key} FROM facts_0")
     load_date = f"(SELECT load_date FROM date_{night})"
     return f"""{name} AS MATERIALIZED (
         WITH paired AS ({paired}),

@@ -2,55 +2,70 @@
 
 import logging
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.model import ARRIVED_FILES, EXPORT_COLUMNS, LANDED_FILES
+from martwright.model import ARRIVED_FILES, CSV_ARCHIVE, EXPORT_COLUMNS, LANDED_FILES
 from martwright.operators.joins import lookup
-from martwright.plans.extract import unpack_archive
-from martwright.sources.csv_files import read_exports
-from martwright.sources.drops import DROP_DATE, FILE_NAME
+from martwright.sources.csv_files import count_per_file, list_files, read_exports
+from martwright.sources.drops import DROP_DATE, FILE_NAME, restore_drops
+from martwright.sources.folders import Folder
 from martwright.sources.warehouse import Measure, Warehouse
 from martwright.streaming.sink import Changes, commit_stream, ensure_tables
 
 logger = logging.getLogger(__name__)
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ORIGIN = (f"{DROP_DATE} AS drop_date", f"{FILE_NAME} AS file_name")
 
 
 def land_arriving_files(
-    warehouse: Warehouse, folder: str, interval: str | None = None, line_end: str = "\n"
+    warehouse: Warehouse, folder: str, interval: str | None = None, files_per_trigger: int = 10_000
 ) -> StreamingQuery:
     """Append the records of each sound file that appears in a drop under ``folder``.
 
-    A file with a malformed record lands nothing; ``arrived_files`` reports on every file. Files
-    must appear whole, for example by being moved in. The stream carries only their names, and the
-    content is read by the batch reader, which can split a large file.
+    A file with a malformed record lands nothing; ``arrived_files`` reports on every file that is
+    not empty. Files must appear whole, for example by being moved in. The stream carries only their
+    names, and the content is read by the batch reader, which can split a large file.
     """
     ensure_tables(warehouse, LANDED_FILES, ARRIVED_FILES)
     arrivals = (
         warehouse.spark.readStream.schema(_LISTING_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_trigger)
         .load(folder, format="binaryFile", recursiveFileLookup=True)
-        .select("path")
+        .selectExpr("path", "_metadata.file_path AS source_file")
     )
-    land = partial(_land, warehouse, line_end)
-    return commit_stream(arrivals, warehouse, LANDED_FILES, land, interval)
+    return commit_stream(arrivals, warehouse, LANDED_FILES, partial(_land, warehouse), interval)
 
 
-def stream_extract_files(spark: SparkSession, source: str) -> DataFrame:
-    """Restore the archived CSV files into a watched folder, land them and return what landed."""
-    warehouse = Warehouse(spark, source).branch()
-    land_arriving_files(warehouse, unpack_archive(warehouse)).awaitTermination()
+def stream_extract_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Restore the archived CSV files into a watched folder, land them and return all that landed.
+
+    The folder and the stream's progress lie in ``target``, so another call adds only new files.
+    """
+    warehouse = Warehouse(spark, source).branch(target)
+    watched = Folder(spark, f"{warehouse.root}/watched").create()
+    present = list_files(spark, [watched.path]).selectExpr(*_ORIGIN)
+    missing = lookup(warehouse.read(CSV_ARCHIVE), present, *present.columns, how="left_anti")
+    delivery = uuid4().hex
+    restore_drops(missing, f"{watched.path}/.{delivery}")
+    watched.publish(f".{delivery}", delivery)
+    land_arriving_files(warehouse, watched.path).awaitTermination()
     return warehouse.read(LANDED_FILES)
 
 
-def _land(warehouse: Warehouse, line_end: str, arrivals: DataFrame) -> Changes:
-    read = read_exports(warehouse.spark, [row.path for row in arrivals.collect()], line_end)
+def _land(warehouse: Warehouse, arrivals: DataFrame) -> Changes:
+    """Land the files that are new. The first piece of a file to be listed brings all the others."""
+    new = arrivals.join(warehouse.read(ARRIVED_FILES), "source_file", "left_anti")
+    whole_files = new.selectExpr("regexp_replace(path, '/piece=[^/]+/[^/]+$', '')").distinct()
+    paths = [path for (path,) in whole_files.collect()]
+    read = read_exports(warehouse.spark, paths)
     records = warehouse.write(f"stg_{LANDED_FILES}", read).read()
     rejected = Measure(ARRIVED_FILES, None, "rejected")
-    files = warehouse.write(ARRIVED_FILES, _file_verdicts(records), {rejected: "NOT is_landed"})
+    verdicts = _file_verdicts(count_per_file(list_files(warehouse.spark, paths), records))
+    files = warehouse.write(ARRIVED_FILES, verdicts, {rejected: "NOT is_landed"})
     if files.counts[rejected]:
         logger.warning("some files are not landed: see the table %s", ARRIVED_FILES)
     sound = lookup(records, files.read().where("is_landed"), "source_file", how="inner")
@@ -66,15 +81,7 @@ def _land(warehouse: Warehouse, line_end: str, arrivals: DataFrame) -> Changes:
     return tables, landed.counts | files.counts
 
 
-def _file_verdicts(records: DataFrame) -> DataFrame:
+def _file_verdicts(counts: DataFrame) -> DataFrame:
     """One row per physical file. The pieces of one file stand or fall together."""
-    whole_file = "PARTITION BY drop_date, file_name"
-    return (
-        records.groupBy("source_file")
-        .agg(
-            F.expr("count(*) AS data_records"),
-            F.expr("count(malformed_record) AS malformed_records"),
-        )
-        .selectExpr("*", f"{DROP_DATE} AS drop_date", f"{FILE_NAME} AS file_name")
-        .selectExpr("*", f"sum(malformed_records) OVER ({whole_file}) = 0 AS is_landed")
-    )
+    is_landed = "sum(malformed_records) OVER (PARTITION BY drop_date, file_name) = 0 AS is_landed"
+    return counts.selectExpr("*", *_ORIGIN).selectExpr("*", is_landed)

@@ -1,13 +1,15 @@
 """Tables that are kept up to date from arriving lines, in whatever portions they come.
 
-A repeat or correction may come years later and must still be recognised, so there is no watermark
-and state is never dropped. On a cluster, keep it in Spark's RocksDB state store.
+A repeat or correction may come years later and must still be recognised, so nothing can be
+forgotten behind a watermark. The streams therefore hold no state in Spark: what they know lies in
+warehouse tables, and a trigger rewrites only the folders, keys and days that its lines touch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.functions.dates import date_key, quarter_of
 from martwright.model import (
     COUNTING_LINES,
     DAILY_REVENUE,
@@ -16,12 +18,16 @@ from martwright.model import (
     IDENTIFIED_DIMENSIONS,
     NEW_MEMBERS,
 )
+from martwright.operators.joins import lookup
 from martwright.operators.layouts import stack
+from martwright.operators.merge import replace_rows
 from martwright.operators.staging import trim_lines, type_lines
-from martwright.sources.snapshots import materialize
+from martwright.sources.snapshots import Snapshot, materialize
 from martwright.sources.warehouse import Measure, Warehouse
 from martwright.streaming.inbox import replay_backlog
-from martwright.streaming.sink import Changes, commit_stream, ensure_tables, upsert
+from martwright.streaming.sink import Changes, commit_stream, ensure_tables
+
+_MEMBER = ["dimension", "business_key"]
 
 
 def watch_new_members(
@@ -32,32 +38,29 @@ def watch_new_members(
     Lines are tallied before the dimensions are consulted, so a hot key is looked up once.
     """
     ensure_tables(warehouse, NEW_MEMBERS)
-    member = ["dimension", "business_key"]
     keys = ", ".join(
         f"'{dimension.name}', trim({dimension.identifier})" for dimension in IDENTIFIED_DIMENSIONS
     )
-    tallies = (
-        lines.selectExpr(
-            "batch_date", f"stack({len(IDENTIFIED_DIMENSIONS)}, {keys}) AS ({', '.join(member)})"
-        )
-        .where("business_key IS NOT NULL")
-        .groupBy(*member)
-        .agg(
-            F.expr("min(batch_date) AS first_batch"),
-            F.expr("max(batch_date) AS last_batch"),
-            F.expr("count(*) AS line_count"),
-        )
-    )
+    mentions = lines.selectExpr(
+        f"stack({len(IDENTIFIED_DIMENSIONS)}, {keys}) AS ({', '.join(_MEMBER)})",
+        "batch_date AS first_batch",
+        "batch_date AS last_batch",
+        "1L AS line_count",
+    ).where("business_key IS NOT NULL")
 
-    def write(changed: DataFrame) -> Changes:
+    def write(arrived: DataFrame) -> Changes:
         seen = warehouse.write(
-            f"stg_{NEW_MEMBERS}", changed, {Measure(NEW_MEMBERS, None, "checked"): "true"}
+            f"stg_{NEW_MEMBERS}", _tally(arrived), {Measure(NEW_MEMBERS, None, "checked"): "true"}
         )
-        stored = stack(IDENTIFIED_DIMENSIONS, warehouse.versions).select(*member).distinct()
-        unknown = materialize(seen.read().join(stored, member, "left_anti"), "new-members")
-        return {NEW_MEMBERS: upsert(warehouse, NEW_MEMBERS, unknown, *member)}, seen.counts
+        stored = stack(IDENTIFIED_DIMENSIONS, warehouse.versions).select(*_MEMBER)
+        known = lookup(stored, seen.read(), *_MEMBER, how="left_semi").distinct()
+        unknown = materialize(seen.read().join(known, _MEMBER, "left_anti"), "new-members")
+        rewritten = warehouse.folders_with(NEW_MEMBERS, unknown, *_MEMBER)
+        merged = _tally(warehouse.read_paths(NEW_MEMBERS, rewritten).unionByName(unknown))
+        kept = warehouse.paths_without(NEW_MEMBERS, rewritten)
+        return {NEW_MEMBERS: [*kept, warehouse.write(NEW_MEMBERS, merged).path]}, seen.counts
 
-    return commit_stream(tallies, warehouse, NEW_MEMBERS, write, interval)
+    return commit_stream(mentions, warehouse, NEW_MEMBERS, write, interval)
 
 
 def pass_lines_once(
@@ -65,30 +68,24 @@ def pass_lines_once(
 ) -> StreamingQuery:
     """Append each different trimmed line to ``distinct_lines`` when it is first seen.
 
-    ``dropDuplicates`` would pass on any one of the copies in a micro-batch, not the one of the
-    earliest batch. An aggregation finds that one, and knows a new line by having seen it in only
-    one trigger: Spark fixes the clock for the length of a trigger.
+    Lines are recognised by their SHA-256 ``digest``, the only column of the table that is read.
     """
     ensure_tables(warehouse, DISTINCT_LINES)
-    first_sightings = (
-        trim_lines(lines)
-        .selectExpr("*", "current_timestamp() AS trigger_time")
-        .groupBy(*EXPORT_COLUMNS)
-        .agg(
-            F.expr("min(batch_date) AS first_batch"),
-            F.expr("min(trigger_time) = max(trigger_time) AS is_new"),
-        )
-        .where("is_new")
-        .select("first_batch", *EXPORT_COLUMNS)
-    )
+    digest = f"unhex(sha2(to_json(array({', '.join(EXPORT_COLUMNS)})), 256)) AS digest"
 
-    def write(new_lines: DataFrame) -> Changes:
+    def write(arrived: DataFrame) -> Changes:
+        new_lines = (
+            arrived.groupBy(*EXPORT_COLUMNS)
+            .agg(F.expr("min(batch_date) AS first_batch"))
+            .selectExpr("*", digest)
+            .join(warehouse.read(DISTINCT_LINES).select("digest"), "digest", "left_anti")
+        )
         added = warehouse.write(
             DISTINCT_LINES, new_lines, {Measure(DISTINCT_LINES, None, "added"): "true"}
         )
         return {DISTINCT_LINES: [*warehouse.paths(DISTINCT_LINES), added.path]}, added.counts
 
-    return commit_stream(first_sightings, warehouse, DISTINCT_LINES, write, interval)
+    return commit_stream(trim_lines(lines), warehouse, DISTINCT_LINES, write, interval)
 
 
 def track_daily_revenue(
@@ -97,8 +94,8 @@ def track_daily_revenue(
     """Keep ``daily_revenue``, in which only the latest line of each row_id counts.
 
     A correction has to withdraw the line it replaces, which a streaming sum cannot do. So the
-    counting lines are kept in a table and summed afresh; subtracting instead would leave residues
-    that depend on the order of arrival.
+    counting lines are kept in a table, by quarter, and the days that gain or lose a line are summed
+    afresh; subtracting instead would leave residues that depend on the order of arrival.
     """
     ensure_tables(warehouse, COUNTING_LINES, DAILY_REVENUE)
     candidates = (
@@ -108,26 +105,18 @@ def track_daily_revenue(
     )
 
     def write(arrived: DataFrame) -> Changes:
-        latest = warehouse.write(
+        counting = warehouse.read(COUNTING_LINES).withColumnRenamed("line", "replaced")
+        contest = _latest_lines(arrived).join(counting, "row_id", "left")
+        winners = warehouse.write(
             f"stg_{COUNTING_LINES}",
-            _latest_lines(arrived),
+            contest.where("replaced IS NULL OR line > replaced"),
             {Measure(COUNTING_LINES, None, "staged"): "true"},
         )
-        kept, affected = warehouse.split(COUNTING_LINES, latest.read().select("row_id"))
-        merged = warehouse.write(COUNTING_LINES, _latest_lines(affected.unionByName(latest.read())))
-        totals = (
-            warehouse.read_paths(COUNTING_LINES, [*kept, merged.path])
-            .groupBy(F.expr("line.order_date AS order_day"))
-            .agg(
-                F.expr("count(*) AS line_count"),
-                F.expr("coalesce(sum(line.sales), 0) AS revenue"),
-            )
-        )
-        tables = {
-            COUNTING_LINES: [*kept, merged.path],
-            DAILY_REVENUE: [warehouse.write(DAILY_REVENUE, totals).path],
-        }
-        return tables, latest.counts
+        folders = _store_counting_lines(warehouse, winners.read().select("row_id", "line"))
+        touched = "explode(array_compact(array(line.order_date, replaced.order_date))) AS order_day"
+        totals = _sum_days(warehouse, folders, winners.read().selectExpr(touched).distinct())
+        tables = {COUNTING_LINES: folders, DAILY_REVENUE: [totals.path]}
+        return tables, winners.counts | totals.counts
 
     return commit_stream(candidates, warehouse, DAILY_REVENUE, write, interval)
 
@@ -147,7 +136,7 @@ def stream_drop_repeated_lines(
     """Stream the waiting batches, and return each different line with the first batch it was in."""
     warehouse = Warehouse(spark, source).branch(target)
     replay_backlog(warehouse, lambda inbox: pass_lines_once(warehouse, inbox.lines()), deliveries)
-    return warehouse.read(DISTINCT_LINES)
+    return warehouse.read(DISTINCT_LINES).drop("digest")
 
 
 def stream_daily_revenue(
@@ -161,6 +150,39 @@ def stream_daily_revenue(
     return warehouse.read(DAILY_REVENUE)
 
 
+def _tally(mentions: DataFrame) -> DataFrame:
+    return mentions.groupBy(*_MEMBER).agg(
+        F.expr("min(first_batch) AS first_batch"),
+        F.expr("max(last_batch) AS last_batch"),
+        F.expr("sum(line_count) AS line_count"),
+    )
+
+
+def _store_counting_lines(warehouse: Warehouse, winners: DataFrame) -> list[str]:
+    """Write the lines over those that they replace, and return the table's folders."""
+    rewritten = warehouse.folders_with(COUNTING_LINES, winners.select("row_id"), "row_id")
+    merged = replace_rows(warehouse.read_paths(COUNTING_LINES, rewritten), winners, "row_id")
+    by_quarter = merged.selectExpr("*", quarter_of(date_key("line.order_date")))
+    written = warehouse.write(COUNTING_LINES, by_quarter, partition_by="quarter")
+    return [*warehouse.paths_without(COUNTING_LINES, rewritten), *written.partitions()]
+
+
+def _sum_days(warehouse: Warehouse, folders: list[str], days: DataFrame) -> Snapshot:
+    """Write the totals with some days summed anew, from the folders of their quarters only."""
+    quarters = days.selectExpr(quarter_of(date_key("order_day"))).distinct().collect()
+    names = tuple(f"/quarter={quarter}" for (quarter,) in quarters)
+    lines = warehouse.read_paths(COUNTING_LINES, [path for path in folders if path.endswith(names)])
+    sales = lines.selectExpr("line.order_date AS order_day", "line.sales")
+    fresh = (
+        lookup(sales, days, "order_day", how="left_semi")
+        .groupBy("order_day")
+        .agg(F.expr("count(*) AS line_count"), F.expr("coalesce(sum(sales), 0) AS revenue"))
+    )
+    others = warehouse.read(DAILY_REVENUE).join(days, "order_day", "left_anti")
+    totals = others.unionByName(fresh.selectExpr("*", "true AS fresh"), allowMissingColumns=True)
+    return warehouse.write(DAILY_REVENUE, totals, {Measure(DAILY_REVENUE, None, "summed"): "fresh"})
+
+
 def _latest_lines(candidates: DataFrame) -> DataFrame:
     """Per row_id the line of the latest batch, then the latest order day, then the most sales."""
     return candidates.groupBy("row_id").agg(F.expr("max(line) AS line"))

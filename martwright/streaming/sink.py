@@ -5,7 +5,6 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.operators.merge import replace_rows
 from martwright.sources.folders import Folder
 from martwright.sources.warehouse import Measure, Warehouse
 
@@ -62,12 +61,6 @@ def commit_stream(
     return start_stream(stream, warehouse, name, handle, interval)
 
 
-def upsert(warehouse: Warehouse, table: str, rows: DataFrame, *keys: str) -> list[str]:
-    """Write rows over those with the same keys, and return the table's paths to commit."""
-    kept, affected = warehouse.split(table, rows.select(*keys))
-    return [*kept, warehouse.write(table, replace_rows(affected, rows, *keys)).path]
-
-
 def ensure_tables(warehouse: Warehouse, *tables: str) -> None:
     """Let readers find a stream's tables, empty, before its first micro-batch."""
     if missing := {table: [] for table in tables if not warehouse.has(table)}:

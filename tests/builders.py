@@ -15,6 +15,7 @@ OPEN = date.max
 
 SOURCE_TABLES = (
     model.LANDING, model.BACKLOG, model.CSV_ARCHIVE, model.FACTS, model.SHARED_LOOKUP,
+    model.SET_ASIDE_LINES, model.FACT_WRITE_DATES,
     *(dimension.table for dimension in model.VERSIONED_DIMENSIONS),
 )
 

@@ -28,6 +28,12 @@ def rows_of(frame: DataFrame) -> Counter:
     return Counter(map(tuple, frame.collect()))
 
 
+def in_order(frame: DataFrame) -> list[tuple]:
+    """The rows as sorted tuples, nulls first."""
+    rows = map(tuple, frame.collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     """Columns, types and rows must agree. Sums of doubles may differ in their last digits."""
     with connect(folder) as connection:

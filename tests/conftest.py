@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -10,6 +10,8 @@ from martwright.session import get_session
 from martwright.sources.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
 from tests.builders import write_tables
+from tests.comparison import in_order
+from tests.shop import write_shop
 
 # The tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster one.
 _JVM_OPTIONS = (
@@ -35,6 +37,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -76,3 +80,13 @@ def configure(spark: SparkSession):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def run_on(spark: SparkSession, tmp_path: Path):
+    """Run a job on the small shop and the given tables, and return its rows in order."""
+
+    def run(job: Callable, **tables: list[dict]) -> list[tuple]:
+        return in_order(job(spark, write_shop(tmp_path, **tables)))
+
+    return run

@@ -17,18 +17,19 @@ from martwright.model import (
 )
 from martwright.plans.audit import FACT_AUDIT, audit_fact_load
 from martwright.plans.batches import NIGHTS_PER_PASS, Batches
+from martwright.plans.dimension_jobs import load_customer_dim
 from martwright.plans.dimensions import load_dimensions
 from martwright.plans.extract import MalformedExport
-from martwright.plans.facts import load_facts, load_sales_fact
+from martwright.plans.facts import load_facts, load_sales_fact, upsert_facts_guarded
 from martwright.plans.install import create_warehouse
 from martwright.plans.nightly import facts_with_versions, load_batches
 from martwright.plans.quarantine import RECOVERED_FACTS, retry_rejected_lines
 from martwright.plans.restart_drill import load_until_stopped
 from martwright.plans.staging import stage_dimension_members, stage_facts, stage_sales_lines
-from martwright.sources import warehouse as warehouse_module
 from martwright.sources.warehouse import Warehouse
 from tests.builders import batches, day, line, logged
 from tests.comparison import rows_of
+from tests.shop import write_shop
 
 
 @pytest.fixture(scope="module")
@@ -90,8 +91,7 @@ def test_a_guarded_load_refuses_unsafe_row_ids_and_can_be_repeated(spark, stocke
     }
 
 
-def test_a_night_rewrites_only_the_files_it_changes(spark, stocked, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "FEW_FILES", 0)
+def test_a_night_rewrites_only_the_folders_it_changes(spark, stocked):
     tables = (FACTS, CUSTOMER.table)
     files = {table: set(stocked.read(table).inputFiles()) for table in tables}
     for night, name in ((2, "Bo Wren"), (3, "Bo Finch")):
@@ -122,13 +122,73 @@ def test_a_backlog_longer_than_one_pass_keys_each_fact_by_its_own_night(spark, s
     }
 
 
-def test_a_second_export_of_a_day_needs_a_label(spark, stocked):
-    renamed = batches(spark, {1: [line(customer_name="Ada Lark")]})
-    load_dimensions(stocked, renamed, [CUSTOMER])
-    assert stocked.dimension(CUSTOMER).count() == 1
-    load_dimensions(stocked, Batches.single(renamed.lines, day(1), "evening"), [CUSTOMER])
+@pytest.mark.parametrize("guarded", [False, True])
+def test_only_real_corrections_rewrite_facts_and_only_their_folders(spark, stocked, guarded):
+    def rewritten_by(night: int, *sent: dict) -> int:
+        before = stocked.paths(FACTS)
+        load_facts(stocked, batches(spark, {night: list(sent)}), guarded=guarded)
+        gone = [folder for folder in before if folder not in stocked.paths(FACTS)]
+        return stocked.read_paths(FACTS, gone).count()
+
+    year = [line(row_id=f"M{month}", order_date=f"{month}/1/2025") for month in range(1, 13)]
+    assert rewritten_by(2, *year) == 0
+    assert rewritten_by(3, *year, line(sales="1"), line(sales="2"), line(row_id="new")) == 0
+    assert rewritten_by(4, year[11] | {"profit": None}) == 12
+    # The guarded load has moved December's corrected fact out of the folder of its quarter.
+    assert rewritten_by(5, year[10] | {"sales": "5"}, year[0]) == (2 if guarded else 3)
+    assert stocked.read(FACTS).count() == 15
+
+
+def test_the_layout_of_inherited_tables_changes_no_row(spark, data_dir, tmp_path):
+    source = data_dir / "sf0.001"
+    results = [[rows_of(job(spark, str(source))) for job in (load_sales_fact, load_customer_dim)]]
+    for layout, partitioned in {"many files": False, "partitioned": True}.items():
+        for table, column in {FACTS: "ship_mode_key", CUSTOMER.table: "segment_key"}.items():
+            rows = spark.read.parquet(str(source / f"{table}.parquet"))
+            folder = tmp_path / layout / f"{table}.parquet"
+            writer = rows.write.option("maxRecordsPerFile", rows.count() // 55)
+            writer.parquet(str(folder), partitionBy=column if partitioned else None)
+            assert len(list(folder.rglob("part-*"))) > 50
+        for table in source.glob("*.parquet"):
+            if not (tmp_path / layout / table.name).exists():
+                (tmp_path / layout / table.name).symlink_to(table)
+        folder = str(tmp_path / layout)
+        results.append(
+            [rows_of(job(spark, folder)) for job in (load_sales_fact, load_customer_dim)]
+        )
+    assert results[0] == results[1] == results[2]
+
+
+def test_another_export_of_a_day_is_loaded_and_the_same_one_is_skipped(spark, stocked, caplog):
+    sent = [line(customer_name="Ada Lark"), line(customer_id=None)]
+    load_dimensions(stocked, batches(spark, {1: sent}), [CUSTOMER])
     closed = stocked.dimension(CUSTOMER).where("NOT is_current").first()
     assert closed.eff_start_date == closed.eff_end_date == day(1)
+    load_dimensions(stocked, batches(spark, {1: sent[::-1]}), [CUSTOMER])
+    assert stocked.dimension(CUSTOMER).count() == 3
+    assert "skipped: dim_customer" in caplog.text
+    load_dimensions(stocked, batches(spark, {1: sent}, "once more"), [CUSTOMER])
+    assert stocked.dimension(CUSTOMER).count() == 4
+
+
+def test_a_replaced_landing_file_is_staged_and_loaded(spark, tmp_path, target):
+    for country in ("Norland", "Sudland"):
+        sent = [line(row_id=country, country=country)] * 2
+        source = write_shop(tmp_path / "source", landing_sales=sent, fact_sales=[])
+        members = stage_dimension_members(spark, source, target).where("dimension = 'country'")
+        assert members.first().member_name == country
+        facts = load_sales_fact(spark, source, target, label="tonight")
+    assert rows_of(facts.select("row_id")) == {("Norland",): 2, ("Sudland",): 2}
+    facts = upsert_facts_guarded(spark, source, target, label="tonight")
+    assert rows_of(facts.select("row_id")) == {("Norland",): 2, ("Sudland",): 1}
+
+
+def test_the_drill_also_stops_a_night_that_changes_nothing(spark, stocked):
+    stocked.replace("land", LANDING, batches(spark, {2: [line()]}).lines)
+    stops = [
+        load_until_stopped(spark, stocked.root, day(2), table) for table in (CITY.table, FACTS)
+    ]
+    assert stops == [True, True]
 
 
 def test_a_batch_older_than_the_latest_is_refused(spark, stocked):

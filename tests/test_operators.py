@@ -3,8 +3,6 @@
 from collections import Counter, defaultdict
 from random import Random
 
-import pytest
-
 from martwright.model import FACT_COLUMNS, FACTS, table_schema
 from martwright.operators import version_order
 from martwright.operators.components import connect, link_to_smallest
@@ -16,14 +14,11 @@ from tests.builders import day, frame
 from tests.comparison import rows_of
 
 
-@pytest.mark.parametrize("count_is_known", [True, False])
-def test_keys_are_consecutive_in_code_point_order(spark, configure, count_is_known):
+def test_keys_are_consecutive_in_code_point_order(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     names = [None, *sorted(["", "Z", "a", "～", "😀", *map(str, range(500))])]
     rows = frame(spark, [(name,) for name in Random(1).sample(names, len(names))], "name string")
-    keyed = assign_keys(
-        rows.repartition(5), "key", ["name"], 2**40, len(names) if count_is_known else None
-    )
+    keyed = assign_keys(rows.repartition(5), "key", ["name"], 2**40)
     assert dict(keyed.collect()) == dict(enumerate(names, 2**40 + 1))
 
 

@@ -5,11 +5,14 @@ import re
 import pytest
 
 from martwright.model import CUSTOMER, LANDING
-from martwright.operators.fact_keys import keyed_facts
+from martwright.operators.fact_keys import keyed_facts, pair_lines
 from martwright.operators.joins import lookup
 from martwright.operators.staging import distinct_members
+from martwright.plans.batches import Batches
 from martwright.reports.sales import top_products_by_subcategory
+from martwright.sources.csv_files import read_exports
 from martwright.sources.warehouse import Warehouse
+from tests.builders import day, record
 
 
 @pytest.fixture
@@ -52,5 +55,20 @@ def test_keying_parses_each_value_once_and_reads_only_current_rows(spark, sample
     assert "product_name" not in plan
 
 
+def test_the_text_of_a_line_takes_no_part_in_the_lookups(spark, sample, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    warehouse = Warehouse(spark, sample)
+    lines = Batches.landed(warehouse, day(1)).lines
+    plan = plan_of(pair_lines(lines, warehouse.dimension, warehouse.calendar, day(1)))
+    assert "Exchange" in plan
+    assert not re.search("landed|product_name|customer_name", plan)
+
+
+def test_records_that_lie_within_a_split_are_not_shuffled(spark, tmp_path, plan_of):
+    two_lines = record(product_name='"two\nlines"')
+    (tmp_path / "sales.csv").write_text(f"header\n{record()}\n{two_lines}\n")
+    assert not re.search(r"\bExchange", plan_of(read_exports(spark, [str(tmp_path)])))
+
+
 def test_the_ranking_is_limited_before_its_shuffle(spark, sample, plan_of):
     assert "row_number(), 10, Partial" in plan_of(top_products_by_subcategory(spark, sample))

@@ -17,11 +17,11 @@ from martwright.model import (
 from martwright.plans.dimensions import load_dimensions
 from martwright.plans.install import create_warehouse
 from martwright.sources.warehouse import Warehouse
-from martwright.streaming.files import land_arriving_files
+from martwright.streaming.files import land_arriving_files, stream_extract_files
 from martwright.streaming.inbox import Inbox
 from martwright.streaming.loads import follow_dimensions, follow_facts
 from martwright.streaming.monitors import pass_lines_once, track_daily_revenue, watch_new_members
-from tests.builders import batches, day, line, record
+from tests.builders import batches, day, line, logged, record, write_tables
 from tests.comparison import rows_of
 
 
@@ -129,6 +129,29 @@ def test_a_correction_moves_revenue_even_if_it_arrives_first(spark, stocked, inb
     assert set(rows_of(totals)) == {(date(2026, 2, 1), 1, 7.0), (date(2026, 3, 1), 1, 0.1)}
 
 
+def test_a_trigger_sums_only_the_days_that_it_touches(spark, stocked, inbox):
+    year = [line(row_id=f"M{month}", order_date=f"{month}/1/2025") for month in range(1, 13)]
+    for night, sent in {2: year, 3: [year[0] | {"order_date": "2/1/2025", "sales": "1"}]}.items():
+        inbox.deliver(batches(spark, {night: sent}))
+        track_daily_revenue(stocked, inbox.lines()).awaitTermination()
+    assert logged(stocked, DAILY_REVENUE) == {(None, "summed"): 12 + 1}
+    assert min(stocked.read(DAILY_REVENUE).collect()) == (date(2025, 2, 1), 2, 101.0)
+
+
+def test_another_call_lands_only_new_files_and_reports_bare_headers(spark, tmp_path, target):
+    archive = []
+    for name, texts in {"first": ["header", record()], "bare": ["header"]}.items():
+        file = {"drop_date": day(2), "file_name": name}
+        archive += [file | {"record_no": n, "record_text": text} for n, text in enumerate(texts, 1)]
+        source = write_tables(tmp_path / "source", csv_records=archive)
+        assert stream_extract_files(spark, source, target).count() == 1
+    arrived = Warehouse(spark, target).read(ARRIVED_FILES)
+    assert rows_of(arrived.select("file_name", "is_landed", "data_records")) == {
+        ("first", True, 1): 1,
+        ("bare", True, 0): 1,
+    }
+
+
 def test_each_file_lands_once_and_a_broken_one_not_at_all(stocked, tmp_path):
     def start(warehouse):
         return land_arriving_files(warehouse, str(tmp_path))

@@ -9,9 +9,7 @@ from martwright.model import CALENDAR_TABLE, FACTS, LANDING, SEGMENT
 from martwright.operators.calendar import Calendar
 from martwright.plans.dimensions import load_dimensions
 from martwright.plans.install import create_warehouse
-from martwright.sources import warehouse as warehouse_module
 from martwright.sources.folders import work_folder
-from martwright.sources.small_inputs import spread
 from martwright.sources.warehouse import Warehouse
 from tests.builders import batches, line
 from tests.comparison import rows_of
@@ -51,18 +49,30 @@ def test_a_missing_table_is_an_error_and_not_an_empty_table(warehouse):
         warehouse.read(LANDING)
 
 
-def test_only_files_with_a_changed_key_are_handed_out(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "FEW_FILES", 1)
-    warehouse = Warehouse(spark, str(tmp_path / "100% odd name"))
-    warehouse.replace("fill", "numbers", spark.range(0, 40, numPartitions=4))
-    kept, affected = warehouse.split("numbers", spark.range(15, 22))
-    assert sorted(row.id for row in affected.collect()) == list(range(10, 30))
-    assert sorted(row.id for row in spark.read.parquet(*kept).collect()) == [
-        *range(10),
-        *range(30, 40),
-    ]
-    kept, affected = warehouse.split("numbers", spark.range(50, 51))
-    assert (len(kept), affected.count(), affected.columns) == (4, 0, ["id"])
+def test_a_branch_follows_its_source_or_says_that_they_disagree(spark, warehouse, target):
+    warehouse.branch(target)
+    warehouse.replace("later", "numbers", spark.range(3))
+    warehouse.branch(target).append("more", "numbers", spark.range(2))
+    assert warehouse.branch(target).read("numbers").count() == 5
+    warehouse.replace("again", "numbers", spark.range(1))
+    with pytest.raises(ValueError, match="both changed numbers"):
+        warehouse.branch(target)
+    with pytest.raises(ValueError, match="did not start from"):
+        warehouse.branch().branch(target)
+
+
+def test_only_folders_with_a_sought_key_are_named(spark, tmp_path):
+    root = tmp_path / "100% odd [name]"
+    inherited = spark.range(10).selectExpr("id", "int(id % 2) AS part")
+    inherited.write.parquet(str(root / "numbers.parquet"), partitionBy="part")
+    warehouse = Warehouse(spark, str(root))
+    for start in (10, 20):
+        warehouse.append("fill", "numbers", inherited.selectExpr(f"id + {start} AS id", "part"))
+    first, second, third = warehouse.paths("numbers")
+    assert warehouse.folders_with("numbers", spark.range(5, 12), "id") == [first, second]
+    assert warehouse.folders_with("numbers", spark.range(19, 21), "id", where="part = 0") == [third]
+    assert warehouse.folders_with("numbers", spark.range(50, 51), "id") == []
+    assert warehouse.read_paths("numbers", []).columns == ["id", "part"]
 
 
 def test_creating_again_extends_the_calendar_and_keeps_the_rows(spark, warehouse):
@@ -91,11 +101,3 @@ def test_work_folders_lie_in_the_shared_folder_and_a_cluster_must_name_one():
     assert work_folder(shared, "links").startswith("hdfs:///shared/martwright/links-")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         work_folder(session("yarn", {}), "links")
-
-
-def test_only_inputs_worth_it_are_spread(spark, data_dir):
-    tiny, small = (Warehouse(spark, str(data_dir / size)) for size in ("sf0.001", "sf0.1"))
-    lines = tiny.read(LANDING)
-    assert spread(lines) is lines
-    lines = small.read(LANDING).select("row_id", "sales")
-    assert rows_of(spread(lines)) == rows_of(lines)
