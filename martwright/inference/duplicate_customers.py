@@ -1,10 +1,10 @@
 """Find different customer ids that probably are one customer.
 
-Two names are alike if, apart from case, accents, punctuation, legal form and word order, they are
-equal or one slip of the keyboard apart. Such names share a *signature*: the name itself or the
-name less one letter. Customers meet by grouping on signature and delivery city, and each is linked
-only to the first of its group, so nothing is compared in pairs and a common name costs no more
-than its rows.
+Names are compared without case, accents, punctuation, legal form and word order. Those that are
+then equal or one slip of the keyboard apart share a *signature*: the name itself or the name less
+one letter. Customers meet by grouping on signature and delivery city, and each is a candidate only
+for the first of its group, so a common name costs no more than its rows. Edit distance then
+decides.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,55 +20,68 @@ from martwright.sources.warehouse import Warehouse
 # Words that state a company's legal form and say nothing about who it is.
 LEGAL_FORMS = ("co", "corp", "gmbh", "inc", "limited", "llc", "ltd", "plc")
 
-# In a shorter name, one letter is more likely to mean someone else than a slip.
-MIN_LENGTH_FOR_SLIPS = 8
+# The share of the longer name that must need no edit. So a slip weighs more in a short name.
+MIN_SIMILARITY = 0.85
 
+_SPELLINGS = ("written_name", "sorted_name")
 
-def find_duplicates(customers: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Link customers with the same name, or with names alike and a delivery city in common.
 
-    ``customers`` has one row (customer_key, customer_id, customer_name) per id and ``deliveries``
-    has (customer_id, postal_code). A link points to the smaller key. ``shared_cities`` counts the
-    cities through which it was found. ``confidence`` is 'high' for the same name and a shared
-    city, 'medium' for a name alike and a shared city, and 'low' for what may be a namesake.
+def find_duplicates(
+    customers: DataFrame,
+    deliveries: DataFrame,
+    min_similarity: float = MIN_SIMILARITY,
+    namesakes: bool = False,
+) -> DataFrame:
+    """Link customers that have ever had similar names and have a delivery city in common.
+
+    ``customers`` has any number of (customer_key, customer_id, customer_name) per id, and
+    ``deliveries`` has (customer_id, postal_code). A link points to the id with the smaller first
+    key, and shows the two most similar names that were found, their ``similarity`` and all
+    ``shared_cities``. ``confidence`` is 'high' for the same name and 'medium' for a similar one.
+    ``namesakes`` adds, as 'low', those with the same name and no city in common.
     """
-    profiles = materialize(_with_folded_names(customers), "customer-profiles")
-    delivered = lookup(deliveries.dropna().distinct(), profiles, "customer_id", how="inner")
-    places = materialize(
-        delivered.unionByName(profiles, allowMissingColumns=True), "customer-places"
+    named = customers.dropna(subset=["customer_id", "customer_name"])
+    first_keys = named.groupBy("customer_id").agg(F.expr("min(customer_key) AS first_key"))
+    names = _with_folded_names(named.select("customer_id", "customer_name").distinct())
+    profiles = materialize(lookup(names, first_keys, "customer_id"), "customer-profiles")
+    cities = materialize(deliveries.dropna().distinct(), "customer-cities")
+    places = lookup(cities, profiles, "customer_id", how="inner")
+    if namesakes:
+        places = places.unionByName(profiles, allowMissingColumns=True)
+
+    similarity = ", ".join(
+        f"1 - levenshtein({one}, {other}) / greatest(len({one}), len({other}))"
+        for one, other in ((f"node.{name}", f"anchor.{name}") for name in _SPELLINGS)
     )
-    links = (
-        link_to_smallest(_clues(places), "customer_key", "clue")
-        .groupBy("node", "anchor")
-        .agg(
-            F.expr("bool_or(is_whole_name) AS same_name"),
-            F.expr("count(DISTINCT postal_code) AS shared_cities"),
-        )
+    best = "max(struct(similarity, node.customer_name, anchor.customer_name AS matched_name))"
+    pairs = materialize(
+        link_to_smallest(_clues(materialize(places, "customer-places")), "profile", "clue")
+        .selectExpr("node", "anchor", f"greatest({similarity}) AS similarity")
+        .where(f"node.first_key != anchor.first_key AND similarity >= {min_similarity}D")
+        .groupBy("node.customer_id", F.expr("anchor.customer_id AS matched_id"))
+        .agg(F.expr(f"{best} AS best")),
+        "similar-customers",
     )
-    names = profiles.select("customer_key", "customer_id", "customer_name")
-    links = lookup(links, names.withColumnRenamed("customer_key", "node"), "node")
-    return lookup(links, names.toDF("anchor", "matched_id", "matched_name"), "anchor").selectExpr(
-        "customer_id", "customer_name", "matched_id", "matched_name",
-        "same_name", "shared_cities",
-        "IF(shared_cities = 0, 'low', IF(same_name, 'high', 'medium')) AS confidence",
+    own_cities = lookup(pairs.drop("best"), cities, "customer_id", how="inner")
+    matched_cities = cities.withColumnRenamed("customer_id", "matched_id")
+    shared = lookup(own_cities, matched_cities, "matched_id", "postal_code", how="left_semi")
+    ids = ["customer_id", "matched_id"]
+    return pairs.join(shared.groupBy(*ids).count(), ids, "left").selectExpr(
+        "customer_id", "best.customer_name", "matched_id", "best.matched_name", "best.similarity",
+        "coalesce(count, 0) AS shared_cities",
+        "IF(count IS NULL, 'low', IF(best.similarity = 1, 'high', 'medium')) AS confidence",
     )
 
 
-def match_duplicate_customers(spark: SparkSession, source: str) -> DataFrame:
-    """Suggest merges among the stored customers, by their latest names and all their facts."""
+def match_duplicate_customers(
+    spark: SparkSession, source: str, namesakes: bool = False
+) -> DataFrame:
+    """Suggest merges among the stored customers, by all their names and all their facts."""
     warehouse = Warehouse(spark, source)
-    customers = (
-        warehouse.dimension(CUSTOMER)
-        .dropna(subset=list(CUSTOMER.attributes))
-        .groupBy("customer_id")
-        .agg(
-            F.expr("min(customer_key) AS customer_key"),
-            F.expr("max_by(customer_name, struct(is_current, customer_key)) AS customer_name"),
-        )
-    )
     routes = warehouse.read(FACTS).select(CUSTOMER.key, CITY.key).distinct()
-    deliveries = follow_keys(routes, warehouse.dimension, [CUSTOMER, CITY])
-    return find_duplicates(customers, deliveries.select("customer_id", "postal_code"))
+    described = follow_keys(routes, warehouse.dimension, [CUSTOMER, CITY])
+    deliveries = described.select("customer_id", "postal_code")
+    return find_duplicates(warehouse.dimension(CUSTOMER), deliveries, namesakes=namesakes)
 
 
 def _with_folded_names(customers: DataFrame) -> DataFrame:
@@ -85,14 +98,13 @@ def _with_folded_names(customers: DataFrame) -> DataFrame:
 
 
 def _clues(places: DataFrame) -> DataFrame:
-    """What two customers must share to be linked: a whole name, or a signature and a city."""
+    """What two customers must share to be compared: a whole name, or a signature and a city."""
     named = places.where("sorted_name != ''")
     whole_names = named.selectExpr("*", "true AS is_whole_name", "sorted_name AS signature")
-    slips = f"IF(length(name) < {MIN_LENGTH_FOR_SLIPS}, 0, length(name))"
     signatures = (
         named.where("postal_code IS NOT NULL")
         .selectExpr("*", "explode(array_distinct(array(written_name, sorted_name))) AS name")
-        .selectExpr("*", f"explode(sequence(0, {slips})) AS slip")
+        .selectExpr("*", "explode(sequence(0, length(name))) AS slip")
         .selectExpr(
             *places.columns,
             "false AS is_whole_name",
@@ -100,6 +112,6 @@ def _clues(places: DataFrame) -> DataFrame:
         )
     )
     return whole_names.unionByName(signatures).selectExpr(
-        "customer_key", "postal_code", "is_whole_name",
+        f"struct(first_key, customer_id, customer_name, {', '.join(_SPELLINGS)}) AS profile",
         "xxhash64(is_whole_name, signature, postal_code) AS clue",
     )

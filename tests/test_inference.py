@@ -10,10 +10,11 @@ from martwright.inference.subcategories import (
     predict_labels,
     predict_product_subcategory,
 )
-from martwright.model import FACTS
+from martwright.model import CUSTOMER, FACTS
 from martwright.sources.warehouse import Warehouse
 from tests.builders import frame
 from tests.comparison import query, rows_of
+from tests.shop import NOW, VERSIONS, fact, stored_rows, write_shop
 
 UNSEEN_PRODUCTS = """
     SELECT id, name, min(stated) FROM (
@@ -96,6 +97,9 @@ def test_planted_duplicates_are_found_and_lookalikes_are_not(spark):
         ("firm with legal form", "Harbour Tools, Ltd.", ["05", "05"]),
         ("short name", "Al Wu", ["07"]),
         ("other short name", "Al Xu", ["07"]),
+        ("married", "Eva Lindqvist", ["06"]),
+        ("married", "Eva Okafor", ["04"]),
+        ("former name", "Eva Lindqvist", ["04", "06"]),
         ("no letters", "???", ["08"]),
         ("no letters either", "", ["08"]),
     ]
@@ -109,27 +113,40 @@ def test_planted_duplicates_are_found_and_lookalikes_are_not(spark):
         [(customer_id, code) for customer_id, _, codes in people for code in codes],
         "customer_id string, postal_code string",
     )
-    matches = find_duplicates(customers, deliveries)
+    matches = find_duplicates(customers, deliveries, namesakes=True)
     assert rows_of(matches.select("customer_id", "matched_id", "shared_cities", "confidence")) == {
         ("restyled", "original", 2, "high"): 1,
         ("letter swapped", "original", 1, "medium"): 1,
         ("letter missing", "original", 1, "medium"): 1,
         ("namesake", "original", 0, "low"): 1,
         ("firm with legal form", "firm", 1, "high"): 1,
+        ("former name", "married", 2, "high"): 1,
     }
 
 
-def test_stored_customers_with_the_same_latest_name_are_all_linked(spark, awkward, empty):
+def test_a_planted_duplicate_is_found_through_its_facts_and_scored(spark, tmp_path):
+    twins = [(71, "C-7", "Ada Volle", 10, *NOW), (72, "C-8", "Ada Vole", 10, *NOW)]
+    tables = write_shop(
+        tmp_path,
+        dim_customer=stored_rows(CUSTOMER, [*VERSIONS[CUSTOMER], *twins]),
+        fact_sales=[fact(), fact(customer_key=71), fact(customer_key=72, city_key=41)],
+    )
+    assert match_duplicate_customers(spark, tables).collect() == [
+        ("C-7", "Ada Volle", "C-1", "Ada Vole", 0.875, 1, "medium")
+    ]
+
+
+def test_stored_customers_that_ever_had_the_same_name_are_all_linked(spark, awkward, empty):
     namesakes = """
         SELECT customer_id FROM (
             SELECT customer_id, min(customer_key) AS first_key,
-                first(customer_name ORDER BY is_current DESC, customer_key DESC) AS name
+                unnest(list(customer_name)) AS name
             FROM dim_customer WHERE customer_id IS NOT NULL AND customer_name IS NOT NULL
             GROUP BY customer_id)
         WHERE regexp_matches(name, '[a-z]')
         QUALIFY first_key > min(first_key) OVER (PARTITION BY name)"""
-    matches = match_duplicate_customers(spark, awkward).collect()
-    linked = {(row.customer_id,) for row in matches if row.same_name}
+    matches = match_duplicate_customers(spark, awkward, namesakes=True).collect()
+    linked = {(row.customer_id,) for row in matches if row.similarity == 1}
     assert set(query(awkward, namesakes)) <= linked
     assert all(row.customer_id != row.matched_id for row in matches)
     assert match_duplicate_customers(spark, empty).collect() == []
