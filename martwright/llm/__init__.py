@@ -2,10 +2,3 @@
 
 Nothing else in the library imports this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with its job, so executors need no installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -22,10 +22,10 @@ def text_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
     return chunks(pc.binary_length(texts).to_numpy(), limit)
 
 
-def rebatch(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+def rebatch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches, which Spark sizes by rows, by the bytes in their ``text`` column."""
     for batch in batches:
-        for rows in text_slices(batch["text"], limit):
+        for rows in text_slices(batch["text"]):
             yield batch[rows]
 
 

@@ -6,8 +6,8 @@ length, where merging the whole piece takes quadratic time.
 
 A join only has to look near the seam. Tokens are the encoding of their bytes exactly if every two
 neighbours are the encoding of theirs, because a merge across a bound would also happen between the
-two tokens at that bound alone. So the join re-encodes a window around the seam, and doubles it until
-the token outside each end is stable beside the new token inside.
+two tokens at that bound alone. So the join re-encodes a window around the seam, and doubles it
+until the token outside each end is stable beside the new token inside.
 
 Odd input: a null text is empty and has no ids. Every row is encoded whole and on its own, whatever
 its id and however often it occurs. Other columns are ignored, and an empty table gives no rows.
@@ -76,7 +76,8 @@ class BytePairCodec:
         if data in self._known:
             return self._known[data]
         middle = len(data) // 2
-        return self._remember(data, self.join(self.reduce(data[:middle]), self.reduce(data[middle:])))
+        halves = self.reduce(data[:middle]), self.reduce(data[middle:])
+        return self._remember(data, self.join(*halves))
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The product of two encodings."""
@@ -133,7 +134,8 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": shared.value.encode(batch["text"])})
+            ids = shared.value.encode(batch["text"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
     return texts_of(docs).mapInArrow(encode, "doc_id bigint, ids array<int>")
 
@@ -144,7 +146,9 @@ def decode_ids(spark: SparkSession, ids: Column | str, codec: BytePairCodec) ->
 
     @F.arrow_udf("binary")
     def decode(arrays: pa.Array) -> pa.Array:
-        texts = (shared.value.decode(row.values.to_numpy()) if row.is_valid else None for row in arrays)
+        texts = (
+            shared.value.decode(row.values.to_numpy()) if row.is_valid else None for row in arrays
+        )
         return pa.array(texts, pa.binary())
 
     return decode(ids)

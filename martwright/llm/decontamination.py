@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from martwright.llm.documents import ROW_KEY, keyed_texts, same_row, settle, whole_text
 from martwright.operators.joins import lookup
 
-# Up to this many benchmark seeds, about 200 MB in memory, are broadcast. More are joined by shuffle.
+# Up to this many benchmark seeds, about 200 MB in memory, are broadcast. More are joined by
+# shuffle.
 BROADCAST_SEEDS = 2_000_000
 
 
 @dataclass(frozen=True)
 class SeedScheme:
-    """Masks of one length, in which a 1 is a word that is hashed, and the overlaps they must find."""
+    """Masks of one length, in which a 1 is a hashed word, and the overlaps they must find."""
 
     masks: tuple[str, ...] = ("11110011", "11010111")
     window: int = 13
@@ -94,12 +95,14 @@ def find_overlaps(
         .agg(F.expr(f"collect_list({around}) AS hits")),
         "seed-hits",
     )
-    suspects = docs.join(hits, same_row(docs, hits)).select(hits["*"], _words(whole_text(docs["text"])))
-    return _verify(suspects, scheme).distinct()
+    suspects = docs.join(hits, same_row(docs, hits))
+    return _verify(suspects.select(hits["*"], _words(whole_text(docs["text"]))), scheme).distinct()
 
 
-def mark_contaminated(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = SeedScheme()) -> DataFrame:
-    """Per row: ``doc_id``, ``contaminated``, the ``n_items`` it overlaps and the ``longest_overlap``."""
+def mark_contaminated(
+    docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = SeedScheme()
+) -> DataFrame:
+    """Per row: ``doc_id``, ``contaminated``, ``n_items`` overlapped and ``longest_overlap``."""
     found = _contaminated(docs, benchmark, scheme)
     rows = keyed_texts(docs).select(*ROW_KEY)
     return lookup(rows, found, *ROW_KEY, null_safe=True).selectExpr(
@@ -110,7 +113,9 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = SeedScheme()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = SeedScheme()
+) -> DataFrame:
     """The documents that overlap no item, with all their columns."""
     found = _contaminated(docs, benchmark, scheme)
     return docs.join(found, same_row(docs, found), "left_anti")
@@ -133,7 +138,8 @@ def _seeds(rows: DataFrame, scheme: SeedScheme, *keys: str) -> DataFrame:
         for number, offsets in enumerate(scheme.offsets)
     )
     last = F.size("words") - scheme.span
-    placed = rows.select(*keys, "words", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at"))
+    places = F.when(last >= 0, F.sequence(F.lit(0), last))
+    placed = rows.select(*keys, "words", F.explode(places).alias("at"))
     return placed.select(*keys, "at", F.explode(F.array(*hashes)).alias("seed"))
 
 

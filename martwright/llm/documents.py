@@ -68,10 +68,8 @@ def find_copies(texts: DataFrame) -> tuple[DataFrame, int]:
     Columns: ``ROW_KEY``, ``n_bytes`` and ``original_id``, the smallest id with that text. Only
     digests are shuffled.
     """
-    digests = settle(
-        texts.selectExpr(*ROW_KEY, "unhex(sha2(text, 256)) AS digest", "octet_length(text) AS n_bytes"),
-        "digests",
-    )
+    measures = ("unhex(sha2(text, 256)) AS digest", "octet_length(text) AS n_bytes")
+    digests = settle(texts.selectExpr(*ROW_KEY, *measures), "digests")
     originals = (
         digests.groupBy("digest")
         .agg(F.min("doc_id").alias("original_id"), F.max("doc_id").alias("last_id"))
@@ -79,4 +77,4 @@ def find_copies(texts: DataFrame) -> tuple[DataFrame, int]:
     )
     copies = lookup(digests, originals, "digest", how="inner", where="doc_id > original_id")
     corpus_bytes = digests.agg(F.sum("n_bytes")).first()[0] or 0
-    return settle(copies.select(*ROW_KEY, "n_bytes", "original_id").distinct(), "copies"), corpus_bytes
+    return settle(copies.drop("digest", "last_id").distinct(), "copies"), corpus_bytes

@@ -38,7 +38,8 @@ def vote_on_paths(pages: DataFrame, share: float = WINNING_SHARE) -> DataFrame:
         choices = (Page(html.as_py()).best() for html in htmls)
         return pa.array((best and best.path for best in choices), pa.string())
 
-    ballots = _located(pages).where("host IS NOT NULL").select("host", best_path("html").alias("path"))
+    voters = _located(pages).where("host IS NOT NULL")
+    ballots = voters.select("host", best_path("html").alias("path"))
     votes = settle(ballots.groupBy("host", "path").count(), "path-votes").where("path IS NOT NULL")
     turnout = votes.groupBy("host").agg(F.sum("count").alias("turnout"))
     return (
@@ -60,7 +61,9 @@ def extract_on_paths(pages: DataFrame, winners: DataFrame) -> DataFrame:
     return (
         lookup(_located(pages), winners, "host")
         .select("page_id", "url", article("html", "paths").alias("found"))
-        .selectExpr("page_id", "url", "found.text", "bigint(length(found.text)) AS n_chars", "found.path")
+        .selectExpr(
+            "page_id", "url", "found.text", "bigint(length(found.text)) AS n_chars", "found.path"
+        )
     )
 
 

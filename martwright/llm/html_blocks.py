@@ -194,7 +194,8 @@ def _mark_furniture(elements: list[Element]) -> None:
         if element.tag in _BONUS or element.parent in in_article:
             in_article.add(element)
         element.header |= element.parent.header
-        element.furniture |= element.parent.furniture or element.header and element not in in_article
+        element.furniture |= element.parent.furniture
+        element.furniture |= element.header and element not in in_article
 
 
 def _is_content(element: Element, text: str, linked: int) -> bool:
@@ -208,7 +209,8 @@ def _score(elements: list[Element], blocks: list[tuple[Element, str, int]]) -> l
     """Score containers by their unlinked text, and return those that hold any text."""
     titled, filled = set(), set()
     for element, text, linked in blocks:
-        element.container.score += max(len(text) - linked, 1) * (1 if element.tag in _PROSE else 0.5)
+        weight = 1 if element.tag in _PROSE else 0.5
+        element.container.score += weight * max(len(text) - linked, 1)
         (titled if element.tag == "h1" else filled).add(element.container)
     containers = [element for element in elements if element is element.container]
     for container in reversed(containers[1:]):

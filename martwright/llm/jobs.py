@@ -46,7 +46,8 @@ def predict_languages(spark: SparkSession, source: str) -> DataFrame:
 
 def flag_benchmark_overlaps(spark: SparkSession, source: str) -> DataFrame:
     """Whether each document holds a passage of a benchmark item."""
-    return mark_contaminated(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
+    docs = read_table(spark, source, "documents")
+    return mark_contaminated(docs, read_table(spark, source, "benchmark"))
 
 
 def export_token_records(
@@ -78,8 +79,9 @@ def score_document_quality(spark: SparkSession, source: str) -> DataFrame:
 
 
 def learn_quality(spark: SparkSession, source: str) -> QualityModel:
-    """Trust the documents labelled good. A fifth of the labels is held out, to measure accuracy on."""
-    trusted = read_table(spark, source, "labels").where((F.col("quality") == 1) & ~_in_fold(0, of=5))
+    """Trust the documents labelled good. A fifth of the labels is held out for testing."""
+    labels = read_table(spark, source, "labels")
+    trusted = labels.where((F.col("quality") == 1) & ~_in_fold(0, of=5))
     return fit_quality_model(read_table(spark, source, "documents"), trusted)
 
 
@@ -99,7 +101,9 @@ def render_dialogue_perspectives(spark: SparkSession, source: str) -> DataFrame:
     return rotate_perspectives(read_table(spark, source, "conversations"))
 
 
-def round_trip_byte_pairs(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
+def round_trip_byte_pairs(
+    spark: SparkSession, source: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Digests of every document's ids, and of the bytes that they decode to."""
     codec = multilingual_codec(tokenizer_dir)
     return encode_documents(read_table(spark, source, "documents"), codec).select(

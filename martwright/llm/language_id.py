@@ -7,8 +7,8 @@ the hits that its filter would give by chance are taken off.
 
 Odd input: a text that is null or has no letter is ``und`` with score 0, as is every text if no
 language was learned. Training ignores rows with a null text or language. Ties go to the language
-with more training text, then to the smaller name. Every row, repeated or not, is judged whole and on
-its text alone; other columns are ignored, and an empty table gives no rows.
+with more training text, then to the smaller name. Every row, repeated or not, is judged whole and
+on its text alone; other columns are ignored, and an empty table gives no rows.
 """
 
 from collections.abc import Iterator
@@ -121,7 +121,9 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches):
             languages, scores = shared.value.identify(batch["text"])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": languages, "score": scores})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "lang_pred": languages, "score": scores}
+            )
 
     return texts_of(docs).mapInArrow(identify, "doc_id bigint, lang_pred string, score double")
 
@@ -136,7 +138,9 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 coded = pa.array(hashes.view(np.int64)).dictionary_encode()
                 counts = np.bincount(coded.indices, np.repeat(uses, sizes)).astype(np.int64)
                 languages = pa.repeat(language, len(counts))
-                yield pa.record_batch({"lang": languages, "ngram": coded.dictionary, "count": counts})
+                yield pa.record_batch(
+                    {"lang": languages, "ngram": coded.dictionary, "count": counts}
+                )
 
 
 def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -150,7 +154,8 @@ def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     codes = np.where(letters, codes, ord(" ")).astype(np.uint64)
     owners = owners_of(pc.utf8_length(words).to_numpy() + 1)
     count = len(owners)
-    hashes, unbroken, lettered = np.zeros(count, np.uint64), np.ones(count, bool), np.zeros(count, bool)
+    hashes = np.zeros(count, np.uint64)
+    unbroken, lettered = np.ones(count, bool), np.zeros(count, bool)
     for last in range(_LONGEST_NGRAM):
         hashes = mix(hashes + codes[last : last + count])
         lettered |= letters[last : last + count]

@@ -1,7 +1,8 @@
 """Turn a dialogue of any number of speakers into one training example for each of them.
 
-In a speaker's example that speaker is the assistant, everyone else is a user with a name, and system
-turns stay as they are. The loss covers the assistant's words and its end marker, nothing else::
+In a speaker's example that speaker is the assistant, everyone else is a user with a name, and
+system turns stay as they are. The loss covers the assistant's words and its end marker, nothing
+else::
 
     <|im_start|>user name=ada
     Shall we?<|im_end|>
@@ -9,13 +10,13 @@ turns stay as they are. The loss covers the assistant's words and its end marker
     Yes.<|im_end|>
 
 A conversation is rendered in *segments* of ``segment_turns`` consecutive turn numbers, so that one
-of any length is spread over tasks and loses no turn. Everyone who speaks in a segment gets an example
-of it. All of it runs in Spark's own functions, and the text is shuffled once.
+of any length is spread over tasks and loses no turn. Everyone who speaks in a segment gets an
+example of it. All of it runs in Spark's own functions, and the text is shuffled once.
 
 Odd input: a null text is empty, and texts are never cut or altered. A turn without a role is a user
-without a name, and gives no example of its own. Rows without a ``conv_id`` form one conversation, and
-those without a turn number a segment of their own. Tied turns are ordered by role and text, and a
-repeated row is rendered once. A segment that ties swell to over twice its size is divided into
+without a name, and gives no example of its own. Rows without a ``conv_id`` form one conversation,
+and those without a turn number a segment of their own. Tied turns are ordered by role and text, and
+a repeated row is rendered once. A segment that ties swell to over twice its size is divided into
 *parts*. Other columns are ignored. Without a speaker, as in an empty table, there are no rows.
 """
 
@@ -52,7 +53,7 @@ def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) ->
             "part",
             "speaker",
             r"array_join(transform(turns, t -> concat(t.header, t.body, '\n')), '') AS text",
-            "transform(turns, t -> struct(t.turn AS turn, t.role AS role, t.name AS name, t.trained AS trained)) AS messages",
+            "arrays_zip(turns.turn, turns.role, turns.name, turns.trained) AS messages",
             "loss_spans",
             "aggregate(loss_spans, 0L, (n, span) -> n + span.end - span.start) AS n_loss_chars",
         )
@@ -101,5 +102,7 @@ def _loss_spans(turns: Column) -> Column:
         spans = F.when(turn["trained"], added).otherwise(state["spans"])
         return F.struct((end + 1).alias("at"), spans.alias("spans"))
 
-    nothing = F.expr("struct(0L AS at, CAST(array() AS array<struct<start: long, end: long>>) AS spans)")
+    nothing = F.expr(
+        "struct(0L AS at, CAST(array() AS array<struct<start: long, end: long>>) AS spans)"
+    )
     return F.aggregate(turns, nothing, advance, lambda state: state["spans"])

@@ -2,12 +2,13 @@
 
 Unlabelled text is a mixture in which a share ``prior`` is good. So the loss on bad text can be
 estimated as the loss on all text less ``prior`` times the loss on trusted text. Where that estimate
-falls below zero the model is overfitting, and training steps back (Kiryo et al., "Positive-Unlabeled
-Learning with Non-Negative Risk Estimator", 2017).
+falls below zero the model is overfitting, and training steps back (Kiryo et al.,
+"Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
 
-The prior is estimated over all documents. A first model learns to tell trusted from unlabelled text.
-Above a score that only good text reaches, unlabelled text is ``prior`` times as frequent as trusted
-text (best-bin estimation; Garg et al., "Mixture Proportion Estimation and PU Learning", 2021).
+The prior is estimated over all documents. A first model learns to tell trusted from unlabelled
+text. Above a score that only good text reaches, unlabelled text is ``prior`` times as frequent as
+trusted text (best-bin estimation; Garg et al., "Mixture Proportion Estimation and PU Learning",
+2021).
 
 Odd input: a null or blank text scores 0 and is not learned from. Without trusted text there is no
 evidence against anything, and all other texts score 1. Null and repeated trusted ids are harmless.
@@ -65,7 +66,8 @@ def fit_quality_model(
         raise ValueError("prior must lie between 0 and 1")
     schema = ", ".join(["doc_id bigint", *(f"{name} double" for name in FEATURES)])
     marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    measured = settle(lookup(texts_of(docs).mapInArrow(_measure, schema), marks, "doc_id"), "features")
+    features = texts_of(docs).mapInArrow(_measure, schema)
+    measured = settle(lookup(features, marks, "doc_id"), "features")
     good, mixed = _sample(measured.where("trusted"), fitted_rows), _sample(measured, fitted_rows)
     if not len(good):
         return QualityModel(np.inf, (0.0,) * len(FEATURES), 1.0)
@@ -100,7 +102,8 @@ def _estimate_prior(measured: DataFrame, fitted_rows: int) -> float:
         if not len(good):
             return F.lit(0.0)
         weights = _descend(lambda w: _loss(w, good, 1)[1] + _loss(w, mixed, -1)[1], len(good))
-        return sum(F.expr(term) * weight for term, weight in zip(("1", *FEATURES), weights.tolist()))
+        bias, *slopes = weights.tolist()
+        return bias + sum(F.col(name) * slope for name, slope in zip(FEATURES, slopes))
 
     # A model flatters the trusted rows that it has seen, so each half is scored by the other's.
     even = F.pmod(F.hash("doc_id"), 2) == 0
@@ -119,7 +122,9 @@ def _estimate_prior(measured: DataFrame, fitted_rows: int) -> float:
     return float(np.clip(mixed_share[best] / good_share[best], 0.01, 0.99))
 
 
-def _risk_gradient(weights: np.ndarray, good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
+def _risk_gradient(
+    weights: np.ndarray, good: np.ndarray, mixed: np.ndarray, prior: float
+) -> np.ndarray:
     """The gradient of the unbiased risk, or the way back if its part for bad text is negative."""
     mixed_loss, mixed_slope = _loss(weights, mixed, -1)
     good_loss, good_slope = _loss(weights, good, -1)

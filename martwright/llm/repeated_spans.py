@@ -84,7 +84,8 @@ def find_repeated_spans(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame
     send = partial(_send_fragments, length=length, shards=shards)
     partial_repeats = (
         texts.join(runs, list(ROW_KEY))
-        # What a batch settles depends on its rows, so a task that is run again needs the same order.
+        # What a batch settles depends on its rows, so a task that is run again needs the same
+        # order.
         .sortWithinPartitions(*ROW_KEY)
         .mapInArrow(send, PARCELS)
         .groupBy("shard")
@@ -94,7 +95,9 @@ def find_repeated_spans(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame
         )
         .groupBy(*ROW_KEY)
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-        .mapInArrow(_join_spans, "doc_id bigint, text_hash bigint, spans array<struct<start:int,end:int>>")
+        .mapInArrow(
+            _join_spans, "doc_id bigint, text_hash bigint, spans array<struct<start:int,end:int>>"
+        )
     )
     whole_repeats = copies.where(F.col("n_bytes") >= length).selectExpr(
         *ROW_KEY, "array(struct(0 AS start, n_bytes AS end)) AS spans"
@@ -149,8 +152,8 @@ def _send_fragments(
             suffixes = ranges(starts[crowds[some]], counts[crowds[some]])
             rows = np.searchsorted(offsets, suffixes, side="right") - 1
             repeated = _is_repeated(data, suffixes, batch["doc_id"].to_numpy()[rows], length)
-            _, begins, ends = _merge(rows[repeated], suffixes[repeated], suffixes[repeated] + length)
-            left = suffixes[~repeated]
+            matched, left = suffixes[repeated], suffixes[~repeated]
+            _, begins, ends = _merge(rows[repeated], matched, matched + length)
             parts.append(cut(begins, ends - begins, begins, settled=True))
             parts.append(cut(left, np.full(len(left), length), hash_prefixes(data, left, length)))
 
@@ -170,7 +173,10 @@ def _fragments(
 ) -> pa.Table:
     """Cut fragments out of a batch. One that a document holds many times is listed once."""
     rows = np.searchsorted(offsets, starts, side="right") - 1
-    held = pa.nulls(len(rows)) if settled else cut_bytes(data[ranges(starts, sizes)], offsets_of(sizes))
+    if settled:
+        held = pa.nulls(len(rows))
+    else:
+        held = cut_bytes(data[ranges(starts, sizes)], offsets_of(sizes))
     alike = {
         "row": rows,
         "route": routes.astype(np.int32),
@@ -218,7 +224,9 @@ def _match_shard(fragments: pa.Table, length: int) -> pa.Table:
     return pa.table(columns, names=[*ROW_KEY, "start", "end"])
 
 
-def _is_repeated(data: np.ndarray, starts: np.ndarray, doc_ids: np.ndarray, length: int) -> np.ndarray:
+def _is_repeated(
+    data: np.ndarray, starts: np.ndarray, doc_ids: np.ndarray, length: int
+) -> np.ndarray:
     return longest_previous_factors(sliding_window_view(data, length)[starts], doc_ids) >= length
 
 
@@ -238,7 +246,8 @@ def _join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, *bounds = _merge(owners_of(batch["spans"].value_lengths().to_numpy()), starts, ends)
         spans = pa.StructArray.from_arrays([b.astype(np.int32) for b in bounds], ["start", "end"])
         offsets = offsets_of(np.bincount(rows, minlength=len(batch))).astype(np.int32)
-        yield batch.select(list(ROW_KEY)).append_column("spans", pa.ListArray.from_arrays(offsets, spans))
+        joined = pa.ListArray.from_arrays(offsets, spans)
+        yield batch.select(list(ROW_KEY)).append_column("spans", joined)
 
 
 def _remainder(text: Column, spans: Column, whole_characters: bool) -> Column:

@@ -54,7 +54,9 @@ def _match_previous_smaller(positions: np.ndarray, common: np.ndarray) -> np.nda
     return match
 
 
-def anchor_runs(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+def anchor_runs(
+    texts: pa.Array, length: int
+) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
     """Divide the suffixes of at least ``length`` bytes into runs that have the same anchor.
 
     The anchor is the smallest hash among the pieces, about half that long, of a suffix's first

@@ -5,14 +5,14 @@ payload is the ``doc_id`` (8 bytes), whether that is null (1), the bytes per id
 vocabulary allows, else four) and the unsigned ids, all little-endian. ``framing`` adds lengths and
 checksums. The files in the order of their names hold the documents in ascending ``doc_id``.
 
-Each task writes its file under a hidden name and renames it, so a task that is run again replaces it
-with the same bytes. The index is committed last, and a folder without one is not a dataset. Tasks
-reach the folder through PyArrow, which knows shared local paths, HDFS, S3, GCS and Azure.
+Each task writes its file under a hidden name and renames it, so a task that is run again replaces
+it with the same bytes. The index is committed last, and a folder without one is not a dataset.
+Tasks reach the folder through PyArrow, which knows shared local paths, HDFS, S3, GCS and Azure.
 
 Odd input: a null text is empty, so its record holds only the end id. Null ids come first. Rows with
-one id each get a record, in an order fixed by their text. Texts of any length are written whole, and
-strings that look like special tokens are ordinary text. Other columns are ignored. An empty table
-gives an empty index and no files.
+one id each get a record, in an order fixed by their text. Texts of any length are written whole,
+and strings that look like special tokens are ordinary text. Other columns are ignored. An empty
+table gives an empty index and no files.
 """
 
 import json
@@ -39,7 +39,9 @@ from martwright.operators.joins import lookup
 from martwright.sources.folders import Folder, literal_paths
 
 _PREFIX = "<q?B"
+_PREFIX_BYTES = struct.calcsize(_PREFIX)
 _INDEX = "doc_id long, file string, offset long, length long, n_tokens long, start_in_file long"
+_RECORDS = "doc_id long, start long, n_tokens long, ids binary"
 
 
 class TextEncoder:
@@ -65,7 +67,9 @@ class TextEncoder:
         return [encoding.ids for encoding in encodings]
 
 
-def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str | Path, end_id: int) -> None:
+def write_token_records(
+    docs: DataFrame, folder: str, tokenizer_file: str | Path, end_id: int
+) -> None:
     """Encode every text, append ``end_id`` and write the dataset to a new or empty folder."""
     target = Folder(docs.sparkSession, folder)
     if target.names():
@@ -78,7 +82,8 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str | Path
         end_id=end_id,
         width=2 if max(encoder.largest_id, end_id) < 1 << 16 else 4,
     )
-    keyed_texts(docs).orderBy(*ROW_KEY).mapInArrow(write, _INDEX).write.parquet(f"{target.path}/index")
+    index = keyed_texts(docs).orderBy(*ROW_KEY).mapInArrow(write, _INDEX)
+    index.write.parquet(f"{target.path}/index")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,21 +99,24 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_token_records(spark: SparkSession, folder: str, shuffle_seed: int | None = None) -> DataFrame:
+def read_token_records(
+    spark: SparkSession, folder: str, shuffle_seed: int | None = None
+) -> DataFrame:
     """Read all records, checking their frames: in file order, or in the order that a seed gives.
 
     Columns: ``doc_id``, ``start``, ``n_tokens`` and ``ids``, as little-endian unsigned 32-bit
     integers. Only the index is shuffled. A damaged record fails the read.
     """
     records = Folder(spark, f"{folder}/records")
-    order = ["start"] if shuffle_seed is None else [F.xxhash64("start", F.lit(shuffle_seed)), "start"]
+    draw = F.xxhash64("start", F.lit(shuffle_seed))
+    order = ["start"] if shuffle_seed is None else [draw, "start"]
     index = read_index(spark, folder)
     # The index is tiny beside what it points to, so tasks are sized by the files instead.
     tasks = max(index.select("file").distinct().count(), 1)
     return (
         index.repartitionByRange(tasks, *order)
         .sortWithinPartitions(*order)
-        .mapInArrow(partial(_fetch, folder=records.path), "doc_id long, start long, n_tokens long, ids binary")
+        .mapInArrow(partial(_fetch, folder=records.path), _RECORDS)
     )
 
 
@@ -127,7 +135,8 @@ def _write_file(
         for batch in chain([first], batches):
             ids = encoder.value.encode(batch["text"])
             counts = ids.value_lengths().to_numpy().astype(np.int64)
-            sequences = np.split(ids.flatten().to_numpy().astype(f"<u{width}"), np.cumsum(counts[:-1]))
+            packed = ids.flatten().to_numpy().astype(f"<u{width}")
+            sequences = np.split(packed, np.cumsum(counts[:-1]))
             payloads = [
                 struct.pack(_PREFIX, doc_id or 0, doc_id is None, width) + sequence.tobytes() + end
                 for doc_id, sequence in zip(batch["doc_id"].to_pylist(), sequences)
@@ -161,7 +170,7 @@ def _fetch(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Record
                     raise OSError(f"damaged record in {folder}/{place}")
                 doc_id, is_null, width = struct.unpack_from(_PREFIX, payload)
                 doc_ids.append(None if is_null else doc_id)
-                sequences.append(np.frombuffer(payload, f"<u{width}", offset=struct.calcsize(_PREFIX)))
+                sequences.append(np.frombuffer(payload, f"<u{width}", offset=_PREFIX_BYTES))
             yield pa.record_batch(
                 {
                     "doc_id": pa.array(doc_ids, pa.int64()),

@@ -8,10 +8,10 @@ of the worst neighbour kept so far. At 1 the search is exact; more trades recall
 Queries meet the shards in blocks, so a task holds one shard and one block, and returns k rows per
 query. Scores are always the exact cosine of the original vectors in double precision.
 
-Odd input: a row takes no part if its id is null, or its vector is null, empty, zero or has a null or
-non-finite component. Vectors are only compared with those of equal length. An id counts once, with
-its smallest vector if it has several. Ties go to the smaller id. Other columns are ignored, and
-without queries or candidates there are no rows.
+Odd input: a row takes no part if its id is null, or its vector is null, empty, zero or has a null
+or non-finite component. Vectors are only compared with those of equal length. An id counts once,
+with its smallest vector if it has several. Ties go to the smaller id. Other columns are ignored,
+and without queries or candidates there are no rows.
 """
 
 from dataclasses import dataclass
@@ -27,6 +27,7 @@ SHARD_VECTORS = 8192
 BLOCK_QUERIES = 8192
 RELAXATION = 1.5
 
+_NODES = "vec_id long, vector array<double>, dims int, shard long, place long, radius double"
 _LEAF_VECTORS = 64
 _NO_ID = np.iinfo(np.int64).max
 
@@ -38,7 +39,8 @@ _SLACK = 1e-6
 class VantageForest:
     """The trees of ``shards`` shards, as one row per vector with its ``place`` and ``radius``.
 
-    A subtree is a range of places: the vantage point, then the half within its radius, then the rest.
+    A subtree is a range of places: the vantage point, then the half within its radius, then the
+    rest.
     """
 
     nodes: DataFrame
@@ -52,7 +54,7 @@ def build_forest(vectors: DataFrame, shard_vectors: int = SHARD_VECTORS) -> Vant
         _usable(vectors)
         .withColumn("shard", F.pmod(F.xxhash64("vec_id"), shards))
         .groupBy("dims", "shard")
-        .applyInArrow(_build_tree, "vec_id long, vector array<double>, dims int, shard long, place long, radius double")
+        .applyInArrow(_build_tree, _NODES)
     )
     return VantageForest(settle(nodes, "vantage-trees"), shards)
 
@@ -64,7 +66,7 @@ def search_forest(
     relaxation: float = RELAXATION,
     block_queries: int = BLOCK_QUERIES,
 ) -> DataFrame:
-    """Each query's ``k`` nearest: ``query_id``, ``rank`` from 1, ``vec_id`` and the cosine ``score``.
+    """Each query's ``k`` nearest: ``query_id``, ``rank`` from 1, ``vec_id`` and cosine ``score``.
 
     Queries are (``vec_id``, ``embedding``) too, and never find the vector with their own id.
     """
@@ -92,7 +94,7 @@ def search_forest(
 
 
 def measure_recall(found: DataFrame, truth: DataFrame) -> float:
-    """The share of the true (``query_id``, ``vec_id``) pairs that were found; 1 if there are none."""
+    """The share of the true (``query_id``, ``vec_id``) pairs that were found; 1 without any."""
     hits = found.select("query_id", "vec_id", F.lit(1.0).alias("hit"))
     judged = truth.select("query_id", "vec_id").join(hits, ["query_id", "vec_id"], "left")
     return judged.selectExpr("coalesce(avg(coalesce(hit, 0)), 1)").first()[0]
@@ -119,7 +121,9 @@ class _Vectors:
         self.values = np.ldexp(values, -exponents)
         self.norms = np.sqrt(np.einsum("pd,pd->p", self.values, self.values))
 
-    def cosines(self, rows: np.ndarray, others: "_Vectors", columns: np.ndarray | slice) -> np.ndarray:
+    def cosines(
+        self, rows: np.ndarray, others: "_Vectors", columns: np.ndarray | slice
+    ) -> np.ndarray:
         # Unlike a matrix product, this rounds equal vectors equally, so their ties stay ties.
         products = np.einsum("qd,pd->qp", self.values[rows], others.values[columns])
         return products / np.outer(self.norms[rows], others.norms[columns])
@@ -142,7 +146,8 @@ def _build_tree(rows: pa.Table) -> pa.Table:
         first, stop = subtrees.pop()
         if stop - first <= _LEAF_VECTORS:
             continue
-        # The vector farthest from the last vantage point lies at an edge, and sees widest from there.
+        # The vector farthest from the last vantage point lies at an edge, and sees widest from
+        # there.
         order[[first, stop - 1]] = order[[stop - 1, first]]
         rest = order[first + 1 : stop]
         distances = _distance(vectors.cosines(rest, vectors, order[first : first + 1])[:, 0])
@@ -169,7 +174,9 @@ class _Search:
         self._visit(0, len(self._radii), np.arange(len(self._ids)))
         found = np.isfinite(self._scores)
         askers = self._queries.ids[np.nonzero(found)[0]]
-        return pa.table({"query_id": askers, "vec_id": self._ids[found], "score": self._scores[found]})
+        return pa.table(
+            {"query_id": askers, "vec_id": self._ids[found], "score": self._scores[found]}
+        )
 
     def _visit(self, first: int, stop: int, askers: np.ndarray) -> None:
         if first == stop or not len(askers):
@@ -180,7 +187,8 @@ class _Search:
         beyond = _distance(self._offer(askers, slice(first, first + 1))[:, 0]) - self._radii[first]
 
         def may_cross() -> np.ndarray:
-            return self._relaxation * (np.abs(beyond) - _SLACK) <= _distance(self._scores[askers, -1])
+            worst_kept = _distance(self._scores[askers, -1])
+            return self._relaxation * (np.abs(beyond) - _SLACK) <= worst_kept
 
         inner, outer = _halves(first, stop)
         self._visit(*inner, askers[beyond < 0])
@@ -188,7 +196,7 @@ class _Search:
         self._visit(*inner, askers[(beyond >= 0) & may_cross()])
 
     def _offer(self, askers: np.ndarray, places: slice) -> np.ndarray:
-        """Let the points at some places compete for the queries' lists, and return their cosines."""
+        """Let some points compete for the queries' lists, and return their cosines."""
         cosines = self._queries.cosines(askers, self._points, places)
         ids = np.broadcast_to(self._points.ids[places], cosines.shape)
         scores = np.where(ids == self._queries.ids[askers, None], -np.inf, cosines)

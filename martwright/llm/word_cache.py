@@ -29,8 +29,8 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 class WordCache:
     """Encodes texts word by word, and forgets all words when they have grown too many.
 
-    No piece of the pattern runs from other text on into white space. So a text can be cut there, and
-    the ids of its words, each with the white space before it, are the ids of the text.
+    No piece of the pattern runs from other text on into white space. So a text can be cut there,
+    and the ids of its words, each with the white space before it, are the ids of the text.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], list[Sequence[int]]]):
@@ -42,7 +42,8 @@ class WordCache:
         cuts = _word_bounds(data, offsets)
         coded = cut_bytes(data, cuts).dictionary_encode()
         ids = self._look_up(coded.dictionary).take(coded.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
+        first_words = np.searchsorted(cuts, offsets)
+        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:

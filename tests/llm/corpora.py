@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 Document = tuple[int | None, str | None]
 
 ODD_TEXTS = (
-    None, "", " ", "\n\t\r\x0b\x0c", "x", "12345 !!!", "it's  they'll   I'M", "a\x00b", "Ünï Çödé İß",
-    "日本語のテキスト、空白なし", "😀😀 👩‍👩‍👧", "wide    　\nspace \u0085 \x1c end  ", "<|endoftext|>",
+    None, "", " ", "\n\t\r\x0b\x0c", "x", "12345 !!!", "it's  they'll   I'M", "a\x00b",
+    "Ünï Çödé İß", "日本語のテキスト、空白なし", "😀😀 👩\u200d👧", "<|endoftext|>",
+    "wide\xa0 \u2003 \u3000\nspace \x85 \x1c end  ",
 )
 
 # Names that the operators use for columns of their own, and names that need quoting.

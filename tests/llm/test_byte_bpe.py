@@ -20,7 +20,9 @@ SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 
 
 def library_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +51,7 @@ def test_joining_is_encoding_the_concatenation_in_any_vocabulary(tokens, left, r
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.text(" \n\t\r\x1c\x85\xa0    　'staé1.’—", max_size=25)))
+@given(st.lists(st.text(" \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000'staé1.’—", max_size=25)))
 def test_cutting_at_words_changes_no_id(codec, library, texts):
     cache = WordCache(lambda words: [codec.encode(word) for word in words])
     for _ in range(2):

@@ -59,7 +59,9 @@ def test_overlaps_are_those_of_all_alignments(spark, configure, broadcast_seeds)
     rows = [*enumerate(texts), *odd_documents()]
     tests = [*enumerate(map(" ".join, items)), (6, " ".join(items[6])), (20, None), (21, "")]
 
-    found = find_overlaps(documents(spark, rows), benchmark(spark, tests), SeedScheme(), broadcast_seeds)
+    found = find_overlaps(
+        documents(spark, rows), benchmark(spark, tests), SeedScheme(), broadcast_seeds
+    )
     expected = Counter(
         (doc_id, item_id, *overlap)
         for doc_id, text in rows
@@ -76,7 +78,9 @@ def test_odd_rows_get_a_verdict_and_clean_ones_keep_their_columns(spark):
     clean = [(1, "the same id with another text"), (3, filler), *odd_documents()]
     docs, items = documents(spark, leaks + clean), benchmark(spark, [(None, passage), (1, passage)])
     assert tuples(mark_contaminated(docs, items)) == Counter(
-        [(doc_id, True, 2, 20) for doc_id, _ in leaks] + [(doc_id, False, 0, 0) for doc_id, _ in clean]
+        [
+            (doc_id, True, 2, 20) for doc_id, _ in leaks
+        ] + [(doc_id, False, 0, 0) for doc_id, _ in clean]
     )
     kept = drop_contaminated(docs, items)
     assert kept.dtypes == docs.dtypes

@@ -83,7 +83,9 @@ def test_odd_pages_each_give_a_row(spark):
         (2, None, ""): "",
         (None, "not a url", "plain 😀 text"): "plain 😀 text",
         (3, "http://a.example/", "<nav>Only a menu</nav>"): "",
-        (4, "http://a.example/", "<article>" + "<div><b>deep" * 20_000): "\n".join(["deep"] * 20_000),
+        (
+            4, "http://a.example/", "<article>" + "<div><b>deep" * 20_000
+        ): "\n".join(["deep"] * 20_000),
     }
     extracted = extract_main_text(pages(spark, [*rows, *rows])).drop("path")
     assert tuples(extracted) == {(*row[:2], text, len(text)): 2 for row, text in rows.items()}

@@ -57,6 +57,8 @@ def test_without_training_text_nothing_is_determined(spark):
 def test_held_out_documents_get_their_language(spark, sample):
     truth = dict(stored(sample, "documents", "doc_id", "lang"))
     rows = predict_languages(spark, sample).collect()
-    assert Counter(row[:2] for row in rows) == {(i, crc32(str(i).encode()) % 4 == 2): 1 for i in truth}
+    assert Counter(row[:2] for row in rows) == {
+        (i, crc32(str(i).encode()) % 4 == 2): 1 for i in truth
+    }
     assert all(0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) >= 0.95

@@ -10,7 +10,9 @@ from tests.llm.corpora import stored, table
 
 
 def turns(spark, rows):
-    return table(spark, rows, conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string())
+    return table(
+        spark, rows, conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string()
+    )
 
 
 def trained_on(examples) -> Counter:

@@ -74,7 +74,11 @@ def test_exactly_the_bytes_of_earlier_documents_go(spark, length):
     texts = [f"{fresh(random.randrange(6))} {line} {fresh(3)}" for _ in range(5 * CROWD)]
     texts += [copied] * (2 * CROWD) + [long_text, f"{long_text[500:150_000]}|{long_text[:70]}"]
     texts += ["ab " * 30_000, "b " + "ab " * 40, "z" * 70_000, "z" * length, "z" * (length - 1)]
-    texts += [f"<{'0123456789' * 5:.{length}}>", f"[{'0123456789' * 5:.{length - 1}}]", fresh(30) * 3]
+    texts += [
+        f"<{'0123456789' * 5:.{length}}>",
+        f"[{'0123456789' * 5:.{length - 1}}]",
+        fresh(30) * 3,
+    ]
     rows = [*zip(random.sample(range(5000), len(texts)), texts), *odd_documents()]
     cut = cut_repeated_bytes(documents(spark, rows), length)
     assert tuples(cut) == Counter(cut_by_brute_force(rows, length))

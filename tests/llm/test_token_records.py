@@ -78,7 +78,9 @@ def test_odd_rows_are_written_in_order_and_read_back_in_any(spark, tmp_path, con
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     folder = tmp_path / "100% odd [name]"
     rows = [(7, " ".join(prose(Random(1), 20_000))), *odd_documents()]
-    write_token_records(documents(spark, rows), str(folder), vocabulary_file(RECORD_TOKENIZER), end_id)
+    write_token_records(
+        documents(spark, rows), str(folder), vocabulary_file(RECORD_TOKENIZER), end_id
+    )
 
     records = read_token_records(spark, str(folder)).collect()
     doc_ids, texts = zip(*rows)
