@@ -35,13 +35,17 @@ _STEPS = 400
 _STEP_SIZE = 0.3
 _SCORE_BINS = 1000
 
+# Too low a prior merely scales the scores of good text down, but too high a one lets bad text pass
+# as good. So this share of an estimate is used.
+_CAUTION = 0.95
+
 # The ridge penalty, for all trusted rows together: the more there are, the less it weighs.
 _RIDGE = 0.02
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic model over ``FEATURES``, and the share of good text that it was fitted for."""
+    """A logistic model over ``FEATURES``, and the share of good text in its corpus."""
 
     bias: float
     weights: tuple[float, ...]
@@ -71,9 +75,10 @@ def fit_quality_model(
     good, mixed = _sample(measured.where("trusted"), fitted_rows), _sample(measured, fitted_rows)
     if not len(good):
         return QualityModel(np.inf, (0.0,) * len(FEATURES), 1.0)
-    prior = prior or _estimate_prior(measured, fitted_rows)
+    estimate = prior or _estimate_prior(measured, fitted_rows)
+    prior = prior or _CAUTION * estimate
     bias, *weights = _descend(lambda w: _risk_gradient(w, good, mixed, prior), len(good)).tolist()
-    return QualityModel(bias, tuple(weights), prior)
+    return QualityModel(bias, tuple(weights), estimate)
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = KEEP_SCORE) -> DataFrame:

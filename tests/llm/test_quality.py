@@ -53,4 +53,4 @@ def test_held_out_labels_are_predicted(spark, data_dir):
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
     judged = [row for row in rows if row.held_out and row.doc_id in labels]
-    assert np.mean([row.predicted == labels[row.doc_id] for row in judged]) >= 0.94
+    assert np.mean([row.predicted == labels[row.doc_id] for row in judged]) >= 0.98
