@@ -37,7 +37,7 @@ _FURNITURE_WORDS = set(
     social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 # Classes with these words describe a layout or topic, as in "has-sidebar" or "tag-cookies".
-_DESCRIBING_WORDS = set("category has no tag with without".split())
+_DESCRIBING_WORDS = set("category has layout no tag with without".split())
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
@@ -181,15 +181,19 @@ def _describe(element: Element, attributes: dict[str, str]) -> None:
 
 
 def _mark_furniture(elements: list[Element]) -> None:
-    """Pass marks on to what elements hold, but clear those of wrappers around the whole content."""
-    around_main, around_title, in_article = set(), set(), set()
+    """Pass marks on to what elements hold, but clear those of wrappers around the article."""
+    around_content, around_title, in_article = set(), set(), set()
     for element in reversed(elements):
-        if element.tag == "main" or element in around_main:
-            element.furniture = element.header = False
-            around_main.add(element.parent)
-        if element.tag in ("article", "h1") or element in around_title:
+        if element.tag == "h1" or element in around_title:
             element.furniture &= element.tag != "form"
             around_title.add(element.parent)
+    is_titled = (element for element in elements if element in around_title)
+    around_content.add(next((element for element in is_titled if element.tag == "article"), None))
+    for element in reversed(elements):
+        if element.tag == "main" or element in around_content:
+            element.furniture &= element.tag in _FURNITURE and element.tag != "form"
+            element.header = False
+            around_content.add(element.parent)
     for element in elements[1:]:
         if element.tag in _BONUS or element.parent in in_article:
             in_article.add(element)

@@ -35,6 +35,7 @@ def text_of(html: str) -> str:
         f"<article>{STORY}<section id=comments><article>{CHATTER}</article></section></article>",
         f"<div class='page has-sidebar'><div>{STORY}</div><div class=sideBar>{CHATTER}</div></div>",
         f"<div class=nav-open><main>{STORY}<aside>{CHATTER}</aside></main></div>",
+        f"<div class=sidebar-left><article class=comments-open>{STORY}</article></div>",
         f"<form><div>{STORY}</div></form><form><label>Your name</label><input></form>",
         f"<article>{STORY}<div class=ad-slot>{CHATTER}</div><p class=notice>Closed</p></article>",
         f"<article>{STORY}<span class=ad><b>Buy</b></span><p hidden>x<ul><li><a>More</a></article>",
