@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from martwright.llm.arrays import flat_bytes, mix, run_starts
+from martwright.llm.arrays import flat_bytes, mix, owners_of, ranges, run_starts
 
 _WORD = 8
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
@@ -12,6 +12,9 @@ _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 # Positions hashed at a time, which is few enough to stay in the processor's cache.
 _STRIDE = 1 << 15
 
+# Periodic text keeps one anchor. Cutting its run makes the number of runs a measure of work.
+_LONGEST_RUN = 64
+
 
 def longest_previous_factors(suffixes: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """For each suffix, a row of bytes, its longest common prefix with one of smaller position.
@@ -76,6 +79,10 @@ def anchor_runs(
     rows = np.minimum(np.searchsorted(offsets, cuts[:-1], side="right"), len(texts)) - 1
     counts = np.minimum(cuts[1:], offsets[rows + 1] - length + 1) - cuts[:-1]
     rows, starts, counts = rows[counts > 0], cuts[:-1][counts > 0], counts[counts > 0]
+    parts = -(-counts // _LONGEST_RUN)
+    run, skipped = owners_of(parts), ranges(np.zeros_like(parts), parts) * _LONGEST_RUN
+    rows, starts = rows[run], starts[run] + skipped
+    counts = np.minimum(counts[run] - skipped, _LONGEST_RUN)
     keys = mix(anchors[np.searchsorted(changes, starts, side="right") - 1])
     places = {"start": (starts - offsets[rows]).astype(np.int32), "count": counts.astype(np.int32)}
     return rows, keys, places
