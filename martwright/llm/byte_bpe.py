@@ -1,8 +1,7 @@
 """Byte-level BPE encoding and decoding by tree reduction.
 
 Encodings form a monoid: the product of two is the encoding of their bytes put together. So a piece
-is encoded by encoding its halves and joining them, which takes near-linear time on pieces of any
-length, where merging the whole piece takes quadratic time.
+is encoded by encoding its halves and joining them, and halves that recur are encoded once.
 
 A join only has to look near the seam. Tokens are the encoding of their bytes exactly if every two
 neighbours are the encoding of theirs, because a merge across a bound would also happen between the
@@ -17,7 +16,7 @@ Strings that look like special tokens are ordinary text.
 from base64 import b64decode
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import pairwise
+from heapq import heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -33,9 +32,8 @@ from martwright.llm.word_cache import SPLIT_PATTERN, WordCache
 
 Tokens = tuple[int, ...]
 
-_NO_MERGE = 1 << 62
-_REMEMBERED_BYTES = 8
-_REMEMBERED_ENCODINGS = 400_000
+# Halves and windows recur, so the encodings of about this much text are kept.
+_REMEMBERED_BYTES = 3 << 20
 _TOKENS_PER_LEAF = 4096
 
 
@@ -47,6 +45,7 @@ class BytePairCodec:
             raise ValueError("a byte-level vocabulary must hold all 256 bytes")
         self._ranks = ranks
         self._known: dict[bytes, Tokens] = {}
+        self._known_bytes = 0
         # This pattern engine has the Unicode tables of tiktoken; the regex module's are newer.
         self._split = Split(Regex(SPLIT_PATTERN), "isolated")
 
@@ -106,24 +105,32 @@ class BytePairCodec:
         """Plain BPE, for a window: merge the leftmost pair of lowest rank until there is none."""
         if data in self._known:
             return self._known[data]
-        rank = self._ranks.get
-        parts = [data[place : place + 1] for place in range(len(data))]
-        pairs = [rank(first + second, _NO_MERGE) for first, second in pairwise(parts)]
-        while pairs and (lowest := min(pairs)) < _NO_MERGE:
-            place = pairs.index(lowest)
-            parts[place] += parts.pop(place + 1)
-            del pairs[place]
-            if place < len(pairs):
-                pairs[place] = rank(parts[place] + parts[place + 1], _NO_MERGE)
-            if place:
-                pairs[place - 1] = rank(parts[place - 1] + parts[place], _NO_MERGE)
-        return self._remember(data, tuple(map(rank, parts)))
+        size, pairs = len(data), []
+        # For the part that starts at each byte: its end, 0 once it is merged, and the part before.
+        ends, previous = list(range(1, size + 1)), list(range(-1, size))
+
+        def offer(start: int, end: int) -> None:
+            if (rank := self._ranks.get(data[start:end])) is not None:
+                heappush(pairs, (rank, start, end))
+
+        for start in range(size - 1):
+            offer(start, start + 2)
+        while pairs:
+            _, start, end = heappop(pairs)
+            if start < (middle := ends[start]) < end == ends[middle]:
+                ends[start], ends[middle], previous[end] = end, 0, start
+                if start:
+                    offer(previous[start], end)
+                if end < size:
+                    offer(start, ends[end])
+        tokens = [self._ranks[data[start:end]] for start, end in enumerate(ends) if end]
+        return self._remember(data, tuple(tokens))
 
     def _remember(self, data: bytes, tokens: Tokens) -> Tokens:
-        if len(data) <= _REMEMBERED_BYTES:
-            if len(self._known) >= _REMEMBERED_ENCODINGS:
-                self._known.clear()
-            self._known[data] = tokens
+        if self._known_bytes > _REMEMBERED_BYTES:
+            self._known, self._known_bytes = {}, 0
+        self._known[data] = tokens
+        self._known_bytes += len(data)
         return tokens
 
 

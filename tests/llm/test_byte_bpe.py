@@ -69,6 +69,13 @@ def test_every_character_is_split_off_as_the_library_does():
     assert [text for text in texts if probing.encode(text) != expected.encode_ordinary(text)] == []
 
 
+def test_a_run_in_which_every_seam_shifts_all_later_tokens_stays_fast(codec, library):
+    text = " " + "ha" * 300_000
+    ids = codec.encode(text)
+    assert ids[:500] == library.encode_ordinary(text[:10_000])[:500]
+    assert codec.decode(ids) == text.encode()
+
+
 def test_odd_and_long_texts_encode_like_the_library_and_decode_exactly(spark, codec, library):
     words = prose(Random(1), 30_000)
     long_texts = [" ".join(words), "".join(words[:4000]), "a" * 20_001, " " * 5000, "=" * 9999]
