@@ -1,5 +1,7 @@
 """Strict, same-day and late loads, and repairs, on the small shop. Bad values are made up."""
 
+import pytest
+
 from martwright.maintenance.archive import archive_of, archive_old_history
 from martwright.maintenance.constraints import enforce_fact_constraints
 from martwright.maintenance.parents import STRANDED_MEMBERS, reattach_stale_members
@@ -138,3 +140,18 @@ def test_reattaching_cascades_down_and_reports_the_rest(spark, tmp_path, target)
     stranded = Warehouse(spark, target).read(STRANDED_MEMBERS)
     assert in_order(stranded) == [("city", 42, "00303", 999, "missing_parent")]
     assert reattach_stale_members(spark, target, target).where("is_new").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        load_sales_fact_strict,
+        load_same_day_exports,
+        reload_rejected_lines,
+        enforce_fact_constraints,
+        archive_old_history,
+        reattach_stale_members,
+    ],
+)
+def test_empty_tables_give_no_rows(spark, empty, job):
+    assert job(spark, empty).collect() == []
