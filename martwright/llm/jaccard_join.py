@@ -20,7 +20,6 @@ are one node of the link graph. An empty table gives no rows. Texts of any lengt
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +38,7 @@ from martwright.operators.joins import lookup
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 
-# The shingles that a block holds. A document counts for some more, which bounds their number too.
+# The most shingles in a block. A document counts for some more, which bounds their number too.
 BLOCK_SHINGLES = 200_000
 _LOAD = "n_shingles + 100"
 
@@ -61,21 +60,25 @@ def group_near_duplicates(
     sets = measured.where("shingles IS NOT NULL").select(*ROW_KEY, "n_shingles", "shingles")
     sets = settle(sets.dropDuplicates(list(ROW_KEY)), "searched-sets")
     members = settle(_assign_cells(sets, percent), "cells")
-    cells = members.groupBy("cell").agg(F.expr(_blocks("true", block_shingles)).alias("blocks"))
+    load = members.agg(F.sum(F.expr(_LOAD))).first()[0] or 0
+    packs = max(count_shards(docs.sparkSession, 0), 2 * load // block_shingles)
+    # Blocks shrink, within reason, where full ones would leave partitions without work.
+    block = max(2 * load // packs, block_shingles // 8, 1)
+    cells = members.groupBy("cell").agg(F.expr(_blocks("true", block)).alias("blocks"))
     large_cells = settle(cells.where("blocks > 1"), "large-cells")
 
-    def search(packs: DataFrame) -> DataFrame:
+    def search(dealt: DataFrame) -> DataFrame:
         return (
-            packs.join(sets, list(ROW_KEY))
+            dealt.join(sets, list(ROW_KEY))
             .groupBy("pack")
             .applyInArrow(lambda pack: _search_pack(pack, percent), "node bigint, anchor bigint")
         )
 
-    links = connect(search(_first_packs(members, large_cells, block_shingles)))
+    links = connect(search(_first_packs(members, large_cells, packs)))
     if not large_cells.isEmpty():
         crowds = lookup(members, large_cells, "cell", how="left_semi")
         crowds = settle(_label(crowds, links, "doc_id", "label"), "crowds")
-        more = settle(search(_remaining_packs(crowds, block_shingles)), "links")
+        more = settle(search(_remaining_packs(crowds, block)), "links")
         if not more.isEmpty():
             links = connect(links.unionByName(more))
     node = "IF(n_shingles > 0, coalesce(original_id, doc_id), doc_id)"
@@ -167,25 +170,20 @@ def _assign_cells(sets: DataFrame, percent: int) -> DataFrame:
         .agg(F.count("*").alias("length"), F.min("doc_id").alias("cell"))
         .where("length > 1")
     )
-    document = Window.partitionBy(*ROW_KEY)
-    longest_first = document.orderBy(F.desc("length"), "cell")
-    required = f"{percent} * n_shingles"
+    longest_first = Window.partitionBy(*ROW_KEY).orderBy(F.desc("length"), "cell")
     return (
         lookup(postings, lists, "shingle", how="inner")
         .groupBy(*ROW_KEY, "n_shingles", "length", "cell")
         .agg(F.count("*").alias("lists"))
-        .withColumn("longer", F.sum("lists").over(longest_first) - F.col("lists"))
-        .withColumn("shared", F.sum("lists").over(document))
-        .where(f"100 * longer < {required} AND 100 * shared >= {required}")
+        .withColumn("lists_so_far", F.sum("lists").over(longest_first))
+        .where(f"100 * lists_so_far >= {percent} * n_shingles")
         .select(*ROW_KEY, "n_shingles", "cell")
         .distinct()
     )
 
 
-def _first_packs(members: DataFrame, large_cells: DataFrame, block_shingles: int) -> DataFrame:
+def _first_packs(members: DataFrame, large_cells: DataFrame, packs: int) -> DataFrame:
     """Deal whole cells, and two independent divisions of each large one, into packs."""
-    load = members.agg(F.sum(F.expr(_LOAD))).first()[0] or 0
-    packs = max(count_shards(members.sparkSession, 0), 2 * load // block_shingles)
     block = "pmod(xxhash64(deal, doc_id, text_hash), coalesce(blocks, 1))"
     return (
         lookup(members, large_cells, "cell")
