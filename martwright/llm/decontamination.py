@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from martwright.llm.documents import ROW_KEY, keyed_texts, same_row, settle, whole_text
 from martwright.operators.joins import lookup
+from martwright.operators.layouts import union_all
 
-# Up to this many benchmark seeds, about 200 MB in memory, are broadcast. More are joined by
-# shuffle.
-BROADCAST_SEEDS = 2_000_000
+# The most benchmark seeds that are broadcast at once, some 200 MB. A larger benchmark is looked for
+# in several scans of the documents.
+BROADCAST_SEEDS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ def find_overlaps(
     """One row for each alignment of a document and an item in which they overlap.
 
     Columns: ``ROW_KEY``, ``item_id``, where the overlap begins (``doc_word`` and ``item_word``,
-    from 0), its ``n_words`` and how many of them are ``n_replaced``.
+    from 0), its ``n_words``, and ``n_replaced``, the fewest words that differ in a window.
     """
     items = settle(
         benchmark.select("item_id", _words(whole_text()))
@@ -73,30 +74,34 @@ def find_overlaps(
         .withColumn("item", F.monotonically_increasing_id()),
         "benchmark-items",
     )
-    item_seeds = settle(_seeds(items, scheme, "item").withColumnRenamed("at", "item_at"), "seeds")
-    if item_seeds.count() <= broadcast_seeds:
-        item_seeds = F.broadcast(item_seeds)
-
-    doc_seeds = _seeds(keyed_texts(docs).select(*ROW_KEY, _words(F.col("text"))), scheme, *ROW_KEY)
-    alignments = (
-        lookup(doc_seeds, item_seeds, "seed", how="inner")
-        .groupBy(*ROW_KEY, "item", F.expr("at - item_at AS shift"))
-        .agg(
-            F.expr(f"min(item_at) - {scheme.window - scheme.span} AS first"),
-            F.expr(f"max(item_at) + {scheme.window} AS last"),
+    item_seeds = settle(_seeds(items, scheme).selectExpr("seed", "item", "at AS item_at"), "seeds")
+    scans = -(-item_seeds.count() // broadcast_seeds) or 1
+    portion = F.pmod(F.xxhash64("item", "item_at"), scans)
+
+    # A hit takes along the words of every window that holds its seed, so no text is shuffled.
+    lead = f"least(at, {scheme.window - scheme.span})"
+    doc_seeds = _seeds(keyed_texts(docs).select(*ROW_KEY, _words(F.col("text"))), scheme)
+    hits = union_all(
+        doc_seeds.join(F.broadcast(item_seeds.where(portion == scan)), "seed").selectExpr(
+            *ROW_KEY,
+            "item",
+            "at - item_at AS shift",
+            f"item_at - {lead} AS first",
+            f"slice(words, at - {lead} + 1, {lead} + {scheme.window}) AS around",
         )
-        .withColumn("first", F.expr("greatest(first, 0, -shift)"))
+        for scan in range(scans)
     )
-    around = f"""struct(item_id, shift, first, least(size(words), {scheme.window}) AS width,
-        slice(words, first + 1, last - first) AS expected)"""
-    hits = settle(
-        lookup(alignments, items, "item", how="inner")
-        .groupBy(*ROW_KEY)
-        .agg(F.expr(f"collect_list({around}) AS hits")),
-        "seed-hits",
+    return (
+        _verify(lookup(hits, items, "item", how="inner"), scheme)
+        .groupBy(*ROW_KEY, "item", "item_id", "shift")
+        .agg(
+            F.expr("min(start + shift) AS doc_word"),
+            F.expr("min(start) AS item_word"),
+            F.expr("max(start + width) - min(start) AS n_words"),
+            F.expr("min(replaced) AS n_replaced"),
+        )
+        .drop("item", "shift")
     )
-    suspects = docs.join(hits, same_row(docs, hits))
-    return _verify(suspects.select(hits["*"], _words(whole_text(docs["text"]))), scheme).distinct()
 
 
 def mark_contaminated(
@@ -131,38 +136,27 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0).alias("words")
 
 
-def _seeds(rows: DataFrame, scheme: SeedScheme, *keys: str) -> DataFrame:
-    """The ``seed`` of every mask ``at`` every word."""
+def _seeds(rows: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """Add the ``seed`` of every mask ``at`` every word."""
     hashes = (
         F.xxhash64(F.lit(number), *(F.expr(f"words[at + {offset}]") for offset in offsets))
         for number, offsets in enumerate(scheme.offsets)
     )
     last = F.size("words") - scheme.span
     places = F.when(last >= 0, F.sequence(F.lit(0), last))
-    placed = rows.select(*keys, "words", F.explode(places).alias("at"))
-    return placed.select(*keys, "at", F.explode(F.array(*hashes)).alias("seed"))
-
-
-def _verify(suspects: DataFrame, scheme: SeedScheme) -> DataFrame:
-    """Slide the window over the words around the hits, and keep alignments in which it fits."""
-    compared = """transform(hits, hit -> struct(
-        hit.item_id, hit.shift, hit.first, hit.width,
-        transform(slice(words, hit.first + hit.shift + 1, size(hit.expected)),
-                  (word, i) -> word != hit.expected[i]) AS differs))"""
-    replaced = "size(array_remove(slice(differs, {} + 1, {}), false))".format
-    tolerated = f"IF(width < {scheme.window}, 0, {scheme.substitutions})"
-    fits = f"i + width <= size(differs) AND {replaced('i', 'width')} <= {tolerated}"
+    placed = rows.select("*", F.explode(places).alias("at"))
+    return placed.select("*", F.explode(F.array(*hashes)).alias("seed"))
+
+
+def _verify(hits: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """The windows ``around`` hits that agree enough with the item's ``words`` from ``start``."""
+    differs = """zip_with(slice(around, start - first + 1, width), slice(words, start + 1, width),
+        (found, expected) -> found != expected)"""
+    earliest, latest = "greatest(first, 0)", "least(first + size(around), size(words)) - width"
+    starts = f"IF({earliest} <= {latest}, sequence({earliest}, {latest}), NULL)"
     return (
-        suspects.selectExpr(*ROW_KEY, f"inline({compared})")
-        .selectExpr("*", f"filter(sequence(0, size(differs)), i -> {fits}) AS fits")
-        .where("size(fits) > 0")
-        .selectExpr("*", "array_max(fits) - fits[0] + width AS n_words")
-        .selectExpr(
-            *ROW_KEY,
-            "item_id",
-            "first + shift + fits[0] AS doc_word",
-            "first + fits[0] AS item_word",
-            "n_words",
-            f"{replaced('fits[0]', 'n_words')} AS n_replaced",
-        )
+        hits.selectExpr("*", f"least(size(words), {scheme.window}) AS width")
+        .selectExpr("*", f"explode({starts}) AS start")
+        .selectExpr("*", f"size(array_remove({differs}, false)) AS replaced")
+        .where(f"replaced <= IF(width < {scheme.window}, 0, {scheme.substitutions})")
     )

@@ -33,9 +33,10 @@ def overlaps_by_brute_force(doc: list[str], item: list[str]) -> list[tuple[int,
         places = range(max(0, -shift), min(len(item), len(doc) - shift))
         differs = [item[at] != doc[at + shift] for at in places]
         starts = range(len(differs) - width + 1)
-        if fits := [at for at in starts if sum(differs[at : at + width]) <= tolerated]:
-            first, stretch = places[fits[0]], differs[fits[0] : fits[-1] + width]
-            found.append((first + shift, first, len(stretch), sum(stretch)))
+        replaced = {places[at]: sum(differs[at : at + width]) for at in starts}
+        if fits := [start for start, count in replaced.items() if count <= tolerated]:
+            length = fits[-1] + width - fits[0]
+            found.append((fits[0] + shift, fits[0], length, min(replaced.values())))
     return found
 
 
@@ -44,7 +45,7 @@ def test_masks_that_could_miss_an_overlap_are_refused():
         SeedScheme(("11111111",))
 
 
-@pytest.mark.parametrize("broadcast_seeds", [BROADCAST_SEEDS, 0])
+@pytest.mark.parametrize("broadcast_seeds", [BROADCAST_SEEDS, 100])
 def test_overlaps_are_those_of_all_alignments(spark, configure, broadcast_seeds):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     random = Random(1)
