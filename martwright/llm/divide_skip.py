@@ -25,13 +25,11 @@ class Postings(NamedTuple):
     weight: int
 
 
-def link_similar(
-    sets: Sequence[np.ndarray], groups: np.ndarray, percent: int
-) -> Iterator[tuple[int, int]]:
-    """Yield pairs of sets whose Jaccard similarity is at least ``percent``: enough to connect all.
+def merge_similar(sets: Sequence[np.ndarray], groups: np.ndarray, percent: int) -> np.ndarray:
+    """Merge the ``groups`` of sets whose Jaccard similarity is at least ``percent``.
 
-    The sets come in ascending size. ``groups`` labels those known to be connected already. A set
-    is never compared with its own group, so a crowd of near copies costs about one search each.
+    The sets come in ascending size, and merged groups take the smaller label. A set is never
+    compared with its own group, so a crowd of near copies costs about one comparison each.
     """
     sizes = np.array([len(elements) for elements in sets])
     lists_of = _invert(sets, sizes)
@@ -45,9 +43,10 @@ def link_similar(
             continue
         for found, overlap in divide_skip(lists, int(needed[wanted[0]]), wanted):
             if overlap >= needed[found]:
-                yield query, found
-                groups[groups == groups[query]] = groups[found]
+                smaller, greater = sorted(groups[[query, found]])
+                groups[groups == greater] = smaller
                 wanted[:] = np.flatnonzero(possible & (groups[:query] != groups[query])).tolist()
+    return groups
 
 
 def divide_skip(

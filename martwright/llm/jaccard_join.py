@@ -12,7 +12,8 @@ that it links to. That divides the search among tasks without losing a link:
    near copies in linear time. Then whatever is outside the cell's largest group is searched against
    all of its blocks. No pairs are listed and nothing is capped.
 
-Words are split at ASCII white space after A-Z are lower-cased. Shingles are compared by 64-bit hash.
+Words are split at ASCII white space after A-Z are lower-cased. Shingles are compared by 64-bit
+hash.
 
 Odd input: a text with fewer words than a shingle is one shingle. A null or blank text has none and
 links to nothing, and neither does a row without an id. Rows with one id are measured separately and
@@ -28,8 +29,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import mix, offsets_of, owners_of, ranges, rebatch, run_starts, split_words
-from martwright.llm.divide_skip import link_similar
+from martwright.llm.arrays import (
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    rebatch,
+    run_starts,
+    split_words,
+)
+from martwright.llm.divide_skip import merge_similar
 from martwright.llm.documents import ROW_KEY, find_copies, keyed_texts, same_row, settle, whole_text
 from martwright.llm.shared_keys import count_shards, find_shared
 from martwright.operators.components import connect
@@ -51,38 +60,16 @@ def group_near_duplicates(
 ) -> DataFrame:
     """Per row: ``ROW_KEY``, ``n_shingles`` and ``component_id``, the smallest id that links reach.
 
-    Two documents link if the Jaccard similarity of their sets of ``words``-word shingles is at least
-    ``percent``. ``block_shingles`` sizes the tasks and never changes the result.
+    Two documents link if the Jaccard similarity of their sets of ``words``-word shingles is at
+    least ``percent``. ``block_shingles`` sizes the tasks and never changes the result.
     """
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("words must be positive and percent between 1 and 100")
     measured = _measure(keyed_texts(docs), words, percent)
-    sets = measured.where("shingles IS NOT NULL").select(*ROW_KEY, "n_shingles", "shingles")
-    sets = settle(sets.dropDuplicates(list(ROW_KEY)), "searched-sets")
-    members = settle(_assign_cells(sets, percent), "cells")
-    load = members.agg(F.sum(F.expr(_LOAD))).first()[0] or 0
-    packs = max(count_shards(docs.sparkSession, 0), 2 * load // block_shingles)
-    # Blocks shrink, within reason, where full ones would leave partitions without work.
-    block = max(2 * load // packs, block_shingles // 8, 1)
-    cells = members.groupBy("cell").agg(F.expr(_blocks("true", block)).alias("blocks"))
-    large_cells = settle(cells.where("blocks > 1"), "large-cells")
-
-    def search(dealt: DataFrame) -> DataFrame:
-        return (
-            dealt.join(sets, list(ROW_KEY))
-            .groupBy("pack")
-            .applyInArrow(lambda pack: _search_pack(pack, percent), "node bigint, anchor bigint")
-        )
-
-    links = connect(search(_first_packs(members, large_cells, packs)))
-    if not large_cells.isEmpty():
-        crowds = lookup(members, large_cells, "cell", how="left_semi")
-        crowds = settle(_label(crowds, links, "doc_id", "label"), "crowds")
-        more = settle(search(_remaining_packs(crowds, block)), "links")
-        if not more.isEmpty():
-            links = connect(links.unionByName(more))
+    sets = measured.where("shingles IS NOT NULL").drop("original_id").dropDuplicates(list(ROW_KEY))
+    links = _link(settle(sets, "searched-sets"), percent, block_shingles)
     node = "IF(n_shingles > 0, coalesce(original_id, doc_id), doc_id)"
-    return _label(measured, links, node, "component_id").select(*ROW_KEY, "n_shingles", "component_id")
+    return _label(measured, links, node, "component_id").drop("original_id", "shingles")
 
 
 def drop_near_duplicates(
@@ -149,19 +136,47 @@ def _measure(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 hashes[searched[rows]].view(np.int64),
                 mask=pa.array(~searched),
             )
-            named = batch.select([*ROW_KEY, "original_id"])
-            yield named.append_column("n_shingles", pa.array(sizes)).append_column("shingles", shingles)
+            ids = {name: batch[name] for name in (*ROW_KEY, "original_id")}
+            yield pa.record_batch({**ids, "n_shingles": sizes, "shingles": shingles})
 
     copies, corpus_bytes = find_copies(texts)
     shared = find_shared(texts, fingerprint, count_shards(texts.sparkSession, corpus_bytes))
     known = shared.groupBy(*ROW_KEY).count().join(copies, list(ROW_KEY), "full")
     rows = texts.join(settle(known, "shared-shingles"), list(ROW_KEY), "left").selectExpr(
-        *ROW_KEY, "original_id", "text", "IF(original_id IS NULL, coalesce(count, 0), 0) AS n_shared"
+        *ROW_KEY, "original_id", "text",
+        "IF(original_id IS NULL, coalesce(count, 0), 0) AS n_shared",
     )
     schema = "doc_id long, text_hash long, original_id long, n_shingles long, shingles array<long>"
     return settle(rows.mapInArrow(measure, schema), "shingle-sets")
 
 
+def _link(sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+    """For each ``node`` that is not the smallest id of its group, that id as its ``anchor``."""
+    members = settle(_assign_cells(sets, percent), "cells")
+    load = members.agg(F.sum(F.expr(_LOAD))).first()[0] or 0
+    packs = max(count_shards(sets.sparkSession, 0), 2 * load // block_shingles)
+    # Blocks shrink, within reason, where full ones would leave partitions without work.
+    block = max(2 * load // packs, block_shingles // 8, 1)
+    cells = members.groupBy("cell").agg(F.expr(_blocks("true", block)).alias("blocks"))
+    large_cells = settle(cells.where("blocks > 1"), "large-cells")
+
+    def search(dealt: DataFrame) -> DataFrame:
+        return (
+            dealt.join(sets, list(ROW_KEY))
+            .groupBy("pack")
+            .applyInArrow(lambda pack: _search_pack(pack, percent), "node bigint, anchor bigint")
+        )
+
+    links = connect(search(_first_packs(members, large_cells, packs)))
+    if not large_cells.isEmpty():
+        crowds = lookup(members, large_cells, "cell", how="left_semi")
+        crowds = settle(_label(crowds, links, "doc_id", "label"), "crowds")
+        more = settle(search(_remaining_packs(crowds, block)), "links")
+        if not more.isEmpty():
+            links = connect(links.unionByName(more))
+    return links
+
+
 def _assign_cells(sets: DataFrame, percent: int) -> DataFrame:
     """The cells of each document: the first documents of the lists that it cannot set aside."""
     postings = sets.select(*ROW_KEY, "n_shingles", F.explode("shingles").alias("shingle"))
@@ -188,12 +203,14 @@ def _first_packs(members: DataFrame, large_cells: DataFrame, packs: int) -> Data
     return (
         lookup(members, large_cells, "cell")
         .selectExpr("*", "explode(IF(blocks IS NULL, array(0), array(0, 1))) AS deal")
-        .selectExpr(*ROW_KEY, "doc_id AS label", f"pmod(xxhash64(cell, deal, {block}), {packs}) AS pack")
+        .selectExpr(
+            *ROW_KEY, "doc_id AS label", f"pmod(xxhash64(cell, deal, {block}), {packs}) AS pack"
+        )
     )
 
 
 def _remaining_packs(crowds: DataFrame, block_shingles: int) -> DataFrame:
-    """Pair each block of the *strays* outside a cell's largest group with every block of the cell."""
+    """Pair each block of *strays*, outside a cell's largest group, with all the cell's blocks."""
     largest = (
         crowds.groupBy("cell", "label")
         .count()
@@ -210,7 +227,9 @@ def _remaining_packs(crowds: DataFrame, block_shingles: int) -> DataFrame:
         lookup(crowds, blocks.where("strays > 0"), "cell", how="inner")
         .selectExpr("*", f"IF(stray, pmod({dealt}, strays), strays + pmod({dealt}, others)) AS own")
         .selectExpr("*", "explode(sequence(0, strays + IF(stray, others, 0) - 1)) AS met")
-        .selectExpr(*ROW_KEY, "label", "xxhash64(cell, least(own, met), greatest(own, met)) AS pack")
+        .selectExpr(
+            *ROW_KEY, "label", "xxhash64(cell, least(own, met), greatest(own, met)) AS pack"
+        )
     )
 
 
@@ -227,10 +246,9 @@ def _label(rows: DataFrame, links: DataFrame, node: str, name: str) -> DataFrame
 
 
 def _search_pack(pack: pa.Table, percent: int) -> pa.Table:
-    """Links between the labels of a pack's documents, each from the greater to the smaller."""
+    """Link the labels of a pack's documents to the smallest that they are connected with."""
     pack = pack.sort_by([(name, "ascending") for name in ("n_shingles", *ROW_KEY)])
     pack = pack.take(run_starts(*(pack[name].to_numpy() for name in ROW_KEY)))
     labels = pack["label"].to_numpy()
-    pairs = list(link_similar(pack["shingles"].to_numpy(), labels, percent))
-    ends = labels[np.array(pairs, np.int64).reshape(-1, 2)]
-    return pa.table({"node": ends.max(axis=1), "anchor": ends.min(axis=1)})
+    merged = merge_similar(pack["shingles"].to_numpy(), labels, percent)
+    return pa.table({"node": labels, "anchor": merged}).filter(merged < labels)
