@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html import unescape
@@ -51,8 +51,11 @@ _SERIAL = re.compile(r"(?<=[-_])\d+|\d{3,}")
 _HASH = re.compile(r"\d[a-zA-Z]")
 _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
-# Text counts fully for its own container and by this share for each container further out.
-_INHERITED = 0.7
+# Text counts fully for its own container and by a share for each container further out, which is
+# greater for one that only wraps it.
+_INHERITED, _WRAPPED = 0.7, 0.99
+
+# Factors for containers that say what they are, and for the one that joins a title to other text.
 _BONUS = {"article": 3.0, "main": 1.5}
 _TITLE_BONUS = 1.6
 
@@ -71,6 +74,7 @@ class Element:
     container: Element | None = None
     path: str = ""
     score: float = 0.0
+    titled: bool = False
 
 
 class Page:
@@ -92,13 +96,12 @@ class Page:
         return min(self.containers, key=preference, default=None)
 
     def text(self, best: Element) -> str:
-        """The blocks in a container and in the other parts of the article on the same path."""
-        inside = {
-            part
-            for part in self.containers
-            if part.path == best.path
-            and (part.name and part.name == best.name or 4 * part.score >= best.score)
-        }
+        """The blocks in a container, and in its like if it is one part of an article."""
+        is_part = best.tag == "section" or best.name and not best.titled
+        alike = (
+            part for part in self.containers if (part.path, part.name) == (best.path, best.name)
+        )
+        inside = {part for part in alike if part is best or is_part and part.parent is best.parent}
         for element in self._elements:
             if element.parent in inside:
                 inside.add(element)
@@ -211,19 +214,21 @@ def _is_content(element: Element, text: str, linked: int) -> bool:
 
 def _score(elements: list[Element], blocks: list[tuple[Element, str, int]]) -> list[Element]:
     """Score containers by their unlinked text, and return those that hold any text."""
-    titled, filled = set(), set()
+    containers = [element for element in elements if element is element.container]
+    parts: Counter[Element] = Counter()
     for element, text, linked in blocks:
         weight = 1 if element.tag in _PROSE else 0.5
         element.container.score += weight * max(len(text) - linked, 1)
-        (titled if element.tag == "h1" else filled).add(element.container)
-    containers = [element for element in elements if element is element.container]
+        element.container.titled |= element.tag == "h1"
+        parts[element.container] += 1
+    for container in reversed(containers[1:]):
+        parts[container.parent.container] += parts[container] > 0
     for container in reversed(containers[1:]):
         outer = container.parent.container
-        outer.score += _INHERITED * container.score
+        outer.score += container.score * (_INHERITED if parts[outer] > 1 else _WRAPPED)
         container.score *= _BONUS.get(container.tag, 1)
-        if container in filled:
-            filled.add(outer)
-            container.score *= _TITLE_BONUS if container in titled else 1
-        elif container in titled:
-            titled.add(outer)
+        if container.titled and parts[container] > 1:
+            container.score *= _TITLE_BONUS
+        else:
+            outer.titled |= container.titled
     return [container for container in containers if container.score]

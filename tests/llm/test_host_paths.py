@@ -41,6 +41,8 @@ def text_of(html: str) -> str:
         f"<article>{STORY}<span class=ad><b>Buy</b></span><p hidden>x<ul><li><a>More</a></article>",
         f"<article>{STORY.replace('<h1>Title</h1>', '<header><h1>Title</h1>By me</header>')}",
         f"<div>{STORY.replace('</h1>', '</h1><div class=body>')}</div></div>",
+        f"<div><div>{STORY.replace('</h1>', '</h1></div><div><div>')}</div></div></div><p>Terms",
+        f"<div class=box>{STORY}</div><div class=box><p>A reader says something else.</p></div>",
         f"<title>T</title><script>'</p><p>x'</script><style>p{{}}</style><!-- <p>x -->{STORY}",
         f"<div role=navigation>{CHATTER}</div><div title='a > b'>{STORY}<button>Like</button><p",
         f"<TABLE><TR><TD><A>Home</A><BR><A>News</A><TD>{STORY}</TABLE>",
@@ -50,6 +52,11 @@ def test_furniture_goes_and_the_whole_story_stays(html):
     assert text_of(html) == STORY_TEXT
 
 
+def test_a_short_part_of_an_article_stays_with_its_long_one():
+    parts = f"<div class=part>{CHATTER}</div><div>Buy</div><div class=part><p>The end.</p></div>"
+    assert text_of(parts).endswith("story.\nThe end.")
+
+
 def test_blocks_are_decoded_trimmed_and_joined_in_order():
     html = """<article>Lead <p> a&amp;b &lt;p&gt;&#233;&#x1F600; \n\t 1 < 2 <b>bo<i>ld</b>!<p>
         <a href=x>A link</a><ul><li>one<li>two</ul><table><tr><td>c<td>d</table>end<br>line"""
