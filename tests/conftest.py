@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from martwright.session import get_session
 from martwright.sources.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
 from tests.builders import write_tables
-from tests.comparison import in_order
+from tests.comparison import assert_matches_sql, in_order
 from tests.shop import write_shop
 
 # The tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster one.
@@ -57,6 +58,25 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session", autouse=True)
+def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[tuple, Future]]:
+    """Start the selected comparisons with SQL at once: one small job leaves most cores idle.
+
+    They run beside the earlier tests, each in a session of its own that those cannot configure.
+    """
+
+    def compare(spark: SparkSession, folder: str, job: Callable, sql: str) -> None:
+        assert_matches_sql(job(spark.newSession(), folder), folder, sql)
+
+    given = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+    cases = [(case["tables"], case["job"], case["sql"]) for case in given if "sql" in case]
+    pool, fixture = ThreadPoolExecutor(4), request.getfixturevalue
+    yield {
+        case: pool.submit(compare, fixture("spark"), fixture(case[0]), *case[1:]) for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return create_warehouse(spark, str(tmp_path / "warehouse"))
