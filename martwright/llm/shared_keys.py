@@ -17,8 +17,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from martwright.llm.arrays import BATCH_BYTES, rebatch, run_starts
 from martwright.llm.documents import ROW_KEY
 
-# A key with this many occurrences is *crowded*. A batch sends fewer than this to the key's shard.
+# A key is *crowded* if it occurs this often in one batch, which then sends its shard only one entry,
+# or so often in all that its occurrences are too many to be worked on together.
 CROWD = 64
+_CROWD_IN_ALL = 1 << 14
 
 PARCELS = "shard int, parcel binary"
 
@@ -108,7 +110,7 @@ def _keep_shared(entries: pa.Table) -> pa.Table:
     firsts = run_starts(keys[order])
     sizes = np.diff(firsts, append=len(keys))
     texts = entries["text_hash"].to_numpy()[order]
-    crowded = (sizes >= CROWD) | np.logical_or.reduceat(entries["crowded"].to_numpy()[order], firsts)
+    crowded = (sizes >= _CROWD_IN_ALL) | np.logical_or.reduceat(entries["crowded"].to_numpy()[order], firsts)
     shared = crowded | np.logical_or.reduceat(texts != np.repeat(texts[firsts], sizes), firsts)
     kept = entries.take(order[np.repeat(shared, sizes)])
     verdicts = pa.array(np.repeat(crowded[shared], sizes[shared]))
