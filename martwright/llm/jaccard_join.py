@@ -40,7 +40,8 @@ from martwright.llm.arrays import (
 )
 from martwright.llm.divide_skip import merge_similar
 from martwright.llm.documents import ROW_KEY, find_copies, keyed_texts, same_row, settle, whole_text
-from martwright.llm.shared_keys import count_shards, find_shared
+from martwright.llm.shards import count_shards
+from martwright.llm.shared_keys import find_shared
 from martwright.operators.components import connect
 from martwright.operators.joins import lookup
 

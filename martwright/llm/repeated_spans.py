@@ -39,11 +39,11 @@ from martwright.llm.arrays import (
     offsets_of,
     owners_of,
     ranges,
-    rebatch,
     run_starts,
 )
 from martwright.llm.documents import ROW_KEY, find_copies, keyed_texts, same_row, settle, whole_text
-from martwright.llm.shared_keys import PARCELS, count_shards, find_shared, pack, unpack
+from martwright.llm.shards import apply_by_shard, count_shards
+from martwright.llm.shared_keys import find_shared
 from martwright.llm.suffixes import anchor_runs, hash_prefixes, longest_previous_factors
 
 MATCH_BYTES = 50
@@ -60,8 +60,10 @@ _FRAGMENT = pa.schema(
         "size": pa.int32(),
         "starts": pa.list_(pa.int32()),
         "bytes": pa.binary(),
+        "shard": pa.int32(),
     }
 )
+_SPANS = "doc_id bigint, text_hash bigint, spans array<struct<start: int, end: int>>"
 
 
 def find_repeated_spans(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
@@ -81,23 +83,18 @@ def find_repeated_spans(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame
         .agg(F.collect_list(F.struct("key", "crowded", "start", "count")).alias("runs")),
         "anchor-runs",
     )
-    send = partial(_send_fragments, length=length, shards=shards)
+    matches = apply_by_shard(
+        texts.join(runs, list(ROW_KEY)),
+        partial(_cut_fragments, length=length, shards=shards),
+        _FRAGMENT,
+        shards,
+        partial(_match_shard, length=length),
+        "doc_id bigint, text_hash bigint, start int, end int",
+    )
     partial_repeats = (
-        texts.join(runs, list(ROW_KEY))
-        # What a batch settles depends on its rows, so a task that is run again needs the same
-        # order.
-        .sortWithinPartitions(*ROW_KEY)
-        .mapInArrow(send, PARCELS)
-        .groupBy("shard")
-        .applyInArrow(
-            lambda parcels: _match_shard(unpack(parcels, _FRAGMENT), length),
-            "doc_id bigint, text_hash bigint, start int, end int",
-        )
-        .groupBy(*ROW_KEY)
+        matches.groupBy(*ROW_KEY)
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-        .mapInArrow(
-            _join_spans, "doc_id bigint, text_hash bigint, spans array<struct<start:int,end:int>>"
-        )
+        .mapInArrow(_join_spans, _SPANS)
     )
     whole_repeats = copies.where(F.col("n_bytes") >= length).selectExpr(
         *ROW_KEY, "array(struct(0 AS start, n_bytes AS end)) AS spans"
@@ -130,37 +127,36 @@ def remove_repeated_text(docs: DataFrame, length: int = MATCH_BYTES) -> DataFram
     return docs.join(found, same_row(docs, found), "left").select(*columns.values())
 
 
-def _send_fragments(
-    batches: Iterator[pa.RecordBatch], length: int, shards: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in rebatch(batches):
-        data, offsets = flat_bytes(batch["text"])
-        keys, crowded, starts, counts = (
-            column.to_numpy(zero_copy_only=False) for column in batch["runs"].flatten().flatten()
-        )
-        starts = starts + np.repeat(offsets[:-1], batch["runs"].value_lengths())
-        cut = partial(_fragments, data, offsets)
-
-        plain = np.flatnonzero(~crowded)
-        sizes = counts + length - 1
-        parts = [
-            cut(starts[plain[some]], sizes[plain[some]], keys[plain[some]])
-            for some in chunks(sizes[plain], length * _SUFFIXES_PER_SORT)
-        ]
-        crowds = np.flatnonzero(crowded)[np.argsort(keys[crowded], kind="stable")]
-        for some in chunks(counts[crowds], _SUFFIXES_PER_SORT):
-            suffixes = ranges(starts[crowds[some]], counts[crowds[some]])
-            rows = np.searchsorted(offsets, suffixes, side="right") - 1
-            repeated = _is_repeated(data, suffixes, batch["doc_id"].to_numpy()[rows], length)
-            matched, left = suffixes[repeated], suffixes[~repeated]
-            _, begins, ends = _merge(rows[repeated], matched, matched + length)
-            parts.append(cut(begins, ends - begins, begins, settled=True))
-            parts.append(cut(left, np.full(len(left), length), hash_prefixes(data, left, length)))
-
-        (fragments,) = pa.concat_tables(parts).combine_chunks().to_batches()
-        for name in ROW_KEY:
-            fragments = fragments.append_column(name, batch[name].take(fragments["row"]))
-        yield pack(fragments.select(_FRAGMENT.names), fragments["route"].to_numpy() % shards)
+def _cut_fragments(batch: pa.RecordBatch, length: int, shards: int) -> pa.RecordBatch:
+    """The text of a batch's shared ``runs``. Crowded ones are matched among themselves first."""
+    data, offsets = flat_bytes(batch["text"])
+    keys, crowded, starts, counts = (
+        column.to_numpy(zero_copy_only=False) for column in batch["runs"].flatten().flatten()
+    )
+    starts = starts + np.repeat(offsets[:-1], batch["runs"].value_lengths())
+    cut = partial(_fragments, data, offsets)
+
+    plain = np.flatnonzero(~crowded)
+    sizes = counts + length - 1
+    parts = [
+        cut(starts[plain[some]], sizes[plain[some]], keys[plain[some]])
+        for some in chunks(sizes[plain], length * _SUFFIXES_PER_SORT)
+    ]
+    crowds = np.flatnonzero(crowded)[np.argsort(keys[crowded], kind="stable")]
+    for some in chunks(counts[crowds], _SUFFIXES_PER_SORT):
+        suffixes = ranges(starts[crowds[some]], counts[crowds[some]])
+        rows = np.searchsorted(offsets, suffixes, side="right") - 1
+        repeated = _is_repeated(data, suffixes, batch["doc_id"].to_numpy()[rows], length)
+        matched, left = suffixes[repeated], suffixes[~repeated]
+        _, begins, ends = _merge(rows[repeated], matched, matched + length)
+        parts.append(cut(begins, ends - begins, begins, settled=True))
+        parts.append(cut(left, np.full(len(left), length), hash_prefixes(data, left, length)))
+
+    (fragments,) = pa.concat_tables(parts).combine_chunks().to_batches()
+    for name in ROW_KEY:
+        fragments = fragments.append_column(name, batch[name].take(fragments["row"]))
+    destinations = pa.array(fragments["route"].to_numpy() % shards)
+    return fragments.append_column("shard", destinations).select(_FRAGMENT.names)
 
 
 def _fragments(

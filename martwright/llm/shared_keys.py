@@ -1,60 +1,27 @@
-"""Find the fingerprints that occur in more than one text.
+"""Find the fingerprints that occur in more than one text, by sorting them shard by shard."""
 
-A corpus has a fingerprint every few bytes, nearly all of them unique, and a row for each would make
-the shuffle several times larger than the text. So a batch sends each *shard* of the key space one
-compressed *parcel*, and a task sorts one shard at a time. Shards grow in number with the corpus.
-"""
-
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from martwright.llm.arrays import BATCH_BYTES, rebatch, run_starts
+from martwright.llm.arrays import run_starts
 from martwright.llm.documents import ROW_KEY
+from martwright.llm.shards import apply_by_shard
 
-# A key is *crowded* if it occurs this often in one batch, which then sends its shard only one entry,
-# or so often in all that its occurrences are too many to be worked on together.
+# A key is *crowded* if it occurs this often in one batch, which then sends its shard only one
+# entry, or so often in all that its occurrences are too many to be worked on together.
 CROWD = 64
 _CROWD_IN_ALL = 1 << 14
 
-PARCELS = "shard int, parcel binary"
+_FOUND = {"doc_id": pa.int64(), "text_hash": pa.int64(), "key": pa.int32(), "crowded": pa.bool_()}
 
 # For some texts: the row that each fingerprint is from, its 64 bits, and int32 details about it.
 Fingerprinter = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]]
 
 
-def count_shards(spark: SparkSession, corpus_bytes: int) -> int:
-    """Enough shards to fill every shuffle partition, none larger than a few batches."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, corpus_bytes // (2 * BATCH_BYTES))
-
-
-def pack(entries: pa.RecordBatch, shards: np.ndarray) -> pa.RecordBatch:
-    """One row of ``PARCELS`` per shard, with that shard's entries compressed."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    entries, shards = entries.take(order), shards[order]
-    firsts, codec = run_starts(shards), zstandard.ZstdCompressor(level=1)
-    parcels = (
-        codec.compress(entries[first:stop].serialize())
-        for first, stop in pairwise([*firsts.tolist(), len(order)])
-    )
-    return pa.record_batch(
-        {"shard": shards[firsts].astype(np.int32), "parcel": pa.array(parcels, pa.binary())}
-    )
-
-
-def unpack(parcels: pa.Table, schema: pa.Schema) -> pa.Table:
-    codec = zstandard.ZstdDecompressor()
-    contents = (codec.decompress(parcel.as_buffer()) for parcel in parcels["parcel"])
-    batches = (pa.ipc.read_record_batch(content, schema) for content in contents)
-    return pa.Table.from_batches(batches, schema).combine_chunks()
-
-
 def find_shared(
     texts: DataFrame, fingerprint: Fingerprinter, shards: int, details: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -64,25 +31,18 @@ def find_shared(
     occurrences of a fingerprint agree on ``crowded``. Colliding keys only add rows, so this is a
     filter that loses nothing.
     """
-    columns = {"doc_id": pa.int64(), "text_hash": pa.int64(), "key": pa.int32(), "crowded": pa.bool_()}
-    schema = pa.schema(columns | dict.fromkeys(details, pa.int32()))
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatch(batches):
-            rows, keys, described = fingerprint(batch["text"])
-            crowded, destinations = _route(keys, shards)
-            owners = {name: batch[name].take(rows) for name in ROW_KEY}
-            entries = {**owners, "key": keys.astype(np.int32), "crowded": crowded, **described}
-            yield pack(pa.record_batch(entries, schema=schema), destinations)
-
-    return (
-        texts.where("doc_id IS NOT NULL")
-        # Routes depend on what shares a batch, so a task that is run again must see the same order.
-        .sortWithinPartitions(*ROW_KEY)
-        .mapInArrow(send, PARCELS)
-        .groupBy("shard")
-        .applyInArrow(lambda parcels: _keep_shared(unpack(parcels, schema)), from_arrow_schema(schema))
-    )
+    columns = _FOUND | dict.fromkeys(details, pa.int32())
+    schema = pa.schema(columns | {"shard": pa.uint32()})
+
+    def make_entries(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows, keys, described = fingerprint(batch["text"])
+        crowded, destinations = _route(keys, shards)
+        owners = {name: batch[name].take(rows) for name in ROW_KEY}
+        entries = {**owners, "key": keys.astype(np.int32), "crowded": crowded, **described}
+        return pa.record_batch(entries | {"shard": destinations.astype(np.uint32)}, schema=schema)
+
+    identified, found = texts.where("doc_id IS NOT NULL"), from_arrow_schema(pa.schema(columns))
+    return apply_by_shard(identified, make_entries, schema, shards, _keep_shared, found)
 
 
 def _route(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,8 +69,8 @@ def _keep_shared(entries: pa.Table) -> pa.Table:
     order = np.argsort(keys)
     firsts = run_starts(keys[order])
     sizes = np.diff(firsts, append=len(keys))
-    texts = entries["text_hash"].to_numpy()[order]
-    crowded = (sizes >= _CROWD_IN_ALL) | np.logical_or.reduceat(entries["crowded"].to_numpy()[order], firsts)
+    texts, flagged = (entries[name].to_numpy()[order] for name in ("text_hash", "crowded"))
+    crowded = (sizes >= _CROWD_IN_ALL) | np.logical_or.reduceat(flagged, firsts)
     shared = crowded | np.logical_or.reduceat(texts != np.repeat(texts[firsts], sizes), firsts)
     kept = entries.take(order[np.repeat(shared, sizes)])
     verdicts = pa.array(np.repeat(crowded[shared], sizes[shared]))

@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from martwright.llm import shards
 from martwright.llm.jobs import measure_repeated_bytes
 from martwright.llm.repeated_spans import cut_repeated_bytes, remove_repeated_text
 from martwright.llm.shared_keys import CROWD
@@ -63,8 +64,9 @@ def test_equal_windows_get_one_anchor_wherever_they_stand():
     assert covered == [(row, at) for row, size in enumerate(sizes) for at in range(size - 49)]
 
 
-@pytest.mark.parametrize("length", [16, 50])
-def test_exactly_the_bytes_of_earlier_documents_go(spark, length):
+@pytest.mark.parametrize(("length", "fan_out"), [(16, 2), (50, shards.FAN_OUT)])
+def test_exactly_the_bytes_of_earlier_documents_go(spark, monkeypatch, length, fan_out):
+    monkeypatch.setattr(shards, "FAN_OUT", fan_out)
     random = Random(length)
 
     def fresh(words: int) -> str:

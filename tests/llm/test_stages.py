@@ -6,17 +6,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from martwright.llm import jobs, stages
+from corpus_pipeline import run
+from martwright.llm import jobs
 from tests.llm.corpora import stored
 
 TABLES = ("documents", "labels", "benchmark", "pages", "embeddings", "conversations")
-STAGES = (
-    stages.filter_quality,
-    stages.keep_one_per_group,
-    stages.cut_repeated_passages,
-    stages.decontaminate,
-    stages.tokenize,
-)
 
 
 @pytest.fixture(scope="module")
@@ -28,10 +22,6 @@ def no_rows(sample, tmp_path_factory):
     return str(folder)
 
 
-def run(spark, folder):
-    return stages.run_stages(spark, str(folder), [(stage.__name__, stage) for stage in STAGES])
-
-
 def test_each_stage_acts_on_its_planted_case_and_leaves_clean_text(spark, data_dir, tmp_path):
     source, random = data_dir / "sf0.001", Random(1)
     (item,), *_ = items = stored(source, "benchmark", "text")
@@ -58,7 +48,7 @@ def test_each_stage_acts_on_its_planted_case_and_leaves_clean_text(spark, data_d
         pq.write_table(pq.read_table(source / f"{table}.parquet"), tmp_path / f"{table}.parquet")
 
     codec = jobs.multilingual_codec()
-    result = run(spark, tmp_path).where("doc_id >= 1000").collect()
+    result = run(spark, str(tmp_path)).where("doc_id >= 1000").collect()
     assert {row.doc_id: codec.decode(row.ids).decode() for row in result} == {
         1000: clean,
         1002: original,
