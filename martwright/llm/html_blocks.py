@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html import unescape
+from operator import attrgetter
 
 # Element names of the HTML standard, by what they do to the text in and around them.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -45,6 +46,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _UNPARSED_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.I) for tag in _UNPARSED}
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SERIAL = re.compile(r"(?<=[-_])\d+|\d{3,}")
@@ -76,12 +78,16 @@ class Element:
     score: float = 0.0
     titled: bool = False
 
+    @property
+    def is_marked(self) -> bool:
+        return self.furniture or self.header
+
 
 class Page:
     """A page's blocks of content in order, and the containers that could be its article."""
 
     def __init__(self, html: str):
-        self._elements, blocks = _parse(html)
+        self._elements, blocks = _parse(_ENDLESS_REFERENCE.sub("\ufffd", html))
         _mark_furniture(self._elements)
         self._blocks = [block for block in blocks if _is_content(*block)]
         self.containers = _score(self._elements, self._blocks)
@@ -98,10 +104,8 @@ class Page:
     def text(self, best: Element) -> str:
         """The blocks in a container, and in its like if it is one part of an article."""
         is_part = best.tag == "section" or best.name and not best.titled
-        alike = (
-            part for part in self.containers if (part.path, part.name) == (best.path, best.name)
-        )
-        inside = {part for part in alike if part is best or is_part and part.parent is best.parent}
+        kind = attrgetter("parent", "tag", "name")
+        inside = {best, *(part for part in self.containers if is_part and kind(part) == kind(best))}
         for element in self._elements:
             if element.parent in inside:
                 inside.add(element)
@@ -183,20 +187,29 @@ def _describe(element: Element, attributes: dict[str, str]) -> None:
         element.furniture = True
 
 
+def _obvious_article(elements: list[Element], titled: set[Element]) -> set[Element]:
+    """The first article with a title, or else the first element with a title and paragraphs."""
+    paragraphs = Counter(element.parent for element in elements if element.tag == "p")
+    holders = [element for element in elements[1:] if element in titled]
+    articles = [holder for holder in holders if holder.tag == "article"]
+    articles += [holder for holder in holders if paragraphs[holder] > 1 and not holder.is_marked]
+    return set(articles[:1])
+
+
 def _mark_furniture(elements: list[Element]) -> None:
     """Pass marks on to what elements hold, but clear those of wrappers around the article."""
-    around_content, around_title, in_article = set(), set(), set()
+    titled = set()
     for element in reversed(elements):
-        if element.tag == "h1" or element in around_title:
+        if element.tag == "h1" or element in titled:
             element.furniture &= element.tag != "form"
-            around_title.add(element.parent)
-    is_titled = (element for element in elements if element in around_title)
-    around_content.add(next((element for element in is_titled if element.tag == "article"), None))
+            titled.add(element.parent)
+    in_article = _obvious_article(elements, titled)
+    wrappers = set(in_article)
     for element in reversed(elements):
-        if element.tag == "main" or element in around_content:
+        if element.tag == "main" or element in wrappers:
             element.furniture &= element.tag in _FURNITURE and element.tag != "form"
-            element.header = False
-            around_content.add(element.parent)
+            element.header &= element.tag == "header"
+            wrappers.add(element.parent)
     for element in elements[1:]:
         if element.tag in _BONUS or element.parent in in_article:
             in_article.add(element)

@@ -36,6 +36,9 @@ def text_of(html: str) -> str:
         f"<div class='page has-sidebar'><div>{STORY}</div><div class=sideBar>{CHATTER}</div></div>",
         f"<div class=nav-open><main>{STORY}<aside>{CHATTER}</aside></main></div>",
         f"<div class=sidebar-left><article class=comments-open>{STORY}</article></div>",
+        f"<div class=content-sidebar><div>{STORY}</div><div class=sidebar>{CHATTER}</div></div>",
+        f"<div>{STORY.replace('<h1>Title</h1>', '<header><h1>Title</h1></header>')}</div>",
+        f"<header><h1>Site</h1><p>Since 1990</p><p>Open daily</p></header><div>{STORY}</div>",
         f"<form><div>{STORY}</div></form><form><label>Your name</label><input></form>",
         f"<article>{STORY}<div class=ad-slot>{CHATTER}</div><p class=notice>Closed</p></article>",
         f"<article>{STORY}<span class=ad><b>Buy</b></span><p hidden>x<ul><li><a>More</a></article>",
@@ -90,6 +93,7 @@ def test_odd_pages_each_give_a_row(spark):
         (1, "http://a.example/", None): "",
         (2, None, ""): "",
         (None, "not a url", "plain 😀 text"): "plain 😀 text",
+        (2, "", "&#" + "9" * 5000): "\ufffd",
         (3, "http://a.example/", "<nav>Only a menu</nav>"): "",
         (
             4, "http://a.example/", "<article>" + "<div><b>deep" * 20_000
