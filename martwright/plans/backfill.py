@@ -6,7 +6,7 @@ table, not one per night, and still leaves every version in between.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.model import BACKLOG, CITY, CUSTOMER, DERIVED_MEASURES, SEGMENT, VALIDITY_COLUMNS
+from martwright.model import CITY, CUSTOMER, DERIVED_MEASURES, SEGMENT, VALIDITY_COLUMNS
 from martwright.operators.joins import follow_keys
 from martwright.plans.batches import Batches
 from martwright.plans.dimension_jobs import hierarchy_rows
@@ -16,28 +16,28 @@ from martwright.sources.warehouse import Warehouse
 
 
 def catch_up_nightly_batches(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, label: str = ""
 ) -> DataFrame:
     """Load every waiting batch into dimensions and facts, and return the final facts."""
     warehouse = Warehouse(spark, source).branch(target)
-    load_batches(warehouse, Batches.backlog(warehouse.read(BACKLOG)))
+    load_batches(warehouse, Batches.waiting(warehouse, label))
     return facts_with_versions(warehouse).drop(*DERIVED_MEASURES)
 
 
 def replay_customer_history(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, label: str = ""
 ) -> DataFrame:
     """Backfill segments and customers, and return all customer versions with their segment."""
     warehouse = Warehouse(spark, source).branch(target)
-    load_dimensions(warehouse, Batches.backlog(warehouse.read(BACKLOG)), CUSTOMER.levels)
+    load_dimensions(warehouse, Batches.waiting(warehouse, label), CUSTOMER.levels)
     customers = follow_keys(warehouse.dimension(CUSTOMER), warehouse.dimension, [SEGMENT])
     return customers.select(CUSTOMER.key, *CUSTOMER.attributes, SEGMENT.label, *VALIDITY_COLUMNS)
 
 
 def replay_geography_history(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, label: str = ""
 ) -> DataFrame:
     """Backfill country to city. A child follows its parent's move on the next night it is sent."""
     warehouse = Warehouse(spark, source).branch(target)
-    load_dimensions(warehouse, Batches.backlog(warehouse.read(BACKLOG)), CITY.levels)
+    load_dimensions(warehouse, Batches.waiting(warehouse, label), CITY.levels)
     return hierarchy_rows(warehouse, CITY)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_literal
-from martwright.model import EXPORT_COLUMNS, LANDING
+from martwright.model import BACKLOG, EXPORT_COLUMNS, LANDING
 from martwright.sources.warehouse import Measure, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -45,6 +45,11 @@ class Batches:
         """The export that lies in the landing table."""
         return cls.single(warehouse.read(LANDING), load_date, label)
 
+    @classmethod
+    def waiting(cls, warehouse: Warehouse, label: str = "") -> Batches:
+        """The exports that lie in the backlog table."""
+        return cls.backlog(warehouse.read(BACKLOG), label=label)
+
     @classmethod
     def backlog(
         cls, lines: DataFrame, dates: Iterable[date] | None = None, label: str = ""

@@ -15,14 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from martwright import defaults
 from martwright.functions.dates import quarter_of
-from martwright.model import (
-    BACKLOG,
-    FACT_COLUMNS,
-    FACTS,
-    REJECTED_FACTS,
-    REJECTED_LINES,
-    STAGED_FACTS,
-)
+from martwright.model import FACT_COLUMNS, FACTS, REJECTED_FACTS, REJECTED_LINES, STAGED_FACTS
 from martwright.operators.fact_keys import judge_lines
 from martwright.operators.joins import lookup
 from martwright.operators.merge import (
@@ -140,7 +133,7 @@ def load_sales_fact_strict(
     ones replace the table ``failed_batches``, each with a column and value that failed it.
     """
     warehouse = Warehouse(spark, source).branch(target)
-    batches = Batches.backlog(warehouse.read(BACKLOG), label=label)
+    batches = Batches.waiting(warehouse, label)
     report = warehouse.write(FAILED_BATCHES, find_unreadable(batches.lines))
     failures = {failure.load_date: failure for failure in report.read().collect()}
     for failure in failures.values():

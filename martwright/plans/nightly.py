@@ -109,6 +109,7 @@ def load_same_day_exports(
     source: str,
     target: str | None = None,
     load_date: date = defaults.BACKLOG_LOAD_DATE,
+    label: str = "",
 ) -> DataFrame:
     """Load the landed export and then all waiting lines as a second one, both on the same date.
 
@@ -118,7 +119,7 @@ def load_same_day_exports(
     stored = Warehouse(spark, source)
     root = stored.branch(target).root
     for export in (stored.read(LANDING), stored.read(BACKLOG)):
-        load_export(Warehouse(spark, root), export, load_date)
+        load_export(Warehouse(spark, root), export, load_date, label)
     return facts_with_versions(Warehouse(spark, root), ("since", "until")).drop(*DERIVED_MEASURES)
 
 

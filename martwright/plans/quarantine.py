@@ -33,6 +33,7 @@ def retry_rejected_lines(
     source: str,
     target: str | None = None,
     load_date: date = defaults.LOAD_DATE,
+    label: str = "",
 ) -> DataFrame:
     """Try the lines that only lacked a dimension row again, after loading the dimensions.
 
@@ -46,7 +47,7 @@ def retry_rejected_lines(
         spark,
         [
             partial(warehouse.replace, "quarantine", QUARANTINE, rejects),
-            partial(load_dimensions, warehouse, Batches.landed(warehouse, load_date)),
+            partial(load_dimensions, warehouse, Batches.landed(warehouse, load_date, label)),
         ],
     )
     lines = quarantined.drop("reason")

@@ -81,7 +81,7 @@ def replay_backlog(
     and stops when it has caught up, as a scheduled stream would.
     """
     inbox = Inbox(warehouse.spark, f"{warehouse.root}/inbox")
-    backlog = Batches.backlog(warehouse.read(BACKLOG))
+    backlog = Batches.waiting(warehouse)
     waiting = backlog.only(set(backlog.dates) - inbox.delivered_dates())
     for batches in waiting.passes(ceil(len(waiting.dates) / deliveries) or 1):
         inbox.deliver(batches)
