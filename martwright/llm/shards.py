@@ -11,7 +11,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.types import StructType
 
 from martwright.llm.arrays import BATCH_BYTES, rebatch, run_starts
@@ -20,13 +20,12 @@ from martwright.llm.documents import ROW_KEY
 # The most parcels made of one batch. One shuffle then serves 32 GB of text, and two serve 128 TB.
 FAN_OUT = 4096
 
-_PARCELS = "stop bigint, parcel binary"
+_PARCELS = "stop int, parcel binary"
 
 
 def count_shards(spark: SparkSession, corpus_bytes: int) -> int:
     """Enough shards to fill every shuffle partition, none larger than a few batches."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, corpus_bytes // (2 * BATCH_BYTES))
+    return max(_shuffle_partitions(spark), corpus_bytes // (2 * BATCH_BYTES))
 
 
 def apply_by_shard(
@@ -52,17 +51,27 @@ def apply_by_shard(
             (entries,) = _unpack(arrived, entry_schema).to_batches()
             return pa.table(_pack(entries, stride, arrived["stop"][0].as_py()))
 
-        return parcels.groupBy("stop").applyInArrow(repack, _PARCELS)
+        return _by_stop(parcels).applyInArrow(repack, _PARCELS)
 
     # Routes depend on what shares a batch, so a task that is run again must see the same order.
     parcels = texts.sortWithinPartitions(*ROW_KEY).mapInArrow(send, _PARCELS)
     for stride in strides[1:]:
         parcels = forward(parcels, stride)
-    return parcels.groupBy("stop").applyInArrow(
+    return _by_stop(parcels).applyInArrow(
         lambda arrived: process(_unpack(arrived, entry_schema).drop_columns("shard")), result_schema
     )
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _by_stop(parcels: DataFrame) -> GroupedData:
+    """Shards are few and equally large, so they are dealt in turn: hashing would pile some up."""
+    dealt = parcels.repartitionById(_shuffle_partitions(parcels.sparkSession), "stop")
+    return dealt.groupBy("stop")
+
+
 def _pack(entries: pa.RecordBatch, stride: int, via: int) -> pa.RecordBatch:
     """One parcel per ``stride`` shards, whose next ``stop`` is the one that ``via`` picks."""
     digits = entries["shard"].to_numpy() // stride
@@ -73,7 +82,7 @@ def _pack(entries: pa.RecordBatch, stride: int, via: int) -> pa.RecordBatch:
         codec.compress(entries[first:end].serialize())
         for first, end in pairwise([*firsts.tolist(), len(order)])
     )
-    stops = digits[firsts].astype(np.int64) * stride + via % stride
+    stops = digits[firsts].astype(np.int32) * stride + via % stride
     return pa.record_batch({"stop": stops, "parcel": pa.array(parcels, pa.binary())})
 
 
