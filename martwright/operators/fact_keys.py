@@ -40,10 +40,10 @@ def pair_lines(
     The text of a line takes no part in the joins: ``judge_lines`` finds it again by those keys.
     """
     carried = [column for column in lines.columns if column not in EXPORT_COLUMNS]
-    found = {dimension: f"{dimension.key} IS NOT NULL" for dimension in FACT_LOOKUPS}
+    found = {level.name: f"{level.key} IS NOT NULL" for level in FACT_LOOKUPS}
     return (
         _with_keys(_loadable(lines, calendar), table_of, first_load, "left")
-        .selectExpr("*", _reason(calendar, found))
+        .selectExpr("*", _reason(found))
         .selectExpr(
             *carried, *FACT_COLUMNS, "reason", f"IF(reason IS NULL, NULL, {_SOUGHT}) AS sought"
         )
@@ -54,7 +54,7 @@ def judge_lines(lines: DataFrame, paired: DataFrame, calendar: Calendar) -> Data
     """Every line as landed, with the ``reason``, if any, why ``pair_lines`` made no fact of it."""
     carried = [column for column in lines.columns if column not in EXPORT_COLUMNS]
     failed = paired.where("reason IS NOT NULL").selectExpr("load_date", "sought", "reason AS lacks")
-    typed = type_lines(lines).selectExpr("*", f"{_SOUGHT} AS sought", _reason(calendar, {}))
+    typed = type_lines(lines).selectExpr("*", f"{_SOUGHT} AS sought", _reason(_sound(calendar)))
     return lookup(typed, failed.distinct(), "load_date", "sought").selectExpr(
         *carried, "coalesce(reason, lacks) AS reason", "landed.*"
     )
@@ -75,16 +75,15 @@ def count_matches(lines: DataFrame, table_of: DimensionReader, calendar: Calenda
             .agg(F.expr(f"count(*) AS {dimension.name}_rows"))
         )
         typed = lookup(typed, counts, *keys)
-    found = {dimension: f"{dimension.name}_rows IS NOT NULL" for dimension in FACT_LOOKUPS}
+    found = {level.name: f"{level.name}_rows IS NOT NULL" for level in FACT_LOOKUPS}
     combinations = " * ".join(f"{dimension.name}_rows" for dimension in FACT_LOOKUPS)
-    return typed.selectExpr("*", _reason(calendar, found)).selectExpr(
+    return typed.selectExpr("*", _reason(_sound(calendar) | found)).selectExpr(
         "*", f"IF(reason IS NULL, {combinations}, 0) AS matches"
     )
 
 
 def _loadable(lines: DataFrame, calendar: Calendar) -> DataFrame:
-    dated = " AND ".join(map(calendar.holds, UNDATED_REASONS))
-    return type_lines(lines).where(f"well_formed AND {dated}")
+    return type_lines(lines).where(" AND ".join(_sound(calendar).values()))
 
 
 def _natural_keys(dimension: Dimension) -> dict[str, str]:
@@ -110,11 +109,11 @@ def _with_keys(
     )
 
 
-def _reason(calendar: Calendar, found: dict[Dimension, str]) -> str:
-    requirements = {
-        "malformed": "well_formed",
-        **{column: calendar.holds(column) for column in UNDATED_REASONS},
-        **{dimension.name: condition for dimension, condition in found.items()},
-    }
+def _sound(calendar: Calendar) -> dict[str, str]:
+    """What a line must meet before it is looked up, by the reason for rejecting it otherwise."""
+    return {"malformed": "well_formed"} | {day: calendar.holds(day) for day in UNDATED_REASONS}
+
+
+def _reason(requirements: dict[str, str]) -> str:
     cases = " ".join(f"WHEN NOT ({met}) THEN '{reason}'" for reason, met in requirements.items())
     return f"CASE {cases} END AS reason"
