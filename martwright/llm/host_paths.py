@@ -5,6 +5,10 @@ come from a few templates. So every page votes for the path of its best containe
 ``body>div.post-#>article``, Spark counts the votes per host, and the pages are read again with the
 winning paths. A page on which none of them holds text keeps its own choice.
 
+A template may also put notices inside the article, under classes that say nothing. So pages vote on
+their *insets* too, the paths below the container. One that holds the very same text under most of a
+host's headlines is boilerplate. Text of a page's own, even on such a path, is never dropped.
+
 Odd input: null or empty HTML, and a page without content, give an empty text. Broken markup is read
 as far as it goes. A page whose URL is null or has no host decides alone. Equal scores go to the
 earlier container. A repeated row votes and is returned each time, other columns are ignored, and an
@@ -22,6 +26,10 @@ from martwright.operators.joins import lookup
 # A path wins with this share of its host's votes, which also bounds the winners of a host.
 WINNING_SHARE = 0.2
 
+# An inset is boilerplate if it stands under this share of a host's headlines, and at least so many.
+BOILERPLATE_SHARE = 0.6
+BOILERPLATE_STORIES = 5
+
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
 
@@ -31,48 +39,83 @@ def extract_main_text(pages: DataFrame, share: float = WINNING_SHARE) -> DataFra
 
 
 def vote_on_paths(pages: DataFrame, share: float = WINNING_SHARE) -> DataFrame:
-    """Per ``host``: the ``paths`` with two votes and ``share`` of all, most votes first."""
+    """Per ``host``: the ``paths`` with two votes and ``share`` of all, most votes first.
 
-    @F.arrow_udf("string")
-    def best_path(htmls: pa.Array) -> pa.Array:
-        choices = (Page(html.as_py()).best() for html in htmls)
-        return pa.array((best and best.path for best in choices), pa.string())
+    ``boilerplate`` holds the digests of the insets that its template repeats, or null if none.
+    """
+
+    @F.arrow_udf("struct<path: string, story: long, insets: array<long>>")
+    def ballot(htmls: pa.Array) -> pa.Array:
+        fields = {"path": pa.string(), "story": pa.int64(), "insets": pa.list_(pa.int64())}
+        return pa.array((_vote(html.as_py()) for html in htmls), pa.struct(fields))
 
     voters = _located(pages).where("host IS NOT NULL")
-    ballots = voters.select("host", best_path("html").alias("path"))
-    votes = settle(ballots.groupBy("host", "path").count(), "path-votes").where("path IS NOT NULL")
-    turnout = votes.groupBy("host").agg(F.sum("count").alias("turnout"))
-    return (
-        lookup(votes, turnout, "host", how="inner")
-        .where((F.col("count") >= 2) & (F.col("count") >= share * F.col("turnout")))
-        .groupBy("host")
-        .agg(F.expr("sort_array(collect_list(struct(-count, path))).path AS paths"))
-    )
+    cast = voters.select("host", ballot("html").alias("ballot")).select("host", "ballot.*")
+    ballots = settle(cast, "ballots").where("path IS NOT NULL")
+    return _winning_paths(ballots, share).join(_boilerplate(ballots), "host", "left")
 
 
 def extract_on_paths(pages: DataFrame, winners: DataFrame) -> DataFrame:
     """Extract with the result of ``vote_on_paths``, which may be that of an earlier crawl."""
 
     @F.arrow_udf("struct<text: string, path: string>")
-    def article(htmls: pa.Array, paths: pa.Array) -> pa.Array:
-        found = map(_extract, (html.as_py() for html in htmls), paths.to_pylist())
+    def article(htmls: pa.Array, paths: pa.Array, boilerplate: pa.Array) -> pa.Array:
+        rows = zip(htmls, paths, boilerplate)
+        found = (_extract(*(value.as_py() for value in row)) for row in rows)
         return pa.array(found, pa.struct({"text": pa.string(), "path": pa.string()}))
 
     return (
         lookup(_located(pages), winners, "host")
-        .select("page_id", "url", article("html", "paths").alias("found"))
+        .select("page_id", "url", article("html", "paths", "boilerplate").alias("found"))
         .selectExpr(
             "page_id", "url", "found.text", "bigint(length(found.text)) AS n_chars", "found.path"
         )
     )
 
 
+def _winning_paths(ballots: DataFrame, share: float) -> DataFrame:
+    votes = ballots.groupBy("host", "path").count()
+    turnout = votes.groupBy("host").agg(F.sum("count").alias("turnout"))
+    return (
+        lookup(votes, turnout, "host", how="inner")
+        .where((F.col("count") >= 2) & (F.col("count") >= share * F.col("turnout")))
+        .groupBy("host")
+        .agg(F.expr("sort_array(collect_list(struct(-count, path))).path AS paths"))
+    )
+
+
+def _boilerplate(ballots: DataFrame) -> DataFrame:
+    """A headline has one vote, so copies prove nothing, and a host's list is about a page's."""
+    stories = ballots.groupBy("host", "story").agg(F.max("insets").alias("insets"))
+    turnout = stories.groupBy("host").agg(F.count("*").alias("turnout"))
+    recurring = (
+        stories.select("host", F.explode("insets").alias("inset"))
+        .groupBy("host", "inset")
+        .count()
+        .where(F.col("count") >= BOILERPLATE_STORIES)
+    )
+    return (
+        lookup(recurring, turnout, "host", how="inner")
+        .where(F.col("count") >= BOILERPLATE_SHARE * F.col("turnout"))
+        .groupBy("host")
+        .agg(F.sort_array(F.collect_list("inset")).alias("boilerplate"))
+    )
+
+
 def _located(pages: DataFrame) -> DataFrame:
     host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
     return pages.select("page_id", "url", host.alias("host"), whole_text("html").alias("html"))
 
 
-def _extract(html: str, paths: list[str] | None) -> tuple[str, str | None]:
+def _vote(html: str) -> tuple[str, int, list[int]] | None:
+    page = Page(html)
+    best = page.best()
+    return best and (best.path, *page.digests(best))
+
+
+def _extract(
+    html: str, paths: list[str] | None, boilerplate: list[int] | None
+) -> tuple[str, str | None]:
     page = Page(html)
     best = page.best(paths or ())
-    return (page.text(best), best.path) if best else ("", None)
+    return (page.text(best, set(boilerplate or ())), best.path) if best else ("", None)

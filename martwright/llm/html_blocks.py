@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from html import unescape
 from operator import attrgetter
 
+import xxhash
+
 # Element names of the HTML standard, by what they do to the text in and around them.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNPARSED = set("iframe noembed noframes noscript script style textarea title".split())
 _CONTAINERS = set("article center div main section td".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | set("blockquote caption dd dt figcaption p pre td th".split())
+_LABELS = _HEADINGS | set("caption dt summary td th".split())
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 _CONTROLS = set("audio button canvas object select svg template video".split())
 _BLOCKS = _CONTAINERS | _PROSE | _FURNITURE
@@ -64,7 +67,10 @@ _TITLE_BONUS = 1.6
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element. ``path`` names it by the tags and classes of the containers that lead to it."""
+    """An element. ``path`` names it by the tags and classes of the containers that lead to it.
+
+    Inside a container, each block with a class or id adds a step of its own.
+    """
 
     tag: str
     parent: Element | None = None
@@ -101,7 +107,21 @@ class Page:
 
         return min(self.containers, key=preference, default=None)
 
-    def text(self, best: Element) -> str:
+    def text(self, best: Element, boilerplate: Collection[int] = ()) -> str:
+        """The article in a container, without the insets whose digests are ``boilerplate``."""
+        blocks = self._article(best)
+        insets = _insets(best, blocks) if boilerplate else {}
+        kept = (text for element, text in blocks if insets.get(element.path) not in boilerplate)
+        return "\n".join(kept)
+
+    def digests(self, best: Element) -> tuple[int, list[int]]:
+        """Digests of an article's headline, or its text if it has none, and of its insets."""
+        blocks = self._article(best)
+        headlines = [block for block in blocks if block[0].tag == "h1"]
+        story = _digest(*(text for _, text in headlines or blocks))
+        return story, list(_insets(best, blocks).values())
+
+    def _article(self, best: Element) -> list[tuple[Element, str]]:
         """The blocks in a container, and in its like if it is one part of an article."""
         is_part = best.tag == "section" or best.name and not best.titled
         kind = attrgetter("parent", "tag", "name")
@@ -109,7 +129,26 @@ class Page:
         for element in self._elements:
             if element.parent in inside:
                 inside.add(element)
-        return "\n".join(text for element, text, _ in self._blocks if element in inside)
+        return [(element, text) for element, text, _ in self._blocks if element in inside]
+
+
+def _insets(best: Element, blocks: list[tuple[Element, str]]) -> dict[str, int]:
+    """For each path that is set apart within an article, a digest of it and its text.
+
+    Headings and the labels of tables rightly recur, so a path with nothing else is no inset.
+    """
+    texts, tags = defaultdict(list), defaultdict(set)
+    for element, text in blocks:
+        if element.path != best.path:
+            texts[element.path].append(text)
+            tags[element.path].add(element.tag)
+    paths = (path for path, held in tags.items() if held - _LABELS and "h1" not in held)
+    return {path: _digest(path, *texts[path]) for path in paths}
+
+
+def _digest(*lines: str) -> int:
+    """63 bits, which fit a signed column."""
+    return xxhash.xxh3_64_intdigest("\n".join(lines).encode()) >> 1
 
 
 def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -168,10 +207,12 @@ def _open(tag: str, attributes: str, parent: Element) -> Element:
     element.furniture |= parent.furniture and parent is not parent.block
     if attributes:
         _describe(element, {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attributes)})
-    if tag in _CONTAINERS:
+    element.path = parent.path
+    if tag in _CONTAINERS or element.name and tag in _BLOCKS:
         step = f"{tag}.{_SERIAL.sub('#', element.name)}" if element.name else tag
-        # Only the last steps name a container, so that endless nesting costs linear memory.
-        element.path = f"{parent.container.path}>{step}"[-1000:]
+        outer = parent.container if tag in _CONTAINERS else parent
+        # Only the last steps name an element, so that endless nesting costs linear memory.
+        element.path = f"{outer.path}>{step}"[-1000:]
     return element
 
 

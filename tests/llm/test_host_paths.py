@@ -83,11 +83,34 @@ def test_the_host_corrects_a_page_that_misleads(spark):
         (12, "http://two.example/short", page(12, STORY)),
     ]
     crawl = pages(spark, typical + others)
-    assert set(tuples(vote_on_paths(crawl))) == {("one.example", ("body>div.post-#.x",))}
+    assert set(tuples(vote_on_paths(crawl))) == {("one.example", ("body>div.post-#.x",), None)}
     texts = dict(extract_main_text(crawl).select("page_id", "text").collect())
     assert texts[10] == texts[11] == STORY_TEXT != texts[12]
 
 
+def test_only_what_a_template_repeats_inside_its_articles_goes(spark):
+    def page(title: str, body: str, note: str) -> str:
+        return f"""<article><h1>{title}</h1><div class=k7><h3>Join</h3><p>Pay us.</p></div>
+            <h2 id=method>Method</h2><p>{body}</p><p>Enjoy.</p><p class=q>{note}</p></article>"""
+
+    hosts = {
+        "cooks": [(f"Dish {n}", f"Stir {n} times.", "Ours.") for n in range(6)],
+        "copies": [("Soup", f"Stir {n} times.", "Ours.") for n in range(9)],
+        "few": [(f"Dish {n}", "Stir.", "Ours.") for n in range(4)],
+        "divided": [(f"Dish {n}", "Stir.", f"Note {n % 2}.") for n in range(12)],
+    }
+    hosts["cooks"].append(("Stew", "Wait.", "A note of its own."))
+    rows, expected = [], {}
+    for host, stories in hosts.items():
+        for title, body, note in stories:
+            appeal = ["Join", "Pay us."] if host in ("copies", "few") else []
+            notes = [] if (host, note) == ("cooks", "Ours.") else [note]
+            expected[len(rows)] = "\n".join([title, *appeal, "Method", body, "Enjoy.", *notes])
+            rows.append((len(rows), f"http://{host}.example/", page(title, body, note)))
+    extracted = extract_main_text(pages(spark, rows))
+    assert dict(extracted.select("page_id", "text").collect()) == expected
+
+
 def test_odd_pages_each_give_a_row(spark):
     rows = {
         (1, "http://a.example/", None): "",
