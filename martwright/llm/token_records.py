@@ -18,13 +18,16 @@ table gives an empty index and no files.
 import json
 import struct
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
+from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -43,6 +46,12 @@ _PREFIX_BYTES = struct.calcsize(_PREFIX)
 _INDEX = "doc_id long, file string, offset long, length long, n_tokens long, start_in_file long"
 _RECORDS = "doc_id long, start long, n_tokens long, ids binary"
 
+# Shuffled reads mostly wait for the store, so a task reads from this many files at once.
+_OPEN_FILES = 16
+
+# Hadoop's names for file systems that PyArrow knows by another.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 class TextEncoder:
     """The ids that a tokenizer of the ``tokenizers`` library gives, without special tokens."""
@@ -120,6 +129,14 @@ def read_token_records(
     )
 
 
+def arrow_uri(folder: str) -> str:
+    """The URI under which PyArrow finds a qualified Hadoop path, in which nothing is escaped."""
+    scheme, _, path = folder.partition(":")
+    authority = path[2:].partition("/")[0] if path.startswith("//") else ""
+    path = path.removeprefix(f"//{authority}")
+    return f"{_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}"
+
+
 def _write_file(
     batches: Iterator[pa.RecordBatch], folder: str, encoder: Broadcast, end_id: int, width: int
 ) -> Iterator[pa.RecordBatch]:
@@ -127,7 +144,7 @@ def _write_file(
     batches = rebatch(batches)
     if (first := next(batches, None)) is None:
         return
-    store, path = _open_store(folder)
+    store, path = fs.FileSystem.from_uri(arrow_uri(folder))
     name = f"part-{TaskContext.get().partitionId():08d}.tfrecord"
     draft = f"{path}/.{name}.{uuid4().hex}"
     end, written, tokens = end_id.to_bytes(width, "little"), 0, 0
@@ -160,11 +177,12 @@ def _write_file(
 
 
 def _fetch(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    store, path = fs.FileSystem.from_uri(arrow_uri(folder))
     for batch in batches:
         for some in chunks(batch["length"].to_numpy(), BATCH_BYTES):
             entries = batch[some]
             doc_ids, sequences = [], []
-            for row, payload in enumerate(unframe(list(_read_frames(entries, folder)))):
+            for row, payload in enumerate(unframe(_read_frames(entries, store, path))):
                 if payload is None:
                     place = f"{entries['file'][row]} at byte {entries['offset'][row]}"
                     raise OSError(f"damaged record in {folder}/{place}")
@@ -181,23 +199,26 @@ def _fetch(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Record
             )
 
 
-def _read_frames(entries: pa.RecordBatch, folder: str) -> Iterator[bytes]:
-    """The bytes that index entries point to. Records that follow each other cost one read."""
-    store, path = _open_store(folder)
-    files = entries["file"].to_numpy(zero_copy_only=False)
-    offsets, lengths = entries["offset"].to_numpy(), entries["length"].to_numpy()
-    bounds = offsets_of(lengths)
-    firsts = run_starts(files, offsets - bounds[:-1])
-    for first, stop in zip(firsts, [*firsts[1:], len(files)]):
-        with store.open_input_file(f"{path}/{files[first]}") as file:
-            stretch = pa.BufferReader(file.read_at(bounds[stop] - bounds[first], offsets[first]))
-        yield from map(stretch.read, lengths[first:stop].tolist())
-
-
-def _open_store(folder: str) -> tuple[fs.FileSystem, str]:
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), folder.removeprefix("file:")
-    return fs.FileSystem.from_uri(folder)
+def _read_frames(entries: pa.RecordBatch, store: fs.FileSystem, path: str) -> list[bytes]:
+    """The bytes that index entries point to. A file is opened once and read front to back."""
+
+    def read_file(wanted: pa.RecordBatch) -> list[bytes]:
+        offsets, lengths = wanted["offset"].to_numpy(), wanted["length"].to_numpy()
+        bounds, frames = offsets_of(lengths), []
+        with store.open_input_file(f"{path}/{wanted['file'][0]}") as file:
+            # Records that follow each other cost one read.
+            for first, stop in pairwise([*run_starts(offsets - bounds[:-1]), len(wanted)]):
+                stretch = file.read_at(bounds[stop] - bounds[first], offsets[first])
+                frames += map(pa.BufferReader(stretch).read, lengths[first:stop].tolist())
+        return frames
+
+    order = pc.sort_indices(entries, [("file", "ascending"), ("offset", "ascending")])
+    entries = entries.take(order)
+    firsts = run_starts(entries["file"].to_numpy(zero_copy_only=False)).tolist()
+    by_file = (entries[first:stop] for first, stop in pairwise([*firsts, len(entries)]))
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        in_file_order = list(chain.from_iterable(pool.map(read_file, by_file)))
+    return [in_file_order[place] for place in np.argsort(order.to_numpy()).tolist()]
 
 
 def _splits_by_pattern(config: dict) -> bool:

@@ -13,7 +13,12 @@ from tokenizers import Tokenizer
 
 from martwright.llm.framing import crc32c, frame, unframe
 from martwright.llm.jobs import RECORD_TOKENIZER, export_token_records
-from martwright.llm.token_records import TextEncoder, read_token_records, write_token_records
+from martwright.llm.token_records import (
+    TextEncoder,
+    arrow_uri,
+    read_token_records,
+    write_token_records,
+)
 from martwright.llm.word_cache import vocabulary_file
 from tests.llm.corpora import ODD_TEXTS, documents, odd_documents, prose, stored, tuples
 
@@ -100,6 +105,19 @@ def test_odd_rows_are_written_in_order_and_read_back_in_any(spark, tmp_path, con
     assert sorted(shuffled, key=lambda row: row.start) == records
 
 
+@pytest.mark.parametrize(
+    ("folder", "uri"),
+    [
+        ("file:/shared/50% of #1?", "file:///shared/50%25%20of%20%231%3F"),
+        ("hdfs://names.example:8020/my tokens", "hdfs://names.example:8020/my%20tokens"),
+        ("s3a://example-bucket/tokens", "s3://example-bucket/tokens"),
+    ],
+)
+def test_hadoop_paths_are_translated_for_arrow(folder, uri):
+    # The addresses are made up for the test.
+    assert arrow_uri(folder) == uri
+
+
 def test_a_dataset_is_neither_overwritten_nor_read_when_damaged(spark, tmp_path):
     def write() -> None:
         write_token_records(docs, str(tmp_path), vocabulary_file(RECORD_TOKENIZER), 2)
