@@ -25,7 +25,7 @@ _PARCELS = "stop int, parcel binary"
 
 def count_shards(spark: SparkSession, corpus_bytes: int) -> int:
     """Enough shards to fill every shuffle partition, none larger than a few batches."""
-    return max(_shuffle_partitions(spark), corpus_bytes // (2 * BATCH_BYTES))
+    return max(shuffle_partitions(spark), corpus_bytes // (2 * BATCH_BYTES))
 
 
 def apply_by_shard(
@@ -62,13 +62,13 @@ def apply_by_shard(
     )
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _by_stop(parcels: DataFrame) -> GroupedData:
     """Shards are few and equally large, so they are dealt in turn: hashing would pile some up."""
-    dealt = parcels.repartitionById(_shuffle_partitions(parcels.sparkSession), "stop")
+    dealt = parcels.repartitionById(shuffle_partitions(parcels.sparkSession), "stop")
     return dealt.groupBy("stop")
 
 

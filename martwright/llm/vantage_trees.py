@@ -5,8 +5,10 @@ falls as the cosine rises, and by the triangle inequality nothing across the spl
 query than the split is. A side is skipped if that bound, times ``relaxation``, exceeds the distance
 of the worst neighbour kept so far. At 1 the search is exact; more trades recall for time.
 
-Queries meet the shards in blocks, so a task holds one shard and one block, and returns k rows per
-query. Scores are always the exact cosine of the original vectors in double precision.
+Queries meet the trees in blocks: a task holds one block and one *grove* of a few trees, and returns
+k rows per query and tree. Both grow as far as memory allows once every partition has work, which
+saves copies in the shuffle and changes no result. Scores are always the exact cosine of the
+original vectors in double precision.
 
 Odd input: a row takes no part if its id is null, or its vector is null, empty, zero or has a null
 or non-finite component. Vectors are only compared with those of equal length. An id counts once,
@@ -15,18 +17,25 @@ and without queries or candidates there are no rows.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.llm.arrays import run_starts
 from martwright.llm.documents import settle
+from martwright.llm.shards import shuffle_partitions
 
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 8192
 RELAXATION = 1.5
 
+# A grove and a block may each grow to this many vector components, which is 32 MB.
+_TASK_COMPONENTS = 4 << 20
+
 _NODES = "vec_id long, vector array<double>, dims int, shard long, place long, radius double"
 _LEAF_VECTORS = 64
 _NO_ID = np.iinfo(np.int64).max
@@ -72,20 +81,22 @@ def search_forest(
     """
     if k < 1 or relaxation < 1:
         raise ValueError("k and relaxation must be at least 1")
-    blocks = -(-queries.count() // block_queries) or 1
+    groves, blocks = _divide_work(forest, queries.count(), block_queries)
     asked = _usable(queries).selectExpr(
         "*",
         f"pmod(xxhash64(vec_id), {blocks}) AS block",
-        f"explode(sequence(0L, {forest.shards - 1}L)) AS shard",
+        f"explode(sequence(0L, {groves - 1}L)) AS grove",
+    )
+    trees = forest.nodes.selectExpr(
+        "*", f"shard % {groves} AS grove", f"explode(sequence(0L, {blocks - 1}L)) AS block"
     )
-    trees = forest.nodes.selectExpr("*", f"explode(sequence(0L, {blocks - 1}L)) AS block")
-    cell = ("dims", "shard", "block")
+    cell = ("dims", "grove", "block")
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         trees.groupBy(*cell)
         .cogroup(asked.groupBy(*cell))
         .applyInArrow(
-            lambda tree, block: _Search(tree, block, k, relaxation).run(),
+            lambda grove, block: _search_grove(grove, block, k, relaxation),
             "query_id long, vec_id long, score double",
         )
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
@@ -100,6 +111,16 @@ def measure_recall(found: DataFrame, truth: DataFrame) -> float:
     return judged.selectExpr("coalesce(avg(coalesce(hit, 0)), 1)").first()[0]
 
 
+def _divide_work(forest: VantageForest, queries: int, block_queries: int) -> tuple[int, int]:
+    """The numbers of groves and of blocks."""
+    vectors, dims = forest.nodes.selectExpr("count(*)", "coalesce(max(dims), 1)").first()
+    blocks = -(-queries // block_queries) or 1
+    spare = isqrt(forest.shards * blocks // shuffle_partitions(forest.nodes.sparkSession))
+    room = _TASK_COMPONENTS // (dims * max(vectors // forest.shards, block_queries))
+    growth = max(min(spare, room), 1)
+    return -(-forest.shards // growth), -(-blocks // growth)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     return (
@@ -120,6 +141,7 @@ class _Vectors:
         _, exponents = np.frexp(np.abs(values).max(axis=1, keepdims=True, initial=0))
         self.values = np.ldexp(values, -exponents)
         self.norms = np.sqrt(np.einsum("pd,pd->p", self.values, self.values))
+        self.units = self.values / self.norms[:, None]
 
     def cosines(
         self, rows: np.ndarray, others: "_Vectors", columns: np.ndarray | slice
@@ -160,15 +182,22 @@ def _build_tree(rows: pa.Table) -> pa.Table:
     return placed.append_column("radius", pa.array(radii))
 
 
+def _search_grove(grove: pa.Table, block: pa.Table, k: int, relaxation: float) -> pa.Table:
+    queries = _Vectors(block)
+    grove = grove.sort_by([("shard", "ascending"), ("place", "ascending")])
+    bounds = [0, *run_starts(grove["shard"].to_numpy())[1:].tolist(), len(grove)]
+    trees = (grove[first:stop] for first, stop in pairwise(bounds))
+    return pa.concat_tables(_Search(tree, queries, k, relaxation).run() for tree in trees)
+
+
 class _Search:
     """A block of queries that walk one tree together, each keeping its best ``k``."""
 
-    def __init__(self, tree: pa.Table, block: pa.Table, k: int, relaxation: float):
-        tree = tree.sort_by("place")
+    def __init__(self, tree: pa.Table, queries: _Vectors, k: int, relaxation: float):
         self._points, self._radii = _Vectors(tree), tree["radius"].to_numpy()
-        self._queries, self._k, self._relaxation = _Vectors(block), k, relaxation
-        self._scores = np.full((len(block), k), -np.inf)
-        self._ids = np.full((len(block), k), _NO_ID)
+        self._queries, self._k, self._relaxation = queries, k, relaxation
+        self._scores = np.full((len(queries.ids), k), -np.inf)
+        self._ids = np.full((len(queries.ids), k), _NO_ID)
 
     def run(self) -> pa.Table:
         self._visit(0, len(self._radii), np.arange(len(self._ids)))
@@ -182,7 +211,9 @@ class _Search:
         if first == stop or not len(askers):
             return
         if stop - first <= _LEAF_VECTORS:
-            self._offer(askers, slice(first, stop))
+            # A matrix product is much faster, and near enough to tell who can gain from a leaf.
+            nearest = (self._points.units[first:stop] @ self._queries.units[askers].T).max(axis=0)
+            self._offer(askers[nearest + _SLACK >= self._scores[askers, -1]], slice(first, stop))
             return
         beyond = _distance(self._offer(askers, slice(first, first + 1))[:, 0]) - self._radii[first]
 

@@ -39,6 +39,16 @@ def test_factor_one_is_exact_and_a_larger_one_trades_recall(spark):
     assert 0.3 < measure_recall(search_forest(forest, queries, 5, relaxation=50), exact) < 0.95
 
 
+def test_the_size_of_groves_and_blocks_changes_no_neighbour(spark):
+    vectors = embeddings(spark, enumerate(np.random.default_rng(2).normal(size=(2000, 6)).tolist()))
+    forest, queries = build_forest(vectors, 200), vectors.where("vec_id % 10 = 0")
+    tree_by_tree, in_groves = (
+        sorted(search_forest(forest, queries, 5, relaxation=50, block_queries=size).collect())
+        for size in (1000, 20)
+    )
+    assert in_groves == tree_by_tree
+
+
 def test_only_usable_vectors_of_equal_length_meet(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 0.0]), (3, [0.0, 1e-300]), (4, [1.0] * 3)]
