@@ -33,11 +33,12 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from martwright.llm.arrays import BATCH_BYTES, chunks, offsets_of, rebatch, run_starts
 from martwright.llm.documents import ROW_KEY, broadcast_model, keyed_texts
 from martwright.llm.framing import frame, unframe
-from martwright.llm.word_cache import WordCache
+from martwright.llm.word_cache import WordCache, run_together
 from martwright.operators.joins import lookup
 from martwright.sources.folders import Folder, literal_paths
 
@@ -60,15 +61,27 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(str(path))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.largest_id = max(self._tokenizer.get_vocab().values())
-        by_word = _splits_by_pattern(json.loads(self._tokenizer.to_str()))
-        self._cache = WordCache(self._encode_each) if by_word else None
+        vocabulary = self._tokenizer.get_vocab()
+        self.largest_id = max(vocabulary.values())
+        self._token_bytes = np.zeros(self.largest_id + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        by_word = _is_plain_byte_level(json.loads(self._tokenizer.to_str()))
+        self._cache = WordCache(self._encode_words) if by_word else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._cache:
             return self._cache.encode(texts)
         return pa.array(self._encode_each(texts.to_pylist()), pa.list_(pa.int32()))
 
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """A text costs the library more than a word does, so words are run together for it."""
+        spelled = pa.array(words, pa.large_string())
+        encoded = self._encode_each(run_together(spelled).to_pylist())
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        word_starts = offsets_of(pc.binary_length(spelled).to_numpy())
+        firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), word_starts)
+        return pa.ListArray.from_arrays(firsts.astype(np.int32), ids)
+
     def _encode_each(self, texts: list[str]) -> list[list[int]]:
         # This setting does not survive the journey to an executor.
         self._tokenizer.encode_special_tokens = True
@@ -221,13 +234,16 @@ def _read_frames(entries: pa.RecordBatch, store: fs.FileSystem, path: str) -> li
     return [in_file_order[place] for place in np.argsort(order.to_numpy()).tolist()]
 
 
-def _splits_by_pattern(config: dict) -> bool:
-    """Whether all that a tokenizer does before its model is the split that ``WordCache`` needs."""
-    splitter = config["pre_tokenizer"] or {}
+def _is_plain_byte_level(config: dict) -> bool:
+    """Whether a tokenizer splits as ``WordCache`` needs, and its tokens spell out every byte."""
+    splitter, model = config["pre_tokenizer"] or {}, config["model"]
     return (
         config["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
         and all(token["special"] for token in config["added_tokens"])
+        and model["type"] == "BPE"
+        and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
     )

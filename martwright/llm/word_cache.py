@@ -26,6 +26,14 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def run_together(words: pa.Array) -> pa.Array:
+    """Join each word to the one before it, wherever the pattern is sure to part them again."""
+    data, offsets = flat_bytes(words)
+    ends = offsets[[0, -1]]
+    unsure = offsets[~np.isin(offsets, _word_bounds(data, ends))]
+    return cut_bytes(data, np.union1d(unsure, ends)).cast(pa.large_string())
+
+
 class WordCache:
     """Encodes texts word by word, and forgets all words when they have grown too many.
 
@@ -33,7 +41,7 @@ class WordCache:
     and the ids of its words, each with the white space before it, are the ids of the text.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[Sequence[int]]]):
+    def __init__(self, encode_words: Callable[[list[str]], list[Sequence[int]] | pa.ListArray]):
         self._encode_words = encode_words
         self._forget()
 

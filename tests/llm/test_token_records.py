@@ -8,6 +8,8 @@ from random import Random
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
@@ -78,6 +80,19 @@ def test_any_tokenizer_gives_the_ids_of_whole_texts(name):
     assert ids.to_pylist() == library_ids(texts, name)
 
 
+def test_running_words_together_changes_no_id():
+    file = vocabulary_file(RECORD_TOKENIZER)
+    encoder, tokenizer = TextEncoder(file), Tokenizer.from_file(str(file))
+
+    @settings(deadline=None, database=None, max_examples=500)
+    @given(st.lists(st.text(" \n\t\r\x1c\x85\xa0\u1680\u2003\u3000'staé1.’😀", max_size=25)))
+    def compare(texts: list[str]) -> None:
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
+
+    compare()
+
+
 @pytest.mark.parametrize("end_id", [2, 70_000])
 def test_odd_rows_are_written_in_order_and_read_back_in_any(spark, tmp_path, configure, end_id):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
