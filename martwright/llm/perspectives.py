@@ -11,20 +11,22 @@ else::
 
 A conversation is rendered in *segments* of ``segment_turns`` consecutive turn numbers, so that one
 of any length is spread over tasks and loses no turn. Everyone who speaks in a segment gets an
-example of it. All of it runs in Spark's own functions, and the text is shuffled once.
+example of it. All of it runs in Spark's own functions.
 
 Odd input: a null text is empty, and texts are never cut or altered. A turn without a role is a user
 without a name, and gives no example of its own. Rows without a ``conv_id`` form one conversation,
 and those without a turn number a segment of their own. Tied turns are ordered by role and text, and
 a repeated row is rendered once. A segment that ties swell to over twice its size is divided into
-*parts*. Other columns are ignored. Without a speaker, as in an empty table, there are no rows.
+consecutive *parts*. Other columns are ignored. Without a speaker, as in an empty table, there are
+no rows.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.documents import settle, whole_text
+from martwright.llm.documents import whole_text
 from martwright.operators.joins import lookup
+from martwright.operators.keys import assign_keys
 
 SEGMENT_TURNS = 256
 SYSTEM = "system"
@@ -63,17 +65,14 @@ def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) ->
 def _segments(turns: DataFrame, segment_turns: int) -> DataFrame:
     """One row per part of a segment, with its ``turns`` in order."""
     segment = F.expr(f"(turn - pmod(turn, {segment_turns})) div {segment_turns} AS segment")
-    rows = turns.select("conv_id", segment, "turn", "role", whole_text().alias("text"))
-    swollen = (
-        rows.groupBy("conv_id", "segment")
-        .agg(F.ceil(F.count("*") / (2 * segment_turns)).alias("parts"))
-        .where("parts > 1")
-    )
-    part = F.expr("IF(parts IS NULL, 0, pmod(xxhash64(turn, role, text), parts)) AS part")
+    rows = turns.select("conv_id", segment, "turn", "role", whole_text().alias("text")).distinct()
+    ranked = assign_keys(rows, "place", rows.columns, after=0)
+    firsts = ranked.groupBy("conv_id", "segment").agg(F.expr("min(place) AS first_place"))
+    part = F.expr(f"(place - first_place) div {2 * segment_turns} AS part")
     return (
-        lookup(rows, settle(swollen, "swollen-segments"), "conv_id", "segment", null_safe=True)
+        lookup(ranked, firsts, "conv_id", "segment", null_safe=True)
         .groupBy("conv_id", "segment", part)
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     )
 
 

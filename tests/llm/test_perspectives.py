@@ -6,7 +6,7 @@ import pyarrow as pa
 
 from martwright.llm.jobs import render_dialogue_perspectives
 from martwright.llm.perspectives import rotate_perspectives
-from tests.llm.corpora import stored, table
+from tests.llm.corpora import stored, table, tuples
 
 
 def turns(spark, rows):
@@ -79,3 +79,21 @@ def test_the_job_trains_on_every_sample_turn_once_without_python(spark, sample,
     examples.explain()
     plan = capsys.readouterr().out
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_a_thousand_copies_of_a_row_change_no_example(spark):
+    rows = [(1, 0, "system", "Be brief.")]
+    rows += [(1, turn, ("ada", "bo")[turn % 2], f"text {turn}") for turn in range(1, 8)]
+    once = tuples(rotate_perspectives(turns(spark, rows)))
+    repeated = tuples(rotate_perspectives(turns(spark, rows + [rows[3]] * 1000)))
+    assert len(repeated) == 2
+    assert repeated == once
+
+
+def test_tied_turns_are_divided_in_order(spark):
+    rows = [(1, 0, "ada", f"tied {n:02}") for n in range(50)]
+    examples = sorted(rotate_perspectives(turns(spark, rows), segment_turns=5).collect())
+    assert max(len(example.messages) for example in examples) <= 10
+    assert "".join(example.text for example in examples) == "".join(
+        f"<|im_start|>assistant\n{text}<|im_end|>\n" for *_, text in rows
+    )
