@@ -9,22 +9,22 @@ else::
     <|im_start|>assistant
     Yes.<|im_end|>
 
-A conversation is rendered in *segments* of ``segment_turns`` consecutive turn numbers, so that one
-of any length is spread over tasks and loses no turn. Everyone who speaks in a segment gets an
-example of it. All of it runs in Spark's own functions.
+An example comes in *segments* of ``segment_turns`` consecutive turns, so that a conversation of any
+length is spread over tasks. Whoever speaks anywhere in it gets every segment, and a speaker's
+segments in order join to the whole dialogue, whatever their size. A later segment continues the one
+before it and is no example by itself. All of it runs in Spark's own functions.
 
 Odd input: a null text is empty, and texts are never cut or altered. A turn without a role is a user
-without a name, and gives no example of its own. Rows without a ``conv_id`` form one conversation,
-and those without a turn number a segment of their own. Tied turns are ordered by role and text, and
-a repeated row is rendered once. A segment that ties swell to over twice its size is divided into
-consecutive *parts*. Other columns are ignored. Without a speaker, as in an empty table, there are
-no rows.
+without a name, and gives no example of its own. Rows without a ``conv_id`` form one conversation.
+Turn numbers only give the order, and turns without one come last. Tied turns are ordered by role
+and text, and a repeated row counts once. Other columns are ignored. Without a speaker, as in an
+empty table, there are no rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.documents import whole_text
+from martwright.llm.documents import settle, whole_text
 from martwright.operators.joins import lookup
 from martwright.operators.keys import assign_keys
 
@@ -32,50 +32,87 @@ SEGMENT_TURNS = 256
 SYSTEM = "system"
 
 _START, _END = "<|im_start|>", "<|im_end|>"
+_TURN_ORDER = ("unnumbered", "turn", "role", "text")
 
 
 def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
     """Render (``conv_id``, ``turn``, ``role``, ``text``), in which the role names the speaker.
 
-    Columns: ``conv_id``, ``segment``, ``part``, the ``speaker`` who is the assistant, ``text``,
+    Columns: ``conv_id``, ``segment`` (from 0), the ``speaker`` who is the assistant, ``text``,
     ``messages`` (each turn's number, role, name and whether it is ``trained`` on), ``loss_spans``
-    (code points of the text, from ``start`` up to before ``end``) and ``n_loss_chars``.
+    (code points of the text, from ``start`` up to before ``end``), ``n_loss_chars`` and
+    ``text_start``, which places the text, and added to them its spans, in the whole example.
     """
     if segment_turns < 1:
         raise ValueError("segment_turns must be positive")
-    speakers = F.array_remove(F.array_compact(F.array_distinct("turns.role")), SYSTEM)
+    rows = turns.select(
+        "conv_id", F.isnull("turn").alias("unnumbered"), "turn", "role", whole_text().alias("text")
+    )
+    # Ranking would give the others the same single segment, at the cost of further shuffles.
+    sizes = rows.groupBy("conv_id").count()
+    long = settle(sizes.where(F.col("count") > segment_turns).drop("count"), "long-conversations")
+    segments = _single_segments(lookup(rows, long, "conv_id", how="left_anti", null_safe=True))
+    if not long.isEmpty():
+        long_rows = lookup(rows, long, "conv_id", how="left_semi", null_safe=True)
+        segments = segments.unionByName(_ranked_segments(long_rows, segment_turns))
     return (
-        _segments(turns, segment_turns)
-        .select("*", F.explode(speakers).alias("speaker"))
-        .withColumn("turns", F.transform("turns", _recast))
-        .withColumn("loss_spans", _loss_spans(F.col("turns")))
+        segments.withColumn("turns", F.transform("turns", _recast))
+        .withColumns({"text": _text(F.col("turns")), "loss_spans": _loss_spans(F.col("turns"))})
         .selectExpr(
             "conv_id",
             "segment",
-            "part",
             "speaker",
-            r"array_join(transform(turns, t -> concat(t.header, t.body, '\n')), '') AS text",
+            "text",
             "arrays_zip(turns.turn, turns.role, turns.name, turns.trained) AS messages",
             "loss_spans",
             "aggregate(loss_spans, 0L, (n, span) -> n + span.end - span.start) AS n_loss_chars",
+            "text_start",
         )
     )
 
 
-def _segments(turns: DataFrame, segment_turns: int) -> DataFrame:
-    """One row per part of a segment, with its ``turns`` in order."""
-    segment = F.expr(f"(turn - pmod(turn, {segment_turns})) div {segment_turns} AS segment")
-    rows = turns.select("conv_id", segment, "turn", "role", whole_text().alias("text")).distinct()
-    ranked = assign_keys(rows, "place", rows.columns, after=0)
-    firsts = ranked.groupBy("conv_id", "segment").agg(F.expr("min(place) AS first_place"))
-    part = F.expr(f"(place - first_place) div {2 * segment_turns} AS part")
+def _single_segments(rows: DataFrame) -> DataFrame:
+    """For conversations that fit one segment: a row per speaker, with the ``turns`` in order."""
     return (
-        lookup(ranked, firsts, "conv_id", "segment", null_safe=True)
-        .groupBy("conv_id", "segment", part)
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+        rows.groupBy("conv_id")
+        .agg(_ordered_turns())
+        .selectExpr("*", "0L AS segment", "0L AS text_start")
+        .select("*", _each_speaker())
     )
 
 
+def _ranked_segments(rows: DataFrame, segment_turns: int) -> DataFrame:
+    """For conversations of any length: a row per segment and speaker of the conversation."""
+    ranked = assign_keys(rows.distinct(), "place", ["conv_id", *_TURN_ORDER], after=0)
+    firsts = ranked.groupBy("conv_id").agg(F.expr("min(place) AS first_place"))
+    segments = settle(
+        lookup(ranked, firsts, "conv_id", null_safe=True)
+        .groupBy("conv_id", F.expr(f"(place - first_place) div {segment_turns} AS segment"))
+        .agg(_ordered_turns()),
+        "segments",
+    )
+    speakers = segments.select("conv_id", _each_speaker()).distinct()
+    length = F.length(_text(F.transform("turns", _recast))).alias("length")
+    # Only one number per segment passes through the window, so no task gets a whole conversation.
+    so_far = Window.partitionBy("conv_id", "speaker").orderBy("segment")
+    starts = (
+        lookup(segments, speakers, "conv_id", how="inner", null_safe=True)
+        .select("conv_id", "segment", "speaker", length)
+        .withColumn("text_start", F.sum("length").over(so_far) - F.col("length"))
+        .drop("length")
+    )
+    return lookup(segments, starts, "conv_id", "segment", how="inner", null_safe=True)
+
+
+def _ordered_turns() -> Column:
+    return F.sort_array(F.collect_set(F.struct(*_TURN_ORDER))).alias("turns")
+
+
+def _each_speaker() -> Column:
+    speakers = F.array_remove(F.array_compact(F.array_distinct("turns.role")), SYSTEM)
+    return F.explode(speakers).alias("speaker")
+
+
 def _recast(turn: Column) -> Column:
     """A turn as the row's ``speaker`` sees it."""
     trained = turn["role"].eqNullSafe(F.col("speaker"))
@@ -93,6 +130,11 @@ def _recast(turn: Column) -> Column:
     )
 
 
+def _text(turns: Column) -> Column:
+    messages = F.transform(turns, lambda turn: F.concat(turn["header"], turn["body"], F.lit("\n")))
+    return F.array_join(messages, "")
+
+
 def _loss_spans(turns: Column) -> Column:
     def advance(state: Column, turn: Column) -> Column:
         start = state["at"] + F.length(turn["header"])

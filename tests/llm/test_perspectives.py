@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 from martwright.llm.jobs import render_dialogue_perspectives
 from martwright.llm.perspectives import rotate_perspectives
@@ -69,7 +70,7 @@ def test_long_tied_and_unnumbered_conversations_are_divided_and_lose_no_turn(spa
     examples = rotate_perspectives(turns(spark, rows), segment_turns=10).collect()
     assert trained_on(examples) == spoken(rows)
     assert max(len(example.messages) for example in examples) <= 40
-    assert {example.segment for example in examples if example.conv_id == 1} == set(range(-1, 10))
+    assert {example.segment for example in examples if example.conv_id == 1} == set(range(11))
 
 
 def test_the_job_trains_on_every_sample_turn_once_without_python(spark, sample, capsys):
@@ -97,3 +98,36 @@ def test_tied_turns_are_divided_in_order(spark):
     assert "".join(example.text for example in examples) == "".join(
         f"<|im_start|>assistant\n{text}<|im_end|>\n" for *_, text in rows
     )
+
+
+def joined(pieces) -> dict:
+    """The text, messages and loss spans of each whole example, by conversation and speaker."""
+    examples = {}
+    for piece in sorted(pieces.collect(), key=lambda piece: piece.segment or 0):
+        text, messages, spans = examples.get((piece.conv_id, piece.speaker), ("", [], []))
+        shifted = [(len(text) + start, len(text) + end) for start, end in piece.loss_spans]
+        whole = (text + piece.text, messages + piece.messages, spans + shifted)
+        examples[piece.conv_id, piece.speaker] = whole
+    return examples
+
+
+@pytest.mark.parametrize("segment_turns", [1, 4, 22])
+def test_the_pieces_of_a_speaker_join_to_the_whole_dialogue(spark, configure, segment_turns):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    said = [(0, "system", "Be brief."), (1, "early bird", "Hi 😀"), (7, None, "Psst")]
+    said += [(turn, ("ada", "bo")[turn % 2], f"text {turn}") for turn in range(2, 20)]
+    said += [(900, "late", None), (None, "bo", "Unnumbered")]
+    rows = [(conv_id, *turn) for conv_id in (1, 1, 2, None) for turn in said] + [(3, 0, "cy", "x")]
+    whole = joined(rotate_perspectives(turns(spark, rows), segment_turns=1000))
+    pieces = rotate_perspectives(turns(spark, rows), segment_turns)
+    assert joined(pieces) == whole
+    assert [turn for turn, *_ in whole[1, "late"][1]] == [*range(8), *range(7, 20), 900, None]
+    for piece in pieces.collect():
+        assert len(piece.messages) <= segment_turns
+        assert whole[piece.conv_id, piece.speaker][0].startswith(piece.text, piece.text_start)
+
+
+def test_gaps_in_the_turn_numbers_do_not_cut_a_dialogue(spark):
+    rows = [(1, 0, "ada", "Tea?"), (1, 1000, "bo", "Yes."), (1, 2000, "ada", "Good.")]
+    examples = rotate_perspectives(turns(spark, rows)).selectExpr("speaker", "messages.turn")
+    assert tuples(examples) == {("ada", (0, 1000, 2000)): 1, ("bo", (0, 1000, 2000)): 1}
