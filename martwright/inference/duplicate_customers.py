@@ -2,12 +2,12 @@
 
 Names are compared without case, accents, punctuation, legal form and word order. Those that are
 then equal or one slip of the keyboard apart share a *signature*: the name itself or the name less
-one letter. Customers meet by grouping on signature and delivery city, and each is a candidate only
-for the first of its group, so a common name costs no more than its rows. Edit distance then
-decides.
+one letter. All different names that share a signature and a delivery city are compared, and edit
+distance decides. Each spelling is compared once per city, and its bearers are linked to the first
+customer of their own name and of every similar one, so a common name costs no more than its rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.text import name_words
@@ -24,6 +24,7 @@ LEGAL_FORMS = ("co", "corp", "gmbh", "inc", "limited", "llc", "ltd", "plc")
 MIN_SIMILARITY = 0.85
 
 _SPELLINGS = ("written_name", "sorted_name")
+_LOCAL_SPELLING = ("postal_code", *_SPELLINGS)
 
 
 def find_duplicates(
@@ -48,15 +49,16 @@ def find_duplicates(
     places = lookup(cities, profiles, "customer_id", how="inner")
     if namesakes:
         places = places.unionByName(profiles, allowMissingColumns=True)
+    profile = F.struct("first_key", "customer_id", "customer_name", *_SPELLINGS).alias("profile")
+    places = materialize(places.where("sorted_name != ''"), "customer-places")
+    bearers = places.select(*_LOCAL_SPELLING, profile)
 
-    similarity = ", ".join(
-        f"1 - levenshtein({one}, {other}) / greatest(len({one}), len({other}))"
-        for one, other in ((f"node.{name}", f"anchor.{name}") for name in _SPELLINGS)
-    )
+    same_names = link_to_smallest(bearers.withColumn("name", _whole_name()), "profile", "name")
     best = "max(struct(similarity, node.customer_name, anchor.customer_name AS matched_name))"
     pairs = materialize(
-        link_to_smallest(_clues(materialize(places, "customer-places")), "profile", "clue")
-        .selectExpr("node", "anchor", f"greatest({similarity}) AS similarity")
+        same_names.select("node", "anchor")
+        .unionByName(_link_similar_names(bearers, min_similarity))
+        .withColumn("similarity", _similarity())
         .where(f"node.first_key != anchor.first_key AND similarity >= {min_similarity}D")
         .groupBy("node.customer_id", F.expr("anchor.customer_id AS matched_id"))
         .agg(F.expr(f"{best} AS best")),
@@ -97,21 +99,57 @@ def _with_folded_names(customers: DataFrame) -> DataFrame:
     )
 
 
-def _clues(places: DataFrame) -> DataFrame:
-    """What two customers must share to be compared: a whole name, or a signature and a city."""
-    named = places.where("sorted_name != ''")
-    whole_names = named.selectExpr("*", "true AS is_whole_name", "sorted_name AS signature")
-    signatures = (
-        named.where("postal_code IS NOT NULL")
+def _whole_name() -> Column:
+    """A name in a city as one value, which also matches where the city is null."""
+    return F.array("sorted_name", F.col("postal_code").cast("string"))
+
+
+def _similarity() -> Column:
+    """How alike ``node`` and ``anchor`` are, in the word order that suits them better."""
+    shares = (
+        F.expr(f"1 - levenshtein({one}, {other}) / greatest(len({one}), len({other}))")
+        for one, other in ((f"node.{name}", f"anchor.{name}") for name in _SPELLINGS)
+    )
+    return F.greatest(*shares)
+
+
+def _link_similar_names(bearers: DataFrame, min_similarity: float) -> DataFrame:
+    """Link each ``node`` to the first bearer of every similar name in its city, if older."""
+    spellings = materialize(
+        bearers.where("postal_code IS NOT NULL")
+        .groupBy(*_LOCAL_SPELLING)
+        .agg(F.expr("min(profile) AS profile"))
+        .select("postal_code", "profile", F.monotonically_increasing_id().alias("spelling")),
+        "customer-spellings",
+    )
+    nodes = spellings.withColumnRenamed("profile", "node")
+    anchors = spellings.withColumnsRenamed({"profile": "anchor", "spelling": "other"})
+    candidates = lookup(_sharing_a_signature(spellings), nodes, "spelling", how="inner")
+    similar = (
+        lookup(candidates, anchors, "other", "postal_code", how="inner")
+        .where(_similarity() >= min_similarity)
+        .selectExpr("postal_code", "node.*", "anchor", "anchor.sorted_name AS similar_name")
+        .where("sorted_name != similar_name")
+        .groupBy(*_LOCAL_SPELLING, "similar_name")
+        .agg(F.expr("min(anchor) AS anchor"))
+    )
+    linked = lookup(bearers, similar, *_LOCAL_SPELLING, how="inner", where="profile > anchor")
+    return linked.selectExpr("profile AS node", "anchor")
+
+
+def _sharing_a_signature(spellings: DataFrame) -> DataFrame:
+    """Each ``spelling`` with every ``other`` that has one of its signatures in the same city.
+
+    A signature's names are that signature plus at most one letter, so more customers cannot swell
+    its group without bound.
+    """
+    signature = "concat(left(name, slip - 1), substr(name, slip + 1))"
+    clues = (
+        spellings.select("spelling", "postal_code", "profile.*")
         .selectExpr("*", "explode(array_distinct(array(written_name, sorted_name))) AS name")
         .selectExpr("*", "explode(sequence(0, length(name))) AS slip")
-        .selectExpr(
-            *places.columns,
-            "false AS is_whole_name",
-            "concat(left(name, slip - 1), substr(name, slip + 1)) AS signature",
-        )
-    )
-    return whole_names.unionByName(signatures).selectExpr(
-        f"struct(first_key, customer_id, customer_name, {', '.join(_SPELLINGS)}) AS profile",
-        "xxhash64(is_whole_name, signature, postal_code) AS clue",
+        .selectExpr("spelling", f"xxhash64({signature}, postal_code) AS clue")
     )
+    others = clues.withColumnRenamed("spelling", "other")
+    met = lookup(clues, others, "clue", how="inner", where="spelling != other")
+    return met.drop("clue").distinct()

@@ -124,6 +124,28 @@ def test_planted_duplicates_are_found_and_lookalikes_are_not(spark):
     }
 
 
+@pytest.mark.parametrize(
+    ("names", "links"),
+    [
+        (["John Smith", "Jon Smithe", "Jon Smiths"], {(2, 1)}),
+        (["John Smith", "Jon Smithe", "Jon Smith"], {(2, 0), (2, 1)}),
+        (
+            ["John Smith", *["Jon Smithe", "Jon Smiths"] * 50],
+            {(key, 1) for key in range(2, 101)} | {(key, 2) for key in range(3, 101)},
+        ),
+    ],
+)
+def test_an_older_lookalike_hides_no_match(spark, names, links):
+    customers = frame(
+        spark,
+        [(key, str(key), name) for key, name in enumerate(names)],
+        "customer_key bigint, customer_id string, customer_name string",
+    )
+    matches = find_duplicates(customers, customers.selectExpr("customer_id", "'01' AS postal_code"))
+    found = matches.selectExpr("int(customer_id)", "int(matched_id)")
+    assert rows_of(found) == dict.fromkeys(links, 1)
+
+
 def test_a_planted_duplicate_is_found_through_its_facts_and_scored(spark, tmp_path):
     twins = [(71, "C-7", "Ada Volle", 10, *NOW), (72, "C-8", "Ada Vole", 10, *NOW)]
     tables = write_shop(
