@@ -7,12 +7,16 @@ joined, and the words around each hit are compared. All of it runs in Spark's ow
 
 Words are lower-cased runs of letters and digits, so case, punctuation and line breaks hide nothing.
 
-Odd input: an item shorter than the window must occur whole and unchanged, and one shorter than the
-masks is no evidence and is ignored. Null and empty texts overlap nothing. Null ids are matched and
-reported like any other. A repeated item counts once; a repeated document gets the same verdict each
-time. Other columns do not matter, either table may be empty, and texts of any length count whole.
+An item shorter than the window must occur whole, and may differ in its share of the substitutions,
+rounded down: by default in one word from seven words on. It gets a shorter mask of its own. However
+short an item is, it counts, so an item of one common word flags every document with that word.
+
+Odd input: null texts and those without words overlap nothing. Null ids are matched and reported
+like any other. A repeated item counts once; a repeated document gets the same verdict each time.
+Other columns do not matter, either table may be empty, and texts of any length count whole.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -40,8 +44,8 @@ class SeedScheme:
         if any(len(mask) != self.span for mask in self.masks):
             raise ValueError("all masks must be equally long")
         placements = [
-            {start + offset for offset in offsets}
-            for offsets in self.offsets
+            {start + offset for offset, bit in enumerate(mask) if bit == "1"}
+            for mask in self.masks
             for start in range(self.window - self.span + 1)
         ]
         for changed in combinations(range(self.window), self.substitutions):
@@ -52,9 +56,15 @@ class SeedScheme:
     def span(self) -> int:
         return len(self.masks[0])
 
-    @property
-    def offsets(self) -> list[list[int]]:
-        return [[place for place, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
+    def tolerance(self, width: int) -> int:
+        """How many words may differ among ``width``, which is at most the window."""
+        return self.substitutions * width // self.window
+
+    def masks_for(self, width: int) -> tuple[str, ...]:
+        """A short item falls into more runs than it has replaced words, so one run is intact."""
+        if width == self.window:
+            return self.masks
+        return ("1" * (width // (self.tolerance(width) + 1)),)
 
 
 def find_overlaps(
@@ -71,16 +81,23 @@ def find_overlaps(
     items = settle(
         benchmark.select("item_id", _words(whole_text()))
         .distinct()
+        .withColumn("width", F.expr(f"least(size(words), {scheme.window})"))
+        .where("width > 0")
         .withColumn("item", F.monotonically_increasing_id()),
         "benchmark-items",
     )
-    item_seeds = settle(_seeds(items, scheme).selectExpr("seed", "item", "at AS item_at"), "seeds")
+    widths = [width for (width,) in items.select("width").distinct().collect()] or [scheme.window]
+    seeded = union_all(
+        _seeds(items.where(F.col("width") == width), scheme.masks_for(width)) for width in widths
+    )
+    item_seeds = settle(seeded.selectExpr("seed", "item", "at AS item_at"), "seeds")
     scans = -(-item_seeds.count() // broadcast_seeds) or 1
     portion = F.pmod(F.xxhash64("item", "item_at"), scans)
 
     # A hit takes along the words of every window that holds its seed, so no text is shuffled.
-    lead = f"least(at, {scheme.window - scheme.span})"
-    doc_seeds = _seeds(keyed_texts(docs).select(*ROW_KEY, _words(F.col("text"))), scheme)
+    masks = sorted({mask for width in widths for mask in scheme.masks_for(width)})
+    lead = f"least(at, {scheme.window - min(map(len, masks))})"
+    doc_seeds = _seeds(keyed_texts(docs).select(*ROW_KEY, _words(F.col("text"))), masks)
     hits = union_all(
         doc_seeds.join(F.broadcast(item_seeds.where(portion == scan)), "seed").selectExpr(
             *ROW_KEY,
@@ -136,16 +153,20 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0).alias("words")
 
 
-def _seeds(rows: DataFrame, scheme: SeedScheme) -> DataFrame:
-    """Add the ``seed`` of every mask ``at`` every word."""
-    hashes = (
-        F.xxhash64(F.lit(number), *(F.expr(f"words[at + {offset}]") for offset in offsets))
-        for number, offsets in enumerate(scheme.offsets)
-    )
-    last = F.size("words") - scheme.span
+def _seeds(rows: DataFrame, masks: Sequence[str]) -> DataFrame:
+    """Add the ``seed`` of every mask ``at`` every word. It is null where a mask overhangs."""
+    shortest = min(map(len, masks))
+
+    def seed(mask: str) -> Column:
+        words = (F.expr(f"words[at + {offset}]") for offset, bit in enumerate(mask) if bit == "1")
+        hashed = F.xxhash64(F.lit(mask), *words)
+        fits = F.col("at") + len(mask) <= F.size("words")
+        return hashed if len(mask) == shortest else F.when(fits, hashed)
+
+    last = F.size("words") - shortest
     places = F.when(last >= 0, F.sequence(F.lit(0), last))
     placed = rows.select("*", F.explode(places).alias("at"))
-    return placed.select("*", F.explode(F.array(*hashes)).alias("seed"))
+    return placed.select("*", F.explode(F.array(*map(seed, masks))).alias("seed"))
 
 
 def _verify(hits: DataFrame, scheme: SeedScheme) -> DataFrame:
@@ -154,9 +175,9 @@ def _verify(hits: DataFrame, scheme: SeedScheme) -> DataFrame:
         (found, expected) -> found != expected)"""
     earliest, latest = "greatest(first, 0)", "least(first + size(around), size(words)) - width"
     starts = f"IF({earliest} <= {latest}, sequence({earliest}, {latest}), NULL)"
+    tolerances = F.lit([scheme.tolerance(width) for width in range(scheme.window + 1)])
     return (
-        hits.selectExpr("*", f"least(size(words), {scheme.window}) AS width")
-        .selectExpr("*", f"explode({starts}) AS start")
+        hits.selectExpr("*", f"explode({starts}) AS start")
         .selectExpr("*", f"size(array_remove({differs}, false)) AS replaced")
-        .where(f"replaced <= IF(width < {scheme.window}, 0, {scheme.substitutions})")
+        .where(F.col("replaced") <= tolerances[F.col("width")])
     )

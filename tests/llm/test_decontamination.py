@@ -27,9 +27,9 @@ def words_of(text: str | None) -> list[str]:
 
 
 def overlaps_by_brute_force(doc: list[str], item: list[str]) -> list[tuple[int, int, int, int]]:
-    width, tolerated = (13, 2) if len(item) >= 13 else (len(item), 0)
+    width, tolerated = (13, 2) if len(item) >= 13 else (len(item), int(len(item) >= 7))
     found = []
-    for shift in range(-len(item), len(doc) if len(item) >= 8 else -len(item)):
+    for shift in range(-len(item), len(doc)):
         places = range(max(0, -shift), min(len(item), len(doc) - shift))
         differs = [item[at] != doc[at + shift] for at in places]
         starts = range(len(differs) - width + 1)
@@ -73,6 +73,29 @@ def test_overlaps_are_those_of_all_alignments(spark, configure, broadcast_seeds)
     assert {replaced for *_, replaced in expected} >= {0, 1, 2}
 
 
+def test_short_items_are_found_whole_and_with_their_share_of_words_replaced(spark):
+    items = {size: [f"item{size}word{at}" for at in range(size)] for size in range(1, 14)}
+    texts = [
+        [*around, *("changed" if at in places else word for at, word in enumerate(item)), *around]
+        for size, item in items.items()
+        for places in [(), *((at,) for at in range(size)), (0, size - 1)]
+        for around in ([], ["filler"] * 15)
+    ]
+    found = find_overlaps(
+        documents(spark, enumerate(map(" ".join, texts))),
+        benchmark(spark, [(size, " ".join(item)) for size, item in items.items()]),
+    )
+    expected = Counter(
+        (doc_id, size, *overlap)
+        for doc_id, text in enumerate(texts)
+        for size, item in items.items()
+        for overlap in overlaps_by_brute_force(text, item)
+    )
+    assert tuples(found.drop("text_hash")) == expected
+    assert {size for _, size, *_, replaced in expected if replaced == 0} == set(items)
+    assert {size for _, size, *_, replaced in expected if replaced == 1} == set(range(7, 14))
+
+
 def test_odd_rows_get_a_verdict_and_clean_ones_keep_their_columns(spark):
     passage, filler = (" ".join(prose(Random(size), size)) for size in (20, 100_000))
     leaks = [(1, passage), (1, passage), (None, passage), (2, f"{filler} {passage}")]
