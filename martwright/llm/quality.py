@@ -5,6 +5,9 @@ estimated as the loss on all text less ``prior`` times the loss on trusted text.
 falls below zero the model is overfitting, and training steps back (Kiryo et al.,
 "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
 
+A fit on a sample gives the start. The last steps take the loss on all text from every document, as
+sums that Spark computes, so that rare kinds of junk count too.
+
 The prior is estimated over all documents. A first model learns to tell trusted from unlabelled
 text. Above a score that only good text reaches, unlabelled text is ``prior`` times as frequent as
 trusted text (best-bin estimation; Garg et al., "Mixture Proportion Estimation and PU Learning",
@@ -27,14 +30,19 @@ from martwright.llm.documents import settle, texts_of, whole_text
 from martwright.llm.text_features import FEATURES, measure_texts
 from martwright.operators.joins import lookup
 
-# The weights are fitted on at most this many trusted rows, and as many unlabelled ones.
+# The weights are fitted on at most this many trusted rows, and start from as many unlabelled ones.
 FITTED_ROWS = 20_000
 KEEP_SCORE = 0.3
 
 _STEPS = 400
 _STEP_SIZE = 0.3
+_FINAL_STEPS = 20
+_FINAL_STEP_SIZE = 0.1
 _SCORE_BINS = 1000
 
+# Losses are summed in whole units of this size, so that the order of the rows changes no weight.
+_LOSS_UNIT = 2.0**-40
+
 # Too low a prior merely scales the scores of good text down, but too high a one lets bad text pass
 # as good. So this share of an estimate is used.
 _CAUTION = 0.95
@@ -77,7 +85,16 @@ def fit_quality_model(
         return QualityModel(np.inf, (0.0,) * len(FEATURES), 1.0)
     estimate = prior or _estimate_prior(measured, fitted_rows)
     prior = prior or _CAUTION * estimate
-    bias, *weights = _descend(lambda w: _risk_gradient(w, good, mixed, prior), len(good)).tolist()
+    fitted = _descend(lambda w: _risk_gradient(w, good, *_loss(w, mixed, -1), prior), len(good))
+    if len(mixed) < measured.count():
+        fitted = _descend(
+            lambda w: _risk_gradient(w, good, *_unlabelled_loss(w, measured), prior),
+            len(good),
+            start=fitted,
+            steps=_FINAL_STEPS,
+            step_size=_FINAL_STEP_SIZE,
+        )
+    bias, *weights = fitted.tolist()
     return QualityModel(bias, tuple(weights), estimate)
 
 
@@ -107,8 +124,7 @@ def _estimate_prior(measured: DataFrame, fitted_rows: int) -> float:
         if not len(good):
             return F.lit(0.0)
         weights = _descend(lambda w: _loss(w, good, 1)[1] + _loss(w, mixed, -1)[1], len(good))
-        bias, *slopes = weights.tolist()
-        return bias + sum(F.col(name) * slope for name, slope in zip(FEATURES, slopes))
+        return _margin(weights)
 
     # A model flatters the trusted rows that it has seen, so each half is scored by the other's.
     even = F.pmod(F.hash("doc_id"), 2) == 0
@@ -127,11 +143,15 @@ def _estimate_prior(measured: DataFrame, fitted_rows: int) -> float:
     return float(np.clip(mixed_share[best] / good_share[best], 0.01, 0.99))
 
 
+def _margin(weights: np.ndarray) -> Column:
+    bias, *slopes = weights.tolist()
+    return bias + sum(F.col(name) * slope for name, slope in zip(FEATURES, slopes))
+
+
 def _risk_gradient(
-    weights: np.ndarray, good: np.ndarray, mixed: np.ndarray, prior: float
+    weights: np.ndarray, good: np.ndarray, mixed_loss: float, mixed_slope: np.ndarray, prior: float
 ) -> np.ndarray:
     """The gradient of the unbiased risk, or the way back if its part for bad text is negative."""
-    mixed_loss, mixed_slope = _loss(weights, mixed, -1)
     good_loss, good_slope = _loss(weights, good, -1)
     bad_slope = mixed_slope - prior * good_slope
     if mixed_loss < prior * good_loss:
@@ -145,15 +165,36 @@ def _loss(weights: np.ndarray, rows: np.ndarray, label: int) -> tuple[float, np.
     return np.logaddexp(0, errors).mean(), -label * _sigmoid(errors) @ rows / len(rows)
 
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], examples: int) -> np.ndarray:
+def _unlabelled_loss(weights: np.ndarray, measured: DataFrame) -> tuple[float, np.ndarray]:
+    """What ``_loss`` gives for the label -1, over all rows of a table."""
+    loss = "greatest(margin, 0) + log1p(exp(-abs(margin)))"
+    terms = (loss, "score", *(f"score * {name}" for name in FEATURES))
+    sums = (f"sum(CAST(bigint(({term}) / {_LOSS_UNIT}D) AS decimal(20)))" for term in terms)
+    [(rows, *totals)] = (
+        measured.withColumn("margin", _margin(weights))
+        .selectExpr("*", "1 / (1 + exp(-margin)) AS score")
+        .selectExpr("count(*)", *sums)
+        .collect()
+    )
+    means = np.array(totals, dtype=float) * _LOSS_UNIT / rows
+    return means[0], means[1:]
+
+
+def _descend(
+    gradient: Callable[[np.ndarray], np.ndarray],
+    examples: int,
+    start: np.ndarray | float = 0.0,
+    steps: int = _STEPS,
+    step_size: float = _STEP_SIZE,
+) -> np.ndarray:
     """Minimise with Adam and a shrinking step. The ridge spares the bias."""
-    weights, drift, spread = (np.zeros(1 + len(FEATURES)) for _ in range(3))
+    weights, drift, spread = (np.full(1 + len(FEATURES), value) for value in (start, 0.0, 0.0))
     ridge = np.append(0, np.full(len(FEATURES), _RIDGE / examples))
-    for step in range(1, _STEPS + 1):
+    for step in range(1, steps + 1):
         slope = gradient(weights) + ridge * weights
         drift, spread = 0.9 * drift + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         direction = drift / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-        weights = weights - _STEP_SIZE * (1 - step / _STEPS) * direction
+        weights = weights - step_size * (1 - step / steps) * direction
     return weights
 
 

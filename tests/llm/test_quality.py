@@ -35,6 +35,20 @@ def test_the_prior_and_the_junk_are_found_without_a_bad_example(spark, good):
     assert scores[spoilt_late] < 0.3
 
 
+def test_rare_junk_outside_the_sample_takes_part_in_the_fit(spark):
+    random = Random(1)
+    texts = [prose(random, random.randint(20, 200)) for _ in range(1000)]
+    rows = [(n, (" " if n < 700 else " | ").join(text)) for n, text in enumerate(texts)]
+    trusted, rare = documents(spark, rows[:50]), " ".join(texts[0][:3] * 20)
+
+    def score_of_rare_junk(added: str) -> float:
+        docs = documents(spark, [*rows, *((n, added) for n in range(1000, 1005))])
+        model = fit_quality_model(docs, trusted, prior=0.65, fitted_rows=50)
+        return documents(spark, [(1, rare)]).select(model.score()).first()[0]
+
+    assert score_of_rare_junk(added=rare) < score_of_rare_junk(added=rows[0][1])
+
+
 def test_without_trusted_text_every_text_with_words_stays(spark):
     docs = documents(spark, [(1, "$$$"), (1, "$$$"), (None, "words"), (2, None), (3, " ")])
     kept = keep_good(docs, fit_quality_model(docs, documents(spark, [])))
