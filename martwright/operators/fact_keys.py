@@ -16,12 +16,13 @@ from martwright.operators.joins import lookup
 from martwright.operators.layouts import DimensionReader
 from martwright.operators.staging import type_lines
 from martwright.operators.versioning import CURRENT_AT_LOAD, current_since
+from martwright.sources.snapshots import materialize_parts
 
 # The reasons for rejecting a line, in the order in which they are tried.
 UNDATED_REASONS = ("order_date", "ship_date")
 UNMATCHED_REASONS = tuple(dimension.name for dimension in FACT_LOOKUPS)
 
-_LOOKED_UP = (level.attributes[key] for level, keys in FACT_LOOKUPS.items() for key in keys)
+_LOOKED_UP = [level.attributes[key] for level, keys in FACT_LOOKUPS.items() for key in keys]
 _SOUGHT = f"array({', '.join(_LOOKED_UP)})"
 
 
@@ -51,13 +52,19 @@ def pair_lines(
 
 
 def judge_lines(lines: DataFrame, paired: DataFrame, calendar: Calendar) -> DataFrame:
-    """Every line as landed, with the ``reason``, if any, why ``pair_lines`` made no fact of it."""
+    """Every line as landed, with the ``reason``, if any, why ``pair_lines`` made no fact of it.
+
+    The lines meet only the keys that each dimension lacks. Those are far fewer than the failed
+    lookups and are written down first, so no line is shuffled as long as Spark can broadcast them.
+    """
     carried = [column for column in lines.columns if column not in EXPORT_COLUMNS]
-    failed = paired.where("reason IS NOT NULL").selectExpr("load_date", "sought", "reason AS lacks")
-    typed = type_lines(lines).selectExpr("*", f"{_SOUGHT} AS sought", _reason(_sound(calendar)))
-    return lookup(typed, failed.distinct(), "load_date", "sought").selectExpr(
-        *carried, "coalesce(reason, lacks) AS reason", "landed.*"
-    )
+    missing_in = materialize_parts(_missing_keys(paired), "missing-keys", by="reason")
+    typed = type_lines(lines)
+    for dimension in FACT_LOOKUPS:
+        missing = missing_in(dimension.name).selectExpr("*", f"true AS lacks_{dimension.name}")
+        typed = _lookup_natural_key(typed, dimension, missing, "load_date")
+    found = {level.name: f"lacks_{level.name} IS NULL" for level in FACT_LOOKUPS}
+    return typed.selectExpr(*carried, _reason(_sound(calendar) | found), "landed.*")
 
 
 def count_matches(lines: DataFrame, table_of: DimensionReader, calendar: Calendar) -> DataFrame:
@@ -94,6 +101,28 @@ def _natural_keys(dimension: Dimension) -> dict[str, str]:
     }
 
 
+def _lookup_natural_key(
+    typed: DataFrame, dimension: Dimension, table: DataFrame, *other_keys: str
+) -> DataFrame:
+    """Join a table that holds a dimension's natural key as the array ``natural_key``."""
+    keyed = typed.withColumn("natural_key", F.array(*_natural_keys(dimension)))
+    return lookup(keyed, table, *other_keys, "natural_key").drop("natural_key")
+
+
+def _missing_keys(paired: DataFrame) -> DataFrame:
+    """Per ``load_date``, each ``natural_key`` that the dimension named by ``reason`` lacked."""
+    cases = " ".join(
+        f"WHEN '{level.name}' THEN "
+        f"array({', '.join(f'sought[{_LOOKED_UP.index(key)}]' for key in _natural_keys(level))})"
+        for level in FACT_LOOKUPS
+    )
+    return (
+        paired.where("reason IS NOT NULL")
+        .selectExpr("load_date", f"CASE reason {cases} END AS natural_key", "reason")
+        .distinct()
+    )
+
+
 def _with_keys(
     typed: DataFrame, table_of: DimensionReader, first_load: date, how: str
 ) -> DataFrame:

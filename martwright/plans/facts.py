@@ -8,7 +8,6 @@ recent orders leave older facts alone.
 import logging
 from dataclasses import replace
 from datetime import date
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -30,7 +29,6 @@ from martwright.operators.staging import find_unreadable
 from martwright.plans.batches import NIGHTS_PER_PASS, Batches
 from martwright.plans.extract import MalformedExport
 from martwright.plans.staging import stage_facts
-from martwright.session import concurrently
 from martwright.sources.snapshots import Snapshot
 from martwright.sources.warehouse import Measure, Warehouse
 
@@ -65,15 +63,10 @@ def load_facts(
         stage_facts(warehouse, nights)
         staged = nights.rows_of(warehouse.read(STAGED_FACTS))
         incoming = staged.where("reason IS NULL").selectExpr("load_date", *FACT_COLUMNS)
+        merged = merge(warehouse, nights, incoming)
+        # Nothing uncommitted survives a stop, so the rejects wait until the merge is written.
         rejects = judge_lines(nights.lines, staged, warehouse.calendar).where("reason IS NOT NULL")
-        counters = nights.counters(FACTS, rejected="true")
-        merged, rejected = concurrently(
-            warehouse.spark,
-            [
-                partial(merge, warehouse, nights, incoming),
-                partial(warehouse.write, REJECTED_LINES, rejects, counters),
-            ],
-        )
+        rejected = warehouse.write(REJECTED_LINES, rejects, nights.counters(FACTS, rejected="true"))
         refused = merged.plan.partition("refused")
         warehouse.commit(
             "merge facts",
