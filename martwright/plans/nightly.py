@@ -15,9 +15,9 @@ from martwright.model import (
     CITY,
     CUSTOMER,
     DERIVED_MEASURES,
+    DESCRIBING_ORDER,
     DIMENSIONS,
     EXPORT_COLUMNS,
-    FACT_LOOKUPS,
     FACTS,
     LANDING,
     MEASURE_TYPES,
@@ -82,7 +82,7 @@ def load_drops(warehouse: Warehouse, folder: str, nights_per_pass: int = 1) -> N
 
 def facts_with_versions(warehouse: Warehouse, dates: tuple[str, ...] = ("since",)) -> DataFrame:
     """Every fact with the business key, name and 'since' or 'until' dates of its versions."""
-    described = follow_keys(warehouse.read(FACTS), warehouse.dimension, FACT_LOOKUPS)
+    described = follow_keys(warehouse.read(FACTS), warehouse.dimension, DESCRIBING_ORDER)
     versions = (
         column
         for level in (CUSTOMER, PRODUCT, CITY)

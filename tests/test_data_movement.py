@@ -9,7 +9,7 @@ from hashlib import sha256
 import pytest
 
 from martwright import model
-from martwright.plans import facts, restart_drill
+from martwright.plans import facts, nightly, restart_drill
 from martwright.plans.dimensions import load_dimensions
 from martwright.plans.install import create_warehouse
 from martwright.sources.warehouse import Warehouse
@@ -79,3 +79,8 @@ def test_lines_are_set_aside_without_shuffling_their_text(spark, source, target,
 def test_a_load_stopped_in_the_merge_writes_its_rejects_once(spark, source, target, written):
     restart_drill.resume_nightly_batch(spark, source, target, day(1))
     assert len(written[model.REJECTED_LINES]) == 1
+
+
+def test_product_names_are_shuffled_only_with_their_dimension(spark, source, target):
+    described = nightly.run_nightly_batch(spark, source, target, day(1))
+    assert shuffles_of("product_name", described) == 1
