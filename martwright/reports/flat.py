@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.model import CITY, DIMENSIONS, EXPORT_COLUMNS, FACT_LOOKUPS, FACTS
+from martwright.model import CITY, DESCRIBING_ORDER, DIMENSIONS, EXPORT_COLUMNS, FACT_LOOKUPS, FACTS
 from martwright.operators.joins import follow_keys, lookup
 from martwright.sources.csv_files import write_export
 from martwright.sources.folders import work_folder
@@ -18,7 +18,8 @@ def flat_facts(warehouse: Warehouse) -> DataFrame:
     The large dimensions are joined first, while the rows that may have to be shuffled are narrow.
     """
     upper_levels = [level for level in reversed(DIMENSIONS) if level not in FACT_LOOKUPS]
-    return follow_keys(warehouse.read(FACTS), warehouse.dimension, [*FACT_LOOKUPS, *upper_levels])
+    levels = [*DESCRIBING_ORDER, *upper_levels]
+    return follow_keys(warehouse.read(FACTS), warehouse.dimension, levels)
 
 
 def export_flat_sales(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:

@@ -84,3 +84,8 @@ def test_a_load_stopped_in_the_merge_writes_its_rejects_once(spark, source, targ
 def test_product_names_are_shuffled_only_with_their_dimension(spark, source, target):
     described = nightly.run_nightly_batch(spark, source, target, day(1))
     assert shuffles_of("product_name", described) == 1
+
+
+def test_flat_facts_gain_product_names_after_their_last_shuffle(spark, source, target):
+    flat = nightly.first_warehouse_load(spark, source, target, day(1))
+    assert shuffles_of("product_name", flat) == 1
