@@ -13,8 +13,8 @@ from martwright.functions.dates import date_key, date_literal
 from martwright.model import EXPORT_COLUMNS, FACT_COLUMNS, FACT_LOOKUPS, Dimension
 from martwright.operators.calendar import Calendar
 from martwright.operators.joins import lookup
-from martwright.operators.layouts import DimensionReader
-from martwright.operators.staging import type_lines
+from martwright.operators.layouts import DimensionReader, stack
+from martwright.operators.staging import trim_lines, type_lines
 from martwright.operators.versioning import CURRENT_AT_LOAD, current_since
 from martwright.sources.snapshots import materialize_parts
 
@@ -70,18 +70,16 @@ def judge_lines(lines: DataFrame, paired: DataFrame, calendar: Calendar) -> Data
 def count_matches(lines: DataFrame, table_of: DimensionReader, calendar: Calendar) -> DataFrame:
     """Type the lines and add the number of their pairings, without forming any.
 
-    ``matches`` is 0 exactly where there is a ``reason`` to reject the line.
+    ``matches`` is 0 exactly where there is a ``reason`` to reject the line. Most keys have one
+    current row, so only the others are looked up, and no line is shuffled while those are few.
     """
+    irregular_in = materialize_parts(_irregular_keys(lines, table_of), "key-counts", by="dimension")
     typed = type_lines(lines)
     for dimension in FACT_LOOKUPS:
-        keys = _natural_keys(dimension)
-        counts = (
-            table_of(dimension)
-            .where("is_current")
-            .groupBy(*map(F.expr, keys.values()))
-            .agg(F.expr(f"count(*) AS {dimension.name}_rows"))
+        typed = _lookup_natural_key(typed, dimension, irregular_in(dimension.name)).selectExpr(
+            "* EXCEPT (current_rows)",
+            f"nullif(coalesce(current_rows, 1), 0) AS {dimension.name}_rows",
         )
-        typed = lookup(typed, counts, *keys)
     found = {level.name: f"{level.name}_rows IS NOT NULL" for level in FACT_LOOKUPS}
     combinations = " * ".join(f"{dimension.name}_rows" for dimension in FACT_LOOKUPS)
     return typed.selectExpr("*", _reason(_sound(calendar) | found)).selectExpr(
@@ -123,6 +121,28 @@ def _missing_keys(paired: DataFrame) -> DataFrame:
     )
 
 
+def _irregular_keys(lines: DataFrame, table_of: DimensionReader) -> DataFrame:
+    """Per ``dimension``, each ``natural_key`` of the lines whose ``current_rows`` are not one."""
+    trimmed = trim_lines(lines)
+
+    def count(dimension: Dimension) -> DataFrame:
+        keys = _natural_keys(dimension)
+        current = table_of(dimension).where("is_current")
+        stored = current.selectExpr(*keys.values(), "true AS is_stored").dropna()
+        return (
+            stored.unionByName(trimmed.selectExpr(*keys, "false AS is_stored"))
+            .groupBy(*keys)
+            .agg(
+                F.expr("count_if(is_stored) AS current_rows"),
+                F.expr("bool_or(NOT is_stored) AS is_sought"),
+            )
+            .where("is_sought AND current_rows != 1")
+            .select(F.array(*keys).alias("natural_key"), "current_rows")
+        )
+
+    return stack(FACT_LOOKUPS, count)
+
+
 def _with_keys(
     typed: DataFrame, table_of: DimensionReader, first_load: date, how: str
 ) -> DataFrame:

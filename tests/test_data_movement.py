@@ -9,7 +9,7 @@ from hashlib import sha256
 import pytest
 
 from martwright import model
-from martwright.plans import facts, nightly, restart_drill
+from martwright.plans import facts, nightly, quarantine, restart_drill
 from martwright.plans.dimensions import load_dimensions
 from martwright.plans.install import create_warehouse
 from martwright.sources.warehouse import Warehouse
@@ -89,3 +89,9 @@ def test_product_names_are_shuffled_only_with_their_dimension(spark, source, tar
 def test_flat_facts_gain_product_names_after_their_last_shuffle(spark, source, target):
     flat = nightly.first_warehouse_load(spark, source, target, day(1))
     assert shuffles_of("product_name", flat) == 1
+
+
+def test_lines_are_quarantined_without_being_shuffled(spark, source, target, written):
+    kept = quarantine.quarantine_rejected_lines(spark, source, target)
+    assert sorted(kept.select("row_id", "reason").collect()) == sorted(REASONS.items())
+    assert [shuffles_of("landed", rows) for rows in written[model.QUARANTINE]] == [0]
