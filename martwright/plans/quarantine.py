@@ -41,7 +41,7 @@ def retry_rejected_lines(
     quarantine. Returns the retried lines with the number of their matches.
     """
     warehouse = Warehouse(spark, source).branch(target)
-    # This frame keeps reading the dimensions as they are now, while the load moves them on.
+    # This frame judges by the dimensions as they are now, while the load moves them on.
     rejects = _rejects(warehouse, warehouse.read(LANDING))
     quarantined, _ = concurrently(
         spark,

@@ -95,3 +95,11 @@ def test_lines_are_quarantined_without_being_shuffled(spark, source, target, wri
     kept = quarantine.quarantine_rejected_lines(spark, source, target)
     assert sorted(kept.select("row_id", "reason").collect()) == sorted(REASONS.items())
     assert [shuffles_of("landed", rows) for rows in written[model.QUARANTINE]] == [0]
+
+
+def test_a_retry_judges_lines_again_without_shuffling_them(spark, source, target, written):
+    retried = quarantine.retry_rejected_lines(spark, source, target, day(1))
+    assert shuffles_of("row_id", retried) == 0
+    assert [shuffles_of("landed", rows) for rows in written[model.QUARANTINE]] == [0, 0]
+    matches = sorted(retried.select("row_id", "matches").collect())
+    assert matches == [("a", 1), ("b", 1), ("c", 0), ("d", 1), ("e", 0)]
