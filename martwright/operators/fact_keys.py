@@ -5,18 +5,30 @@ it matches, so a business key with two current rows doubles its lines. Null matc
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_key, date_literal
-from martwright.model import EXPORT_COLUMNS, FACT_COLUMNS, FACT_LOOKUPS, Dimension
+from martwright.model import (
+    CITY,
+    CUSTOMER,
+    DERIVED_MEASURES,
+    EXPORT_COLUMNS,
+    FACT_COLUMNS,
+    FACT_LOOKUPS,
+    PRODUCT,
+    SHIP_MODE,
+    Dimension,
+)
 from martwright.operators.calendar import Calendar
 from martwright.operators.joins import lookup
 from martwright.operators.layouts import DimensionReader, stack
-from martwright.operators.staging import trim_lines, type_lines
+from martwright.operators.staging import derived_measures, trim_lines, type_lines
 from martwright.operators.versioning import CURRENT_AT_LOAD, current_since
-from martwright.sources.snapshots import materialize_parts
+from martwright.session import concurrently
+from martwright.sources.snapshots import materialize, materialize_parts
 
 # The reasons for rejecting a line, in the order in which they are tried.
 UNDATED_REASONS = ("order_date", "ship_date")
@@ -25,11 +37,16 @@ UNMATCHED_REASONS = tuple(dimension.name for dimension in FACT_LOOKUPS)
 _LOOKED_UP = [level.attributes[key] for level, keys in FACT_LOOKUPS.items() for key in keys]
 _SOUGHT = f"array({', '.join(_LOOKED_UP)})"
 
+# A lookup swaps text for a number. The ship modes are few enough to broadcast and the city has the
+# longest text, so this order leaves the least to shuffle.
+_KEYING_ORDER = (SHIP_MODE, CITY, CUSTOMER, PRODUCT)
+
 
 def keyed_facts(lines: DataFrame, table_of: DimensionReader, calendar: Calendar) -> DataFrame:
     """One fact per pairing of a loadable line with the rows that are current now."""
     now = lines.selectExpr("*", f"{date_literal(date.max)} AS load_date")
-    return _with_keys(_loadable(now, calendar), table_of, date.max, "inner").select(*FACT_COLUMNS)
+    key_maps = _key_maps(table_of, date.max)
+    return _with_keys(_loadable(now, calendar), key_maps, "inner").select(*FACT_COLUMNS)
 
 
 def pair_lines(
@@ -37,13 +54,16 @@ def pair_lines(
 ) -> DataFrame:
     """Pair each loadable line with the rows that were current after the load of its ``load_date``.
 
-    A pairing has no ``reason``. A failed lookup has one, and the natural keys that it ``sought``.
-    The text of a line takes no part in the joins: ``judge_lines`` finds it again by those keys.
+    A pairing has no ``reason``. A failed lookup has one, and the natural keys that it ``sought`` in
+    vain. The text of a line takes no part in the joins: ``judge_lines`` finds it by those keys.
     """
+    # Written down, the key maps are judged by their own size and not by that of the whole history.
+    writes = [partial(materialize, keys, "key-map") for keys in _key_maps(table_of, first_load)]
+    key_maps = concurrently(lines.sparkSession, writes)
     carried = [column for column in lines.columns if column not in EXPORT_COLUMNS]
     found = {level.name: f"{level.key} IS NOT NULL" for level in FACT_LOOKUPS}
     return (
-        _with_keys(_loadable(lines, calendar), table_of, first_load, "left")
+        _with_keys(_loadable(lines, calendar), key_maps, "left")
         .selectExpr("*", _reason(found))
         .selectExpr(
             *carried, *FACT_COLUMNS, "reason", f"IF(reason IS NULL, NULL, {_SOUGHT}) AS sought"
@@ -143,16 +163,24 @@ def _irregular_keys(lines: DataFrame, table_of: DimensionReader) -> DataFrame:
     return stack(FACT_LOOKUPS, count)
 
 
-def _with_keys(
-    typed: DataFrame, table_of: DimensionReader, first_load: date, how: str
-) -> DataFrame:
-    for dimension in FACT_LOOKUPS:
+def _key_maps(table_of: DimensionReader, first_load: date) -> list[DataFrame]:
+    """The surrogate and natural keys that are current from ``first_load`` on, in keying order."""
+    return [
+        current_since(table_of(level), first_load, level.key, *_natural_keys(level).values())
+        for level in _KEYING_ORDER
+    ]
+
+
+def _with_keys(typed: DataFrame, key_maps: list[DataFrame], how: str) -> DataFrame:
+    """Add the keys. Natural keys turn null once found, and derived measures are computed last."""
+    for dimension, current in zip(_KEYING_ORDER, key_maps, strict=True):
         keys = _natural_keys(dimension)
-        current = current_since(table_of(dimension), first_load, dimension.key, *keys.values())
         matched = lookup(typed, current, *keys, how=how, where=CURRENT_AT_LOAD)
-        typed = matched.drop("current_from", "current_to")
-    return typed.selectExpr(
+        unfound = {key: F.expr(f"IF({dimension.key} IS NULL, {key}, NULL)") for key in keys}
+        typed = matched.drop("current_from", "current_to").withColumns(unfound)
+    return typed.drop(*DERIVED_MEASURES).selectExpr(
         "*",
+        *derived_measures(),
         f"bigint({date_key('order_date')}) AS order_date_key",
         f"bigint({date_key('ship_date')}) AS ship_date_key",
     )

@@ -43,6 +43,11 @@ def trim_lines(lines: DataFrame) -> DataFrame:
     return lines.selectExpr(*_other_columns(lines), *trimmed)
 
 
+def derived_measures(sales: str = "sales", discount: str = "discount") -> list[str]:
+    """SQL for the measures that follow from a line's typed sales and discount."""
+    return [f"{sales} * {discount} AS discount_amount", f"{sales} AS revenue"]
+
+
 def type_lines(lines: DataFrame) -> DataFrame:
     """Trim the text columns, type the dates and numbers and derive the two computed measures.
 
@@ -59,8 +64,7 @@ def type_lines(lines: DataFrame) -> DataFrame:
             f"typed.{column}" if column in TYPED_VALUES else f"trim({column}) AS {column}"
             for column in EXPORT_COLUMNS
         ),
-        "typed.sales * typed.discount AS discount_amount",
-        "typed.sales AS revenue",
+        *derived_measures("typed.sales", "typed.discount"),
         f"{' AND '.join(readable)} AS well_formed",
         f"struct({', '.join(EXPORT_COLUMNS)}) AS landed",
     )

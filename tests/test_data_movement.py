@@ -103,3 +103,12 @@ def test_a_retry_judges_lines_again_without_shuffling_them(spark, source, target
     assert [shuffles_of("landed", rows) for rows in written[model.QUARANTINE]] == [0, 0]
     matches = sorted(retried.select("row_id", "matches").collect())
     assert matches == [("a", 1), ("b", 1), ("c", 0), ("d", 1), ("e", 0)]
+
+
+def test_the_lookups_shuffle_no_derived_measure(spark, source, target, written):
+    assert facts.load_sales_fact(spark, source, target, day(1)).count() == MEMBERS
+    (staged,) = written[model.STAGED_FACTS]
+    assert shuffles_of("sales", staged) == 3
+    assert [shuffles_of(measure, staged) for measure in model.DERIVED_MEASURES] == [0, 0]
+    assert staged.select(*model.DERIVED_MEASURES).distinct().collect() == [(25.0, 100.0)]
+    assert staged.where("row_id = 'b'").first().sought == [None, "new", None, None, None]
