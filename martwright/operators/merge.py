@@ -18,6 +18,9 @@ _ALL_VALUES = f"struct({', '.join(_VALUES)})"
 # Whether a row of ``last_updates`` really changes the stored row that it is joined to.
 ALTERS = f"{_ALL_VALUES} != newer"
 
+# A stored row's checksum. If it is not that of ``newer`` the row changes; if it is, it still may.
+CHECKSUM = f"hash({_ALL_VALUES}) AS checksum"
+
 
 def plan_merge(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Add to each incoming fact, which has a ``load_date``, what the merge does with it.

@@ -19,6 +19,7 @@ from martwright.operators.fact_keys import judge_lines
 from martwright.operators.joins import lookup
 from martwright.operators.merge import (
     ALTERS,
+    CHECKSUM,
     apply_merge,
     drop_unchanged,
     last_updates,
@@ -97,8 +98,7 @@ def merge_facts(warehouse: Warehouse, batches: Batches, incoming: DataFrame) ->
     folders = warehouse.paths(FACTS)
     if plan.partition("merged"):
         merging = plan.read().where("fate = 'merged'")
-        updates = last_updates(merging)
-        altered = warehouse.folders_with(FACTS, updates, "row_id", where=ALTERS, among=mentioned)
+        altered = _altered_folders(warehouse, last_updates(merging), mentioned)
         rows = apply_merge(warehouse.read_paths(FACTS, altered), merging)
         folders = _rewrite(warehouse, altered, rows)
     return Merged([*folders, *plan.partition("appended")], plan)
@@ -180,6 +180,19 @@ def _folders_to_search(warehouse: Warehouse, incoming: DataFrame) -> list[str]:
     return warehouse.folders_with(FACTS, row_ids, "row_id") if len(folders) > 1 else folders
 
 
+def _altered_folders(warehouse: Warehouse, updates: DataFrame, among: list[str]) -> list[str]:
+    """The folders in which an update changes a row.
+
+    Checksums are compared first, and whole rows only in the folders where all of those agree.
+    """
+    checksums = updates.selectExpr("row_id", "hash(newer) AS offered")
+    certain = warehouse.folders_with(
+        FACTS, checksums, "row_id", where="checksum != offered", among=among, derived=[CHECKSUM]
+    )
+    others = [folder for folder in among if folder not in certain]
+    return certain + warehouse.folders_with(FACTS, updates, "row_id", where=ALTERS, among=others)
+
+
 def _rewrite(warehouse: Warehouse, folders: list[str], rows: DataFrame) -> list[str]:
     """Write the rows that take the place of some folders, and return all folders of the table."""
     by_quarter = rows.selectExpr("*", quarter_of("order_date_key"))

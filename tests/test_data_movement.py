@@ -112,3 +112,24 @@ def test_the_lookups_shuffle_no_derived_measure(spark, source, target, written):
     assert [shuffles_of(measure, staged) for measure in model.DERIVED_MEASURES] == [0, 0]
     assert staged.select(*model.DERIVED_MEASURES).distinct().collect() == [(25.0, 100.0)]
     assert staged.where("row_id = 'b'").first().sought == [None, "new", None, None, None]
+
+
+def test_whole_facts_are_compared_only_where_checksums_agree(spark, source, target, monkeypatch):
+    warehouse = Warehouse(spark, source).branch(target)
+    compared, folders_with = [], warehouse.folders_with
+
+    def record(table, sought, *keys, **options):
+        compared.extend(options["among"] if "newer" in sought.columns else [])
+        return folders_with(table, sought, *keys, **options)
+
+    def load(night: int, **values: object) -> list:
+        facts.load_facts(warehouse, batches(spark, {night: [member_line(0, **values)]}))
+        return warehouse.read(model.FACTS).select("discount", "profit").collect()
+
+    monkeypatch.setattr(warehouse, "folders_with", record)
+    load(1)
+    assert load(2, sales=None, discount="0.5", profit=None) == [(0.5, None)]
+    assert not compared
+    # Spark's hash skips nulls, so this correction leaves the checksum as it is.
+    assert load(3, sales=None, discount=None, profit="0.5") == [(None, 0.5)]
+    assert len(compared) == 1
