@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.model import FACT_COLUMNS
 from martwright.operators.joins import lookup
+from martwright.sources.snapshots import materialize
 
 _VALUES = tuple(column for column in FACT_COLUMNS if column != "row_id")
 _ALL_VALUES = f"struct({', '.join(_VALUES)})"
@@ -68,16 +69,26 @@ def apply_merge(stored: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def screen_row_ids(facts: DataFrame) -> DataFrame:
-    """Drop exact copies and add the ``reason``, if any, why row_id does not identify a fact."""
-    different = facts.distinct()
-    contested = different.groupBy("row_id").count().where("count > 1")
-    return lookup(different, contested, "row_id").selectExpr(
+    """Drop exact copies and add the ``reason``, if any, why row_id does not identify a fact.
+
+    The row_ids are counted first, so only facts with a repeated or null one are compared whole.
+    """
+    repeated = materialize(_repeated_row_ids(facts), "repeated-row-ids")
+    counted = lookup(facts, repeated, "row_id")
+    is_sole = "row_id IS NOT NULL AND count IS NULL"
+    # Adding zero turns -0.0 into 0.0, as dropping copies does for the other facts.
+    values = (f"{name} + 0D AS {name}" if kind == "double" else name for name, kind in facts.dtypes)
+    sole = counted.where(is_sole).selectExpr(*values, "string(NULL) AS reason")
+    doubtful = counted.where(f"NOT ({is_sole})").drop("count")
+    different = materialize(doubtful.distinct(), "doubtful-facts")
+    screened = lookup(different, _repeated_row_ids(different), "row_id").selectExpr(
         *facts.columns,
         """CASE
             WHEN row_id IS NULL THEN 'null_row_id'
             WHEN count IS NOT NULL THEN 'conflicting_row_id'
         END AS reason""",
     )
+    return sole.unionByName(screened)
 
 
 def drop_unchanged(accepted: DataFrame, stored: DataFrame) -> DataFrame:
@@ -94,3 +105,7 @@ def drop_unchanged(accepted: DataFrame, stored: DataFrame) -> DataFrame:
 def replace_rows(stored: DataFrame, incoming: DataFrame, *keys: str) -> DataFrame:
     """Let each incoming row, unique by ``keys``, take the place of all stored rows with its key."""
     return stored.join(incoming, list(keys), "left_anti").unionByName(incoming)
+
+
+def _repeated_row_ids(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("row_id").count().where("count > 1")

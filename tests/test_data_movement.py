@@ -133,3 +133,16 @@ def test_whole_facts_are_compared_only_where_checksums_agree(spark, source, targ
     # Spark's hash skips nulls, so this correction leaves the checksum as it is.
     assert load(3, sales=None, discount=None, profit="0.5") == [(None, 0.5)]
     assert len(compared) == 1
+
+
+def test_screening_shuffles_no_fact_with_a_row_id_of_its_own(spark, source, target, written):
+    warehouse = Warehouse(spark, source).branch(target)
+    sent = [member_line(number) for number in range(MEMBERS)]
+    sent += [sent[0], sent[1] | {"sales": "1"}, *[sent[2] | {"row_id": None}] * 2]
+    sent[3] |= {"row_id": "return", "sales": "-5", "discount": "0"}
+    facts.load_facts(warehouse, batches(spark, {1: sent}), guarded=True)
+    (screened,) = written[f"{model.STAGED_FACTS}_screened"]
+    assert shuffles_of("profit", screened) == 0
+    assert str(screened.where("row_id = 'return'").first().discount_amount) == "0.0"
+    reasons = dict(screened.groupBy("reason").count().collect())
+    assert reasons == {None: MEMBERS - 1, "conflicting_row_id": 2, "null_row_id": 1}
