@@ -5,7 +5,9 @@ All ids and names here are made up for the tests.
 
 import re
 from hashlib import sha256
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from martwright import model
@@ -146,3 +148,9 @@ def test_screening_shuffles_no_fact_with_a_row_id_of_its_own(spark, source, targ
     assert str(screened.where("row_id = 'return'").first().discount_amount) == "0.0"
     reasons = dict(screened.groupBy("reason").count().collect())
     assert reasons == {None: MEMBERS - 1, "conflicting_row_id": 2, "null_row_id": 1}
+
+
+def test_a_load_writes_its_tables_tightly_packed(spark, source, target):
+    facts.load_sales_fact(spark, source, target, day(1))
+    files = [pq.read_metadata(path) for path in Path(target).rglob("part-*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
