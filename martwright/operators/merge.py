@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.model import FACT_COLUMNS
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, lookup_sparse
 from martwright.sources.snapshots import materialize
 
 _VALUES = tuple(column for column in FACT_COLUMNS if column != "row_id")
@@ -45,7 +45,7 @@ def plan_merge(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
     # Most facts are plain inserts, which need no verdict.
     exceptions = verdicts.where("verdict != 'inserted' OR last_update > load_date")
-    return lookup(incoming, exceptions, "row_id", "load_date").selectExpr(
+    return lookup_sparse(incoming, exceptions, "row_id", "load_date").selectExpr(
         *incoming.columns, "coalesce(verdict, 'inserted') AS action", "last_update"
     )
 
@@ -61,7 +61,7 @@ def apply_merge(stored: DataFrame, plan: DataFrame) -> DataFrame:
     updated_later = "coalesce(last_update > load_date, false)"
     inserts = plan.where("action = 'inserted'")
     updatable = stored.unionByName(inserts.where(updated_later).selectExpr(*FACT_COLUMNS))
-    updated = updatable.join(last_updates(plan), "row_id", "left").selectExpr(
+    updated = lookup_sparse(updatable, last_updates(plan), "row_id").selectExpr(
         "row_id",
         *(f"IF(newer IS NULL, {column}, newer.{column}) AS {column}" for column in _VALUES),
     )

@@ -11,11 +11,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from martwright import model
+from martwright.operators import joins
+from martwright.operators.merge import apply_merge, plan_merge
 from martwright.plans import facts, nightly, quarantine, restart_drill
 from martwright.plans.dimensions import load_dimensions
 from martwright.plans.install import create_warehouse
+from martwright.sources.snapshots import materialize
 from martwright.sources.warehouse import Warehouse
-from tests.builders import batches, day, line
+from tests.builders import batches, day, frame, line
+from tests.comparison import rows_of
 
 MEMBERS = 2000
 REASONS = {"a": "customer", "b": "product", "c": "city", "d": "ship_mode", "e": "customer"}
@@ -27,11 +31,14 @@ def member_line(number: int, **values: object) -> dict:
     return line(row_id=key, customer_id=key, product_id=key, postal_code=key) | values
 
 
+def plan_of(rows) -> str:
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")
+
+
 def shuffles_of(column: str, rows) -> int:
     """How many of the shuffles that Spark plans for the rows carry a column."""
-    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
-    plan = explain(rows._jdf.queryExecution(), "formatted")
-    inputs = re.findall(r"\) Exchange\nInput (.*)", plan)
+    inputs = re.findall(r"\) Exchange\nInput (.*)", plan_of(rows))
     return sum(bool(re.search(rf"\b{column}#", columns)) for columns in inputs)
 
 
@@ -59,12 +66,13 @@ def source(stored, configure) -> str:
 
 
 @pytest.fixture
-def written(monkeypatch) -> dict[str, list]:
-    """The frames that are written to each table."""
+def written(monkeypatch, target) -> dict[str, list]:
+    """The frames that are written to each table of the target. Other jobs may run meanwhile."""
     frames, write = {}, Warehouse.write
 
     def record(self, table, rows, *args, **kwargs):
-        frames.setdefault(table, []).append(rows)
+        if self.root.endswith(target):
+            frames.setdefault(table, []).append(rows)
         return write(self, table, rows, *args, **kwargs)
 
     monkeypatch.setattr(Warehouse, "write", record)
@@ -154,3 +162,23 @@ def test_a_load_writes_its_tables_tightly_packed(spark, source, target):
     facts.load_sales_fact(spark, source, target, day(1))
     files = [pq.read_metadata(path) for path in Path(target).rglob("part-*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_a_merge_shuffles_only_the_facts_that_it_may_update(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rest = [None] * (len(model.FACT_COLUMNS) - 2)
+    schema = model.table_schema(model.FACTS)
+    table = frame(spark, [(str(number), "old", *rest) for number in range(500)], schema)
+    incoming = frame(spark, [(day(1), "7", "new", *rest)], f"load_date date, {schema}")
+    merged = apply_merge(table, materialize(plan_merge(incoming, table), "plan"))
+    assert sorted(fact.order_id for fact in merged.collect()) == ["new"] + ["old"] * 499
+    assert set(re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", plan_of(merged))) == {"1"}
+
+
+@pytest.mark.parametrize("bits", [1, 256])
+def test_a_crowded_filter_changes_no_row_of_a_sparse_lookup(spark, monkeypatch, bits):
+    monkeypatch.setattr(joins, "_FILTER_BITS", bits)
+    rows = spark.range(600).selectExpr("nullif(id % 300, 0) AS key", "id")
+    table = spark.range(150).selectExpr("nullif(id % 100 * 4, 0) AS key", "id AS value")
+    expected = rows_of(joins.lookup(rows, table, "key"))
+    assert rows_of(joins.lookup_sparse(rows, table, "key")) == expected
